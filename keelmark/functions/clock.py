@@ -60,12 +60,27 @@ def is_repeated(day: str, minute: str, zone: str) -> Column:
     return F.expr(_repeated(_wall_clock(day, minute), zone))
 
 
-def any_repeated(days: str, minute: str, zone: str) -> Column:
-    """``is_repeated`` for any date in the array ``days``.
+def steady_offset(days: str, minute: str, zone: str) -> Column:
+    """The UTC offset, in seconds, that holds at ``minute`` on all dates in the array ``days``.
 
-    Zone lookups are the dearest step of a load, so dates are screened a block at a time and tested singly
-    only in a block during which clocks go back.
+    Null if clocks change between or just after them, or if they lie too far apart to be worth checking. Zone
+    lookups are the dearest step of a load, and this takes one for every six days rather than several a date.
     """
+    first, span = f"array_min({days})", f"datediff(array_max({days}), array_min({days}))"
+    start, stride = _wall_clock(first, minute), _STEADY_DAYS * _DAY
+    probes = f"sequence({start} + {stride}, {start} + {span} * {_DAY}L + {stride}, {stride})"
+    offset = f"(wall - {_resolve('wall', zone)})"
+    common = f"aggregate({probes}, {start} - {_resolve(start, zone)}, (held, wall) -> IF(held = {offset}, held, NULL))"
+    return F.expr(f"IF({span} <= {_STEADY_DAYS} * size({days}), int({common}), NULL)")
+
+
+def at_offset(day: str, minute: str, offset: str) -> Column:
+    """The instant of a wall-clock time whose UTC offset, in seconds, is known."""
+    return F.expr(f"timestamp_seconds({_wall_clock(day, minute)} - {offset})")
+
+
+def any_repeated(days: str, minute: str, zone: str) -> Column:
+    """``is_repeated`` for any date in the array ``days``, tested singly only in a block where clocks go back."""
     block_of_day = f"date_sub(day, pmod(unix_date(day), {_STEADY_DAYS}))"
     start = _wall_clock("block", minute)
     return F.expr(f"""

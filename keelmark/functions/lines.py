@@ -1,6 +1,6 @@
 """Strict typing of the headerless ``date,value`` lines of a download.
 
-Spark's casts accept ``nan``, ``12.5d`` and dates with a trailing time, so text has to match a pattern before
+Spark's casts accept ``nan``, ``12.5d`` and dates with a trailing time, so a line has to match a pattern before
 it is cast. The quantifiers are possessive, which keeps matching linear on long garbage.
 """
 
@@ -19,38 +19,25 @@ _DATE = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _MISSING = f"(?:{'|'.join(MISSING_VALUES)})?"
 
-# Under the flags (?dm) only line feeds separate lines, so each pattern fits one line or a whole file.
-_FILLED_LINE = r"(?dm)^(?! *+\r?$).++"
-_SHAPED_LINE = rf"(?dm)^({_DATE}), *+({_NUMBER}) *+\r?$"
-_BLANK_FIELD = rf"(?dm)^(?! *+\r?$)(?:{_MISSING},|[^,\n]*+(?:$|, *+{_MISSING} *+(?:,|\r?$)))"
 
+def _filled(line: str) -> str:
+    return rf"ltrim({line}) NOT IN ('', '\r')"
 
-def without_byte_order_mark(body: str) -> Column:
-    return F.expr(f"IF(startswith({body}, '{_BYTE_ORDER_MARK}'), substr({body}, 2), {body})")
 
-
-def is_filled(line: str) -> Column:
-    """Whether a line holds more than spaces."""
-    return F.expr(line).rlike(_FILLED_LINE)
-
-
-def count_filled(text: str) -> Column:
-    return F.expr(f"bigint(regexp_count({text}, r'{_FILLED_LINE}'))")
+def _shaped(line: str) -> str:
+    return rf"{line} RLIKE r'\A{_DATE}, *+{_NUMBER} *+\r?\z'"
 
 
-def has_blank_field(text: str) -> Column:
-    """Whether a filled line lacks its date or its value, or has a missing-value token for either."""
-    return F.expr(text).rlike(_BLANK_FIELD)
+def _blank(line: str) -> str:
+    return rf"{line} RLIKE r'\A(?:{_MISSING},|[^,]*+(?:\z|, *+{_MISSING} *+(?:,|\r?\z)))'"
 
 
-def line_dates(text: str) -> Column:
-    """The date of every well-shaped line, in order; null for a day that does not exist."""
-    return F.expr(f"try_cast(regexp_extract_all({text}, r'{_SHAPED_LINE}', 1) AS array<date>)")
+def _date(line: str) -> str:
+    return f"try_cast(substring_index({line}, ',', 1) AS date)"
 
 
-def line_values(text: str) -> Column:
-    """The value of every well-shaped line, in order."""
-    return F.expr(f"cast(regexp_extract_all({text}, r'{_SHAPED_LINE}', 2) AS array<double>)")
+def _value(line: str) -> str:
+    return f"try_cast(substring_index({line}, ',', -1) AS double)"
 
 
 def _valid(first_day: str, last_day: str, least: str, greatest: str) -> str:
@@ -59,27 +46,61 @@ def _valid(first_day: str, last_day: str, least: str, greatest: str) -> str:
         AND {least} > double('-inf') AND {greatest} < double('inf'), false)"""
 
 
-def all_valid(dates: str, values: str) -> Column:
-    """Whether ``line_dates`` are all real, supported days and ``line_values`` are all finite."""
-    earliest_or_null = f"get(sort_array({dates}), 0)"
-    bounds = earliest_or_null, f"array_max({dates})", f"array_min({values})", f"array_max({values})"
-    return F.expr(_valid(*bounds))
+def split_lines(body: str) -> Column:
+    """All lines of a file, after one leading byte-order mark. A line keeps its carriage return."""
+    return F.expr(f"split(IF(startswith({body}, '{_BYTE_ORDER_MARK}'), substr({body}, 2), {body}), chr(10))")
 
 
-def valid_dates(dates: str, values: str) -> Column:
-    """Those ``line_dates`` whose line has no fault."""
-    value = f"{values}[position]"
-    return F.expr(f"filter({dates}, (day, position) -> {_valid('day', 'day', value, value)})")
+def is_filled(line: str) -> Column:
+    """Whether a line holds more than spaces."""
+    return F.expr(_filled(line))
+
+
+def is_blank(line: str) -> Column:
+    """Whether a filled line lacks its date or its value, or has a missing-value token for either."""
+    return F.expr(_blank(line))
 
 
 def line_fields(line: str) -> Column:
-    """A struct of ``trade_date`` and ``settle`` for one well-shaped line, otherwise null."""
-    return F.expr(f"""IF({line} RLIKE r'{_SHAPED_LINE}', struct(
-        try_cast(substring_index({line}, ',', 1) AS date) AS trade_date,
-        try_cast(substring_index({line}, ',', -1) AS double) AS settle), NULL)""")
+    """A struct of ``trade_date`` and ``settle`` if the line has the shape of a date and a number, else null."""
+    return F.expr(f"IF({_shaped(line)}, struct({_date(line)} AS trade_date, {_value(line)} AS settle), NULL)")
 
 
 def is_valid(fields: str) -> Column:
     """Whether ``line_fields`` hold a real, supported day and a finite value."""
     day, value = f"{fields}.trade_date", f"{fields}.settle"
     return F.expr(_valid(day, day, value, value))
+
+
+def count_filled(lines: str) -> Column:
+    return F.expr(f"bigint(array_size(filter({lines}, line -> {_filled('line')})))")
+
+
+def any_blank(lines: str) -> Column:
+    return F.expr(f"exists({lines}, line -> {_filled('line')} AND {_blank('line')})")
+
+
+def shaped_lines(lines: str) -> Column:
+    """The lines that have the shape of a date and a number."""
+    return F.expr(f"filter({lines}, line -> {_shaped('line')})")
+
+
+def line_dates(shaped: str) -> Column:
+    """The date of each of ``shaped_lines``; null for a day that does not exist."""
+    return F.expr(f"transform({shaped}, line -> {_date('line')})")
+
+
+def line_values(shaped: str) -> Column:
+    return F.expr(f"transform({shaped}, line -> {_value('line')})")
+
+
+def all_valid(dates: str, values: str) -> Column:
+    """Whether ``line_dates`` are all real, supported days and ``line_values`` are all finite. False if empty."""
+    earliest_or_null = f"get(sort_array({dates}), 0)"
+    return F.expr(_valid(earliest_or_null, f"array_max({dates})", f"array_min({values})", f"array_max({values})"))
+
+
+def valid_dates(dates: str, values: str) -> Column:
+    """Those ``line_dates`` whose line has no fault."""
+    value = f"{values}[position]"
+    return F.expr(f"filter({dates}, (day, position) -> {_valid('day', 'day', value, value)})")

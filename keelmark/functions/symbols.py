@@ -24,10 +24,18 @@ def _year(symbol: str) -> str:
     return f"try_cast(substr({symbol}, -4) AS int)"
 
 
+def _month(symbol: str) -> str:
+    return f"instr('{MONTH_CODES}', substr({symbol}, -5, 1))"
+
+
 def symbol_month(symbol: str) -> Column:
     """The first day of the month that ``symbol`` names; null where it names none."""
-    month = f"instr('{MONTH_CODES}', substr({symbol}, -5, 1))"
-    return F.expr(f"make_date({_year(symbol)}, nullif({month}, 0), 1)")
+    return F.expr(f"make_date({_year(symbol)}, nullif({_month(symbol)}, 0), 1)")
+
+
+def symbol_month_number(symbol: str) -> Column:
+    """The ``month_number`` of the month that ``symbol`` names."""
+    return F.expr(f"{_year(symbol)} * 12 + {_month(symbol)} - 1")
 
 
 def is_symbol(text: str) -> Column:
@@ -45,6 +53,15 @@ def month_of(day: str) -> Column:
     return F.expr(f"trunc({day}, 'month')")
 
 
+def month_number(day: str) -> Column:
+    """The months since January of year 0, so that distances between months are plain differences."""
+    return F.expr(f"year({day}) * 12 + month({day}) - 1")
+
+
+def numbered_month(number: str) -> Column:
+    return F.expr(f"make_date({number} DIV 12, {number} % 12 + 1, 1)")
+
+
 def loading_month(trade_date: str, months_ahead: str | int = 1) -> Column:
     return F.expr(f"add_months(trunc({trade_date}, 'month'), {months_ahead})")
 

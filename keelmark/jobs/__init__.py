@@ -1 +1 @@
-"""Batch jobs that write tables. Each publishes its result in one step, so any of them can be run again."""
+"""Batch jobs that write tables. Those that write to a store publish in one step, so they can always be run again."""

@@ -35,10 +35,11 @@ def panel_tables(
     first one raises ``LookAhead`` instead.
     """
     with cached(alignment.book_routes(routes, market, assumptions)) as monthly:
-        matched = alignment.match_days(monthly, market, assumptions.tolerance_days)
-        late = define(alignment.lookahead_prices(matched), reason="concat(leg, ' price published after the anchor')")
+        late = alignment.lookahead_prices(monthly, market, assumptions.tolerance_days)
+        late = define(late, reason="concat(leg, ' price published after the anchor')")
         if strict and (example := late.first()):
             raise LookAhead(f"look-ahead on {example.route}, {example.trade_date}: {example.reason}")
+        matched = alignment.match_days(monthly, market, assumptions.tolerance_days)
         yield {PANEL: panel.price(matched), LOOKAHEAD_PRICES: late}
 
 
@@ -81,7 +82,7 @@ def reprice_dates(
     """Price ``dates`` afresh from the draft's prices. All other dates keep their rows."""
     market = market_on(draft, dates, assumptions.tolerance_days)
     with panel_tables(routes, market, assumptions, strict=strict) as tables:
-        concurrently(draft.spark, *(partial(draft.replace_dates, table, dates, rows) for table, rows in tables.items()))
+        draft.replace_all(tables, dates)
 
 
 def build_panel(

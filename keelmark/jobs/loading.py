@@ -141,7 +141,9 @@ def file_report(snapshot: Snapshot) -> DataFrame:
     prints = snapshot.prices().stacked().groupBy("market", "contract")
     stored = prints.agg(
         *expressions(
-            prints="count(*)", first_date="min(trade_date)", last="max(struct(trade_date, settle, settle_timestamp_utc))"
+            prints="count(*)",
+            first_date="min(trade_date)",
+            last="max(struct(trade_date, settle, settle_timestamp_utc))",
         )
     )
     files = downloads.with_series(snapshot.read(FILE_VERDICTS).where("verdict <> 'ignored'"))

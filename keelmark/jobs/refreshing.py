@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from keelmark.conventions import STANDARD, Assumptions
-from keelmark.frames import cached, concurrently, dated_in, define
-from keelmark.jobs.building import reached_dates, reprice_dates, source_dates
+from keelmark.frames import cached, concurrently, dated_in, define, distinct_dates
+from keelmark.jobs.building import market_on, panel_tables, reached_dates, source_dates
 from keelmark.jobs.loading import gated
 from keelmark.operators import downloads, revisions
 from keelmark.operators.asof import asof_join
@@ -39,28 +39,23 @@ def dates_by_market(prints: DataFrame) -> dict[str, set[date]]:
     return dates
 
 
-def upsert_prints(draft: Draft, prints: DataFrame) -> set[date]:
-    """Put prints shaped like ``Prices.stacked`` into the three price tables, and return their dates."""
-    dates = dates_by_market(prints)
-    rows = Prices.unstack(prints)._asdict()
-    steps = (partial(draft.upsert, table, dates[market], rows[market]) for market, table in PRICE_TABLES.items())
-    concurrently(draft.spark, *steps)
-    return set().union(*dates.values())
-
-
 def _merge(draft: Draft, files: DataFrame, products: DataFrame, strict: bool) -> set[date]:
     """Merge the downloads into the draft's price tables, and return the dates of the prices that changed."""
     with gated(files, products, strict=strict) as judged:
-        downloaded = set().union(*dates_by_market(downloads.accepted_lines(judged)).values())
-        stored = draft.prices(downloaded).stacked()
-        with cached(revisions.merge_outcomes(stored, downloads.latest_prints(judged))) as incoming:
-            changed, *_ = concurrently(
-                draft.spark,
-                partial(upsert_prints, draft, incoming.where("outcome <> 'unchanged'")),
-                partial(draft.replace, PRICE_CHANGES, incoming),
-                partial(draft.append, REFUSED_FILES, downloads.refused_files(judged)),
-            )
-    return changed
+        stored = draft.prices(distinct_dates(downloads.accepted_lines(judged), "trade_date")).stacked()
+        with cached(revisions.merge_prints(stored, downloads.latest_prints(judged))) as merged:
+            changed = dates_by_market(merged.where("outcome IN ('inserted', 'updated')"))
+            rows = Prices.unstack(merged)._asdict()
+            steps = [
+                partial(
+                    draft.replace, table, rows[market].where(dated_in("trade_date", changed[market])), changed[market]
+                )
+                for market, table in PRICE_TABLES.items()
+            ]
+            steps.append(partial(draft.replace, PRICE_CHANGES, merged.where("outcome <> 'kept'")))
+            steps.append(partial(draft.append, REFUSED_FILES, downloads.refused_files(judged)))
+            concurrently(draft.spark, *steps)
+    return set().union(*changed.values())
 
 
 def merge_downloads(store: Store, files: DataFrame, products: DataFrame, *, strict: bool = False) -> Snapshot:
@@ -106,9 +101,11 @@ def refresh_panel(
     ``routes`` and ``assumptions`` must be those the stored panel was built with. Prices, panel and log are
     published together, so a stopped run cannot leave new prices beside an old panel.
     """
-    before, draft = store.current(), store.draft()
-    dates = reached_dates(_merge(draft, files, products, strict), assumptions.tolerance_days)
-    reprice_dates(draft, routes, dates, assumptions, strict=strict)
-    old, new = (_panel_with_settles(version, dates, assumptions.tolerance_days) for version in (before, draft))
-    draft.replace(PANEL_CHANGES, revisions.panel_changes(old, new))
+    before, draft, tolerance_days = store.current(), store.draft(), assumptions.tolerance_days
+    dates = reached_dates(_merge(draft, files, products, strict), tolerance_days)
+    with panel_tables(routes, market_on(draft, dates, tolerance_days), assumptions, strict=strict) as repriced:
+        changes = revisions.panel_changes(_panel_with_settles(before, dates, tolerance_days), repriced[PANEL])
+        concurrently(
+            draft.spark, partial(draft.replace_all, repriced, dates), partial(draft.replace, PANEL_CHANGES, changes)
+        )
     return draft.publish()

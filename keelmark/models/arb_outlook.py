@@ -102,4 +102,6 @@ def forecast(arbs: DataFrame, held_out_from: date, horizon: int = 5) -> Outlook:
     model = fit_through_origin(training, list(_FORECAST_FEATURES), "target - arb")
     scored = define(held_out, actual_arb="target", forecast_arb=F.col("arb") + model.value())
     evaluation = _evaluation(scored, "mean_absolute_error", "abs(forecast_arb - target)", "abs(arb - target)")
-    return Outlook(model, scored.select("pair_id", "trade_date", "target_date", "actual_arb", "forecast_arb"), evaluation)
+    return Outlook(
+        model, scored.select("pair_id", "trade_date", "target_date", "actual_arb", "forecast_arb"), evaluation
+    )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keelmark.frames import define, expressions
 from keelmark.sources.scratch import materialize
@@ -47,7 +46,10 @@ def _settle(points: DataFrame, centres: Centres, clusters: int) -> Centres:
     while True:
         assigned = _assign(_assign(points, previous or centres, "before"), centres, "cluster_no")
         figures = expressions(
-            centre=_CENTRE, routes="count(*)", moved="count_if(before <> cluster_no)", worst="max(struct(distance, point))"
+            centre=_CENTRE,
+            routes="count(*)",
+            moved="count_if(before <> cluster_no)",
+            worst="max(struct(distance, point))",
         )
         groups = sorted(assigned.groupBy("cluster_no").agg(*figures).collect())
         if previous and sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.routes for group in groups):

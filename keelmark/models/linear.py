@@ -6,9 +6,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,5 +45,5 @@ def fit_through_origin(examples: DataFrame, features: Sequence[str], label: str)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Logistic regression on a boolean label. Without examples the model always says one half."""
-    return _fit(LogisticRegression(regParam=_RIDGE), examples, features, label)
+    """Logistic regression on a boolean label, in a few Newton passes. Without examples it always says one half."""
+    return _fit(GeneralizedLinearRegression(family="binomial", regParam=_RIDGE), examples, features, label)

@@ -76,9 +76,13 @@ def _relative_gap(expected: str) -> str:
 
 def _describe(claims: DataFrame, curves: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each claim. A file under its own name is not counted as evidence for itself."""
-    lines = salted_join(downloads.explode_lines(claims), curves, ["market", "product", "trade_date"], "left")
+    lines = salted_join(
+        downloads.explode_lines(claims), curves.hint("merge"), ["market", "product", "trade_date"], "left"
+    )
     placed = define(
-        lines, own="get(curve, int(array_position(curve.delivery_month, delivery_month)) - 1)", itself="int(NOT is_false)"
+        lines,
+        own="get(curve, int(array_position(curve.delivery_month, delivery_month)) - 1)",
+        itself="int(NOT is_false)",
     )
     compared = define(
         placed,
@@ -110,6 +114,8 @@ def score_files(judged: DataFrame, products: DataFrame, history: DataFrame) -> S
         "avg(pow(suspect_score - int(is_false), 2)) AS model_error",
         "var_pop(int(is_false)) AS baseline_error",
     )
-    genuine = scored.where("NOT is_false").selectExpr("file_id", "market AS folder", "file_name", "suspect_score", *FEATURES)
+    genuine = scored.where("NOT is_false").selectExpr(
+        "file_id", "market AS folder", "file_name", "suspect_score", *FEATURES
+    )
     ranked, _ = number_rows(genuine, [F.desc("suspect_score"), "file_id"], "suspect_rank", materialize)
     return Suspicion(model, ranked, evaluation)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keelmark.conventions import STANDARD, Assumptions
 from keelmark.frames import define, define_once, expressions
-from keelmark.functions import symbols
+from keelmark.functions import clock, symbols
 from keelmark.operators import asof
 from keelmark.operators.skew import MAX_SHARDS
 from keelmark.operators.voyages import Calendar, plan_voyages, voyage_months
@@ -45,8 +45,6 @@ DEMAND_BUCKETS = 1 << 20
 # A product that serves more voyages than this has its books copied and its voyages dealt over the copies.
 VOYAGES_PER_SHARD = 50_000
 
-_QUOTE_VALUES = ("price", "knowable_at")
-
 _LOOKS_AHEAD = "coalesce(greatest(dest.knowable_at, freight.knowable_at, fx.knowable_at) > asof_timestamp_utc, false)"
 
 # Why a matched row cannot be priced.
@@ -106,7 +104,7 @@ def _demand(voyages: DataFrame) -> DataFrame:
         {_bucket("freight", "freight_product")}, months_ahead, months_ahead) AS (bucket, near, far)""")
     shards = f"int(least(ceil(count(*) / {VOYAGES_PER_SHARD}), {MAX_SHARDS}))"
     # As one array the three survive column pruning together, so every join can share a single broadcast.
-    return legs.groupBy("bucket").agg(F.expr(f"array_compact(array(min(near), max(far), {shards})) AS demand"))
+    return legs.groupBy("bucket").agg(F.expr(f"array(min(near), max(far), {shards}) AS demand"))
 
 
 def _with_demand(frame: DataFrame, demand: DataFrame, leg: str, product: str) -> DataFrame:
@@ -114,22 +112,26 @@ def _with_demand(frame: DataFrame, demand: DataFrame, leg: str, product: str) ->
     return define(joined, near="demand[0]", far="demand[1]", shards="demand[2]").drop("bucket", "demand")
 
 
+def _books(offers: DataFrame, leg: str, *by: str) -> DataFrame:
+    timed = define(offers, first_anchor=clock.anchor("usable_from"))
+    return asof.month_books(timed, leg, by, ("price", "knowable_at"), has_late="any(knowable_at > first_anchor)")
+
+
 def _join_books(monthly: DataFrame, quotes: DataFrame, demand: DataFrame, leg: str, carry_days: int) -> DataFrame:
     """Left-join one futures leg's books. Prints too far from delivery for any voyage are never shuffled."""
-    quotes = define(quotes, product=symbols.symbol_product("contract"))
-    wanted = define_once(_with_demand(quotes, demand, leg, "product"), month=symbols.symbol_month("contract"))
-    offers = define(wanted, tenor="explode(sequence(near, far))")
-    offers = define(offers, trade_month="add_months(month, -tenor)")
-    offers = define(offers, shard="explode(sequence(0, shards - 1))")
-    books = asof.month_books(offers, ["contract", "shard"], _QUOTE_VALUES, carry_days)
-    books = books.withColumnsRenamed({"contract": f"{leg}_contract", "book": f"{leg}_book"})
+    parsed = define_once(
+        quotes, product=symbols.symbol_product("contract"), due=symbols.symbol_month_number("contract")
+    )
+    offers = asof.offer_to_months(_with_demand(parsed, demand, leg, "product"), carry_days, "due - far", "due - near")
+    copies = define(offers, shard="explode(sequence(0, shards - 1))", **{f"{leg}_contract": "contract"})
+    books = _books(copies, leg, f"{leg}_contract", "shard")
     dealt = define(_with_demand(monthly, demand, leg, f"{leg}_product"), shard="pmod(salt, shards)")
     # Spark's size estimates leave out both fan-outs, so it must not be left to choose a broadcast here.
     return dealt.join(books.hint("merge"), [f"{leg}_contract", "shard", "trade_month"], "left")
 
 
 def book_voyages(voyages: DataFrame, market: Market, carry_days: int, cluster_by: str = "route") -> DataFrame:
-    """One row per voyage and trade month, with a ``dest_book`` and a ``freight_book`` that reach ``carry_days`` back.
+    """One row per voyage and trade month, with the books ``dest`` and ``freight``, which reach ``carry_days`` back.
 
     The result is partitioned by ``cluster_by``, a column that few voyages share. That spreads the fan-out to
     days evenly, and later windows and aggregates over that column need no shuffle of their own.
@@ -149,23 +151,26 @@ def book_routes(
 
 
 def fan_out(monthly: DataFrame, days: DataFrame, fx_quotes: DataFrame, carry_days: int) -> DataFrame:
-    """Each booked month once per row that ``days`` has in that month, with the month's ``fx_book``."""
-    bars = asof.month_books(asof.offer_to_later_months(fx_quotes, carry_days), [], _QUOTE_VALUES, carry_days)
-    days = days.join(F.broadcast(bars.withColumnRenamed("book", "fx_book")), "trade_month", "left")
+    """Each booked month once per row that ``days`` has in that month, with the month's book ``fx``."""
+    bars = _books(asof.offer_to_months(fx_quotes, carry_days), "fx")
+    days = days.join(F.broadcast(bars), "trade_month", "left")
     return monthly.join(F.broadcast(days), "trade_month")
 
 
-def with_legs(daily: DataFrame, quotes: dict[str, Column]) -> DataFrame:
-    """Swap the books for the struct columns ``LEGS``: the given quotes, null if stale or not needed."""
+def keep_fresh(daily: DataFrame) -> DataFrame:
+    """Null each of the struct columns ``LEGS`` where its quote is stale or not needed."""
     legs = {leg: asof.if_fresh(leg, "trade_date", "tolerance_days") for leg in LEGS}
     legs["fx"] = F.when(F.expr("needs_fx"), legs["fx"])
-    return define_once(daily, **quotes).withColumns(legs).drop(*(f"{leg}_book" for leg in LEGS))
+    return daily.withColumns(legs)
+
 
+def match_days(monthly: DataFrame, market: Market, carry_days: int, only: str = "true") -> DataFrame:
+    """Every booked voyage on every calendar date, with the latest quote of each leg however late its instant.
 
-def match_days(monthly: DataFrame, market: Market, carry_days: int) -> DataFrame:
-    """Every booked voyage on every calendar date, with the latest quote of each leg however late its instant."""
-    daily = fan_out(monthly, market.calendar.days(), market.fx, carry_days)
-    return with_legs(daily, {leg: asof.quote_on(f"{leg}_book", "trade_date") for leg in LEGS})
+    ``only`` is a test on the books that spares the lookups for rows that fail it.
+    """
+    daily = fan_out(monthly, market.calendar.days(), market.fx, carry_days).where(only)
+    return keep_fresh(define_once(daily, **{leg: asof.quote_on(leg, "trade_date") for leg in LEGS}))
 
 
 def match_voyages(voyages: DataFrame, market: Market, carry_days: int, cluster_by: str = "route") -> DataFrame:
@@ -196,8 +201,10 @@ def dropped_days(matched: DataFrame) -> DataFrame:
     return matched.where(_ANY_FAULT).select("route", "trade_date", *expressions(**_FAULTS))
 
 
-def lookahead_prices(matched: DataFrame) -> DataFrame:
-    """One row per route, date and leg whose price came out after the anchor. At the anchor is in time."""
+def lookahead_prices(monthly: DataFrame, market: Market, carry_days: int = STANDARD.tolerance_days) -> DataFrame:
+    """One row per booked route, date and leg whose price came out after the anchor. At the anchor is in time."""
+    suspect = "dest_has_late OR freight_has_late OR needs_fx AND fx_has_late"
+    matched = match_days(monthly, market, carry_days, suspect)
     legs = ", ".join(f"'{leg}', {leg}.price_date, {leg}.knowable_at" for leg in LEGS)
     stacked = f"stack({len(LEGS)}, {legs}) AS (leg, price_date, knowable_at)"
     late = matched.where(_LOOKS_AHEAD).selectExpr("route", "trade_date", stacked, "asof_timestamp_utc")

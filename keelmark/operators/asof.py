@@ -14,48 +14,65 @@ from pyspark.sql import functions as F
 
 from keelmark.conventions import FIRST_YEAR, LAST_YEAR
 from keelmark.frames import define
-from keelmark.functions.symbols import month_of
+from keelmark.functions import symbols
 from keelmark.operators.skew import salted_join
 
-_SHORTEST_MONTH_DAYS = 28
-_CALENDAR_MONTHS = 12 * (LAST_YEAR - FIRST_YEAR + 1)
+# No price can be carried further than the calendar is long.
+_CALENDAR_DAYS = 366 * (LAST_YEAR - FIRST_YEAR + 1)
 
 
-def month_books(offers: DataFrame, by: Sequence[str], values: Sequence[str], carry_days: int) -> DataFrame:
-    """One row per ``by`` and ``trade_month``, with that month's ``book``.
+def offer_to_months(quotes: DataFrame, carry_days: int, first: str = "NULL", last: str = "NULL") -> DataFrame:
+    """Each quote once per ``trade_month`` that it can serve, between the month numbers ``first`` and ``last``.
 
-    Each row of ``offers`` offers a quote to a ``trade_month``. The quote serves from ``usable_from``, which
-    must be unique in its series, until ``carry_days`` after its ``price_date``. Offers that serve no day of
-    their month are dropped before the shuffle.
+    A quote serves from its ``usable_from`` until ``carry_days`` after its ``price_date``.
     """
-    serving = offers.where(
-        f"usable_from <= last_day(trade_month) AND datediff(trade_month, price_date) <= {carry_days}"
+    expiry = f"date_add(price_date, {min(carry_days, _CALENDAR_DAYS)})"
+    reach = define(
+        quotes,
+        first_month=F.greatest(symbols.month_number("usable_from"), F.expr(first)),
+        last_month=F.least(symbols.month_number(expiry), F.expr(last)),
     )
+    offers = define(reach.where("first_month <= last_month"), month_no="explode(sequence(first_month, last_month))")
+    return define(offers, trade_month=symbols.numbered_month("month_no"))
+
+
+def month_books(offers: DataFrame, book: str, by: Sequence[str], values: Sequence[str], **summaries: str) -> DataFrame:
+    """Pack offers into one row per series and ``trade_month``, as the columns ``<book>_*``.
+
+    ``summaries`` are further aggregates. Two quotes of a series with the same ``usable_from`` fail the query.
+    """
     fields = ", ".join(f"`{name}`" for name in ("usable_from", "price_date", *values))
     start_days = "bit_or(IF(usable_from < trade_month, 0L, shiftleft(1L, day(usable_from))))"
-    book = f"""struct(
-        sort_array(collect_list(struct({fields}))) AS quotes,
-        int(count_if(usable_from < trade_month)) AS carried_in,
-        IF(bit_count({start_days}) = count_if(usable_from >= trade_month), {start_days},
-           raise_error('duplicate: a price series holds the same date twice')) AS start_days) AS book"""
-    return serving.groupBy(*by, "trade_month").agg(F.expr(book))
+    parts = {
+        "quotes": f"sort_array(collect_list(struct({fields})))",
+        "carried_in": "int(count_if(usable_from < trade_month))",
+        "start_days": f"""IF(bit_count({start_days}) = count_if(usable_from >= trade_month), {start_days},
+            raise_error('duplicate: a price series holds the same date twice'))""",
+        **summaries,
+    }
+    return offers.groupBy(*by, "trade_month").agg(*(F.expr(f"{part} AS {book}_{name}") for name, part in parts.items()))
 
 
-def offer_to_later_months(quotes: DataFrame, carry_days: int) -> DataFrame:
-    """Offer each quote to the month in which it becomes usable and to those it might be carried into."""
-    reach = min(max(carry_days, 0) // _SHORTEST_MONTH_DAYS + 1, _CALENDAR_MONTHS)
-    offers = quotes.selectExpr("*", f"explode(sequence(0, {reach})) AS months_on")
-    return define(offers, trade_month="add_months(trunc(usable_from, 'month'), months_on)")
+def _place(book: str, day: str) -> str:
+    """``start_days`` has a bit for each day on which a quote starts, so the bits up to a day count the way to it."""
+    return f"{book}_carried_in + bit_count({book}_start_days & (shiftleft(2L, day({day})) - 1)) - 1"
 
 
-def quote_on(book: str, day: str, steps_back: int = 0) -> Column:
-    """The newest quote in ``book`` that is usable on ``day``, or one of those before it.
+def quote_on(book: str, day: str) -> Column:
+    """The newest quote in ``book`` that is usable on ``day``."""
+    return F.expr(f"get({book}_quotes, {_place(book, day)})")
 
-    ``start_days`` has a bit for each day of the month on which a quote starts, so counting the bits up to
-    ``day`` gives its place in the sorted book.
-    """
-    started = f"bit_count({book}.start_days & (shiftleft(2L, day({day})) - 1))"
-    return F.expr(f"get({book}.quotes, {book}.carried_in + {started} - {steps_back + 1})")
+
+def place_on(book: str, day: str) -> Column:
+    """Where ``quote_on`` stands in the book's array of quotes."""
+    return F.expr(_place(book, day))
+
+
+def published_place(book: str, place: str, instant: str, depth: int) -> Column:
+    """``place`` or the nearest of the ``depth`` places before it whose quote was knowable at ``instant``."""
+    earlier = (f"{place} - {back}" for back in range(max(depth, 0) + 1))
+    tries = " ".join(f"WHEN get({book}_quotes, {at}).knowable_at <= {instant} THEN {at}" for at in earlier)
+    return F.expr(f"CASE {tries} END")
 
 
 def if_fresh(quote: str, day: str, tolerance_days: str | int) -> Column:
@@ -81,11 +98,11 @@ def asof_join(
     """
     values = [column for column in right.columns if column != on and column not in by]
     quotes = define(right, price_date=on, usable_from=on if same_day else f"date_add({on}, 1)")
-    books = month_books(offer_to_later_months(quotes, tolerance_days), by, values, tolerance_days)
-    books = books.withColumnsRenamed({"trade_month": "_month", "book": "_book"})
-    monthly = left.withColumn("_month", month_of(on))
+    books = month_books(offer_to_months(quotes, tolerance_days), "_book", by, values)
+    books = books.withColumnRenamed("trade_month", "_month")
+    monthly = left.withColumn("_month", symbols.month_of(on))
     if by:
-        joined = salted_join(monthly, books, [*by, "_month"], how="left")
+        joined = salted_join(monthly, books.hint("merge"), [*by, "_month"], how="left")
     else:
         joined = monthly.join(F.broadcast(books), "_month", "left")  # one book per calendar month
     matched = joined.select(*left.columns, quote_on("_book", on).alias(name))

@@ -44,7 +44,9 @@ def settle_calendar(products: DataFrame, year: int) -> DataFrame:
     day = """struct(trade_date, coalesce(status, 'ok') AS status, settle_timestamp_utc,
         int((unix_seconds(anchor) - unix_seconds(settle_timestamp_utc)) / 60) AS minutes_before_anchor)"""
     years = timed.groupBy(clocks.columns).agg(F.expr(f"collect_list({day}) AS days"))
-    return salted_join(products, years, clocks.columns, rows_per_shard=PRODUCTS_PER_SHARD).selectExpr("product", "inline(days)")
+    return salted_join(products, years, clocks.columns, rows_per_shard=PRODUCTS_PER_SHARD).selectExpr(
+        "product", "inline(days)"
+    )
 
 
 def knowable_at(prices: Prices, dates: Iterable[date]) -> DataFrame:

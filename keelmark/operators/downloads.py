@@ -27,6 +27,8 @@ IS_REFUSED = "verdict NOT IN ('accepted', 'ignored')"
 # What identifies a series and says when its prices are published.
 SERIES_COLUMNS = ("market", "contract", "settle_zone", "settle_minute")
 
+_SETTLE_CLOCK = ("settle_minute", "settle_zone")
+
 
 def identify_files(files: DataFrame, products: DataFrame) -> DataFrame:
     """Read each contract file's name.
@@ -64,10 +66,10 @@ def typed_lines(files: DataFrame) -> DataFrame:
     that is listed twice gives its lines twice.
     """
     kept = [column for column in files.columns if column != "body"]
-    numbered = F.posexplode(F.split(lines.without_byte_order_mark("body"), "\n")).alias("position", "line")
+    numbered = F.posexplode(lines.split_lines("body")).alias("position", "line")
     split = define_once(files.where(IS_CSV).select(*kept, numbered), fields=lines.line_fields("line"))
     filled = split.where(F.expr("fields IS NOT NULL") | lines.is_filled("line"))
-    return define(filled, valid=lines.is_valid("fields"), blank=lines.has_blank_field("line")).selectExpr(
+    return define(filled, valid=lines.is_valid("fields"), blank=lines.is_blank("line")).selectExpr(
         *kept,
         "position + 1 AS line_no",
         "IF(valid, fields.trade_date, NULL) AS trade_date",
@@ -83,28 +85,28 @@ def price_lines(files: DataFrame) -> DataFrame:
 
 
 def with_content(files: DataFrame, readable: str = "true") -> DataFrame:
-    """Add ``text``, its ``line_count`` and its well-shaped lines as the arrays ``dates`` and ``settles``.
+    """Add the number of filled lines, ``line_count``, and the well-shaped ones as arrays ``dates`` and ``settles``.
 
     They are null for files that fail the test ``readable``.
     """
-    texts = files.withColumn("text", F.when(F.expr(readable), lines.without_byte_order_mark("coalesce(body, '')")))
-    return define_once(
-        texts,
-        line_count=lines.count_filled("text"),
-        dates=lines.line_dates("text"),
-        settles=lines.line_values("text"),
+    split = define(files, lines=F.when(F.expr(readable), lines.split_lines("coalesce(body, '')")))
+    shaped = define(split, shaped=lines.shaped_lines("lines"), filled=lines.count_filled("lines"))
+    content = define_once(
+        shaped, line_count=F.col("filled"), dates=lines.line_dates("shaped"), settles=lines.line_values("shaped")
     )
+    return content.drop("lines", "shaped", "filled")
 
 
 def _verdict() -> Column:
     typed_whole = F.expr("size(dates) = line_count") & lines.all_valid("dates", "settles")
-    blank = F.expr("line_count = 0") | lines.has_blank_field("text")
+    blank = F.expr("line_count = 0") | lines.any_blank("lines")
+    ambiguous = F.expr("settle_zone IS NOT NULL AND utc_offset IS NULL") & clock.any_repeated("dates", *_SETTLE_CLOCK)
     return (
         F.when(F.expr(f"NOT {IS_LOADABLE}"), "ignored")
         .when(F.expr("status <> 'ok'"), "bad_name")
         .when(~typed_whole, F.when(blank, "blank").otherwise("unparseable"))
         .when(F.expr("array_max(dates) > cutoff_date"), "expired")
-        .when(clock.any_repeated("dates", "settle_minute", "settle_zone"), "ambiguous_time")
+        .when(ambiguous, "ambiguous_time")
         .when(F.expr("size(array_distinct(dates)) < line_count"), "duplicate")
         .when(F.expr(f"folder = '{LNG}' AND array_min(settles) <= 0"), "non_positive")
         .otherwise("accepted")
@@ -115,10 +117,13 @@ def judge_files(files: DataFrame, products: DataFrame) -> DataFrame:
     """Put every file, batch or streaming, through all load gates. One bad line refuses the whole file.
 
     ``verdict`` names the first gate that fails. Accepted files carry their lines as the parallel arrays
-    ``dates`` and ``settles``; only refused files keep their ``body``.
+    ``dates`` and ``settles``, and their ``utc_offset`` if it is the same for all. Only refused files keep their
+    ``body``.
     """
-    judged = define_once(with_content(identify_files(files, products), IS_NAMED_WELL), verdict=_verdict())
-    return define(judged, body=f"IF({IS_REFUSED}, body, NULL)").drop("text", "status")
+    read = with_content(identify_files(files, products), IS_NAMED_WELL)
+    timed = define(read, utc_offset=clock.steady_offset("dates", *_SETTLE_CLOCK), lines=lines.split_lines("body"))
+    judged = define_once(timed, verdict=_verdict())
+    return define(judged, body=f"IF({IS_REFUSED}, body, NULL)").drop("lines", "status")
 
 
 def file_verdicts(judged: DataFrame) -> DataFrame:
@@ -150,16 +155,26 @@ def accepted_lines(judged: DataFrame) -> DataFrame:
     return explode_lines(accepted_files(judged))
 
 
-def stamp(prints: DataFrame) -> DataFrame:
-    """Complete rows of ``SERIES_COLUMNS`` and ``trade_date`` with product, month and publication instant."""
+def stamp(rows: DataFrame) -> DataFrame:
+    """Turn accepted lines into prints, by adding product, delivery month and the instant of publication."""
     is_future = F.expr(f"market <> '{FX}'")
-    settled_at = clock.first_instant("trade_date", "settle_minute", "settle_zone")
+    settled_at = F.coalesce(
+        clock.at_offset("trade_date", "settle_minute", "utc_offset"), clock.local_instant("trade_date", *_SETTLE_CLOCK)
+    )
     return define(
-        prints,
+        rows,
         product=F.when(is_future, symbols.symbol_product("contract")).otherwise(FX_SYMBOL),
         delivery_month=F.when(is_future, symbols.symbol_month("contract")),
         settle_timestamp_utc=F.when(is_future, settled_at).otherwise(clock.fx_available_at("trade_date")),
-    ).drop("settle_zone", "settle_minute")
+    ).drop(*_SETTLE_CLOCK, "utc_offset")
+
+
+def newest_per_day(rows: DataFrame, day: str) -> DataFrame:
+    """Per series and value of the date column ``day``, the latest-dated line of the latest file as ``newest``."""
+    # The aggregate sorts its input. A leading number settles nearly every comparison without reading any text.
+    sort_key = F.expr(f"shiftleft(bigint(hash(contract)), 24) + unix_date({day}) AS sort_key")
+    newest = F.expr("max(struct(trade_date, landed_at, file_id, settle, utc_offset)) AS newest")
+    return rows.groupBy(sort_key, day, *SERIES_COLUMNS).agg(newest).drop("sort_key")
 
 
 def latest_prints(judged: DataFrame) -> DataFrame:
@@ -168,6 +183,4 @@ def latest_prints(judged: DataFrame) -> DataFrame:
     The file that landed last wins, then the greatest ``file_id``; both stay on the row. Dates that a newer
     file lacks are kept from older ones.
     """
-    versions = accepted_lines(judged).groupBy(*SERIES_COLUMNS, "trade_date")
-    latest = versions.agg(F.expr("max(struct(landed_at, file_id, settle)) AS latest"))
-    return stamp(latest.selectExpr(*SERIES_COLUMNS, "trade_date", "latest.*"))
+    return stamp(newest_per_day(accepted_lines(judged), "trade_date").select(*SERIES_COLUMNS, "newest.*"))

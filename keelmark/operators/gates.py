@@ -25,8 +25,9 @@ def expired_prints(files: DataFrame, products: DataFrame) -> DataFrame:
 
 def duplicate_dates(files: DataFrame) -> DataFrame:
     """Dates that one file holds more than once. Only files that repeat a date are split into lines."""
-    texts = define(files, text=lines.without_byte_order_mark("body"))
-    suspects = define_once(texts, dates=lines.line_dates("text")).where("size(array_distinct(dates)) < size(dates)")
+    split = define(files, lines=lines.split_lines("body"))
+    dated = define_once(split, dates=F.array_compact(lines.line_dates("lines")))
+    suspects = dated.where("size(array_distinct(dates)) < size(dates)")
     typed = downloads.typed_lines(suspects.select("file_id", "file_name", "body").distinct())
     return (
         typed.where("fault IS NULL")
@@ -64,7 +65,7 @@ def daily_input(files: DataFrame) -> DataFrame:
 def candidate_files(files: DataFrame, products: DataFrame) -> DataFrame:
     """The well-named downloads with their content, as it would be loaded without any line gate."""
     named_well = downloads.identify_files(files, products).where(IS_NAMED_WELL)
-    return downloads.with_content(named_well).drop("body", "text")
+    return define(downloads.with_content(named_well).drop("body"), utc_offset="int(NULL)")
 
 
 def table_contract(candidates: DataFrame) -> DataFrame:

@@ -137,7 +137,9 @@ def scenario_decisions(
     pairs: DataFrame, routes: DataFrame, prices: Prices, scenarios: Mapping[str, Assumptions]
 ) -> DataFrame:
     """How often each scenario sends a pair's cargo the other way than the standard assumptions do."""
-    variants = {assumptions: number for number, assumptions in enumerate({STANDARD: 0, **dict.fromkeys(scenarios.values())})}
+    variants = {
+        assumptions: number for number, assumptions in enumerate({STANDARD: 0, **dict.fromkeys(scenarios.values())})
+    }
     numbered = {number: assumptions for assumptions, number in variants.items()}
     legs = panel.priced_scenarios(_sides(pairs).join(routes, "route"), prices, numbered, "pair_id")
 

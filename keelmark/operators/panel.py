@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelmark.conventions import FX, LNG, MARKET_CLOSES, MARKETS, STANDARD, Assumptions, Close
-from keelmark.frames import define, one_row_each
+from keelmark.frames import define, define_once, one_row_each
 from keelmark.functions import clock, economics
 from keelmark.operators import alignment, asof, downloads
-from keelmark.operators.alignment import Market
+from keelmark.operators.alignment import LEGS, Market
 from keelmark.operators.voyages import Calendar, plan_scenarios, plan_voyages
 from keelmark.prices import Prices
 from keelmark.schemas import PANEL
@@ -42,10 +43,20 @@ def netback_panel(routes: DataFrame, prices: Prices, assumptions: Assumptions =
 def priced_scenarios(
     routes: DataFrame, prices: Prices, scenarios: Mapping[str | int, Assumptions], cluster_by: str = "route"
 ) -> DataFrame:
-    """``priced_routes`` under every ``scenario`` in one pass over the prices."""
-    carry_days = max((assumptions.tolerance_days for assumptions in scenarios.values()), default=0)
-    voyages = plan_scenarios(routes, scenarios)
-    return price(alignment.match_voyages(voyages, Market.of(prices), carry_days, cluster_by))
+    """``priced_routes`` under every ``scenario``, in one pass over the prices.
+
+    Scenarios that keep the same timetable need the same contracts, so books are joined once per timetable.
+    """
+    market = Market.of(prices)
+    carry_days = max((terms.tolerance_days for terms in scenarios.values()), default=0)
+    timetables = {
+        f"{terms.load_day}+{terms.detour_days}": Assumptions(load_day=terms.load_day, detour_days=terms.detour_days)
+        for terms in scenarios.values()
+    }
+    booked = alignment.book_voyages(plan_scenarios(routes, timetables), market, carry_days, cluster_by)
+    booked = booked.withColumnRenamed("scenario", "timetable").drop(*asdict(STANDARD), "months_ahead")
+    monthly = plan_scenarios(booked, scenarios).where("timetable = concat(load_day, '+', detour_days)")
+    return price(alignment.match_days(monthly, market, carry_days))
 
 
 def scenario_panels(routes: DataFrame, prices: Prices, scenarios: Mapping[str, Assumptions]) -> DataFrame:
@@ -72,12 +83,6 @@ def at_market_closes(
     assumptions: Assumptions = STANDARD,
 ) -> DataFrame:
     """Each route's netback at each close. Here a price that is not yet out gives way to an older one."""
-
-    def latest_published(leg: str) -> Column:
-        steps = range(max(assumptions.tolerance_days, 0) + 1)
-        recent = (asof.quote_on(f"{leg}_book", "trade_date", steps_back) for steps_back in steps)
-        return F.coalesce(*(F.when(quote["knowable_at"] <= F.col("close_utc"), quote) for quote in recent))
-
     market = Market.of(prices)
     instants = one_row_each(
         {"market_close": name, "close_utc": clock.close_on("trade_date", close)} for name, close in closes.items()
@@ -85,7 +90,11 @@ def at_market_closes(
     days = define(market.calendar.days().select("*", instants), asof_timestamp_utc="close_utc")
     monthly = alignment.book_routes(routes, market, assumptions)
     daily = alignment.fan_out(monthly, days, market.fx, assumptions.tolerance_days)
-    matched = alignment.with_legs(daily, {leg: latest_published(leg) for leg in alignment.LEGS})
+    daily = define_once(daily, **{f"{leg}_latest": asof.place_on(leg, "trade_date") for leg in LEGS})
+    for leg in LEGS:
+        place = asof.published_place(leg, f"{leg}_latest", "close_utc", assumptions.tolerance_days)
+        daily = define_once(daily, **{f"{leg}_place": place})
+    matched = alignment.keep_fresh(define_once(daily, **{leg: F.get(f"{leg}_quotes", f"{leg}_place") for leg in LEGS}))
     return price(matched).select("route", "trade_date", "market_close", "close_utc", *_OUTCOME)
 
 
@@ -93,15 +102,17 @@ def _market_as_landed(judged: DataFrame, tolerance_days: int) -> Market:
     """Quotes that follow each series' newest print, in its newest version, as the files land."""
     lines = downloads.accepted_lines(judged.withColumn("landed_for", clock.first_anchored_date("landed_at")))
     usable = define(lines, usable_from=f"greatest(date_add(trade_date, int(market = '{FX}')), landed_for)")
-    arrivals = (
-        usable.where(f"datediff(usable_from, trade_date) <= {tolerance_days}")
-        .groupBy(*downloads.SERIES_COLUMNS, "usable_from")
-        .agg(F.expr("max(struct(trade_date, landed_at, file_id, settle)) AS newest"))
-    )
+    timely = usable.where(f"datediff(usable_from, trade_date) <= {tolerance_days}")
+    arrivals = downloads.newest_per_day(timely, "usable_from")
     so_far = Window.partitionBy("market", "contract").orderBy("usable_from")
     known = arrivals.withColumn("newest", F.max("newest").over(so_far)).select("*", "newest.*")
-    quotes = downloads.stamp(known).withColumnsRenamed(
-        {"trade_date": "price_date", "settle": "price", "settle_timestamp_utc": "knowable_at"}
+    quotes = downloads.stamp(known).selectExpr(
+        "market",
+        "contract",
+        "usable_from",
+        "trade_date AS price_date",
+        "settle AS price",
+        "settle_timestamp_utc AS knowable_at",
     )
     calendar = Calendar(lines.where(f"market = '{LNG}'"))
     return Market(calendar, *(quotes.where(f"market = '{market}'") for market in MARKETS))

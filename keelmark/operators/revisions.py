@@ -79,14 +79,22 @@ def distinct_print_estimates(judged: DataFrame) -> DataFrame:
     )
 
 
-def merge_outcomes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Give each incoming print its ``outcome``: 'inserted', 'updated' or 'unchanged'.
+def merge_prints(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The surviving print for every key of two tables shaped like ``Prices.stacked``, with its ``outcome``.
 
-    Both sides are shaped like ``Prices.stacked``.
+    That is 'kept', 'inserted', 'updated' or, for an equal price, 'unchanged': the stored row and instant stay.
     """
-    held = stored.selectExpr(*PRINT_KEY, "settle AS held")
-    outcome = "CASE WHEN held IS NULL THEN 'inserted' WHEN held = settle THEN 'unchanged' ELSE 'updated' END"
-    return define(incoming.join(held, list(PRINT_KEY), "left"), outcome=outcome).drop("held")
+    row = "struct(product, delivery_month, settle_timestamp_utc, settle)"
+    old, new = (
+        prints.selectExpr(*PRINT_KEY, f"{row} AS {age}") for age, prints in (("old", stored), ("new", incoming))
+    )
+    merged = define(
+        old.join(new, list(PRINT_KEY), "full"),
+        survivor="IF(new IS NULL OR new.settle = old.settle, old, new)",
+        outcome="""CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted'
+            WHEN new.settle = old.settle THEN 'unchanged' ELSE 'updated' END""",
+    )
+    return merged.select(*PRINT_KEY, "survivor.*", "outcome")
 
 
 def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:

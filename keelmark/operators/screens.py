@@ -42,11 +42,17 @@ def price_spikes(futures: DataFrame, reach: int = 5, deviations: float = 6.0, mi
     A spike is off by more than ``deviations`` median absolute deviations and by more than ``min_share`` of
     the median. Medians are worked out only where the neighbourhood's range leaves room for the latter.
     """
-    around = ", ".join(f"lead(settle, {offset}) OVER ({CONTRACT_HISTORY})" for offset in range(-reach, reach + 1))
-    nearby = define(futures, nearby=f"array({around})")
+    history = F.expr("sort_array(collect_list(struct(trade_date, settle))) AS history")
+    contracts = futures.groupBy("contract", "market").agg(history)
+    arrays = define(
+        contracts, dates="transform(history, p -> p.trade_date)", settles="transform(history, p -> p.settle)"
+    )
+    prints = arrays.selectExpr("market", "contract", "settles", "posexplode_outer(dates) AS (place, trade_date)")
+    neighbours = F.expr(f"slice(settles, greatest(place - {reach}, 0) + 1, least(place, {reach}) + {reach + 1})")
+    nearby = define_once(prints, settle=F.expr("settles[place]"), nearby=neighbours).where(f"size(nearby) > {reach}")
     low, high = "array_min(nearby)", "array_max(nearby)"
     wide = nearby.where(f"greatest(settle - {low}, {high} - settle) > {min_share}D * greatest({low}, -{high}, 0)")
-    ordered = define_once(wide, ordered=F.expr("sort_array(array_compact(nearby))")).where(f"size(ordered) > {reach}")
+    ordered = define_once(wide, ordered=F.expr("sort_array(nearby)"))
     centred = define_once(ordered, local_median=F.expr(_median("ordered")))
     spread = define_once(centred, offsets=F.expr("sort_array(transform(ordered, x -> abs(x - local_median)))"))
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keelmark.frames import define
 
+ROWS_PER_SHARD = 500_000
 MAX_SHARDS = 1_024
 
 # Bounds the broadcast of hot keys. Any key beyond these holds under 0.01% of the rows and joins unsplit.
@@ -16,7 +17,7 @@ MAX_HOT_KEYS = 10_000
 
 
 def salted_join(
-    skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_shard: int = 500_000
+    skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
     """An inner or left join that splits the keys on which ``skewed`` has more than ``rows_per_shard`` rows.
 

@@ -58,7 +58,7 @@ class Calendar:
         self._arrays = dated.selectExpr(f"struct({dates} AS dates, {months} AS months)").scalar()
 
     def _fan_out(self, frame: DataFrame, name: str, array: str) -> DataFrame:
-        return frame.withColumn(name, self._arrays).withColumn(name, F.expr(f"explode({name}.{array})"))
+        return frame.withColumn(name, self._arrays[array]).withColumn(name, F.expr(f"explode(sort_array({name}))"))
 
     def size(self) -> Column:
         return F.size(self._arrays["dates"])

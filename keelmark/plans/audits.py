@@ -31,7 +31,9 @@ ORDER BY source, trade_month
 """
 
 
-def store_sql(spark: SparkSession, data_dir: str, *, query: str = MONTHLY_OVERVIEW, target: str | None = None) -> DataFrame:
+def store_sql(
+    spark: SparkSession, data_dir: str, *, query: str = MONTHLY_OVERVIEW, target: str | None = None
+) -> DataFrame:
     """Store the history and its panel, then run read-only SQL on it: by default, what each month holds."""
     inputs, store = Inputs(spark, data_dir), store_at(spark, target)
     building.import_history(store, inputs.prices, inputs.routes, inputs.pairs)

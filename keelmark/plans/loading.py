@@ -24,12 +24,16 @@ def _load(inputs: Inputs, market: str, target: str | None, strict: bool) -> Data
     return loaded.read(PRICE_TABLES[market])
 
 
-def load_lng_futures(spark: SparkSession, data_dir: str, *, target: str | None = None, strict: bool = False) -> DataFrame:
+def load_lng_futures(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the gas contract files into the typed table, each print stamped with when it became knowable."""
     return _load(Inputs(spark, data_dir), LNG, target, strict)
 
 
-def load_freight_futures(spark: SparkSession, data_dir: str, *, target: str | None = None, strict: bool = False) -> DataFrame:
+def load_freight_futures(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the ship-hire contract files into the typed table. Negative rates are real and are kept."""
     return _load(Inputs(spark, data_dir), FREIGHT, target, strict)
 

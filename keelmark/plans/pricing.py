@@ -49,7 +49,9 @@ def aligned_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price that a route would use before it was published."""
-    return alignment.lookahead_prices(matched(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    market = alignment.Market.of(inputs.prices)
+    return alignment.lookahead_prices(alignment.book_routes(inputs.routes, market), market)
 
 
 def dropped_route_days(spark: SparkSession, data_dir: str) -> DataFrame:

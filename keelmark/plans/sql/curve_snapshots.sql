@@ -3,4 +3,5 @@ SELECT market, product, trade_date,
     contract, delivery_month, settle
 FROM all_futures
 WHERE trade_date IN (DATE '2022-06-14', DATE '2023-01-12')
-    AND IF(market = 'lng', product IN (SELECT dest_product FROM routes), product IN (SELECT freight_product FROM routes))
+    AND IF(market = 'lng', product IN (SELECT dest_product FROM routes),
+        product IN (SELECT freight_product FROM routes))

@@ -3,7 +3,8 @@ WITH days AS (
         loading_month + 14 + laden_days AS arrival,
         dest_product || 'FGHJKMNQUVXZ'[month(arrival)] || year(arrival) AS dest_contract,
         freight_product || 'FGHJKMNQUVXZ'[month(loading_month)] || year(loading_month) AS freight_contract
-    FROM (SELECT route, trade_date, asof_timestamp_utc, unnest(range(1, 7))::INT AS months_ahead FROM cargo_contract_schedule)
+    FROM (SELECT route, trade_date, asof_timestamp_utc, unnest(range(1, 7))::INT AS months_ahead
+        FROM cargo_contract_schedule)
     JOIN routes USING (route)
 )
 SELECT route, s.trade_date, months_ahead, loading_month, dest_contract, freight_contract,

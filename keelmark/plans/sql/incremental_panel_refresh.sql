@@ -5,7 +5,8 @@ WITH merged AS (
     WITH lng_futures_daily AS (FROM merged WHERE home = 'lng'),
         freight_futures_daily AS (FROM merged WHERE home = 'freight'),
         fx_daily AS (
-            SELECT trade_date, settle AS eurusd, settle_timestamp_utc AS available_timestamp_utc FROM merged WHERE home = 'fx')
+            SELECT trade_date, settle AS eurusd, settle_timestamp_utc AS available_timestamp_utc FROM merged
+                WHERE home = 'fx')
     SELECT * FROM (${panel_inputs})
 )
 SELECT route, trade_date,

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT *, IF(needs_fx, eurusd / 3.412142, 1) AS rate, row_number() OVER (PARTITION BY route ORDER BY trade_date) AS nth
+    SELECT *, IF(needs_fx, eurusd / 3.412142, 1) AS rate,
+        row_number() OVER (PARTITION BY route ORDER BY trade_date) AS nth
     FROM aligned_prices JOIN routes USING (route)
 )
 SELECT b.route, b.trade_date, a.trade_date AS previous_date,

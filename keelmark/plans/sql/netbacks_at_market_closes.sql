@@ -11,7 +11,8 @@ WITH closes AS (
     FROM carried JOIN closes ON day = trade_date + age AND settle_timestamp_utc <= close_utc
     GROUP BY ALL
 )
-SELECT route, trade_date, d.market_close, d.close_utc, greatest(d.age, f.age, IF(needs_fx, x.age, 0)) AS max_staleness_days,
+SELECT route, trade_date, d.market_close, d.close_utc,
+    greatest(d.age, f.age, IF(needs_fx, x.age, 0)) AS max_staleness_days,
     (d.settle * IF(needs_fx, x.settle / 3.412142, 1) - regas_usd_mmbtu) * pow(0.9985, laden_days)
         - (f.settle * (2 * laden_days + 2) + canal_usd + 2e5) / 3.5e6 AS netback_usd_mmbtu
 FROM cargo_contract_schedule JOIN routes USING (route)

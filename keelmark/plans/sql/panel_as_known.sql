@@ -5,7 +5,8 @@ WITH schedule AS (
         knowable_at <= timezone('America/New_York', day + TIME '17:00') AS in_time
     FROM (SELECT *, trade_date + unnest(range((market = 'fx')::INT, 6))::INT AS day FROM accepted_lines)
     WHERE landed_at <= timezone('America/New_York', day + TIME '17:00')
-    QUALIFY row_number() OVER (PARTITION BY market, contract, day ORDER BY trade_date DESC, landed_at DESC, file_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY market, contract, day ORDER BY trade_date DESC, landed_at DESC,
+        file_id DESC) = 1
 )
 SELECT s.route, s.trade_date, greatest(d.age, f.age, IF(needs_fx, x.age, 0))::INT AS max_staleness_days,
     (d.settle * IF(needs_fx, x.settle / 3.412142, 1) - regas_usd_mmbtu) * pow(0.9985, laden_days)

@@ -23,5 +23,6 @@ WITH split AS (
         ELSE 'unparseable' END AS fault
     FROM typed
 )
-SELECT file_id, line_no, IF(fault IS NULL, as_date, NULL) AS trade_date, IF(fault IS NULL, as_number, NULL) AS settle, fault
+SELECT file_id, line_no, IF(fault IS NULL, as_date, NULL) AS trade_date, IF(fault IS NULL, as_number, NULL) AS settle,
+    fault
 FROM judged

@@ -4,5 +4,6 @@ WITH marked AS (
 )
 SELECT market, product, min(settle_timestamp_utc) AS first_print_at, max(settle_timestamp_utc) AS last_print_at,
     count(*) AS prints
-FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY market, product ORDER BY settle_timestamp_utc) AS spell FROM marked)
+FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY market, product ORDER BY settle_timestamp_utc) AS spell
+    FROM marked)
 GROUP BY market, product, spell

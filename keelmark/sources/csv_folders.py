@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelmark.conventions import FILE_SUFFIX, MARKETS
 from keelmark.errors import NoInput
@@ -25,15 +27,17 @@ def read_folder(spark: SparkSession, root: str, market: str) -> DataFrame:
     folder = Folder(spark, f"{root}/{market}")
     if not folder.exists():
         raise NoInput(f"the folder {root}/{market} is missing")
-    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", f"*{FILE_SUFFIX}")
-    contents = reader.load(f"{root}/{market}")
-    read = contents.selectExpr(
+    # A recursive lookup keeps Spark from taking a subfolder for a partition. Deeper files are never opened.
+    options = {"pathGlobFilter": f"*{FILE_SUFFIX}", "recursiveFileLookup": True}
+    contents = spark.read.load(f"{root}/{market}", "binaryFile", _FILE_SCHEMA, **options)
+    directly_inside = rf"^[^/]*:(//[^/]*)?(/[^/]+){{{folder.depth() + 1}}}$"
+    read = contents.where(F.col("_metadata.file_path").rlike(directly_inside)).selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "modificationTime AS landed_at",
         "string(content) AS body",
     )
-    names = [unquote(path.rpartition("/")[2]) for path in contents.inputFiles()]
-    names += folder.file_names(f"[._]*{FILE_SUFFIX}")
+    names = [unquote(path.rpartition("/")[2]) for path in contents.inputFiles() if re.match(directly_inside, path)]
+    names += [name for name in folder.file_names("[._]*") if name.endswith(FILE_SUFFIX)]
     listed = local_table(spark, ((name,) for name in sorted(set(names))), "file_name string")
     files = define(
         listed.join(read.hint("merge"), "file_name", "left"),

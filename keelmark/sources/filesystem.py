@@ -18,6 +18,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._fs.makeQualified(self._path).depth()
+
     def file_names(self, pattern: str) -> list[str]:
         """The names, sorted, of the files directly in the folder that match the glob ``pattern``."""
         found = self._fs.globStatus(self._new_path(self._path, pattern)) or []

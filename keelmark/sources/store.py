@@ -118,11 +118,16 @@ class Draft(Snapshot):
     Every write is checked for nulls in required columns and for duplicate keys, and raises ``BrokenTable``.
     """
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self.manifest.tables[table.name] = self._stage(table, rows)
+    def replace(self, table: Table, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+        """Make ``rows`` all that the table holds, or all that it holds on ``dates``."""
+        if dates is None:
+            self.manifest.tables[table.name] = self._stage(table, rows)
+        else:
+            other_dates = ~dated_in(table.dated_by, dates)
+            self.rewrite(table, dates, lambda stored: stored.where(other_dates).unionByName(table.conform(rows)))
 
-    def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
-        concurrently(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
+    def replace_all(self, tables: Mapping[Table, DataFrame], dates: Collection[date] | None = None) -> None:
+        concurrently(self.spark, *(partial(self.replace, table, rows, dates) for table, rows in tables.items()))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add those ``rows`` whose key the table does not hold yet."""
@@ -138,11 +143,6 @@ class Draft(Snapshot):
             raise BrokenTable(f"{table.name}: the change has rows outside the dates it was declared for")
         self.manifest.tables[table.name] = [*untouched, *staged]
 
-    def replace_dates(self, table: Table, dates: Collection[date], rows: DataFrame) -> None:
-        """Make ``rows`` all that the table holds on ``dates``."""
-        other_dates = ~dated_in(table.dated_by, dates)
-        self.rewrite(table, dates, lambda stored: stored.where(other_dates).unionByName(table.conform(rows)))
-
     def upsert(self, table: Table, dates: Collection[date], rows: DataFrame) -> None:
         """Insert ``rows``, which all fall on ``dates``, in place of any stored rows with their keys."""
         new = table.conform(rows)
@@ -161,8 +161,7 @@ class Draft(Snapshot):
         typed = table.conform(rows)
         if table.dated_by:
             # Rebalancing gives a small period one file and splits a large one over many tasks.
-            dated = define(typed, period=period).hint("rebalance", "period")
-            dated.sortWithinPartitions("period", *table.key).write.partitionBy("period").parquet(path)
+            define(typed, period=period).hint("rebalance", "period").write.partitionBy("period").parquet(path)
         else:
             typed.write.parquet(path)
 

@@ -73,7 +73,9 @@ def loaded_prices(snapshot: Snapshot) -> DataFrame:
     return (
         Prices(*map(snapshot.read, SOURCED_TABLES.values()))
         .stacked()
-        .selectExpr("market", "contract", "trade_date", "settle AS price", "settle_timestamp_utc AS knowable_at", "file_id")
+        .selectExpr(
+            "market", "contract", "trade_date", "settle AS price", "settle_timestamp_utc AS knowable_at", "file_id"
+        )
     )
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keelmark.conventions import STANDARD, Assumptions
-from keelmark.frames import cached, define, distinct_dates, expressions
+from keelmark.frames import concurrently, define, distinct_dates, expressions
 from keelmark.functions import symbols
 from keelmark.jobs.building import market_on, reached_dates, reprice_dates
-from keelmark.jobs.refreshing import upsert_prints
+from keelmark.jobs.refreshing import dates_by_market
 from keelmark.operators import pairs
 from keelmark.prices import Prices
-from keelmark.schemas import Table
+from keelmark.schemas import PRICE_TABLES, Table
 from keelmark.sources.store import Draft, Store
 from keelmark.streaming.runner import into_store
 
@@ -56,13 +56,22 @@ PUBLICATION_SPELLS = Table(
 _NO_MONTH = date(1970, 1, 1)
 
 
+def _store_batch(draft: Draft, prints: DataFrame) -> set[date]:
+    """Put prints shaped like ``Prices.stacked`` into the three price tables, and return their dates."""
+    dates = dates_by_market(prints)
+    rows = Prices.unstack(prints)._asdict()
+    steps = (partial(draft.upsert, table, dates[market], rows[market]) for market, table in PRICE_TABLES.items())
+    concurrently(draft.spark, *steps)
+    return set().union(*dates.values())
+
+
 def netback_panel(
     prices: Prices, routes: DataFrame, store: Store, assumptions: Assumptions = STANDARD
 ) -> DataStreamWriter:
     """Keep the panel and its look-ahead quarantine current, repricing the dates that each batch can reach."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        dates = reached_dates(upsert_prints(draft, batch), assumptions.tolerance_days)
+        dates = reached_dates(_store_batch(draft, batch), assumptions.tolerance_days)
         reprice_dates(draft, routes, dates, assumptions)
 
     return into_store(prices.stacked(), store, apply)
@@ -73,9 +82,11 @@ def _update_alerts(draft: Draft, dates: Collection[date]) -> None:
     recent = F.col("trade_date") >= min(dates)
     arbs = draft.read(SHARED_ARBS)
     last_before = arbs.where(~recent).groupBy("pair_id")
-    opening = last_before.agg(*expressions(trade_date="max(trade_date)", arb_usd_mmbtu="max_by(arb_usd_mmbtu, trade_date)"))
+    opening = last_before.agg(
+        *expressions(trade_date="max(trade_date)", arb_usd_mmbtu="max_by(arb_usd_mmbtu, trade_date)")
+    )
     alerts = pairs.flips(opening.unionByName(arbs.where(recent)))
-    draft.replace_dates(FLIP_ALERTS, distinct_dates(arbs.where(recent), "trade_date") | set(dates), alerts)
+    draft.replace(FLIP_ALERTS, alerts, distinct_dates(arbs.where(recent), "trade_date") | set(dates))
 
 
 def flip_alerts(
@@ -84,10 +95,12 @@ def flip_alerts(
     """Keep a table of the flips that stand. Late prices correct or withdraw the alerts they overturn."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        dates = reached_dates(upsert_prints(draft, batch), assumptions.tolerance_days)
+        dates = reached_dates(_store_batch(draft, batch), assumptions.tolerance_days)
         if dates:
-            legs = pairs.priced_legs(route_pairs, routes, market_on(draft, dates, assumptions.tolerance_days), assumptions)
-            draft.replace_dates(SHARED_ARBS, dates, pairs.shared(pairs.arb_spread(legs)))
+            legs = pairs.priced_legs(
+                route_pairs, routes, market_on(draft, dates, assumptions.tolerance_days), assumptions
+            )
+            draft.replace(SHARED_ARBS, pairs.shared(pairs.arb_spread(legs)), dates)
             _update_alerts(draft, dates)
 
     return into_store(prices.stacked(), store, apply)
@@ -145,7 +158,9 @@ def _merge_spells(stored: DataFrame, arrived: DataFrame, max_silence: timedelta)
     return (
         define(marked, spell=f"count_if(breaks) OVER ({history})")
         .groupBy("market", "product", "spell")
-        .agg(*expressions(first_print_at="min(first_print_at)", last_print_at="max(last_print_at)", prints="sum(prints)"))
+        .agg(
+            *expressions(first_print_at="min(first_print_at)", last_print_at="max(last_print_at)", prints="sum(prints)")
+        )
     )
 
 
