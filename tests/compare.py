@@ -1,4 +1,4 @@
-"""Compares Spark results with the DuckDB statement of the same query."""
+"""Reads Spark results, and compares them with each other or with the DuckDB statement of the same query."""
 
 from __future__ import annotations
 
@@ -38,6 +38,18 @@ def expected(name: str, data_dir: str) -> pa.Table:
     return run_sql(sql.statement(name), data_dir)
 
 
+def records(frame: DataFrame) -> list[dict]:
+    """Rows as dicts, with instants in UTC whatever the zone of the session or the machine."""
+    return frame.toArrow().to_pylist()
+
+
+def values(frame: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several."""
+    rows = [tuple(row.values()) for row in records(frame.selectExpr(*columns))]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return rows if len(columns) > 1 else [row[0] for row in rows]
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
