@@ -54,6 +54,10 @@ def define_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", one_row_each([columns]))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def single_row(spark: SparkSession) -> DataFrame:
     """One row without columns, to select literals from."""
     return spark.range(0, 1, 1, 1).drop("id")

@@ -34,13 +34,13 @@ def panel_tables(
     The quarantine lists every look-ahead price, even on a row that lacks another price. With ``strict`` the
     first one raises ``LookAhead`` instead.
     """
-    with cached(alignment.book_routes(routes, market, assumptions)) as monthly:
-        late = alignment.lookahead_prices(monthly, market, assumptions.tolerance_days)
-        late = define(late, reason="concat(leg, ' price published after the anchor')")
+    booking = alignment.book_routes(routes, market, assumptions)
+    with cached(booking.months.repartitionByRange("trade_month", "route")) as months:
+        booking = booking._replace(months=months)
+        late = define(alignment.lookahead_prices(booking), reason="concat(leg, ' price published after the anchor')")
         if strict and (example := late.first()):
             raise LookAhead(f"look-ahead on {example.route}, {example.trade_date}: {example.reason}")
-        matched = alignment.match_days(monthly, market, assumptions.tolerance_days)
-        yield {PANEL: panel.price(matched), LOOKAHEAD_PRICES: late}
+        yield {PANEL: panel.price(alignment.match_days(booking)), LOOKAHEAD_PRICES: late}
 
 
 def stage_panel(

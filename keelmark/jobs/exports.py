@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelmark.conventions import Assumptions
-from keelmark.frames import define
+from keelmark.frames import define, shuffle_partitions
 from keelmark.operators.ordering import number_rows
 from keelmark.operators.panel import scenario_panels
 from keelmark.prices import Prices
@@ -24,7 +24,7 @@ def export_in_order(frame: DataFrame, keys: Sequence[str], path: str, files: int
     Each row gains its place in that order as ``row_no``. Returns the export as read back.
     """
     spark = frame.sparkSession
-    files = min(files or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_FILES)
+    files = min(files or shuffle_partitions(spark), MAX_FILES)
     numbered, rows = number_rows(frame, keys, "row_no", materialize)
     dealt = numbered.repartitionById(files, F.expr(f"int((row_no - 1) DIV {rows // files + 1})"))
     dealt.sortWithinPartitions("row_no").write.option("maxRecordsPerFile", 0).parquet(path)

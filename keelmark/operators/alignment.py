@@ -1,8 +1,8 @@
 """Finds the prices that each voyage could see on each trade date.
 
 A voyage has three *legs*: the destination gas price, the ship-hire rate and, for gas quoted in euros, the
-currency bar. Voyages are joined to monthly books of quotes and only then fanned out to days, so no shuffle
-carries a row per route and day. Prices match by their label date; their instants are judged afterwards.
+currency bar. Voyages are joined to monthly books of quotes and only then fanned out to days, so the joins
+never shuffle a row per route and day. Prices match by their label date; their instants are judged afterwards.
 """
 
 from __future__ import annotations
@@ -92,6 +92,14 @@ class Market(NamedTuple):
         )
 
 
+class Booking(NamedTuple):
+    """A row per voyage and trade month, with the books ``dest`` and ``freight``, which reach ``carry_days`` back."""
+
+    months: DataFrame
+    market: Market
+    carry_days: int
+
+
 def _bucket(leg: str, product: str) -> str:
     return f"hash('{leg}', {product}) & {DEMAND_BUCKETS - 1}"
 
@@ -130,8 +138,8 @@ def _join_books(monthly: DataFrame, quotes: DataFrame, demand: DataFrame, leg: s
     return dealt.join(books.hint("merge"), [f"{leg}_contract", "shard", "trade_month"], "left")
 
 
-def book_voyages(voyages: DataFrame, market: Market, carry_days: int, cluster_by: str = "route") -> DataFrame:
-    """One row per voyage and trade month, with the books ``dest`` and ``freight``, which reach ``carry_days`` back.
+def book_voyages(voyages: DataFrame, market: Market, carry_days: int, cluster_by: str = "route") -> Booking:
+    """Join voyages, none with a tolerance above ``carry_days``, to the books of their contracts.
 
     The result is partitioned by ``cluster_by``, a column that few voyages share. That spreads the fan-out to
     days evenly, and later windows and aggregates over that column need no shuffle of their own.
@@ -140,21 +148,20 @@ def book_voyages(voyages: DataFrame, market: Market, carry_days: int, cluster_by
     monthly = voyage_months(define(voyages, salt=f"hash({cluster_by})"), market.calendar)
     monthly = _join_books(monthly, market.dest, demand, "dest", carry_days)
     monthly = _join_books(monthly, market.freight, demand, "freight", carry_days)
-    return monthly.drop("salt", "shard", "shards", "near", "far").repartition(cluster_by)
+    return Booking(monthly.drop("salt", "shard", "shards", "near", "far").repartition(cluster_by), market, carry_days)
 
 
 def book_routes(
     routes: DataFrame, market: Market, assumptions: Assumptions = STANDARD, cluster_by: str = "route"
-) -> DataFrame:
+) -> Booking:
     """``book_voyages`` for routes that load next month under one set of assumptions."""
     return book_voyages(plan_voyages(routes, assumptions), market, assumptions.tolerance_days, cluster_by)
 
 
-def fan_out(monthly: DataFrame, days: DataFrame, fx_quotes: DataFrame, carry_days: int) -> DataFrame:
-    """Each booked month once per row that ``days`` has in that month, with the month's book ``fx``."""
-    bars = _books(asof.offer_to_months(fx_quotes, carry_days), "fx")
-    days = days.join(F.broadcast(bars), "trade_month", "left")
-    return monthly.join(F.broadcast(days), "trade_month")
+def fan_out(booking: Booking, days: DataFrame) -> DataFrame:
+    """Each booked month once per row that ``days``, a table of calendar days, has in it. Adds the book ``fx``."""
+    bars = _books(asof.offer_to_months(booking.market.fx, booking.carry_days), "fx")
+    return booking.months.join(F.broadcast(days.join(F.broadcast(bars), "trade_month", "left")), "trade_month")
 
 
 def keep_fresh(daily: DataFrame) -> DataFrame:
@@ -164,30 +171,26 @@ def keep_fresh(daily: DataFrame) -> DataFrame:
     return daily.withColumns(legs)
 
 
-def match_days(monthly: DataFrame, market: Market, carry_days: int, only: str = "true") -> DataFrame:
+def match_days(booking: Booking, only: str = "true") -> DataFrame:
     """Every booked voyage on every calendar date, with the latest quote of each leg however late its instant.
 
     ``only`` is a test on the books that spares the lookups for rows that fail it.
     """
-    daily = fan_out(monthly, market.calendar.days(), market.fx, carry_days).where(only)
+    daily = fan_out(booking, booking.market.calendar.days()).where(only)
     return keep_fresh(define_once(daily, **{leg: asof.quote_on(leg, "trade_date") for leg in LEGS}))
 
 
-def match_voyages(voyages: DataFrame, market: Market, carry_days: int, cluster_by: str = "route") -> DataFrame:
-    """Book and match voyages, none of which may have a tolerance above ``carry_days``."""
-    return match_days(book_voyages(voyages, market, carry_days, cluster_by), market, carry_days)
-
-
 def match_routes(
     routes: DataFrame, market: Market, assumptions: Assumptions = STANDARD, cluster_by: str = "route"
 ) -> DataFrame:
-    return match_days(book_routes(routes, market, assumptions, cluster_by), market, assumptions.tolerance_days)
+    return match_days(book_routes(routes, market, assumptions, cluster_by))
 
 
 def align(matched: DataFrame) -> DataFrame:
     """Keep the matched rows that have every price they need in time, and add the ``ALIGNED_COLUMNS``."""
+    # Asking for the books as well lets Spark drop a month that lacks one before it is shuffled or fanned out.
     return define(
-        matched.where(f"NOT ({_ANY_FAULT})"),
+        matched.where(f"dest_quotes IS NOT NULL AND freight_quotes IS NOT NULL AND NOT ({_ANY_FAULT})"),
         dest_settle="dest.price",
         freight_settle="freight.price",
         eurusd="fx.price",
@@ -201,10 +204,9 @@ def dropped_days(matched: DataFrame) -> DataFrame:
     return matched.where(_ANY_FAULT).select("route", "trade_date", *expressions(**_FAULTS))
 
 
-def lookahead_prices(monthly: DataFrame, market: Market, carry_days: int = STANDARD.tolerance_days) -> DataFrame:
+def lookahead_prices(booking: Booking) -> DataFrame:
     """One row per booked route, date and leg whose price came out after the anchor. At the anchor is in time."""
-    suspect = "dest_has_late OR freight_has_late OR needs_fx AND fx_has_late"
-    matched = match_days(monthly, market, carry_days, suspect)
+    matched = match_days(booking, only="dest_has_late OR freight_has_late OR needs_fx AND fx_has_late")
     legs = ", ".join(f"'{leg}', {leg}.price_date, {leg}.knowable_at" for leg in LEGS)
     stacked = f"stack({len(LEGS)}, {legs}) AS (leg, price_date, knowable_at)"
     late = matched.where(_LOOKS_AHEAD).selectExpr("route", "trade_date", stacked, "asof_timestamp_utc")

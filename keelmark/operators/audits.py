@@ -14,6 +14,7 @@ from keelmark.frames import dated_in, define, expressions, union_all
 from keelmark.functions import clock, economics
 from keelmark.operators.panel import netback_panel
 from keelmark.operators.skew import salted_join
+from keelmark.operators.voyages import Calendar
 from keelmark.prices import Prices
 from keelmark.schemas import FREIGHT_FUTURES, FX_RATES, LNG_FUTURES, PANEL
 
@@ -24,6 +25,9 @@ VIEW_TOLERANCE = 1e-12
 # Each product fans out to a year of days, so a clock is hot at far fewer rows than a usual join key.
 PRODUCTS_PER_SHARD = 5_000
 
+# The most settle instants, one per clock and date, that are broadcast.
+MAX_BROADCAST_INSTANTS = 1_000_000
+
 
 def settle_calendar(products: DataFrame, year: int) -> DataFrame:
     """Each product's settle instant on every day of ``year``, and how long before that day's anchor it falls.
@@ -44,9 +48,8 @@ def settle_calendar(products: DataFrame, year: int) -> DataFrame:
     day = """struct(trade_date, coalesce(status, 'ok') AS status, settle_timestamp_utc,
         int((unix_seconds(anchor) - unix_seconds(settle_timestamp_utc)) / 60) AS minutes_before_anchor)"""
     years = timed.groupBy(clocks.columns).agg(F.expr(f"collect_list({day}) AS days"))
-    return salted_join(products, years, clocks.columns, rows_per_shard=PRODUCTS_PER_SHARD).selectExpr(
-        "product", "inline(days)"
-    )
+    joined = salted_join(products, years.hint("merge"), clocks.columns, rows_per_shard=PRODUCTS_PER_SHARD)
+    return joined.selectExpr("product", "inline(days)")
 
 
 def knowable_at(prices: Prices, dates: Iterable[date]) -> DataFrame:
@@ -56,19 +59,27 @@ def knowable_at(prices: Prices, dates: Iterable[date]) -> DataFrame:
 
 
 def stamp_delays(futures: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product: prints stamped later than its convention, and prints that missed their day's anchor."""
-    stamps = futures.groupBy("market", "product", "trade_date", "settle_timestamp_utc").count()
-    timed = define(
-        stamps.join(products, "product", "left"),
+    """Per product: prints stamped later than its convention, and prints that missed their day's anchor.
+
+    Usual instants are worked out once per clock and date. Runs a Spark job to see if they can be broadcast.
+    """
+    clocks = products.select("settle_zone", "settle_minute").distinct()
+    instants = define(
+        Calendar(futures).for_each_date(clocks),
         usual=clock.local_instant("trade_date", "settle_minute", "settle_zone"),
-        anchor=clock.anchor("trade_date"),
     )
-    delays = define(timed, delay="unix_seconds(settle_timestamp_utc) - unix_seconds(usual)")
+    strategy = "broadcast" if instants.count() <= MAX_BROADCAST_INSTANTS else "merge"
+    timed = futures.join(products, "product", "left").join(
+        instants.hint(strategy), [*clocks.columns, "trade_date"], "left"
+    )
+    delays = define(
+        timed, delay="unix_seconds(settle_timestamp_utc) - unix_seconds(usual)", anchor=clock.anchor("trade_date")
+    )
     return delays.groupBy("market", "product").agg(
         *expressions(
-            prints="sum(count)",
-            after_anchor="sum(IF(settle_timestamp_utc > anchor, count, 0))",
-            late_prints="sum(IF(delay > 0, count, 0))",
+            prints="count(*)",
+            after_anchor="count_if(settle_timestamp_utc > anchor)",
+            late_prints="count_if(delay > 0)",
             max_delay_seconds="max(delay)",
         )
     )

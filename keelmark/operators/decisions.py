@@ -17,7 +17,8 @@ from keelmark.operators.pairs import PAIR_HISTORY, arb_spread, shared
 # Amounts in USD per MMBtu that differ by no more than this count as equal.
 NEGLIGIBLE = 1e-9
 
-_NEWTON_STEPS = 60
+# Newton's method nearly always settles in the first few steps. The rest are for roots where the lead is flat.
+_USUAL_STEPS, _FURTHER_STEPS = 5, 60
 
 
 def regimes(arbs: DataFrame) -> DataFrame:
@@ -102,18 +103,18 @@ def breakeven_laden_days(priced_legs: DataFrame, max_days: float = 120.0) -> Dat
     def lead(days: str) -> str:
         return f"(worth * exp(decay * {days}) - daily_hire * {days} - hurdle)"
 
-    step = f"{lead('guess.days')} / (worth * decay * exp(decay * guess.days) - daily_hire)"
-    root = f"""aggregate(
-        sequence(1, {_NEWTON_STEPS}),
-        struct(IF(worth > 0, 0D, {max_days}D) AS days, -1D AS before),
-        (guess, _) -> IF(abs(guess.days - guess.before) < 1e-11, guess,
-                         struct(guess.days - {step} AS days, guess.days AS before))).days"""
+    def improve(days: str) -> str:
+        return f"{days} - {lead(days)} / (worth * decay * exp(decay * {days}) - daily_hire)"
+
     status = f"""CASE WHEN {lead("0")} <= 0 THEN 'never' WHEN {lead(f"{max_days}D")} >= 0 THEN 'always'
         ELSE 'solved' END"""
     judged = define(define(arbs, hurdle="fixed + netback_europe"), status=status)
-    return judged.selectExpr(
-        "pair_id", "trade_date", "laden_days", "status", f"IF(status = 'solved', {root}, NULL) AS breakeven_days"
-    )
+    solving = define(judged, guess=f"CASE WHEN status = 'solved' THEN IF(worth > 0, 0D, {max_days}D) END")
+    for _ in range(_USUAL_STEPS):
+        solving = define(solving, before="guess", guess=improve("guess"))
+    further = f"aggregate(sequence(1, {_FURTHER_STEPS}), guess, (days, _) -> {improve('days')})"
+    root = f"IF(abs(guess - before) > 1e-10, {further}, guess) AS breakeven_days"
+    return solving.selectExpr("pair_id", "trade_date", "laden_days", "status", root)
 
 
 def switching_plan(arbs: DataFrame, fee: float = 0.25) -> DataFrame:

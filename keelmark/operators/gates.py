@@ -12,6 +12,8 @@ from keelmark.operators import downloads
 from keelmark.operators.downloads import FILE_STEM, IS_LOADABLE, IS_NAMED_WELL
 from keelmark.schemas import PRICE_TABLES, Table
 
+NULL_COMPLAINT = "null in the required column"
+
 
 def expired_prints(files: DataFrame, products: DataFrame) -> DataFrame:
     """Files with lines dated after their contract's cutoff: the sign that they hold some other series."""
@@ -88,19 +90,23 @@ def table_contract(candidates: DataFrame) -> DataFrame:
     return define(tables.fillna(0).drop("folder"), writable="null_rows = 0 AND repeated_keys = 0")
 
 
-def table_faults(frame: DataFrame, table: Table, period: str) -> DataFrame:
-    """Per value of the expression ``period``: ``row_count``, ``null_rows`` and ``surplus_rows``.
+def require_values(frame: DataFrame, table: Table) -> DataFrame:
+    """``frame`` conformed to ``table``. A null in a required column fails the job that meets it."""
+    guards = {name: f"coalesce({name}, raise_error('{NULL_COMPLAINT} {name}'))" for name in table.required}
+    return define(table.conform(frame), **guards)
+
+
+def key_counts(frame: DataFrame, table: Table, period: str) -> DataFrame:
+    """Per value of the expression ``period``: the ``row_count`` and the ``surplus_rows`` beyond one per key.
 
-    Null rows lack a required value; surplus rows are those beyond one per key. Where the key has a date, 64
-    days of a series fold into one bit set before the shuffle.
+    Where the key has a date, 64 days of a series fold into one bit set before the shuffle.
     """
     day = next((column for column in table.key if table.types[column] == "date"), None)
     groups = [F.expr(f"shiftright(unix_date({column}), 6)" if column == day else column) for column in table.key]
-    keys = f"coalesce(bit_count(bit_or(shiftleft(1L, unix_date({day}) & 63))), 1)" if day else "1"
-    has_null = " OR ".join(f"{column} IS NULL" for column in table.required)
+    keys = f"bit_count(bit_or(shiftleft(1L, unix_date({day}) & 63)))" if day else "1"
     return (
         frame.groupBy(*expressions(period=period), *groups)
-        .agg(*expressions(held="count(*)", nulls=f"count_if({has_null})", keys=keys))
+        .agg(*expressions(held="count(*)", keys=keys))
         .groupBy("period")
-        .agg(*expressions(row_count="sum(held)", null_rows="sum(nulls)", surplus_rows="sum(held - keys)"))
+        .agg(*expressions(row_count="sum(held)", surplus_rows="sum(held - keys)"))
     )

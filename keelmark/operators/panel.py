@@ -47,16 +47,15 @@ def priced_scenarios(
 
     Scenarios that keep the same timetable need the same contracts, so books are joined once per timetable.
     """
-    market = Market.of(prices)
     carry_days = max((terms.tolerance_days for terms in scenarios.values()), default=0)
     timetables = {
         f"{terms.load_day}+{terms.detour_days}": Assumptions(load_day=terms.load_day, detour_days=terms.detour_days)
         for terms in scenarios.values()
     }
-    booked = alignment.book_voyages(plan_scenarios(routes, timetables), market, carry_days, cluster_by)
-    booked = booked.withColumnRenamed("scenario", "timetable").drop(*asdict(STANDARD), "months_ahead")
-    monthly = plan_scenarios(booked, scenarios).where("timetable = concat(load_day, '+', detour_days)")
-    return price(alignment.match_days(monthly, market, carry_days))
+    booking = alignment.book_voyages(plan_scenarios(routes, timetables), Market.of(prices), carry_days, cluster_by)
+    booked = booking.months.withColumnRenamed("scenario", "timetable").drop(*asdict(STANDARD), "months_ahead")
+    months = plan_scenarios(booked, scenarios).where("timetable = concat(load_day, '+', detour_days)")
+    return price(alignment.match_days(booking._replace(months=months)))
 
 
 def scenario_panels(routes: DataFrame, prices: Prices, scenarios: Mapping[str, Assumptions]) -> DataFrame:
@@ -70,8 +69,8 @@ def forward_curve(
 ) -> DataFrame:
     """Each route's netback for each of the next loading months. Months without prices are left out."""
     voyages = plan_voyages(routes, assumptions, horizon_months)
-    priced = price(alignment.match_voyages(voyages, Market.of(prices), assumptions.tolerance_days))
-    return priced.select(
+    booking = alignment.book_voyages(voyages, Market.of(prices), assumptions.tolerance_days)
+    return price(alignment.match_days(booking)).select(
         "route", "trade_date", "months_ahead", "loading_month", "dest_contract", "freight_contract", *_OUTCOME
     )
 
@@ -88,8 +87,7 @@ def at_market_closes(
         {"market_close": name, "close_utc": clock.close_on("trade_date", close)} for name, close in closes.items()
     )
     days = define(market.calendar.days().select("*", instants), asof_timestamp_utc="close_utc")
-    monthly = alignment.book_routes(routes, market, assumptions)
-    daily = alignment.fan_out(monthly, days, market.fx, assumptions.tolerance_days)
+    daily = alignment.fan_out(alignment.book_routes(routes, market, assumptions), days)
     daily = define_once(daily, **{f"{leg}_latest": asof.place_on(leg, "trade_date") for leg in LEGS})
     for leg in LEGS:
         place = asof.published_place(leg, f"{leg}_latest", "close_utc", assumptions.tolerance_days)

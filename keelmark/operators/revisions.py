@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelmark.frames import define, expressions
+from keelmark.frames import define, expressions, shuffle_partitions
 from keelmark.functions import clock
 from keelmark.operators import downloads
 from keelmark.schemas import PANEL
@@ -42,7 +42,8 @@ def version_history(files: DataFrame, products: DataFrame) -> DataFrame:
     landing order; repeats collapse within each stretch first, and only what is left meets per price.
     """
     order = ["file_name", "landed_at", "file_id"]
-    once = files.repartitionByRange(*order).dropDuplicates(order).withColumn("stretch", F.spark_partition_id())
+    stretches = files.repartitionByRange(shuffle_partitions(files.sparkSession), *order)
+    once = stretches.dropDuplicates(order).withColumn("stretch", F.spark_partition_id())
     lines = downloads.accepted_lines(downloads.judge_files(once, products)).selectExpr(
         f"{downloads.FILE_STEM} AS series", "trade_date", "stretch", "landed_at", "file_id", "settle", "1L AS sightings"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keelmark.conventions import FREIGHT, LNG, STANDARD
 from keelmark.frames import dated_in, define, expressions
+from keelmark.functions.symbols import month_number
 
 CONTRACT_HISTORY = "PARTITION BY contract, market ORDER BY trade_date"
 TRADING_DAYS_PER_YEAR = 252
@@ -57,23 +58,18 @@ def curve_snapshots(futures: DataFrame, routes: DataFrame, dates: Iterable[date]
 
 def calendar_spreads(futures: DataFrame) -> DataFrame:
     """Far minus near settle for successive delivery months of one product on one date."""
-    keys = ["product", "trade_date", "market"]
-
-    def leg(name: str, months_back: int) -> DataFrame:
-        near_month = f"add_months(trunc(delivery_month, 'month'), -{months_back}) AS near_month"
-        return futures.selectExpr(*keys, near_month, f"contract AS {name}_contract", f"settle AS {name}_settle")
-
-    # Both sides are the whole history, so neither may be broadcast.
-    spreads = leg("near", 0).join(leg("far", 1).hint("merge"), [*keys, "near_month"])
-    return spreads.selectExpr(
+    next_month = "PARTITION BY product, trade_date, market ORDER BY month_no RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING"
+    far = f"collect_list(struct(contract AS far_contract, settle AS far_settle)) OVER ({next_month})"
+    curves = define(define(futures, month_no=month_number("delivery_month")), far=far)
+    return curves.selectExpr("*", "inline(far)").selectExpr(
         "market",
         "product",
         "trade_date",
-        "near_contract",
+        "contract AS near_contract",
         "far_contract",
-        "near_settle",
+        "settle AS near_settle",
         "far_settle",
-        "far_settle - near_settle AS spread",
+        "far_settle - settle AS spread",
     )
 
 

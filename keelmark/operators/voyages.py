@@ -65,10 +65,14 @@ class Calendar:
 
     def days(self) -> DataFrame:
         """Each ``trade_date`` with its ``trade_month`` and its anchor, ``asof_timestamp_utc``."""
-        days = self._fan_out(single_row(self._spark), "trade_date", "dates")
+        days = self.for_each_date(single_row(self._spark))
         month, anchor = symbols.month_of("trade_date"), clock.anchor("trade_date")
         return define(days, trade_month=month, asof_timestamp_utc=anchor)
 
+    def for_each_date(self, frame: DataFrame) -> DataFrame:
+        """Every row of ``frame`` once per ``trade_date``."""
+        return self._fan_out(frame, "trade_date", "dates")
+
     def for_each_month(self, frame: DataFrame) -> DataFrame:
         """Every row of ``frame`` once per ``trade_month``."""
         return self._fan_out(frame, "trade_month", "months")

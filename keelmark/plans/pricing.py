@@ -50,8 +50,7 @@ def aligned_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price that a route would use before it was published."""
     inputs = Inputs(spark, data_dir)
-    market = alignment.Market.of(inputs.prices)
-    return alignment.lookahead_prices(alignment.book_routes(inputs.routes, market), market)
+    return alignment.lookahead_prices(alignment.book_routes(inputs.routes, alignment.Market.of(inputs.prices)))
 
 
 def dropped_route_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from keelmark.conventions import FREIGHT, FX, LNG
 class Table:
     """A flat table. ``key`` is unique and only the ``optional`` columns may be null.
 
-    A store partitions the table on the date column ``dated_by``, if there is one.
+    A store partitions the table on the date column ``dated_by``, if there is one. It first groups the rows by
+    period, unless they are ``pregrouped``: always produced with few periods to a task.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Table:
     key: tuple[str, ...]
     optional: tuple[str, ...] = ()
     dated_by: str | None = None
+    pregrouped: bool = False
 
     @classmethod
     def like(cls, name: str, frame: DataFrame, *key: str) -> Table:
@@ -115,6 +117,7 @@ PANEL = Table(
     key=("route", "trade_date"),
     optional=("eurusd",),
     dated_by="trade_date",
+    pregrouped=True,
 )
 
 STORE_TABLES = (LNG_FUTURES, FREIGHT_FUTURES, FX_RATES, PANEL)

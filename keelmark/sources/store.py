@@ -9,17 +9,20 @@ Nothing is overwritten or deleted. A store takes one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from keelmark.errors import BrokenTable
 from keelmark.frames import concurrently, dated_in, define
-from keelmark.operators.gates import table_faults
+from keelmark.operators import gates
 from keelmark.prices import Prices
 from keelmark.schemas import PRICE_TABLES, Table
 from keelmark.sources.filesystem import Folder
@@ -155,24 +158,26 @@ class Draft(Snapshot):
         return Snapshot(self.store, Manifest.parse(text))
 
     def _stage(self, table: Table, rows: DataFrame) -> list[Part]:
+        """Write ``rows`` to a new folder, check its keys there, and list what it holds."""
         folder = f"{table.name}/{uuid4().hex}"
         path = f"{self.store.root}/{folder}"
-        period = f"left(string({table.dated_by}), {GRAINS[self.manifest.grain]})" if table.dated_by else "''"
-        typed = table.conform(rows)
+        self._write(table, rows, path)
+        written = self.spark.read.schema(f"{table.ddl}, period string").parquet(path)
+        periods = sorted(gates.key_counts(written, table, "coalesce(period, '')").collect())
+        if surplus := sum(row.surplus_rows for row in periods):
+            raise BrokenTable(f"{table.name}: {surplus} rows have a duplicate ({', '.join(table.key)})")
+        return [Part(f"{folder}/period={period}" if period else folder, period, count) for period, count, _ in periods]
+
+    def _write(self, table: Table, rows: DataFrame, path: str) -> None:
+        checked = gates.require_values(rows, table)
+        writer = checked.write
         if table.dated_by:
+            dated = define(checked, period=f"left(string({table.dated_by}), {GRAINS[self.manifest.grain]})")
             # Rebalancing gives a small period one file and splits a large one over many tasks.
-            define(typed, period=period).hint("rebalance", "period").write.partitionBy("period").parquet(path)
-        else:
-            typed.write.parquet(path)
-
-        written = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True).parquet(path)
-        periods = table_faults(written, table, period).collect()
-        nulls, surplus = (sum(row[fault] for row in periods) for fault in ("null_rows", "surplus_rows"))
-        if nulls:
-            raise BrokenTable(f"{table.name}: {nulls} rows have a null in a required column")
-        if surplus:
-            raise BrokenTable(f"{table.name}: {surplus} rows have a duplicate ({', '.join(table.key)})")
-        return [
-            Part(f"{folder}/period={row.period}" if row.period else folder, row.period, row.row_count)
-            for row in sorted(periods)
-        ]
+            writer = (dated if table.pregrouped else dated.hint("rebalance", "period")).write.partitionBy("period")
+        try:
+            writer.parquet(path)
+        except (PySparkException, Py4JJavaError) as error:
+            if complaint := re.search(rf"USER_RAISED_EXCEPTION\] ({gates.NULL_COMPLAINT} \w+)", str(error)):
+                raise BrokenTable(f"{table.name}: {complaint[1]}") from error
+            raise

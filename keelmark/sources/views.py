@@ -15,11 +15,13 @@ from keelmark.sources.store import Snapshot, Store
 ARB_SPREAD_VIEW = """
 SELECT pair_id, trade_date, netback_asia, netback_europe, netback_asia - netback_europe AS arb_usd_mmbtu
 FROM (
-    SELECT pair_id, trade_date, side, netback_usd_mmbtu
-    FROM (SELECT pair_id, stack(2, 1, asia_route, 2, europe_route) AS (side, route) FROM {route_pairs})
+    SELECT pair_id, trade_date,
+        max(IF(to_asia, netback_usd_mmbtu, NULL)) AS netback_asia,
+        max(IF(to_asia, NULL, netback_usd_mmbtu)) AS netback_europe
+    FROM (SELECT pair_id, stack(2, true, asia_route, false, europe_route) AS (to_asia, route) FROM {route_pairs})
     JOIN {netback_panel} USING (route)
+    GROUP BY pair_id, trade_date
 )
-PIVOT (max(netback_usd_mmbtu) FOR side IN (1 AS netback_asia, 2 AS netback_europe))
 """
 
 BENCHMARK_ARB_VIEW = f"""
