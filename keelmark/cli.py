@@ -54,6 +54,11 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(Analyst(Store(build_session(), options.store)).sql(options.query), options)
 
 
+def _unused(options: argparse.Namespace) -> None:
+    for folder in Store(build_session(), options.store).unused_folders(options.keep):
+        print(folder)
+
+
 def _update(options: argparse.Namespace) -> None:
     if not (options.downloads or options.tables):
         raise NoInput("name the downloads with --downloads or --tables")
@@ -100,6 +105,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query")
     sql.add_argument("--store", required=True, help="the store's root folder")
     sql.set_defaults(act=_sql)
+    unused = commands.add_parser("unused", help="list the folders of a store that can be removed")
+    unused.add_argument("--store", required=True, help="the store's root folder")
+    unused.add_argument("--keep", type=int, default=1, help="how many versions must stay readable")
+    unused.set_defaults(act=_unused)
     commands.add_parser("list", help="list the ready-made queries").set_defaults(act=_list)
     run = commands.add_parser("run", parents=[result], help="run a ready-made query")
     run.add_argument("plan", choices=plans(), metavar="name")

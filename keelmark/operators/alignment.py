@@ -228,9 +228,9 @@ def matched_settles(matched: DataFrame) -> DataFrame:
     )
 
 
-def matched_fx(prices: Prices, tolerance_days: int = STANDARD.tolerance_days) -> DataFrame:
+def matched_fx(lng: DataFrame, fx: DataFrame, tolerance_days: int = STANDARD.tolerance_days) -> DataFrame:
     """Each gas trade date with its anchor and the latest currency bar of an earlier day, or nulls."""
-    days = asof.asof_join(Calendar(prices.lng).days(), prices.fx, tolerance_days=tolerance_days, same_day=False)
+    days = asof.asof_join(Calendar(lng).days(), fx, tolerance_days=tolerance_days, same_day=False)
     return days.selectExpr(
         "trade_date",
         "asof_timestamp_utc",

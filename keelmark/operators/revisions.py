@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keelmark.frames import define, expressions, shuffle_partitions
 from keelmark.functions import clock
+from keelmark.functions.lines import valid_dates
 from keelmark.operators import downloads
 from keelmark.schemas import PANEL
 
@@ -80,6 +81,54 @@ def distinct_print_estimates(judged: DataFrame) -> DataFrame:
     )
 
 
+def lost_prints(judged: DataFrame) -> DataFrame:
+    """Per series, the dates on which a refused file had a sound line and no accepted file has any.
+
+    Lines after a contract's cutoff belong to some other series, so they are not counted as lost.
+    """
+    files = define(judged.where("verdict NOT IN ('ignored', 'bad_name')"), dates=valid_dates("dates", "settles"))
+    dates = (
+        define(files, trade_date="explode_outer(dates)")
+        .where("trade_date <= coalesce(cutoff_date, trade_date)")
+        .groupBy("folder", "file_name", "trade_date")
+        .agg(*expressions(supplied="any(verdict = 'accepted')", refused_at="max(landed_at)"))
+    )
+    return (
+        dates.where("NOT supplied")
+        .groupBy("folder", "file_name")
+        .agg(
+            *expressions(
+                lost_dates="count(*)",
+                first_lost="min(trade_date)",
+                last_lost="max(trade_date)",
+                last_refused_at="max(refused_at)",
+            )
+        )
+    )
+
+
+def download_latency(judged: DataFrame) -> DataFrame:
+    """Per product, the hours from each print's publication to the first accepted file that held it.
+
+    ``missed_anchor`` counts prints that had not landed by the first anchor at which they could have been used.
+    """
+    first_seen = (
+        downloads.accepted_lines(judged)
+        .groupBy(*downloads.SERIES_COLUMNS, "trade_date")
+        .agg(*expressions(landed_at="min(landed_at)", utc_offset="max(utc_offset)"))
+    )
+    waits = define(
+        downloads.stamp(first_seen),
+        hours="(unix_micros(landed_at) - unix_micros(settle_timestamp_utc)) / 3.6e9",
+        missed=clock.first_anchored_date("landed_at") > clock.first_anchored_date("settle_timestamp_utc"),
+    )
+    return waits.groupBy("market", "product").agg(
+        *expressions(
+            prints="count(*)", missed_anchor="count_if(missed)", mean_hours="avg(hours)", max_hours="max(hours)"
+        )
+    )
+
+
 def merge_prints(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The surviving print for every key of two tables shaped like ``Prices.stacked``, with its ``outcome``.
 

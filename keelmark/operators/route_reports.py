@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelmark.conventions import MMBTU_PER_MWH, STANDARD
+from keelmark.conventions import FREIGHT, LNG, MMBTU_PER_MWH, STANDARD
 from keelmark.frames import define, expressions
 from keelmark.functions import economics
 from keelmark.functions.symbols import month_of
@@ -170,3 +170,28 @@ def fx_lag_cost(priced: DataFrame, fx: DataFrame) -> DataFrame:
             max_abs_shift="max(abs(shift))",
         )
     )
+
+
+def spike_exposure(priced: DataFrame, spikes: DataFrame) -> DataFrame:
+    """One row per route, date and leg that is priced off one of ``screens.price_spikes``.
+
+    ``netback_error`` is the netback less what it would be with the spike's local median in its place.
+    """
+    legs = f"""stack(2,
+        'dest', '{LNG}', dest_contract, dest_price_date, conversion * delivered,
+        'freight', '{FREIGHT}', freight_contract, freight_price_date, -hire_days / cargo_mmbtu
+    ) AS (leg, market, contract, price_date, sensitivity)"""
+    converted = define(priced, conversion=economics.usd_per_mmbtu("1D", "eurusd"))
+    used = converted.selectExpr("route", "trade_date", "netback_usd_mmbtu", legs)
+    exposed = used.join(spikes.withColumnRenamed("trade_date", "price_date"), ["contract", "price_date", "market"])
+    return exposed.selectExpr(
+        "route",
+        "trade_date",
+        "leg",
+        "contract",
+        "price_date",
+        "settle",
+        "local_median",
+        "netback_usd_mmbtu",
+        "(settle - local_median) * sensitivity AS netback_error",
+    )

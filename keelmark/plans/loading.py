@@ -8,7 +8,7 @@ from keelmark.conventions import FREIGHT, FX, LNG
 from keelmark.jobs import building, loading, refreshing, reviews
 from keelmark.operators import downloads, gates, revisions
 from keelmark.plans.common import judged, store_at
-from keelmark.schemas import PANEL, PRICE_FILES, PRICE_TABLES
+from keelmark.schemas import MARKET_PRODUCTS, PANEL, PRICE_FILES, PRICE_TABLES
 from keelmark.sources.tables import Inputs
 
 
@@ -20,7 +20,8 @@ def rebuild_store(spark: SparkSession, data_dir: str, *, target: str | None = No
 
 
 def _load(inputs: Inputs, market: str, target: str | None, strict: bool) -> DataFrame:
-    loaded = loading.load_prices(store_at(inputs.spark, target), inputs.files, inputs.products, [market], strict=strict)
+    products = MARKET_PRODUCTS.empty(inputs.spark) if market == FX else inputs.products
+    loaded = loading.load_prices(store_at(inputs.spark, target), inputs.files, products, [market], strict=strict)
     return loaded.read(PRICE_TABLES[market])
 
 
@@ -111,3 +112,13 @@ def price_revision_history(spark: SparkSession, data_dir: str, *, target: str |
 def approx_distinct_prints(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different prints the overlapping downloads hold, by folder and month."""
     return revisions.distinct_print_estimates(judged(spark, data_dir))
+
+
+def lost_prints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A list of series to download again: those with dates that only refused files held."""
+    return revisions.lost_prints(judged(spark, data_dir))
+
+
+def download_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after publication each product's prints first landed, and how many missed their anchor."""
+    return revisions.download_latency(judged(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelmark.conventions import STANDARD, Assumptions
 from keelmark.jobs import building, exports
-from keelmark.operators import alignment, coverage, exposure, panel, route_reports, voyages
+from keelmark.operators import alignment, coverage, exposure, panel, route_reports, screens, voyages
 from keelmark.plans.common import judged, matched, priced, store_at
 from keelmark.schemas import PANEL
 from keelmark.sources.scratch import materialize, scratch_folder
@@ -39,7 +39,8 @@ def asof_settles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asof_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade date with its anchor and the latest currency bar of an earlier day."""
-    return alignment.matched_fx(Inputs(spark, data_dir).prices)
+    inputs = Inputs(spark, data_dir)
+    return alignment.matched_fx(inputs.lng, inputs.fx)
 
 
 def aligned_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def netback_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_lag_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What using the previous currency bar rather than the same day's does to each route's netback."""
-    return route_reports.fx_lag_cost(priced(spark, data_dir), Inputs(spark, data_dir).prices.fx)
+    return route_reports.fx_lag_cost(priced(spark, data_dir), Inputs(spark, data_dir).fx)
 
 
 def monthly_netback_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +145,11 @@ def netback_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_reports.risk(priced(spark, data_dir))
 
 
+def spike_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel rows that rest on a suspected mistyped price, and how far it moved each netback."""
+    return route_reports.spike_exposure(priced(spark, data_dir), screens.price_spikes(Inputs(spark, data_dir).futures))
+
+
 def route_exposure_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes split into groups that share no futures product, so that each can be rebuilt alone."""
     return exposure.exposure_groups(Inputs(spark, data_dir).routes, materialize)

@@ -32,8 +32,7 @@ class Prices(NamedTuple):
         return Prices(*(change(table) for table in self))
 
     def futures(self) -> DataFrame:
-        """Gas and ship-hire prints in one table, told apart by ``market``."""
-        return _tagged(self.lng, LNG).unionByName(_tagged(self.freight, FREIGHT))
+        return all_futures(self.lng, self.freight)
 
     def stacked(self) -> DataFrame:
         """``futures`` with the currency bars added as prints of the product and contract ``EURUSD``."""
@@ -44,5 +43,10 @@ class Prices(NamedTuple):
         return self.futures().unionByName(_tagged(bars, FX))
 
 
+def all_futures(lng: DataFrame, freight: DataFrame) -> DataFrame:
+    """Gas and ship-hire prints in one table, told apart by ``market``."""
+    return _tagged(lng, LNG).unionByName(_tagged(freight, FREIGHT))
+
+
 def _tagged(table: DataFrame, market: str) -> DataFrame:
     return table.select(F.lit(market).alias("market"), "*")

@@ -27,6 +27,12 @@ class Folder:
         found = self._fs.globStatus(self._new_path(self._path, pattern)) or []
         return sorted(status.getPath().getName() for status in found if status.isFile())
 
+    def folder_names(self, pattern: str) -> list[str]:
+        """The folders that match the glob ``pattern``, sorted, each by its path within this folder."""
+        found = self._fs.globStatus(self._new_path(self._path, pattern)) or []
+        paths = (status.getPath().toString() for status in found if status.isDirectory())
+        return sorted("/".join(path.split("/")[-len(pattern.split("/")) :]) for path in paths)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
+from posixpath import dirname
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -76,9 +77,12 @@ class Store:
     def versions(self) -> Folder:
         return Folder(self.spark, f"{self.root}/versions")
 
+    def _manifests(self, count: int) -> list[Manifest]:
+        names = self.versions.file_names("[0-9]*.json")[-count:]
+        return [Manifest.parse(self.versions.read_text(name)) for name in names]
+
     def _newest(self) -> Manifest:
-        names = self.versions.file_names("[0-9]*.json")
-        return Manifest.parse(self.versions.read_text(names[-1])) if names else Manifest(grain=self.grain)
+        return next(iter(self._manifests(1)), Manifest(grain=self.grain))
 
     def current(self) -> Snapshot:
         """The newest published version. It stays the same whatever is published later."""
@@ -89,6 +93,21 @@ class Store:
         newest = self._newest()
         return Draft(self, Manifest(newest.version, self.grain) if from_scratch else newest)
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the last ``keep_versions`` versions needs.
+
+        They are for a retention job to remove while nothing is writing; an unpublished draft is listed too.
+        """
+        if keep_versions < 1:
+            raise ValueError(f"keep_versions must be at least 1, not {keep_versions}")
+        tables = (parts for manifest in self._manifests(keep_versions) for parts in manifest.tables.values())
+        live = {part.path for parts in tables for part in parts}
+        live_writes = {path.partition("/period=")[0] for path in live}
+        root, any_write = Folder(self.spark, self.root), "*/" + "[0-9a-f]" * 32
+        periods = (path for path in root.folder_names(f"{any_write}/period=*") if path not in live)
+        unused = {*root.folder_names(any_write), *(path for path in periods if dirname(path) in live_writes)}
+        return [f"{self.root}/{path}" for path in sorted(unused - live_writes)]
+
 
 class Snapshot:
     """Read access to one version of a store. A table that was never written reads as empty."""
@@ -96,17 +115,28 @@ class Snapshot:
     def __init__(self, store: Store, manifest: Manifest) -> None:
         self.store, self.spark, self.manifest = store, store.spark, manifest
 
+    def _period(self, day: date) -> str:
+        return day.isoformat()[: GRAINS[self.manifest.grain]]
+
     def parts(self, table: Table, dates: Collection[date] | None = None) -> list[Part]:
         parts = self.manifest.tables.get(table.name, [])
         if dates is None or table.dated_by is None:
             return parts
-        periods = {day.isoformat()[: GRAINS[self.manifest.grain]] for day in dates}
+        periods = set(map(self._period, dates))
         return [part for part in parts if part.period in periods]
 
+    def _scan(self, table: Table, parts: Iterable[Part]) -> DataFrame:
+        paths = [f"{self.store.root}/{part.path}" for part in parts]
+        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else table.empty(self.spark)
+
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
         """A whole table, or just the periods in which ``dates`` fall."""
-        paths = [f"{self.store.root}/{part.path}" for part in self.parts(table, dates)]
-        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else table.empty(self.spark)
+        return self._scan(table, self.parts(table, dates))
+
+    def read_split(self, table: Table, day: date) -> tuple[DataFrame, DataFrame]:
+        """A dated table's periods before the one in which ``day`` falls, and those from there on."""
+        earlier = [part for part in self.parts(table) if part.period < self._period(day)]
+        return self._scan(table, earlier), self._scan(table, (p for p in self.parts(table) if p not in earlier))
 
     def prices(self, dates: Collection[date] | None = None) -> Prices:
         return Prices(*(self.read(table, dates) for table in PRICE_TABLES.values()))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelmark import schemas
 from keelmark.conventions import BENCHMARK_PRODUCTS, BENCHMARK_ROUTES, ROTTERDAM_ROUTE, TOKYO_ROUTE, Assumptions
 from keelmark.frames import local_table
-from keelmark.prices import Prices
+from keelmark.prices import Prices, all_futures
 from keelmark.schemas import Table
 
 # Scenarios are parameters, and each one multiplies the whole panel. Price more than this in several runs.
@@ -37,9 +37,13 @@ class Inputs:
     def lng(self) -> DataFrame:
         return self.read(schemas.LNG_FUTURES)
 
+    @property
+    def fx(self) -> DataFrame:
+        return self.read(schemas.FX_RATES)
+
     @property
     def futures(self) -> DataFrame:
-        return self.prices.futures()
+        return all_futures(self.lng, self.read(schemas.FREIGHT_FUTURES))
 
     @property
     def products(self) -> DataFrame:

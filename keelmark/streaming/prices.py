@@ -52,6 +52,9 @@ PUBLICATION_SPELLS = Table(
     key=("market", "product", "first_print_at"),
 )
 
+# A pair seldom goes this long without a shared date.
+_USUAL_SILENCE = timedelta(days=14)
+
 # Where contracts are filed whose name is not a symbol.
 _NO_MONTH = date(1970, 1, 1)
 
@@ -78,15 +81,18 @@ def netback_panel(
 
 
 def _update_alerts(draft: Draft, dates: Collection[date]) -> None:
-    """Redraw the alerts from the first repriced date on: a changed arb also decides whether the next one flips."""
-    recent = F.col("trade_date") >= min(dates)
-    arbs = draft.read(SHARED_ARBS)
-    last_before = arbs.where(~recent).groupBy("pair_id")
-    opening = last_before.agg(
-        *expressions(trade_date="max(trade_date)", arb_usd_mmbtu="max_by(arb_usd_mmbtu, trade_date)")
-    )
-    alerts = pairs.flips(opening.unionByName(arbs.where(recent)))
-    draft.replace(FLIP_ALERTS, alerts, distinct_dates(arbs.where(recent), "trade_date") | set(dates))
+    """Redraw the alerts from the first repriced date on: a changed arb also decides whether the next one flips.
+
+    The arb before that date is nearly always recent. Older periods are read only if some pair's is not.
+    """
+    start = min(dates)
+    older, arbs = draft.read_split(SHARED_ARBS, start - _USUAL_SILENCE)
+    redrawn = {day for day in distinct_dates(arbs, "trade_date") if day >= start} | set(dates)
+    unopened = arbs.groupBy("pair_id").agg(F.min("trade_date").alias("first")).where(F.col("first") >= start)
+    if not (older.isEmpty() or unopened.isEmpty()):
+        last = expressions(trade_date="max(trade_date)", arb_usd_mmbtu="max_by(arb_usd_mmbtu, trade_date)")
+        arbs = arbs.unionByName(older.join(unopened, "pair_id", "left_semi").groupBy("pair_id").agg(*last))
+    draft.replace(FLIP_ALERTS, pairs.flips(arbs).where(F.col("trade_date") >= start), redrawn)
 
 
 def flip_alerts(

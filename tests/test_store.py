@@ -74,6 +74,18 @@ def test_a_change_may_not_stray_into_periods_it_did_not_read(spark, store):
         store.draft().upsert(NOTES, {LEAP_DAY}, notes(spark, FIRST[:1]))
 
 
+def test_unused_folders_are_exactly_those_that_no_kept_version_reads(spark, store):
+    first = publish_first(store)
+    abandoned, draft = store.draft(), store.draft()
+    abandoned.replace(NOTES, notes(spark, FIRST[:1]))
+    draft.replace(NOTES, notes(spark, FIRST[2:]), {LEAP_DAY})
+    draft.publish()
+    never_published = f"{store.root}/{abandoned.parts(NOTES)[0].path}".removesuffix("/period=2024-01")
+    superseded = f"{store.root}/{first.parts(NOTES, {LEAP_DAY})[0].path}"
+    assert store.unused_folders() == sorted([never_published, superseded])
+    assert store.unused_folders(keep_versions=2) == [never_published]
+
+
 def test_the_second_of_two_writers_is_refused(store):
     first, second = store.draft(), store.draft()
     first.publish()

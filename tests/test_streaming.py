@@ -98,3 +98,20 @@ def test_the_board_falls_back_when_a_late_file_takes_its_row_away(spark, tmp_pat
         write_rows(tmp_path / "price_files.parquet" / f"{number}.parquet", schemas.PRICE_FILES, files)
         boards += values(streams.stream_route_board(spark, folder, target=f"{folder}/store"), "trade_date")
     assert boards == [date(2023, 3, 13), date(2023, 3, 10), date(2023, 3, 10)]
+
+
+def test_an_alert_finds_the_previous_arb_across_months_of_silence(spark, tmp_path):
+    """Prices arrive in date order, January's and then April's, with gas in Asia far dearer in April."""
+    tables = odd_market()
+    tables[schemas.LNG_FUTURES] = [
+        (*row[:5], row[3].month ** 4) if row[0] == "JKM" else row for row in tables[schemas.LNG_FUTURES]
+    ]
+    streamed = schemas.PRICE_TABLES.values()
+    folder = write_tables(tmp_path, {table: rows for table, rows in tables.items() if table not in streamed})
+    for month in (1, 4):
+        for table in streamed:
+            rows = [row for row in tables[table] if row[table.columns.index("trade_date")].month == month]
+            write_rows(tmp_path / f"{table.name}.parquet" / f"{month}.parquet", table, rows)
+        alerts = streams.stream_arb_flip_alerts(spark, folder, target=f"{folder}/store")
+    assert not alerts.where("month(previous_date) = 1 AND month(trade_date) = 4").isEmpty()
+    assert_same(alerts, expected("stream_arb_flip_alerts", folder))
