@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from keelmark.conventions import Assumptions
 from keelmark.errors import NoInput, Refused
@@ -16,9 +16,9 @@ from keelmark.jobs.building import rebuild_store
 from keelmark.jobs.refreshing import refresh_panel
 from keelmark.plans import audits, history, loading, modelling, pricing, routing, streams
 from keelmark.session import build_session
-from keelmark.sources import tables
 from keelmark.sources.csv_folders import read_folders
-from keelmark.sources.store import GRAINS, Store
+from keelmark.sources.store import GRAINS, Snapshot, Store
+from keelmark.sources.tables import Inputs, benchmark_pairs, benchmark_products, benchmark_routes
 from keelmark.sources.views import Analyst
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,9 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    _deliver(plans()[options.plan](build_session(), options.tables), options)
+    plan = plans()[options.plan]
+    extras = {"target": options.target} if "target" in inspect.signature(plan).parameters else {}
+    _deliver(plan(build_session(), options.tables, **extras), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -59,61 +61,65 @@ def _unused(options: argparse.Namespace) -> None:
         print(folder)
 
 
-def _update(options: argparse.Namespace) -> None:
+def _print_row_counts(snapshot: Snapshot) -> None:
+    for name, rows in snapshot.row_counts().items():
+        print(f"{name:28}{rows:>15,}")
+
+
+def _files_and_products(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     if not (options.downloads or options.tables):
         raise NoInput("name the downloads with --downloads or --tables")
+    files = read_folders(spark, options.downloads) if options.downloads else Inputs(spark, options.tables).files
+    return files, Inputs(spark, options.tables).products if options.tables else benchmark_products(spark)
+
+
+def _rebuild(options: argparse.Namespace) -> None:
     spark = build_session()
-    if options.tables:
-        inputs = tables.Inputs(spark, options.tables)
-        products, routes, pairs = inputs.products, inputs.routes, inputs.pairs
-    else:
-        products, routes, pairs = tables.benchmark_products(
-            spark
-        ), tables.benchmark_routes(spark), tables.benchmark_pairs(spark)
-    files = read_folders(spark, options.downloads) if options.downloads else tables.Inputs(spark, options.tables).files
-    store = Store(spark, options.store, options.grain)
+    store, (files, products) = Store(spark, options.store, options.grain), _files_and_products(spark, options)
+    routes = Inputs(spark, options.tables).routes if options.tables else benchmark_routes(spark)
+    pairs = Inputs(spark, options.tables).pairs if options.tables else benchmark_pairs(spark)
     assumptions = Assumptions(**{term.name: getattr(options, term.name) for term in fields(Assumptions)})
-    if options.command == "rebuild":
-        published = rebuild_store(store, files, products, routes, pairs, assumptions, strict=options.strict)
-    else:
-        published = refresh_panel(store, files, products, routes, assumptions, strict=options.strict)
-    for name, rows in published.row_counts().items():
-        print(f"{name:28}{rows:>15,}")
+    _print_row_counts(rebuild_store(store, files, products, routes, pairs, assumptions, strict=options.strict))
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    spark = build_session()
+    files, products = _files_and_products(spark, options)
+    _print_row_counts(refresh_panel(Store(spark, options.store), files, products, strict=options.strict))
 
 
 def _parser() -> argparse.ArgumentParser:
-    result = argparse.ArgumentParser(add_help=False)
+    store, downloads, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    store.add_argument("--store", required=True, help="the store's root folder")
+    downloads.add_argument("--downloads", help="a folder with lng, freight and fx folders of CSV files")
+    downloads.add_argument("--tables", help="a folder of Parquet input tables; without it only benchmarks are known")
+    downloads.add_argument("--strict", action="store_true", help="stop on bad input instead of quarantining it")
     result.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    update = argparse.ArgumentParser(add_help=False)
-    update.add_argument("--store", required=True, help="the store's root folder")
-    update.add_argument("--downloads", help="a folder with lng, freight and fx folders of CSV files")
-    update.add_argument("--tables", help="a folder of Parquet input tables; without it the benchmark routes are priced")
-    update.add_argument("--grain", choices=GRAINS, default="month", help="how a new store is partitioned")
-    update.add_argument("--strict", action="store_true", help="stop on bad input instead of quarantining it")
-    terms = update.add_argument_group("voyage assumptions")
+    parser = argparse.ArgumentParser(prog="keelmark", description="Point-in-time LNG cargo economics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, act: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=summary)
+        added.set_defaults(act=act)
+        return added
+
+    rebuild = command("rebuild", _rebuild, "replace a store from downloads", store, downloads)
+    rebuild.add_argument("--grain", choices=GRAINS, default="month", help="how the store is partitioned")
+    terms = rebuild.add_argument_group("voyage assumptions")
     for term in fields(Assumptions):
         flag = f"--{term.name.replace('_', '-')}"
         terms.add_argument(flag, type=type(term.default), default=term.default, help="default: %(default)s")
-
-    parser = argparse.ArgumentParser(prog="keelmark", description="Point-in-time LNG cargo economics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("rebuild", parents=[update], help="replace a store from downloads").set_defaults(act=_update)
-    commands.add_parser("refresh", parents=[update], help="merge new downloads into a store").set_defaults(act=_update)
-    sql = commands.add_parser("sql", parents=[result], help="run a read-only query on a store")
-    sql.add_argument("query")
-    sql.add_argument("--store", required=True, help="the store's root folder")
-    sql.set_defaults(act=_sql)
-    unused = commands.add_parser("unused", help="list the folders of a store that can be removed")
-    unused.add_argument("--store", required=True, help="the store's root folder")
+    command("refresh", _refresh, "merge new downloads into a store", store, downloads)
+    command("sql", _sql, "run a read-only query on a store", store, result).add_argument("query")
+    unused = command("unused", _unused, "list the folders of a store that can be removed", store)
     unused.add_argument("--keep", type=int, default=1, help="how many versions must stay readable")
-    unused.set_defaults(act=_unused)
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(act=_list)
-    run = commands.add_parser("run", parents=[result], help="run a ready-made query")
+    command("list", _list, "list the ready-made queries")
+    run = command("run", _run, "run a ready-made query", result)
     run.add_argument("plan", choices=plans(), metavar="name")
     run.add_argument("--tables", required=True, help="a folder of Parquet input tables")
-    run.set_defaults(act=_run)
+    run.add_argument("--target", help="where a query that writes tables keeps them; by default a scratch folder")
     return parser
 
 

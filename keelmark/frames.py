@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
 from functools import reduce
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +20,10 @@ from pyspark.sql.types import StructType
 # Writes a DataFrame to shared storage and returns it as read back, without its lineage.
 Materialize = Callable[[DataFrame], DataFrame]
 
+# Unless this is on when a DataFrame is persisted, its cache keeps every shuffle partition however small.
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = Lock()
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -84,7 +89,15 @@ def distinct_dates(frame: DataFrame, column: Column | str) -> set[date]:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` for the actions in the block. Its lineage stays, so lost partitions are recomputed."""
-    frame.persist()
+    conf = frame.sparkSession.conf
+    with _SETTINGS_LOCK:
+        chosen = conf.get(_COALESCE_CACHES, None)
+        conf.set(_COALESCE_CACHES, chosen or "true")
+        try:
+            frame.persist()
+        finally:
+            if chosen is None:
+                conf.unset(_COALESCE_CACHES)
     try:
         yield frame
     finally:

@@ -5,19 +5,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from keelmark.conventions import STANDARD, Assumptions
-from keelmark.errors import LookAhead
+from keelmark.errors import LookAhead, NoInput
 from keelmark.frames import cached, concurrently, dated_in, define
 from keelmark.jobs.loading import stage_prices
 from keelmark.operators import alignment, panel
 from keelmark.operators.alignment import Market
 from keelmark.prices import Prices
-from keelmark.schemas import LOOKAHEAD_PRICES, PANEL, PRICE_TABLES, ROUTE_PAIRS, Table
+from keelmark.schemas import LOOKAHEAD_PRICES, PANEL, PRICE_TABLES, ROUTE_PAIRS, ROUTES, Table
 from keelmark.sources.csv_folders import read_folders
 from keelmark.sources.store import Draft, Snapshot, Store
 from keelmark.sources.views import ARB_VIEWS, attach_views
@@ -46,8 +47,17 @@ def panel_tables(
 def stage_panel(
     draft: Draft, routes: DataFrame, prices: Prices, assumptions: Assumptions = STANDARD, *, strict: bool = False
 ) -> None:
+    """Replace the draft's panel. Its routes and assumptions are kept with it, for refreshes and audits."""
     with panel_tables(routes, Market.of(prices), assumptions, strict=strict) as tables:
-        draft.replace_all(tables)
+        draft.replace_all({**tables, ROUTES: routes})
+    draft.manifest.assumptions = asdict(assumptions)
+
+
+def panel_terms(snapshot: Snapshot) -> tuple[DataFrame, Assumptions]:
+    """The routes and assumptions that a store's panel was built with."""
+    if not snapshot.manifest.assumptions:
+        raise NoInput(f"no panel has been built at {snapshot.store.root}")
+    return snapshot.read(ROUTES), Assumptions(**snapshot.manifest.assumptions)
 
 
 def stage_views(draft: Draft, pairs: DataFrame) -> None:

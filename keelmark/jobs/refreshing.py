@@ -8,9 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from keelmark.conventions import STANDARD, Assumptions
 from keelmark.frames import cached, concurrently, dated_in, define, distinct_dates
-from keelmark.jobs.building import market_on, panel_tables, reached_dates, source_dates
+from keelmark.jobs.building import market_on, panel_tables, panel_terms, reached_dates, source_dates
 from keelmark.jobs.loading import gated
 from keelmark.operators import downloads, revisions
 from keelmark.operators.asof import asof_join
@@ -39,22 +38,23 @@ def dates_by_market(prints: DataFrame) -> dict[str, set[date]]:
     return dates
 
 
+def _store_dates(draft: Draft, prints: DataFrame, market: str, dates: Collection[date]) -> None:
+    rows = getattr(Prices.unstack(prints), market).where(dated_in("trade_date", dates))
+    draft.replace(PRICE_TABLES[market], rows, dates)
+
+
 def _merge(draft: Draft, files: DataFrame, products: DataFrame, strict: bool) -> set[date]:
     """Merge the downloads into the draft's price tables, and return the dates of the prices that changed."""
     with gated(files, products, strict=strict) as judged:
         stored = draft.prices(distinct_dates(downloads.accepted_lines(judged), "trade_date")).stacked()
         with cached(revisions.merge_prints(stored, downloads.latest_prints(judged))) as merged:
             changed = dates_by_market(merged.where("outcome IN ('inserted', 'updated')"))
-            rows = Prices.unstack(merged)._asdict()
-            steps = [
-                partial(
-                    draft.replace, table, rows[market].where(dated_in("trade_date", changed[market])), changed[market]
-                )
-                for market, table in PRICE_TABLES.items()
-            ]
-            steps.append(partial(draft.replace, PRICE_CHANGES, merged.where("outcome <> 'kept'")))
-            steps.append(partial(draft.append, REFUSED_FILES, downloads.refused_files(judged)))
-            concurrently(draft.spark, *steps)
+            concurrently(
+                draft.spark,
+                *(partial(_store_dates, draft, merged, market, dates) for market, dates in changed.items()),
+                partial(draft.replace, PRICE_CHANGES, merged.where("outcome <> 'kept'")),
+                partial(draft.append, REFUSED_FILES, downloads.refused_files(judged)),
+            )
     return set().union(*changed.values())
 
 
@@ -87,21 +87,15 @@ def _panel_with_settles(snapshot: Snapshot, dates: Collection[date], tolerance_d
     return define(matched, dest_settle="quote.settle")
 
 
-def refresh_panel(
-    store: Store,
-    files: DataFrame,
-    products: DataFrame,
-    routes: DataFrame,
-    assumptions: Assumptions = STANDARD,
-    *,
-    strict: bool = False,
-) -> Snapshot:
+def refresh_panel(store: Store, files: DataFrame, products: DataFrame, *, strict: bool = False) -> Snapshot:
     """Merge the downloads, reprice the dates that changed prices can reach and log the rows that changed.
 
-    ``routes`` and ``assumptions`` must be those the stored panel was built with. Prices, panel and log are
-    published together, so a stopped run cannot leave new prices beside an old panel.
+    Routes and assumptions are those the panel was built with. Prices, panel and log are published together, so
+    a stopped run cannot leave new prices beside an old panel.
     """
-    before, draft, tolerance_days = store.current(), store.draft(), assumptions.tolerance_days
+    before, draft = store.current(), store.draft()
+    routes, assumptions = panel_terms(before)
+    tolerance_days = assumptions.tolerance_days
     dates = reached_dates(_merge(draft, files, products, strict), tolerance_days)
     with panel_tables(routes, market_on(draft, dates, tolerance_days), assumptions, strict=strict) as repriced:
         changes = revisions.panel_changes(_panel_with_settles(before, dates, tolerance_days), repriced[PANEL])

@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from keelmark.conventions import STANDARD, Assumptions
+from keelmark.conventions import STANDARD
 from keelmark.errors import Mismatch
 from keelmark.frames import cached, union_all
+from keelmark.jobs.building import panel_terms
 from keelmark.operators import audits, pairs, route_reports, series
 from keelmark.operators.panel import netback_panel
 from keelmark.prices import Prices
@@ -88,11 +89,10 @@ def verified_arb_spread(panel: DataFrame, route_pairs: DataFrame) -> DataFrame:
     return library
 
 
-def reconcile_store(
-    snapshot: Snapshot, routes: DataFrame, prices: Prices, assumptions: Assumptions = STANDARD
-) -> DataFrame:
+def reconcile_store(snapshot: Snapshot, prices: Prices) -> DataFrame:
     """Three checks: the stored panel against a fresh build, the view against the library, netbacks against parts."""
     stored = snapshot.read(PANEL)
+    routes, assumptions = panel_terms(snapshot)
     library = pairs.arb_spread(pairs.stored_legs(snapshot.read(ROUTE_PAIRS), stored))
     return union_all(
         [

@@ -73,7 +73,7 @@ def reconcile_panel(spark: SparkSession, data_dir: str, *, target: str | None =
     """Store the panel, then check it against a fresh build, the arb view and its own parts."""
     inputs = Inputs(spark, data_dir)
     stored = building.build_panel(store_at(spark, target), inputs.routes, inputs.prices, pairs=inputs.pairs)
-    return reviews.reconcile_store(stored, inputs.routes, inputs.prices)
+    return reviews.reconcile_store(stored, inputs.prices)
 
 
 def reconcile_store_with_files(spark: SparkSession, data_dir: str) -> DataFrame:

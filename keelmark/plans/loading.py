@@ -99,7 +99,7 @@ def incremental_panel_refresh(spark: SparkSession, data_dir: str, *, target: str
     """Store the history's panel, refresh it with the downloads and return exactly the rows that changed."""
     inputs, store = Inputs(spark, data_dir), store_at(spark, target)
     building.import_history(store, inputs.prices, inputs.routes)
-    return refreshing.refresh_panel(store, inputs.files, inputs.products, inputs.routes).read(refreshing.PANEL_CHANGES)
+    return refreshing.refresh_panel(store, inputs.files, inputs.products).read(refreshing.PANEL_CHANGES)
 
 
 def price_revision_history(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:

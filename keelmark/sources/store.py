@@ -43,12 +43,13 @@ class Part:
 
 @dataclass
 class Manifest:
-    """What one version of a store holds. ``batch_id`` is the last streaming batch that it includes."""
+    """What one version of a store holds, the assumptions behind its panel and its last streaming batch."""
 
     version: int = 0
     grain: str = "month"
     tables: dict[str, list[Part]] = field(default_factory=dict)
     views: dict[str, str] = field(default_factory=dict)
+    assumptions: dict[str, float] = field(default_factory=dict)
     batch_id: int = -1
 
     @classmethod

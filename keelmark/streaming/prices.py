@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keelmark.conventions import STANDARD, Assumptions
-from keelmark.frames import concurrently, define, distinct_dates, expressions
+from keelmark.frames import cached, concurrently, define, distinct_dates, expressions
 from keelmark.functions import symbols
 from keelmark.jobs.building import market_on, reached_dates, reprice_dates
 from keelmark.jobs.refreshing import dates_by_market
@@ -61,10 +61,10 @@ _NO_MONTH = date(1970, 1, 1)
 
 def _store_batch(draft: Draft, prints: DataFrame) -> set[date]:
     """Put prints shaped like ``Prices.stacked`` into the three price tables, and return their dates."""
-    dates = dates_by_market(prints)
-    rows = Prices.unstack(prints)._asdict()
-    steps = (partial(draft.upsert, table, dates[market], rows[market]) for market, table in PRICE_TABLES.items())
-    concurrently(draft.spark, *steps)
+    with cached(prints):
+        dates, rows = dates_by_market(prints), Prices.unstack(prints)._asdict()
+        steps = (partial(draft.upsert, table, dates[market], rows[market]) for market, table in PRICE_TABLES.items())
+        concurrently(draft.spark, *steps)
     return set().union(*dates.values())
 
 

@@ -204,8 +204,10 @@ def test_subfolders_are_not_read_and_refused_files_are_quarantined_unchanged(spa
 
 
 def test_command_line_rebuilds_refreshes_and_queries(spark, store, tmp_path, capsys):
-    options = ["--store", store.root, "--round-trip", "1"]
-    assert main(["rebuild", "--downloads", write_downloads(tmp_path / "first", DOWNLOADS), *options]) == 0
+    options = ["--store", store.root]
+    first = write_downloads(tmp_path / "first", DOWNLOADS)
+    assert main(["refresh", "--downloads", first, *options]) == 1
+    assert main(["rebuild", "--downloads", first, "--round-trip", "1", *options]) == 0
     newer = {**DOWNLOADS, "lng/JKMX2024.csv": "2024-09-11,14\n"}
     assert main(["refresh", "--downloads", write_downloads(tmp_path / "second", newer), *options]) == 0
     hire = "SELECT count(*) || ' rows, hire ' || int(max(freight_cost_usd_mmbtu) * 3.5e6 + 0.5) FROM netback_panel"

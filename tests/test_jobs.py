@@ -71,16 +71,16 @@ def test_a_refresh_survives_a_stop_equals_a_rebuild_and_spares_earlier_months(od
     before = building.import_history(store, odd.prices, odd.routes)
     with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
         stopping.setattr(Draft, "publish", stop_before_publishing)
-        refreshing.refresh_panel(store, odd.files, odd.products, odd.routes)
+        refreshing.refresh_panel(store, odd.files, odd.products)
     assert store.current().manifest == before.manifest
 
-    after = refreshing.refresh_panel(store, odd.files, odd.products, odd.routes)
+    after = refreshing.refresh_panel(store, odd.files, odd.products)
     assert_same(after.read(refreshing.PANEL_CHANGES), expected("incremental_panel_refresh", odd.folder))
     assert_same(after.read(PANEL), netback_panel(odd.routes, after.prices()), atol=0)
     for table in STORE_TABLES:
         assert {part.period for part in set(before.parts(table)) & set(after.parts(table))} >= {"2023-01", "2023-02"}
 
-    again = refreshing.refresh_panel(store, odd.files, odd.products, odd.routes)
+    again = refreshing.refresh_panel(store, odd.files, odd.products)
     assert all(set(again.parts(table)) == set(after.parts(table)) for table in (*STORE_TABLES, REFUSED_FILES))
     assert set(values(again.read(refreshing.PRICE_CHANGES), "outcome")) == {"unchanged"}
     assert again.read(refreshing.PANEL_CHANGES).isEmpty()
@@ -104,7 +104,7 @@ def test_reconciliation_fails_on_one_altered_and_one_lost_row(history, odd):
     )
     draft = history.store.draft()
     draft.replace(PANEL, tampered)
-    assert values(reviews.reconcile_store(draft, odd.routes, odd.prices), "check_name", "unmatched", "passed") == [
+    assert values(reviews.reconcile_store(draft, odd.prices), "check_name", "unmatched", "passed") == [
         ("netback_vs_parts", 0, False),
         ("stored_vs_built", 1, False),
         ("view_vs_library", 0, True),
