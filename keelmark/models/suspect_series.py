@@ -19,15 +19,14 @@ from keelmark.operators.ordering import number_rows
 from keelmark.operators.skew import salted_join
 from keelmark.sources.scratch import materialize
 
-# How a file's lines compare with all other evidence for the name that it claims. Gaps are relative, and are
-# put on a log scale that starts at a tenth of a percent, about the size of an ordinary restatement.
+# How a file's lines compare with all other evidence for the name that it claims. ``own_gap`` is the relative gap
+# to other sightings of that contract, and ``curve_gap`` that to the product's other contracts. Agreement earns
+# nothing, because a feed that serves the wrong series serves it to every download.
 FEATURES = {
-    "confirmed_share": "count(own_gap) / count(*)",
-    "disagreement": "log1p(1000 * coalesce(avg(abs(own_gap)), 0))",
-    "twin_share": "avg(int(has_twin))",
-    "on_curve_share": "count(curve_gap) / count(*)",
-    "curve_distance": "log1p(1000 * coalesce(abs(avg(curve_gap)), 0))",
-    "curve_wander": "log1p(1000 * coalesce(stddev_pop(curve_gap), 0))",
+    "disagreement": "log1p(100 * coalesce(sum(abs(own_gap)), 0) / count(*))",
+    "nearer_twin_share": "count_if(has_nearer_twin) / count(*)",
+    "curve_distance": "log1p(100 * coalesce(abs(avg(curve_gap)), 0))",
+    "curve_wander": "log1p(100 * coalesce(stddev_pop(curve_gap), 0))",
 }
 
 _PRODUCTS_PER_RING = 1_000
@@ -61,13 +60,18 @@ def _claims(files: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _curves(evidence: DataFrame) -> DataFrame:
-    """Each product's forward curve on each date, with a point per delivery month."""
+    """Each product's forward curve on each date, as parallel arrays with the nearest delivery month first."""
     day = ["market", "product", "trade_date"]
     points = evidence.groupBy(*day, "delivery_month").agg(
         *expressions(sightings="count(*)", total="sum(settle)", price="max(settle)")
     )
-    point = "struct(delivery_month, sightings, total, price)"
-    return points.groupBy(*day).agg(*expressions(curve=f"collect_list({point})", curve_total="sum(price)"))
+    curves = points.groupBy(*day).agg(
+        *expressions(
+            curve="sort_array(collect_list(struct(delivery_month, sightings, total, price)))", level="sum(price)"
+        )
+    )
+    arrays = ("curve.delivery_month AS months", "curve.price AS prices", "curve.sightings", "curve.total AS totals")
+    return curves.selectExpr(*day, "level", *arrays)
 
 
 def _relative_gap(expected: str) -> str:
@@ -81,14 +85,15 @@ def _describe(claims: DataFrame, curves: DataFrame) -> DataFrame:
     )
     placed = define(
         lines,
-        own="get(curve, int(array_position(curve.delivery_month, delivery_month)) - 1)",
+        own="int(array_position(months, delivery_month)) - 1",
+        twin="int(array_position(prices, settle)) - 1",
         itself="int(NOT is_false)",
     )
     compared = define(
         placed,
-        own_gap=_relative_gap("try_divide(own.total - itself * settle, own.sightings - itself)"),
-        curve_gap=_relative_gap("try_divide(curve_total - coalesce(own.price, 0), size(curve) - int(own IS NOT NULL))"),
-        has_twin="coalesce(size(curve) - size(array_remove(curve.price, settle)) > int(own.price <=> settle), false)",
+        own_gap=_relative_gap("try_divide(get(totals, own) - itself * settle, get(sightings, own) - itself)"),
+        curve_gap=_relative_gap("try_divide(level - coalesce(get(prices, own), 0), size(prices) - int(own >= 0))"),
+        has_nearer_twin="get(months, twin) < delivery_month",
     )
     return compared.groupBy("file_id", "market", "file_name", "is_false").agg(*expressions(**FEATURES))
 

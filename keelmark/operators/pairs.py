@@ -74,7 +74,8 @@ def shared_legs(legs: DataFrame) -> DataFrame:
 
 def cost_stack(legs: DataFrame) -> DataFrame:
     """Each side's mean price, costs and netback over the shared dates, to three decimals, halves to even."""
-    means = {component: f"bround(avg({component}), 3)" for component in COMPONENTS}
+    # Trimming the noise of summation first makes an exact half go the same way on every run.
+    means = {component: f"bround(round(avg({component}), 10), 3)" for component in COMPONENTS}
     return shared_legs(legs).groupBy("pair_id", "side", "route").agg(*expressions(shared_dates="count(*)", **means))
 
 
