@@ -7,14 +7,17 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelmark.conventions import Assumptions
 from keelmark.errors import NoInput, Refused
-from keelmark.jobs.building import rebuild_store
+from keelmark.jobs.building import panel_terms, rebuild_store
 from keelmark.jobs.refreshing import refresh_panel
+from keelmark.jobs.reviews import review_data, review_routing
 from keelmark.plans import audits, history, loading, modelling, pricing, routing, streams
+from keelmark.schemas import PANEL, ROUTE_PAIRS
 from keelmark.session import build_session
 from keelmark.sources.csv_folders import read_folders
 from keelmark.sources.store import GRAINS, Snapshot, Store
@@ -66,16 +69,20 @@ def _print_row_counts(snapshot: Snapshot) -> None:
         print(f"{name:28}{rows:>15,}")
 
 
-def _files_and_products(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+def _files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not (options.downloads or options.tables):
         raise NoInput("name the downloads with --downloads or --tables")
-    files = read_folders(spark, options.downloads) if options.downloads else Inputs(spark, options.tables).files
-    return files, Inputs(spark, options.tables).products if options.tables else benchmark_products(spark)
+    return read_folders(spark, options.downloads) if options.downloads else Inputs(spark, options.tables).files
+
+
+def _products(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return Inputs(spark, options.tables).products if options.tables else benchmark_products(spark)
 
 
 def _rebuild(options: argparse.Namespace) -> None:
     spark = build_session()
-    store, (files, products) = Store(spark, options.store, options.grain), _files_and_products(spark, options)
+    store = Store(spark, options.store, options.grain)
+    files, products = _files(spark, options), _products(spark, options)
     routes = Inputs(spark, options.tables).routes if options.tables else benchmark_routes(spark)
     pairs = Inputs(spark, options.tables).pairs if options.tables else benchmark_pairs(spark)
     assumptions = Assumptions(**{term.name: getattr(options, term.name) for term in fields(Assumptions)})
@@ -84,10 +91,20 @@ def _rebuild(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
-    files, products = _files_and_products(spark, options)
+    files, products = _files(spark, options), _products(spark, options)
     _print_row_counts(refresh_panel(Store(spark, options.store), files, products, strict=options.strict))
 
 
+def _review(options: argparse.Namespace) -> None:
+    spark = build_session()
+    snapshot, reports = Store(spark, options.store).current(), Store(spark, options.reports)
+    _, assumptions = panel_terms(snapshot)
+    panel, products = snapshot.read(PANEL), _products(spark, options)
+    review_data(reports, snapshot.prices(), panel, products, options.dates, assumptions.tolerance_days)
+    review_routing(reports, panel, snapshot.read(ROUTE_PAIRS))
+    _print_row_counts(reports.current())
+
+
 def _parser() -> argparse.ArgumentParser:
     store, downloads, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     store.add_argument("--store", required=True, help="the store's root folder")
@@ -112,6 +129,10 @@ def _parser() -> argparse.ArgumentParser:
         flag = f"--{term.name.replace('_', '-')}"
         terms.add_argument(flag, type=type(term.default), default=term.default, help="default: %(default)s")
     command("refresh", _refresh, "merge new downloads into a store", store, downloads)
+    review = command("review", _review, "write the data and routing reviews of a store", store)
+    review.add_argument("--reports", required=True, help="the root of a second store, for the reviews' tables")
+    review.add_argument("--tables", help="a folder with market_products; without it only benchmarks have a unit")
+    review.add_argument("--dates", nargs="+", type=date.fromisoformat, required=True, help="dates whose stamps to show")
     command("sql", _sql, "run a read-only query on a store", store, result).add_argument("query")
     unused = command("unused", _unused, "list the folders of a store that can be removed", store)
     unused.add_argument("--keep", type=int, default=1, help="how many versions must stay readable")

@@ -83,8 +83,8 @@ def stage_prices(
     draft: Draft, files: DataFrame, products: DataFrame, markets: Sequence[str] = MARKETS, *, strict: bool = False
 ) -> None:
     """Replace the price tables of ``markets`` in ``draft`` and quarantine their refused files."""
-    require_input(files, markets)
     with gated(files, products, markets, strict=strict) as judged:
+        require_input(judged, markets)
         draft.replace_all(_loaded_tables(draft, judged, markets))
 
 

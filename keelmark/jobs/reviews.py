@@ -67,8 +67,8 @@ def review_data(
 
 def review_routing(reports: Store, panel: DataFrame, route_pairs: DataFrame) -> dict[str, DataFrame]:
     """Which destination paid more for each pair, why, where each route stands and when decisions flipped."""
-    legs = pairs.stored_legs(route_pairs, panel)
-    with cached(pairs.arb_spread(legs)) as arbs, cached(pairs.cost_stack(legs)) as stack:
+    sides = pairs.stored_sides(route_pairs, panel)
+    with cached(pairs.arb_spread(sides)) as arbs, cached(pairs.cost_stack(sides)) as stack:
         return publish_reports(
             reports,
             routing_summary=pairs.routing_summary(route_pairs, arbs),
@@ -82,7 +82,7 @@ def review_routing(reports: Store, panel: DataFrame, route_pairs: DataFrame) ->
 
 def verified_arb_spread(panel: DataFrame, route_pairs: DataFrame) -> DataFrame:
     """The library's arb spread. Also names the SQL view ``arb_spread``, and raises unless the two agree."""
-    library = pairs.arb_spread(pairs.stored_legs(route_pairs, panel))
+    library = pairs.arb_spread(pairs.stored_sides(route_pairs, panel))
     check = audits.reconcile_arbs(create_view("arb_spread", ARB_SPREAD_VIEW, panel, route_pairs), library).first()
     if not check.passed:
         raise Mismatch(f"the arb view and the library disagree: {check}")
@@ -93,7 +93,7 @@ def reconcile_store(snapshot: Snapshot, prices: Prices) -> DataFrame:
     """Three checks: the stored panel against a fresh build, the view against the library, netbacks against parts."""
     stored = snapshot.read(PANEL)
     routes, assumptions = panel_terms(snapshot)
-    library = pairs.arb_spread(pairs.stored_legs(snapshot.read(ROUTE_PAIRS), stored))
+    library = pairs.arb_spread(pairs.stored_sides(snapshot.read(ROUTE_PAIRS), stored))
     return union_all(
         [
             audits.reconcile_panels(stored, netback_panel(routes, prices, assumptions)),

@@ -63,15 +63,12 @@ def mean_reversion(
     arbs: DataFrame, max_gap_days: int = STANDARD.tolerance_days, min_observations: int = 30
 ) -> DataFrame:
     """Regress each pair's arb on the one before. A slope between 0 and 1 gives a level and a half-life."""
-    observed = pairs.with_previous(arbs).where(f"datediff(trade_date, previous_date) <= {max_gap_days}")
-    varies = "min(previous_arb) < max(previous_arb)"
-    fitted = observed.groupBy("pair_id").agg(
-        *expressions(
-            observations="count(*)",
-            intercept=f"IF({varies}, regr_intercept(arb_usd_mmbtu, previous_arb), NULL)",
-            slope=f"IF({varies}, regr_slope(arb_usd_mmbtu, previous_arb), NULL)",
-        )
-    )
+    # Measuring from the pair's first arb keeps the fit precise for a pair whose arb hardly moves.
+    steps = define(pairs.with_previous(arbs), origin=f"first(arb_usd_mmbtu) OVER ({pairs.PAIR_HISTORY})")
+    observed = steps.where(f"datediff(trade_date, previous_date) <= {max_gap_days}")
+    slope = "IF(min(previous_arb) < max(previous_arb), regr_slope(arb_usd_mmbtu - origin, previous_arb - origin), NULL)"
+    intercept = f"avg(arb_usd_mmbtu) - {slope} * avg(previous_arb)"
+    fitted = observed.groupBy("pair_id").agg(*expressions(observations="count(*)", intercept=intercept, slope=slope))
     return define(
         fitted.where(f"observations >= {min_observations}"),
         long_run_arb="IF(slope > 0 AND slope < 1, intercept / (1 - slope), NULL)",

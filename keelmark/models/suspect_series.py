@@ -29,6 +29,7 @@ FEATURES = {
     "curve_wander": "log1p(100 * coalesce(stddev_pop(curve_gap), 0))",
 }
 
+_PRODUCT_DAY = ("product", "trade_date", "market")
 _PRODUCTS_PER_RING = 1_000
 _FOLDS = 5
 
@@ -61,17 +62,16 @@ def _claims(files: DataFrame, products: DataFrame) -> DataFrame:
 
 def _curves(evidence: DataFrame) -> DataFrame:
     """Each product's forward curve on each date, as parallel arrays with the nearest delivery month first."""
-    day = ["market", "product", "trade_date"]
-    points = evidence.groupBy(*day, "delivery_month").agg(
+    points = evidence.groupBy(*_PRODUCT_DAY, "delivery_month").agg(
         *expressions(sightings="count(*)", total="sum(settle)", price="max(settle)")
     )
-    curves = points.groupBy(*day).agg(
+    curves = points.groupBy(*_PRODUCT_DAY).agg(
         *expressions(
             curve="sort_array(collect_list(struct(delivery_month, sightings, total, price)))", level="sum(price)"
         )
     )
     arrays = ("curve.delivery_month AS months", "curve.price AS prices", "curve.sightings", "curve.total AS totals")
-    return curves.selectExpr(*day, "level", *arrays)
+    return curves.selectExpr(*_PRODUCT_DAY, "level", *arrays)
 
 
 def _relative_gap(expected: str) -> str:
@@ -80,9 +80,7 @@ def _relative_gap(expected: str) -> str:
 
 def _describe(claims: DataFrame, curves: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each claim. A file under its own name is not counted as evidence for itself."""
-    lines = salted_join(
-        downloads.explode_lines(claims), curves.hint("merge"), ["market", "product", "trade_date"], "left"
-    )
+    lines = salted_join(downloads.explode_lines(claims), curves.hint("merge"), _PRODUCT_DAY, "left")
     placed = define(
         lines,
         own="int(array_position(months, delivery_month)) - 1",

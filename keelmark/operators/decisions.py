@@ -73,10 +73,10 @@ def monthly_backtest(arbs: DataFrame, cargo_mmbtu: float = STANDARD.cargo_mmbtu)
     )
 
 
-def breakeven_terms(priced_legs: DataFrame) -> DataFrame:
+def breakeven_terms(priced_sides: DataFrame) -> DataFrame:
     """The Asian price, hire rate and toll, each changed alone, at which both sides would pay the same."""
     terms = ("dest_price_usd_mmbtu", "freight_rate_usd_day", "delivered", "hire_days", "toll", "cargo_mmbtu")
-    arbs = arb_spread(define(priced_legs, toll="canal_usd * canal_factor"), *terms)
+    arbs = arb_spread(define(priced_sides, toll="canal_usd * canal_factor"), *terms)
     return shared(arbs).selectExpr(
         "pair_id",
         "trade_date",
@@ -86,7 +86,7 @@ def breakeven_terms(priced_legs: DataFrame) -> DataFrame:
     )
 
 
-def breakeven_laden_days(priced_legs: DataFrame, max_days: float = 120.0) -> DataFrame:
+def breakeven_laden_days(priced_sides: DataFrame, max_days: float = 120.0) -> DataFrame:
     """The voyage length, up to ``max_days``, at which Asia's lead falls to zero at that day's prices.
 
     The lead after x days is ``worth * exp(decay * x) - daily_hire * x - hurdle``. It bends one way only, so
@@ -98,7 +98,7 @@ def breakeven_laden_days(priced_legs: DataFrame, max_days: float = 120.0) -> Dat
         "daily_hire": "freight_rate_usd_day * round_trip / cargo_mmbtu",
         "fixed": "freight_rate_usd_day * port_days / cargo_mmbtu + canal_cost_usd_mmbtu + port_cost_usd_mmbtu",
     }
-    arbs = shared(arb_spread(define(priced_legs, **terms), "laden_days", *terms))
+    arbs = shared(arb_spread(define(priced_sides, **terms), "laden_days", *terms))
 
     def lead(days: str) -> str:
         return f"(worth * exp(decay * {days}) - daily_hire * {days} - hurdle)"

@@ -1,7 +1,7 @@
 """Comparisons between the Asian and the European route of each pair.
 
-Most functions take *legs*: panel rows that also carry ``pair_id`` and ``side``. Legs come either from
-``priced_legs``, straight from prices, or from ``stored_legs``, out of a panel that already exists. A pair has
+Most functions take *sides*: panel rows that also carry ``pair_id`` and ``side``. They come either from
+``priced_sides``, straight from prices, or from ``stored_sides``, out of a panel that already exists. A pair has
 at most one row per side and day, so windows over a pair are bounded by the calendar.
 """
 
@@ -24,40 +24,42 @@ SIDES = ("asia", "europe")
 COMPONENTS = ("dest_price_usd_mmbtu", *COST_COLUMNS, "netback_usd_mmbtu")
 PAIR_HISTORY = "PARTITION BY pair_id ORDER BY trade_date"
 
-# Each leg fans out to its route's whole history, so a route is hot at far fewer rows than a usual join key.
-LEGS_PER_SHARD = 2_000
+# Each side fans out to its route's whole history, so a route is hot at far fewer rows than a usual join key.
+SIDES_PER_SHARD = 2_000
 
 
-def _sides(pairs: DataFrame) -> DataFrame:
+def _routes_by_side(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("pair_id", "stack(2, 'asia', asia_route, 'europe', europe_route) AS (side, route)")
 
 
-def priced_legs(
+def priced_sides(
     pairs: DataFrame, routes: DataFrame, market: Market, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """Price each side of each pair as a voyage of its own, partitioned by pair.
 
     A route in many pairs is priced once for each, which costs less than shuffling its daily rows to them.
     """
-    return panel.price(alignment.match_routes(_sides(pairs).join(routes, "route"), market, assumptions, "pair_id"))
+    paired_routes = _routes_by_side(pairs).join(routes, "route")
+    return panel.price(alignment.match_routes(paired_routes, market, assumptions, "pair_id"))
 
 
-def stored_legs(pairs: DataFrame, netback_panel: DataFrame) -> DataFrame:
-    return salted_join(_sides(pairs), netback_panel, ["route"], rows_per_shard=LEGS_PER_SHARD)
+def stored_sides(pairs: DataFrame, netback_panel: DataFrame) -> DataFrame:
+    """Give each side of each pair its route's panel rows. A route that is in many pairs is split over tasks."""
+    return salted_join(_routes_by_side(pairs), netback_panel, ["route"], rows_per_shard=SIDES_PER_SHARD)
 
 
 def _of_side(side: str, column: str) -> str:
     return f"max(IF(side = '{side}', {column}, NULL))"
 
 
-def arb_spread(legs: DataFrame, *asia_columns: str) -> DataFrame:
+def arb_spread(sides: DataFrame, *asia_columns: str) -> DataFrame:
     """Both netbacks and Asia's lead, ``arb_usd_mmbtu``, on each date that either side is priced.
 
     The arb is null where a side is missing, so the two are never compared across different dates.
     """
     netbacks = {f"netback_{side}": _of_side(side, "netback_usd_mmbtu") for side in SIDES}
     extras = {column: _of_side("asia", column) for column in asia_columns}
-    wide = legs.groupBy("pair_id", "trade_date").agg(*expressions(**netbacks, **extras))
+    wide = sides.groupBy("pair_id", "trade_date").agg(*expressions(**netbacks, **extras))
     return define(wide, arb_usd_mmbtu="netback_asia - netback_europe")
 
 
@@ -66,17 +68,17 @@ def shared(arbs: DataFrame) -> DataFrame:
     return arbs.where("arb_usd_mmbtu IS NOT NULL")
 
 
-def shared_legs(legs: DataFrame) -> DataFrame:
-    """The legs on dates that both sides of their pair cover."""
-    counted = define(legs, sides="count(*) OVER (PARTITION BY pair_id, trade_date)")
-    return counted.where("sides = 2").drop("sides")
+def shared_sides(sides: DataFrame) -> DataFrame:
+    """The rows on dates that both sides of their pair cover."""
+    counted = define(sides, present="count(*) OVER (PARTITION BY pair_id, trade_date)")
+    return counted.where("present = 2").drop("present")
 
 
-def cost_stack(legs: DataFrame) -> DataFrame:
+def cost_stack(sides: DataFrame) -> DataFrame:
     """Each side's mean price, costs and netback over the shared dates, to three decimals, halves to even."""
     # Trimming the noise of summation first makes an exact half go the same way on every run.
     means = {component: f"bround(round(avg({component}), 10), 3)" for component in COMPONENTS}
-    return shared_legs(legs).groupBy("pair_id", "side", "route").agg(*expressions(shared_dates="count(*)", **means))
+    return shared_sides(sides).groupBy("pair_id", "side", "route").agg(*expressions(shared_dates="count(*)", **means))
 
 
 def by_component(stack: DataFrame) -> DataFrame:
@@ -138,18 +140,16 @@ def scenario_decisions(
     pairs: DataFrame, routes: DataFrame, prices: Prices, scenarios: Mapping[str, Assumptions]
 ) -> DataFrame:
     """How often each scenario sends a pair's cargo the other way than the standard assumptions do."""
-    variants = {
-        assumptions: number for number, assumptions in enumerate({STANDARD: 0, **dict.fromkeys(scenarios.values())})
-    }
-    numbered = {number: assumptions for assumptions, number in variants.items()}
-    legs = panel.priced_scenarios(_sides(pairs).join(routes, "route"), prices, numbered, "pair_id")
+    variants = list(dict.fromkeys([STANDARD, *scenarios.values()]))
+    paired_routes = _routes_by_side(pairs).join(routes, "route")
+    sides = panel.priced_scenarios(paired_routes, prices, dict(enumerate(variants)), "pair_id")
 
     def arb_under(assumptions: Assumptions) -> str:
-        netback = f"IF(scenario = {variants[assumptions]}, netback_usd_mmbtu, NULL)"
+        netback = f"IF(scenario = {variants.index(assumptions)}, netback_usd_mmbtu, NULL)"
         return f"{_of_side('asia', netback)} - {_of_side('europe', netback)}"
 
     arbs = ", ".join(map(arb_under, scenarios.values())) or "double(NULL)"
-    wide = legs.groupBy("pair_id", "trade_date").agg(*expressions(standard=arb_under(STANDARD), arbs=f"array({arbs})"))
+    wide = sides.groupBy("pair_id", "trade_date").agg(*expressions(standard=arb_under(STANDARD), arbs=f"array({arbs})"))
     compared = wide.selectExpr("pair_id", "standard", "posexplode(arbs) AS (position, arb)").dropna()
     counts = compared.groupBy("pair_id", "position").agg(
         *expressions(

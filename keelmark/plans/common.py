@@ -34,10 +34,10 @@ def priced(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.price(matched(spark, data_dir))
 
 
-def legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def sides(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return pairs.priced_legs(inputs.pairs, inputs.routes, Market.of(inputs.prices))
+    return pairs.priced_sides(inputs.pairs, inputs.routes, Market.of(inputs.prices))
 
 
 def arbs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairs.arb_spread(legs(spark, data_dir))
+    return pairs.arb_spread(sides(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelmark.jobs import reviews
 from keelmark.operators import decisions, pairs
-from keelmark.plans.common import arbs, legs, priced, store_at
+from keelmark.plans.common import arbs, priced, sides, store_at
 from keelmark.schemas import PANEL
 from keelmark.sources import views
 from keelmark.sources.scratch import materialize
@@ -33,7 +33,7 @@ def routing_report(spark: SparkSession, data_dir: str, *, target: str | None = N
 
 def shared_dates_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's panel rows on only the dates that both its routes cover."""
-    return pairs.shared_legs(legs(spark, data_dir)).select(
+    return pairs.shared_sides(sides(spark, data_dir)).select(
         "pair_id",
         "side",
         "trade_date",
@@ -48,7 +48,7 @@ def shared_dates_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's mean price, five costs and netback over its pair's shared dates."""
-    return pairs.cost_stack(legs(spark, data_dir))
+    return pairs.cost_stack(sides(spark, data_dir))
 
 
 def cost_stack_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +74,12 @@ def scenario_decision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakeven_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Asian price, hire rate and canal toll at which a pair's two destinations would pay the same."""
-    return decisions.breakeven_terms(legs(spark, data_dir))
+    return decisions.breakeven_terms(sides(spark, data_dir))
 
 
 def breakeven_laden_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voyage length at which Asia stops paying more: how much canal delay a cargo could bear."""
-    return decisions.breakeven_laden_days(legs(spark, data_dir))
+    return decisions.breakeven_laden_days(sides(spark, data_dir))
 
 
 def routing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

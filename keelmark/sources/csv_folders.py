@@ -13,7 +13,7 @@ from keelmark.conventions import FILE_SUFFIX, MARKETS
 from keelmark.errors import NoInput
 from keelmark.frames import define, local_table, union_all
 from keelmark.schemas import PRICE_FILES
-from keelmark.sources.filesystem import Folder
+from keelmark.sources.filesystem import Folder, input_files
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -22,7 +22,7 @@ def read_folder(spark: SparkSession, root: str, market: str) -> DataFrame:
     """One row per CSV file directly in ``<root>/<market>``, with its whole text.
 
     Spark's reader gives no row for an empty file and skips names that start with a dot or an underscore. The
-    gates have to see those too, so names are taken from the listing and such files have an empty body.
+    gates have to see those too, so names come from the listing; a skipped file counts as unreadable.
     """
     folder = Folder(spark, f"{root}/{market}")
     if not folder.exists():
@@ -36,15 +36,16 @@ def read_folder(spark: SparkSession, root: str, market: str) -> DataFrame:
         "modificationTime AS landed_at",
         "string(content) AS body",
     )
-    names = [unquote(path.rpartition("/")[2]) for path in contents.inputFiles() if re.match(directly_inside, path)]
-    names += [name for name in folder.file_names("[._]*") if name.endswith(FILE_SUFFIX)]
-    listed = local_table(spark, ((name,) for name in sorted(set(names))), "file_name string")
+    paths = (path for path in input_files(contents) if re.match(directly_inside, path))
+    names = [(unquote(path.rpartition("/")[2]), "") for path in paths]
+    names += [(name, None) for name in folder.file_names("[._]*") if name.endswith(FILE_SUFFIX)]
+    listed = local_table(spark, dict(names).items(), "file_name string, if_unread string")
     files = define(
         listed.join(read.hint("merge"), "file_name", "left"),
         file_id=f"xxhash64('{market}', file_name, landed_at, body)",
         folder=f"'{market}'",
         landed_at="coalesce(landed_at, timestamp_seconds(0))",
-        body="coalesce(body, '')",
+        body="coalesce(body, if_unread)",
     )
     return PRICE_FILES.conform(files)
 

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()``, fetched from the JVM in one call rather than in one call per file."""
+    return scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n").splitlines()
 
 
 class Folder:

@@ -48,6 +48,7 @@ class Manifest:
     version: int = 0
     grain: str = "month"
     tables: dict[str, list[Part]] = field(default_factory=dict)
+    schemas: dict[str, str] = field(default_factory=dict)
     views: dict[str, str] = field(default_factory=dict)
     assumptions: dict[str, float] = field(default_factory=dict)
     batch_id: int = -1
@@ -142,6 +143,10 @@ class Snapshot:
     def prices(self, dates: Collection[date] | None = None) -> Prices:
         return Prices(*(self.read(table, dates) for table in PRICE_TABLES.values()))
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Every table by name, under the schema it was last written with."""
+        return {name: self.read(Table(name, ddl, key=())) for name, ddl in self.manifest.schemas.items()}
+
     def row_counts(self) -> dict[str, int]:
         return {name: sum(part.rows for part in parts) for name, parts in sorted(self.manifest.tables.items())}
 
@@ -155,7 +160,7 @@ class Draft(Snapshot):
     def replace(self, table: Table, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Make ``rows`` all that the table holds, or all that it holds on ``dates``."""
         if dates is None:
-            self.manifest.tables[table.name] = self._stage(table, rows)
+            self._record(table, self._stage(table, rows))
         else:
             other_dates = ~dated_in(table.dated_by, dates)
             self.rewrite(table, dates, lambda stored: stored.where(other_dates).unionByName(table.conform(rows)))
@@ -166,7 +171,7 @@ class Draft(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add those ``rows`` whose key the table does not hold yet."""
         new = rows.join(self.read(table), list(table.key), "left_anti")
-        self.manifest.tables[table.name] = [*self.parts(table), *self._stage(table, new)]
+        self._record(table, [*self.parts(table), *self._stage(table, new)])
 
     def rewrite(self, table: Table, dates: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the periods in which ``dates`` fall through ``change``. Others are neither read nor written."""
@@ -175,7 +180,7 @@ class Draft(Snapshot):
         staged = self._stage(table, change(self.read(table, dates))) if dates else list(touched)
         if {part.period for part in staged} & {part.period for part in untouched}:
             raise BrokenTable(f"{table.name}: the change has rows outside the dates it was declared for")
-        self.manifest.tables[table.name] = [*untouched, *staged]
+        self._record(table, [*untouched, *staged])
 
     def upsert(self, table: Table, dates: Collection[date], rows: DataFrame) -> None:
         """Insert ``rows``, which all fall on ``dates``, in place of any stored rows with their keys."""
@@ -188,6 +193,9 @@ class Draft(Snapshot):
         self.store.versions.create_text(f"{self.manifest.version:012d}.json", text)
         return Snapshot(self.store, Manifest.parse(text))
 
+    def _record(self, table: Table, parts: list[Part]) -> None:
+        self.manifest.tables[table.name], self.manifest.schemas[table.name] = parts, table.ddl
+
     def _stage(self, table: Table, rows: DataFrame) -> list[Part]:
         """Write ``rows`` to a new folder, check its keys there, and list what it holds."""
         folder = f"{table.name}/{uuid4().hex}"

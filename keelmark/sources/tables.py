@@ -15,6 +15,9 @@ from keelmark.schemas import Table
 # Scenarios are parameters, and each one multiplies the whole panel. Price more than this in several runs.
 MAX_SCENARIOS = 1_000
 
+# Splits of equal size differ in how much text they hold. With this many to a core, that evens out.
+_SPLITS_PER_CORE = 2
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -75,9 +78,9 @@ class Inputs:
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. A large scan is left without a shuffle."""
+    """Spread a scan that has too few splits to keep every core busy. A large scan is left without a shuffle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() >= _SPLITS_PER_CORE * cores else scan.repartition(cores, key)
 
 
 def benchmark_products(spark: SparkSession) -> DataFrame:

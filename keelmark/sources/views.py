@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelmark.conventions import ROTTERDAM_ROUTE, TOKYO_ROUTE
 from keelmark.errors import NoInput
 from keelmark.frames import session_with
-from keelmark.schemas import LOOKAHEAD_PRICES, PANEL, REFUSED_FILES, ROUTE_PAIRS, ROUTES, STORE_TABLES
+from keelmark.schemas import PANEL, ROUTE_PAIRS
 from keelmark.sources.store import Snapshot, Store
 
 ARB_SPREAD_VIEW = """
@@ -60,8 +60,8 @@ class Analyst:
         snapshot = replace(store, spark=self._session).current()
         if not snapshot.manifest.version:
             raise NoInput(f"no store has been published at {store.root}")
-        for table in (*STORE_TABLES, ROUTES, ROUTE_PAIRS, REFUSED_FILES, LOOKAHEAD_PRICES):
-            snapshot.read(table).createTempView(table.name)
+        for name, rows in snapshot.tables().items():
+            rows.createTempView(name)
         attach_views(snapshot)
 
     def sql(self, query: str, **parameters: object) -> DataFrame:

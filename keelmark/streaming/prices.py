@@ -103,10 +103,10 @@ def flip_alerts(
     def apply(draft: Draft, batch: DataFrame) -> None:
         dates = reached_dates(_store_batch(draft, batch), assumptions.tolerance_days)
         if dates:
-            legs = pairs.priced_legs(
+            sides = pairs.priced_sides(
                 route_pairs, routes, market_on(draft, dates, assumptions.tolerance_days), assumptions
             )
-            draft.replace(SHARED_ARBS, pairs.shared(pairs.arb_spread(legs)), dates)
+            draft.replace(SHARED_ARBS, pairs.shared(pairs.arb_spread(sides)), dates)
             _update_alerts(draft, dates)
 
     return into_store(prices.stacked(), store, apply)

@@ -18,7 +18,7 @@ from keelmark.schemas import LOOKAHEAD_PRICES, PANEL, REFUSED_FILES
 from keelmark.sources.store import Store
 from keelmark.sources.tables import benchmark_pairs, benchmark_products, benchmark_routes
 from keelmark.sources.views import Analyst
-from tests.compare import assert_same, records, values
+from tests.compare import assert_same, expected, records, values
 
 MONDAY, TUESDAY = date(2024, 9, 9), date(2024, 9, 10)
 
@@ -214,3 +214,16 @@ def test_command_line_rebuilds_refreshes_and_queries(spark, store, tmp_path, cap
     assert main(["sql", hire, "--store", store.root]) == 0
     assert f"6 rows, hire {71_000 * 22}" in capsys.readouterr().out
     assert main(["rebuild", "--downloads", str(tmp_path / "nowhere"), *options]) == 1
+
+
+def test_command_line_reviews_a_store_without_changing_it(built, store, capsys):
+    assert main(["review", "--store", built.store.root, "--reports", store.root, "--dates", str(TUESDAY)]) == 0
+    assert built.store.current().manifest == built.manifest
+    summary = "SELECT shared_dates || ' dates, flips ' || flips FROM routing_summary"
+    assert main(["sql", summary, "--store", store.root]) == 0
+    assert "2 dates, flips 1" in capsys.readouterr().out
+
+
+def test_command_line_runs_a_plan(spark, odd_dir, tmp_path):
+    assert main(["run", "contracts_per_product", "--tables", odd_dir, "--output", str(tmp_path / "result")]) == 0
+    assert_same(spark.read.parquet(str(tmp_path / "result")), expected("contracts_per_product", odd_dir))

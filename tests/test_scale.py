@@ -80,11 +80,11 @@ def test_scans_read_only_what_they_need(spark, odd_dir, explain):
 def test_sharding_every_product_and_sharing_buckets_changes_no_row(cluster_like, odd_dir, monkeypatch):
     monkeypatch.setattr(alignment, "VOYAGES_PER_SHARD", 1)
     monkeypatch.setattr(alignment, "DEMAND_BUCKETS", 4)
-    monkeypatch.setattr(pairs, "LEGS_PER_SHARD", 1)
+    monkeypatch.setattr(pairs, "SIDES_PER_SHARD", 1)
     inputs = Inputs(cluster_like, odd_dir)
     rows = materialize(panel.netback_panel(inputs.routes, inputs.prices))
     assert_same(rows, expected("netback_panel", odd_dir))
-    assert_same(pairs.arb_spread(pairs.stored_legs(inputs.pairs, rows)), expected("arb_spread", odd_dir))
+    assert_same(pairs.arb_spread(pairs.stored_sides(inputs.pairs, rows)), expected("arb_spread", odd_dir))
 
 
 def test_versions_join_up_across_stretches(cluster_like, odd_dir):
