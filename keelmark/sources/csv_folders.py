@@ -21,8 +21,9 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 def read_folder(spark: SparkSession, root: str, market: str) -> DataFrame:
     """One row per CSV file directly in ``<root>/<market>``, with its whole text.
 
-    Spark's reader gives no row for an empty file and skips names that start with a dot or an underscore. The
-    gates have to see those too, so names come from the listing; a skipped file counts as unreadable.
+    Spark's reader gives no row for an empty file, skips names that start with a dot or an underscore and cannot
+    open one with a colon. The gates have to see those files too, so names come from the listing. A file that
+    could not be read has a null body.
     """
     folder = Folder(spark, f"{root}/{market}")
     if not folder.exists():
@@ -31,21 +32,22 @@ def read_folder(spark: SparkSession, root: str, market: str) -> DataFrame:
     options = {"pathGlobFilter": f"*{FILE_SUFFIX}", "recursiveFileLookup": True}
     contents = spark.read.load(f"{root}/{market}", "binaryFile", _FILE_SCHEMA, **options)
     directly_inside = rf"^[^/]*:(//[^/]*)?(/[^/]+){{{folder.depth() + 1}}}$"
-    read = contents.where(F.col("_metadata.file_path").rlike(directly_inside)).selectExpr(
+    openable = F.col("_metadata.file_path").rlike(directly_inside) & ~F.col("_metadata.file_name").contains(":")
+    read = contents.where(openable).selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "modificationTime AS landed_at",
         "string(content) AS body",
     )
     paths = (path for path in input_files(contents) if re.match(directly_inside, path))
-    names = [(unquote(path.rpartition("/")[2]), "") for path in paths]
-    names += [(name, None) for name in folder.file_names("[._]*") if name.endswith(FILE_SUFFIX)]
-    listed = local_table(spark, dict(names).items(), "file_name string, if_unread string")
+    names = {unquote(path.rpartition("/")[2]) for path in paths}
+    names |= {name for name in folder.file_names("[._]*") if name.endswith(FILE_SUFFIX)}
+    listed = local_table(spark, ((name,) for name in sorted(names)), "file_name string")
     files = define(
         listed.join(read.hint("merge"), "file_name", "left"),
         file_id=f"xxhash64('{market}', file_name, landed_at, body)",
         folder=f"'{market}'",
         landed_at="coalesce(landed_at, timestamp_seconds(0))",
-        body="coalesce(body, if_unread)",
+        body="IF(file_name RLIKE '^[._]|:', body, coalesce(body, ''))",
     )
     return PRICE_FILES.conform(files)
 

@@ -16,7 +16,8 @@ class Folder:
     """A folder reached through Spark's Hadoop configuration, so local disks, HDFS and object stores alike."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,7 +30,7 @@ class Folder:
 
     def file_names(self, pattern: str) -> list[str]:
         """The names, sorted, of the files directly in the folder that match the glob ``pattern``."""
-        found = self._fs.globStatus(self._new_path(self._path, pattern)) or []
+        found = self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern)) if self.exists() else []
         return sorted(status.getPath().getName() for status in found if status.isFile())
 
     def folder_names(self, pattern: str) -> list[str]:

@@ -42,6 +42,7 @@ PRODUCTS = [
 ROUTES = [
     *BENCHMARK_ROUTES,
     ("Tokyo twin", "JKM", "BLNG3", 20, 1e6, 0.0, False, "us_gulf", "Asia"),
+    ("cheap_toll", "JKM", "BLNG3", 20, 5e5, 0.0, False, "east", "Asia"),
     ("ørsund_東港", "TTFX", "LATE9", 16, 0.0, 0.3, True, "us_gulf", "Europe"),
     ("long_haul", "JKM", "BLNG2", 50, 4e5, 0.1, False, None, "Asia"),
     ("month_end", "HOWE", "BLNG3", 14, 0.0, 0.0, False, "US_GULF", None),
@@ -62,6 +63,7 @@ PAIRS = [
     (7, "typo", "gone"),
     (8, "backwards", "month_end"),
     (-9, "unlisted", "backwards"),
+    (10, "cheap_toll", TOKYO_ROUTE),  # an arb that moves only in its last bits
 ]
 
 SCENARIOS = [
@@ -99,6 +101,7 @@ ODD_NAMES = [
     ("lng", "notes.csv"),
     ("lng", "_TTFM2023.csv"),
     ("lng", ".csv"),
+    ("lng", "TTFM2023 17:30 [copy]*.csv"),
     ("lng", " TTFM2023 (1)+50%.csv"),
     ("lng", "TTFM２０２３.csv"),
     ("lng", "TTFM1677.csv"),
