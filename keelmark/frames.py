@@ -60,7 +60,11 @@ def define_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The configured number, or else one per core.
+
+    Name it in a repartition whose rows are about to multiply, or Spark will merge partitions that only look small.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def single_row(spark: SparkSession) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from keelmark.conventions import STANDARD, Assumptions
 from keelmark.errors import LookAhead, NoInput
-from keelmark.frames import cached, concurrently, dated_in, define
+from keelmark.frames import cached, concurrently, dated_in, define, shuffle_partitions
 from keelmark.jobs.loading import stage_prices
 from keelmark.operators import alignment, panel
 from keelmark.operators.alignment import Market
@@ -36,7 +36,8 @@ def panel_tables(
     first one raises ``LookAhead`` instead.
     """
     booking = alignment.book_routes(routes, market, assumptions)
-    with cached(booking.months.repartitionByRange("trade_month", "route")) as months:
+    by_month = booking.months.repartitionByRange(shuffle_partitions(routes.sparkSession), "trade_month", "route")
+    with cached(by_month) as months:
         booking = booking._replace(months=months)
         late = define(alignment.lookahead_prices(booking), reason="concat(leg, ' price published after the anchor')")
         if strict and (example := late.first()):

@@ -7,13 +7,14 @@ never shuffle a row per route and day. Prices match by their label date; their i
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelmark.conventions import STANDARD, Assumptions
-from keelmark.frames import define, define_once, expressions
+from keelmark.conventions import STANDARD, Assumptions, Close
+from keelmark.frames import define, define_once, expressions, one_row_each, shuffle_partitions
 from keelmark.functions import clock, symbols
 from keelmark.operators import asof
 from keelmark.operators.skew import MAX_SHARDS
@@ -23,6 +24,8 @@ from keelmark.prices import Prices
 FUTURES_LEGS = ("dest", "freight")
 LEGS = (*FUTURES_LEGS, "fx")
 
+_BOOKS = {leg: asof.Book(f"{leg}_book", ("price", "knowable_at")) for leg in LEGS}
+
 ALIGNED_COLUMNS = (
     "route",
     "trade_date",
@@ -39,11 +42,11 @@ ALIGNED_COLUMNS = (
 )
 
 # What voyages ask of each product is summed up in at most this many hash buckets, which bounds its broadcast.
-# Products that share a bucket only get books or shards that they did not need.
+# Sharing a bucket changes only how much is shuffled for a product, never its result.
 DEMAND_BUCKETS = 1 << 20
 
 # A product that serves more voyages than this has its books copied and its voyages dealt over the copies.
-VOYAGES_PER_SHARD = 50_000
+VOYAGES_PER_SHARD = 200
 
 _LOOKS_AHEAD = "coalesce(greatest(dest.knowable_at, freight.knowable_at, fx.knowable_at) > asof_timestamp_utc, false)"
 
@@ -108,9 +111,13 @@ def _demand(voyages: DataFrame) -> DataFrame:
     """Per bucket of products: from how ``near`` to how ``far`` ahead, in months, and in how many ``shards``."""
     at_sea = "int(floor(arrival_days / 28)), int(floor(arrival_days / 31))"
     legs = voyages.selectExpr(f"""stack(2,
-        {_bucket("dest", "dest_product")}, months_ahead + least({at_sea}), months_ahead + greatest({at_sea}),
-        {_bucket("freight", "freight_product")}, months_ahead, months_ahead) AS (bucket, near, far)""")
-    shards = f"int(least(ceil(count(*) / {VOYAGES_PER_SHARD}), {MAX_SHARDS}))"
+        {_bucket("dest", "dest_product")}, dest_product,
+            months_ahead + least({at_sea}), months_ahead + greatest({at_sea}),
+        {_bucket("freight", "freight_product")}, freight_product,
+            months_ahead, months_ahead
+    ) AS (bucket, product, near, far)""")
+    voyages_per_product = "count(*) / greatest(approx_count_distinct(product, 0.25), 1)"
+    shards = f"int(least(ceil({voyages_per_product} / {VOYAGES_PER_SHARD}), {MAX_SHARDS}))"
     # As one array the three survive column pruning together, so every join can share a single broadcast.
     return legs.groupBy("bucket").agg(F.expr(f"array(min(near), max(far), {shards}) AS demand"))
 
@@ -122,7 +129,7 @@ def _with_demand(frame: DataFrame, demand: DataFrame, leg: str, product: str) ->
 
 def _books(offers: DataFrame, leg: str, *by: str) -> DataFrame:
     timed = define(offers, first_anchor=clock.anchor("usable_from"))
-    return asof.month_books(timed, leg, by, ("price", "knowable_at"), has_late="any(knowable_at > first_anchor)")
+    return _BOOKS[leg].pack(timed, by, has_late="any(knowable_at > first_anchor)")
 
 
 def _join_books(monthly: DataFrame, quotes: DataFrame, demand: DataFrame, leg: str, carry_days: int) -> DataFrame:
@@ -138,50 +145,62 @@ def _join_books(monthly: DataFrame, quotes: DataFrame, demand: DataFrame, leg: s
     return dealt.join(books.hint("merge"), [f"{leg}_contract", "shard", "trade_month"], "left")
 
 
-def book_voyages(voyages: DataFrame, market: Market, carry_days: int, cluster_by: str = "route") -> Booking:
+def book_voyages(voyages: DataFrame, market: Market, carry_days: int, cluster_by: str | None = None) -> Booking:
     """Join voyages, none with a tolerance above ``carry_days``, to the books of their contracts.
 
-    The result is partitioned by ``cluster_by``, a column that few voyages share. That spreads the fan-out to
-    days evenly, and later windows and aggregates over that column need no shuffle of their own.
+    ``cluster_by`` names a column that few voyages share. The result is then partitioned by it while there is still
+    one row a month, so that later windows and aggregates over its daily rows need no shuffle.
     """
     demand = F.broadcast(_demand(voyages))
-    monthly = voyage_months(define(voyages, salt=f"hash({cluster_by})"), market.calendar)
+    monthly = voyage_months(define(voyages, salt=f"hash({cluster_by or 'route'})"), market.calendar)
     monthly = _join_books(monthly, market.dest, demand, "dest", carry_days)
     monthly = _join_books(monthly, market.freight, demand, "freight", carry_days)
-    return Booking(monthly.drop("salt", "shard", "shards", "near", "far").repartition(cluster_by), market, carry_days)
+    monthly = monthly.drop("salt", "shard", "shards", "near", "far")
+    if cluster_by:
+        monthly = monthly.repartition(shuffle_partitions(voyages.sparkSession), cluster_by)
+    return Booking(monthly, market, carry_days)
 
 
 def book_routes(
-    routes: DataFrame, market: Market, assumptions: Assumptions = STANDARD, cluster_by: str = "route"
+    routes: DataFrame, market: Market, assumptions: Assumptions = STANDARD, cluster_by: str | None = None
 ) -> Booking:
     """``book_voyages`` for routes that load next month under one set of assumptions."""
     return book_voyages(plan_voyages(routes, assumptions), market, assumptions.tolerance_days, cluster_by)
 
 
-def fan_out(booking: Booking, days: DataFrame) -> DataFrame:
-    """Each booked month once per row that ``days``, a table of calendar days, has in it. Adds the book ``fx``."""
+def _fan_out(booking: Booking, days: DataFrame, only: str = "true") -> DataFrame:
+    """Each booked month once per row that ``days`` has in it, with the place of each leg's latest quote."""
     bars = _books(asof.offer_to_months(booking.market.fx, booking.carry_days), "fx")
-    return booking.months.join(F.broadcast(days.join(F.broadcast(bars), "trade_month", "left")), "trade_month")
+    daily = booking.months.join(F.broadcast(days.join(F.broadcast(bars), "trade_month", "left")), "trade_month")
+    return define_once(daily.where(only), **{f"{leg}_place": _BOOKS[leg].place_on("trade_date") for leg in LEGS})
 
 
-def keep_fresh(daily: DataFrame) -> DataFrame:
-    """Null each of the struct columns ``LEGS`` where its quote is stale or not needed."""
-    legs = {leg: asof.if_fresh(leg, "trade_date", "tolerance_days") for leg in LEGS}
-    legs["fx"] = F.when(F.expr("needs_fx"), legs["fx"])
-    return daily.withColumns(legs)
+def _with_quotes(daily: DataFrame) -> DataFrame:
+    """Add the struct columns ``LEGS``: the quote at each leg's place, or null if it is stale or not needed."""
+    quotes = {leg: _BOOKS[leg].quote_at(f"{leg}_place", "trade_date", "tolerance_days") for leg in LEGS}
+    return daily.withColumns({**quotes, "fx": F.when(F.expr("needs_fx"), quotes["fx"])})
 
 
-def match_days(booking: Booking, only: str = "true") -> DataFrame:
-    """Every booked voyage on every calendar date, with the latest quote of each leg however late its instant.
+def match_days(booking: Booking) -> DataFrame:
+    """Every booked voyage on every calendar date, with the latest quote of each leg however late its instant."""
+    return _with_quotes(_fan_out(booking, booking.market.calendar.days()))
 
-    ``only`` is a test on the books that spares the lookups for rows that fail it.
-    """
-    daily = fan_out(booking, booking.market.calendar.days()).where(only)
-    return keep_fresh(define_once(daily, **{leg: asof.quote_on(leg, "trade_date") for leg in LEGS}))
+
+def match_closes(booking: Booking, closes: Mapping[str, Close]) -> DataFrame:
+    """``match_days`` at each ``market_close`` instead of the anchor, with the latest quotes published by then."""
+    instants = one_row_each(
+        {"market_close": name, "asof_timestamp_utc": clock.close_on("trade_date", close)}
+        for name, close in closes.items()
+    )
+    daily = _fan_out(booking, booking.market.calendar.days().select("trade_date", "trade_month", instants))
+    for leg, book in _BOOKS.items():
+        place = book.step_back_until("knowable_at", "asof_timestamp_utc", f"{leg}_place", booking.carry_days)
+        daily = define_once(daily, published=place).withColumn(f"{leg}_place", F.col("published")).drop("published")
+    return _with_quotes(daily)
 
 
 def match_routes(
-    routes: DataFrame, market: Market, assumptions: Assumptions = STANDARD, cluster_by: str = "route"
+    routes: DataFrame, market: Market, assumptions: Assumptions = STANDARD, cluster_by: str | None = None
 ) -> DataFrame:
     return match_days(book_routes(routes, market, assumptions, cluster_by))
 
@@ -190,7 +209,9 @@ def align(matched: DataFrame) -> DataFrame:
     """Keep the matched rows that have every price they need in time, and add the ``ALIGNED_COLUMNS``."""
     # Asking for the books as well lets Spark drop a month that lacks one before it is shuffled or fanned out.
     return define(
-        matched.where(f"dest_quotes IS NOT NULL AND freight_quotes IS NOT NULL AND NOT ({_ANY_FAULT})"),
+        matched.where(
+            f"dest_book_start_days IS NOT NULL AND freight_book_start_days IS NOT NULL AND NOT ({_ANY_FAULT})"
+        ),
         dest_settle="dest.price",
         freight_settle="freight.price",
         eurusd="fx.price",
@@ -206,7 +227,8 @@ def dropped_days(matched: DataFrame) -> DataFrame:
 
 def lookahead_prices(booking: Booking) -> DataFrame:
     """One row per booked route, date and leg whose price came out after the anchor. At the anchor is in time."""
-    matched = match_days(booking, only="dest_has_late OR freight_has_late OR needs_fx AND fx_has_late")
+    suspect = "dest_book_has_late OR freight_book_has_late OR needs_fx AND fx_book_has_late"
+    matched = _with_quotes(_fan_out(booking, booking.market.calendar.days(), only=suspect))
     legs = ", ".join(f"'{leg}', {leg}.price_date, {leg}.knowable_at" for leg in LEGS)
     stacked = f"stack({len(LEGS)}, {legs}) AS (leg, price_date, knowable_at)"
     late = matched.where(_LOOKS_AHEAD).selectExpr("route", "trade_date", stacked, "asof_timestamp_utc")

@@ -8,6 +8,7 @@ an ordinary join and find their quote in constant time, without a range join or
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,48 +37,53 @@ def offer_to_months(quotes: DataFrame, carry_days: int, first: str = "NULL", las
     return define(offers, trade_month=symbols.numbered_month("month_no"))
 
 
-def month_books(offers: DataFrame, book: str, by: Sequence[str], values: Sequence[str], **summaries: str) -> DataFrame:
-    """Pack offers into one row per series and ``trade_month``, as the columns ``<book>_*``.
+@dataclass(frozen=True)
+class Book:
+    """The columns ``<name>_*`` that hold a book: an array for ``price_date`` and for each of ``values``, and an index.
 
-    ``summaries`` are further aggregates. Two quotes of a series with the same ``usable_from`` fail the query.
+    The index is the number of quotes ``carried_in`` and a bit for each day of the month on which one starts.
     """
-    fields = ", ".join(f"`{name}`" for name in ("usable_from", "price_date", *values))
-    start_days = "bit_or(IF(usable_from < trade_month, 0L, shiftleft(1L, day(usable_from))))"
-    parts = {
-        "quotes": f"sort_array(collect_list(struct({fields})))",
-        "carried_in": "int(count_if(usable_from < trade_month))",
-        "start_days": f"""IF(bit_count({start_days}) = count_if(usable_from >= trade_month), {start_days},
-            raise_error('duplicate: a price series holds the same date twice'))""",
-        **summaries,
-    }
-    return offers.groupBy(*by, "trade_month").agg(*(F.expr(f"{part} AS {book}_{name}") for name, part in parts.items()))
 
-
-def _place(book: str, day: str) -> str:
-    """``start_days`` has a bit for each day on which a quote starts, so the bits up to a day count the way to it."""
-    return f"{book}_carried_in + bit_count({book}_start_days & (shiftleft(2L, day({day})) - 1)) - 1"
-
-
-def quote_on(book: str, day: str) -> Column:
-    """The newest quote in ``book`` that is usable on ``day``."""
-    return F.expr(f"get({book}_quotes, {_place(book, day)})")
-
-
-def place_on(book: str, day: str) -> Column:
-    """Where ``quote_on`` stands in the book's array of quotes."""
-    return F.expr(_place(book, day))
-
-
-def published_place(book: str, place: str, instant: str, depth: int) -> Column:
-    """``place`` or the nearest of the ``depth`` places before it whose quote was knowable at ``instant``."""
-    earlier = (f"{place} - {back}" for back in range(max(depth, 0) + 1))
-    tries = " ".join(f"WHEN get({book}_quotes, {at}).knowable_at <= {instant} THEN {at}" for at in earlier)
-    return F.expr(f"CASE {tries} END")
-
-
-def if_fresh(quote: str, day: str, tolerance_days: str | int) -> Column:
-    """``quote``, or null if on ``day`` it is more than ``tolerance_days`` old."""
-    return F.expr(f"IF(datediff({day}, {quote}.price_date) <= {tolerance_days}, {quote}, NULL)")
+    name: str
+    values: Sequence[str]
+
+    def column(self, part: str) -> str:
+        return f"`{self.name}_{part}`"
+
+    def pack(self, offers: DataFrame, by: Sequence[str], **summaries: str) -> DataFrame:
+        """One book per series and ``trade_month``, with the further aggregates ``summaries``.
+
+        Two quotes of a series with the same ``usable_from`` fail the query.
+        """
+        fields = ("price_date", *self.values)
+        quotes = f"sort_array(collect_list(struct(usable_from, {', '.join(f'`{field}`' for field in fields)})))"
+        start_days = "bit_or(IF(usable_from < trade_month, 0L, shiftleft(1L, day(usable_from))))"
+        parts = {
+            **{field: f"{quotes}.`{field}`" for field in fields},
+            "carried_in": "int(count_if(usable_from < trade_month))",
+            "start_days": f"""IF(bit_count({start_days}) = count_if(usable_from >= trade_month), {start_days},
+                raise_error('duplicate: a price series holds the same date twice'))""",
+            **summaries,
+        }
+        columns = (F.expr(f"{formula} AS {self.column(part)}") for part, formula in parts.items())
+        return offers.groupBy(*by, "trade_month").agg(*columns)
+
+    def place_on(self, day: str) -> Column:
+        """Where in the arrays the newest quote stands that is usable on ``day``."""
+        started = f"bit_count({self.column('start_days')} & (shiftleft(2L, day({day})) - 1))"
+        return F.expr(f"{self.column('carried_in')} + {started} - 1")
+
+    def step_back_until(self, value: str, limit: str, place: str, steps: int) -> Column:
+        """``place``, or the nearest of the ``steps`` places before it, where ``value`` is at most ``limit``."""
+        places = (f"{place} - {back}" for back in range(max(steps, 0) + 1))
+        tries = " ".join(f"WHEN get({self.column(value)}, {at}) <= {limit} THEN {at}" for at in places)
+        return F.expr(f"CASE {tries} END")
+
+    def quote_at(self, place: str, day: str, tolerance_days: str | int) -> Column:
+        """The quote at ``place`` as a struct; null if there is none or it is too old on ``day``."""
+        fields = ", ".join(f"get({self.column(name)}, {place}) AS `{name}`" for name in ("price_date", *self.values))
+        age = f"datediff({day}, get({self.column('price_date')}, {place}))"
+        return F.expr(f"IF({age} <= {tolerance_days}, struct({fields}), NULL)")
 
 
 def asof_join(
@@ -96,14 +102,13 @@ def asof_join(
     its own date as ``price_date`` and the other columns of ``right``; it is null where nothing matches. With
     ``same_day`` off a match is at least one day old.
     """
-    values = [column for column in right.columns if column != on and column not in by]
+    book = Book("_book", [column for column in right.columns if column != on and column not in by])
     quotes = define(right, price_date=on, usable_from=on if same_day else f"date_add({on}, 1)")
-    books = month_books(offer_to_months(quotes, tolerance_days), "_book", by, values)
-    books = books.withColumnRenamed("trade_month", "_month")
+    books = book.pack(offer_to_months(quotes, tolerance_days), by).withColumnRenamed("trade_month", "_month")
     monthly = left.withColumn("_month", symbols.month_of(on))
     if by:
         joined = salted_join(monthly, books.hint("merge"), [*by, "_month"], how="left")
     else:
         joined = monthly.join(F.broadcast(books), "_month", "left")  # one book per calendar month
-    matched = joined.select(*left.columns, quote_on("_book", on).alias(name))
-    return matched.withColumn(name, if_fresh(name, on, tolerance_days))
+    placed = joined.withColumn("_place", book.place_on(on))
+    return placed.select(*left.columns, book.quote_at("_place", on, tolerance_days).alias(name))

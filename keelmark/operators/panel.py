@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelmark.conventions import FX, LNG, MARKET_CLOSES, MARKETS, STANDARD, Assumptions, Close
-from keelmark.frames import define, define_once, one_row_each
+from keelmark.frames import define
 from keelmark.functions import clock, economics
-from keelmark.operators import alignment, asof, downloads
-from keelmark.operators.alignment import LEGS, Market
+from keelmark.operators import alignment, downloads
+from keelmark.operators.alignment import Market
 from keelmark.operators.voyages import Calendar, plan_scenarios, plan_voyages
 from keelmark.prices import Prices
 from keelmark.schemas import PANEL
@@ -30,9 +30,11 @@ def price(matched: DataFrame) -> DataFrame:
     return quoted.withColumns(economics.voyage_costs()).withColumn("netback_usd_mmbtu", economics.netback())
 
 
-def priced_routes(routes: DataFrame, prices: Prices, assumptions: Assumptions = STANDARD) -> DataFrame:
-    """The panel together with each row's route columns, assumptions and raw prices, partitioned by route."""
-    return price(alignment.match_routes(routes, Market.of(prices), assumptions))
+def priced_routes(
+    routes: DataFrame, prices: Prices, assumptions: Assumptions = STANDARD, cluster_by: str | None = None
+) -> DataFrame:
+    """The panel with each row's route columns, assumptions and raw prices. Cluster it by 'route' for windows."""
+    return price(alignment.match_routes(routes, Market.of(prices), assumptions, cluster_by))
 
 
 def netback_panel(routes: DataFrame, prices: Prices, assumptions: Assumptions = STANDARD) -> DataFrame:
@@ -41,7 +43,7 @@ def netback_panel(routes: DataFrame, prices: Prices, assumptions: Assumptions =
 
 
 def priced_scenarios(
-    routes: DataFrame, prices: Prices, scenarios: Mapping[str | int, Assumptions], cluster_by: str = "route"
+    routes: DataFrame, prices: Prices, scenarios: Mapping[str | int, Assumptions], cluster_by: str | None = None
 ) -> DataFrame:
     """``priced_routes`` under every ``scenario``, in one pass over the prices.
 
@@ -82,18 +84,8 @@ def at_market_closes(
     assumptions: Assumptions = STANDARD,
 ) -> DataFrame:
     """Each route's netback at each close. Here a price that is not yet out gives way to an older one."""
-    market = Market.of(prices)
-    instants = one_row_each(
-        {"market_close": name, "close_utc": clock.close_on("trade_date", close)} for name, close in closes.items()
-    )
-    days = define(market.calendar.days().select("*", instants), asof_timestamp_utc="close_utc")
-    daily = alignment.fan_out(alignment.book_routes(routes, market, assumptions), days)
-    daily = define_once(daily, **{f"{leg}_latest": asof.place_on(leg, "trade_date") for leg in LEGS})
-    for leg in LEGS:
-        place = asof.published_place(leg, f"{leg}_latest", "close_utc", assumptions.tolerance_days)
-        daily = define_once(daily, **{f"{leg}_place": place})
-    matched = alignment.keep_fresh(define_once(daily, **{leg: F.get(f"{leg}_quotes", f"{leg}_place") for leg in LEGS}))
-    return price(matched).select("route", "trade_date", "market_close", "close_utc", *_OUTCOME)
+    matched = alignment.match_closes(alignment.book_routes(routes, Market.of(prices), assumptions), closes)
+    return price(matched).selectExpr("route", "trade_date", "market_close", "asof_timestamp_utc close_utc", *_OUTCOME)
 
 
 def _market_as_landed(judged: DataFrame, tolerance_days: int) -> Market:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmark.conventions import STANDARD, Assumptions
-from keelmark.frames import define, one_row_each, single_row
+from keelmark.frames import define, one_row_each, shuffle_partitions, single_row
 from keelmark.functions import clock, economics, symbols
 
 
@@ -93,7 +93,8 @@ def voyage_months(voyages: DataFrame, calendar: Calendar) -> DataFrame:
 def contract_schedule(routes: DataFrame, lng: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Every route on every gas trade date with its months and contracts, whether or not they have prices."""
     calendar = Calendar(lng)
-    monthly = voyage_months(plan_voyages(routes, assumptions), calendar).repartition("route")
+    monthly = voyage_months(plan_voyages(routes, assumptions), calendar)
+    monthly = monthly.repartition(shuffle_partitions(routes.sparkSession), "route")
     return monthly.join(F.broadcast(calendar.days()), "trade_month").select(
         "route",
         "trade_date",

@@ -34,6 +34,11 @@ def priced(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.price(matched(spark, data_dir))
 
 
+def priced_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return panel.priced_routes(inputs.routes, inputs.prices, cluster_by="route")
+
+
 def sides(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return pairs.priced_sides(inputs.pairs, inputs.routes, Market.of(inputs.prices))

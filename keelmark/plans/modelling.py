@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelmark.jobs.reviews import publish_reports
 from keelmark.models import arb_outlook, cost_clusters, factors, proxies, regressions, suspect_series
 from keelmark.operators import route_reports, series
-from keelmark.plans.common import arbs, judged, priced, store_at
+from keelmark.plans.common import arbs, judged, priced, priced_by_route, store_at
 from keelmark.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,8 @@ def _report(evaluation: DataFrame, target: str | None) -> None:
 
 def benchmark_hedge_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's hedge ratios against JKM and TTF, and the share of its moves that they explain."""
-    return regressions.hedge_ratios(route_reports.attribution(priced(spark, data_dir)), Inputs(spark, data_dir).lng)
+    moves = route_reports.attribution(priced_by_route(spark, data_dir))
+    return regressions.hedge_ratios(moves, Inputs(spark, data_dir).lng)
 
 
 def arb_mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelmark.conventions import STANDARD, Assumptions
 from keelmark.jobs import building, exports
 from keelmark.operators import alignment, coverage, exposure, panel, route_reports, screens, voyages
-from keelmark.plans.common import judged, matched, priced, store_at
+from keelmark.plans.common import judged, matched, priced, priced_by_route, store_at
 from keelmark.schemas import PANEL
 from keelmark.sources.scratch import materialize, scratch_folder
 from keelmark.sources.tables import Inputs
@@ -122,7 +122,7 @@ def best_destination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def netback_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's netback move split into price, currency and freight effects, with contract rolls marked."""
-    return route_reports.attribution(priced(spark, data_dir))
+    return route_reports.attribution(priced_by_route(spark, data_dir))
 
 
 def fx_lag_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def approx_netback_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def netback_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's historical value at risk, expected shortfall and deepest drawdown for one cargo."""
-    return route_reports.risk(priced(spark, data_dir))
+    return route_reports.risk(priced_by_route(spark, data_dir))
 
 
 def spike_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

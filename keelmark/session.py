@@ -14,6 +14,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The standard encoding has statistics and is read as an instant by other tools; Spark's default is neither.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A month of one contract's prints is small, so a task can hold many before it has to fall back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # Jobs and micro-batches repeat the same stages. These two let them reuse code that is already compiled.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column makes building a plan markedly slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
