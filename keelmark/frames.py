@@ -29,11 +29,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def named(**columns: Any) -> list[Column]:
-    """Columns aliased by keyword. Plain values become literals."""
-    return [F.lit(value).alias(name) for name, value in columns.items()]
-
-
 def expressions(**formulas: str) -> list[Column]:
     """SQL expressions aliased by keyword."""
     return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]
@@ -80,9 +75,14 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
 
 
 def dated_in(column: str, dates: Iterable[date]) -> Column:
-    """``column IN dates``, sent to the JVM in one piece however many dates there are."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
-    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+    """``column IN dates``. Unbroken dates become a range, which is cheaper to plan and to push into a scan."""
+    days = sorted(set(dates))
+    if not days:
+        return F.lit(False)
+    if (days[-1] - days[0]).days < len(days):
+        return F.col(column).between(days[0], days[-1])
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{column} IN ({literals})")
 
 
 def distinct_dates(frame: DataFrame, column: Column | str) -> set[date]:

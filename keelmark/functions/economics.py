@@ -27,6 +27,7 @@ def delivered_share(laden_days: str) -> Column:
 
 
 def hire_days(laden_days: str) -> Column:
+    """The days for which the ship is paid: out, back empty and in port."""
     return F.expr(f"({laden_days}) * round_trip + port_days")
 
 

@@ -12,11 +12,13 @@ from keelmark.conventions import FIRST_YEAR, LAST_YEAR, MONTH_CODES
 
 
 def contract_symbol(product: str, month: str) -> Column:
+    """The product, the code of the month and its four-digit year."""
     year = f"IF(year({month}) < 1000, lpad(year({month}), 4, '0'), string(year({month})))"
     return F.expr(f"concat({product}, substr('{MONTH_CODES}', month({month}), 1), {year})")
 
 
 def symbol_product(symbol: str) -> Column:
+    """Everything before the month code and the year."""
     return F.expr(f"left({symbol}, length({symbol}) - 5)")
 
 
@@ -59,10 +61,12 @@ def month_number(day: str) -> Column:
 
 
 def numbered_month(number: str) -> Column:
+    """The first day of the month with that ``month_number``."""
     return F.expr(f"make_date({number} DIV 12, {number} % 12 + 1, 1)")
 
 
 def loading_month(trade_date: str, months_ahead: str | int = 1) -> Column:
+    """The first day of the month in which a cargo traded on ``trade_date`` loads."""
     return F.expr(f"add_months(trunc({trade_date}, 'month'), {months_ahead})")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelmark.conventions import MARKETS
-from keelmark.errors import NoInput, RefusedFiles
+from keelmark.errors import BrokenTable, NoInput, RefusedFiles
 from keelmark.frames import cached, expressions
 from keelmark.operators import downloads, gates
 from keelmark.prices import Prices
@@ -17,6 +18,8 @@ from keelmark.schemas import PRICE_TABLES, REFUSED_FILES, Table
 from keelmark.sources.csv_folders import read_folders
 from keelmark.sources.store import Draft, Snapshot, Store
 
+log = logging.getLogger(__name__)
+
 FILE_VERDICTS = Table(
     "file_verdicts",
     "file_id bigint, folder string, file_name string, verdict string, line_count bigint",
@@ -114,7 +117,7 @@ def load_verbatim(store: Store, files: DataFrame, products: DataFrame) -> Snapsh
     """Load a one-off delivery line for line, without line gates and without choosing between files.
 
     Each table's candidate rows are checked first, into ``table_checks``. A table that is not writable is
-    refused whole and stays as it was.
+    refused whole and stays as it was. So does one with a print whose settle time occurs twice that day.
     """
     draft = store.draft()
     candidates = gates.candidate_files(files, products)
@@ -122,8 +125,12 @@ def load_verbatim(store: Store, files: DataFrame, products: DataFrame) -> Snapsh
     writable = {row.table_name for row in draft.read(TABLE_CHECKS).where("writable AND candidate_rows > 0").collect()}
     if writable:
         lines = downloads.explode_lines(downloads.with_series(candidates.dropDuplicates(["file_id"])))
-        tables = zip(PRICE_TABLES.values(), Prices.unstack(downloads.stamp(lines)), strict=True)
-        draft.replace_all({table: rows for table, rows in tables if table.name in writable})
+        for table, rows in zip(PRICE_TABLES.values(), Prices.unstack(downloads.stamp(lines)), strict=True):
+            if table.name in writable:
+                try:
+                    draft.replace(table, rows)
+                except BrokenTable as refusal:
+                    log.warning("not written: %s", refusal)
     return draft.publish()
 
 

@@ -202,6 +202,7 @@ def match_closes(booking: Booking, closes: Mapping[str, Close]) -> DataFrame:
 def match_routes(
     routes: DataFrame, market: Market, assumptions: Assumptions = STANDARD, cluster_by: str | None = None
 ) -> DataFrame:
+    """Book routes under one set of assumptions and match them on every date."""
     return match_days(book_routes(routes, market, assumptions, cluster_by))
 
 

@@ -147,10 +147,12 @@ def reconcile(
 
 
 def reconcile_arbs(view: DataFrame, library: DataFrame) -> DataFrame:
+    """Check the SQL view's arbs against the library's."""
     return reconcile("view_vs_library", view, library, ["pair_id", "trade_date"], "arb_usd_mmbtu", VIEW_TOLERANCE)
 
 
 def reconcile_panels(stored: DataFrame, built: DataFrame) -> DataFrame:
+    """Check stored netbacks against freshly built ones."""
     return reconcile("stored_vs_built", stored, built, PANEL.key, "netback_usd_mmbtu", STORAGE_TOLERANCE)
 
 

@@ -127,6 +127,7 @@ def judge_files(files: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def file_verdicts(judged: DataFrame) -> DataFrame:
+    """Each download once, with its verdict and its number of filled lines."""
     return judged.select("file_id", "folder", "file_name", "verdict", "line_count").distinct()
 
 
@@ -141,6 +142,7 @@ def with_series(files: DataFrame) -> DataFrame:
 
 
 def accepted_files(judged: DataFrame) -> DataFrame:
+    """The judged files that passed every gate, with their series."""
     return with_series(judged.where("verdict = 'accepted'").drop("verdict", "body"))
 
 

@@ -21,6 +21,7 @@ RANKING_HEATS = 64
 
 
 def staleness_histogram(panel: DataFrame) -> DataFrame:
+    """How many of each route's rows have an oldest price of each age."""
     return panel.groupBy("route", "max_staleness_days").agg(F.expr("count(*) AS row_count"))
 
 

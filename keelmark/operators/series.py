@@ -24,6 +24,7 @@ _SAFE_EXPONENT = 500
 
 
 def contracts_per_product(futures: DataFrame) -> DataFrame:
+    """Each product's exact number of contracts and prints, and its first and last date."""
     return futures.groupBy("market", "product").agg(
         *expressions(
             contracts="count(DISTINCT contract)",

@@ -17,32 +17,39 @@ SAMPLE_DATES = (date(2022, 6, 14), date(2023, 1, 12))
 
 
 def store_at(spark: SparkSession, target: str | None, grain: str = "month") -> Store:
+    """The store at ``target``, or a new one in a scratch folder."""
     return Store(spark, target or scratch_folder(spark, "store"), grain)
 
 
 def judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every download with its verdict and its typed lines."""
     inputs = Inputs(spark, data_dir)
     return downloads.judge_files(inputs.files, inputs.products)
 
 
 def matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every route on every trade date with the prices it matched, usable or not."""
     inputs = Inputs(spark, data_dir)
     return alignment.match_routes(inputs.routes, Market.of(inputs.prices))
 
 
 def priced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel with its route columns and raw prices."""
     return panel.price(matched(spark, data_dir))
 
 
 def priced_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``priced``, partitioned for windows over each route."""
     inputs = Inputs(spark, data_dir)
     return panel.priced_routes(inputs.routes, inputs.prices, cluster_by="route")
 
 
 def sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``priced`` for both routes of every pair, partitioned by pair."""
     inputs = Inputs(spark, data_dir)
     return pairs.priced_sides(inputs.pairs, inputs.routes, Market.of(inputs.prices))
 
 
 def arbs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both netbacks and the arb of every pair by date, partitioned by pair."""
     return pairs.arb_spread(sides(spark, data_dir))

@@ -95,9 +95,11 @@ def upsert_price_store(spark: SparkSession, data_dir: str, *, target: str | None
     return refreshing.merged_prices(refreshing.merge_downloads(store, inputs.files, inputs.products))
 
 
-def incremental_panel_refresh(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def incremental_panel_refresh(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, grain: str = "month"
+) -> DataFrame:
     """Store the history's panel, refresh it with the downloads and return exactly the rows that changed."""
-    inputs, store = Inputs(spark, data_dir), store_at(spark, target)
+    inputs, store = Inputs(spark, data_dir), store_at(spark, target, grain)
     building.import_history(store, inputs.prices, inputs.routes)
     return refreshing.refresh_panel(store, inputs.files, inputs.products).read(refreshing.PANEL_CHANGES)
 

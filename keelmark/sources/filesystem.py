@@ -24,6 +24,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
         return self._fs.makeQualified(self._path).depth()

@@ -31,6 +31,7 @@ def read_stream(inputs: Inputs, table: Table, files_per_batch: int | None = None
 
 
 def read_price_streams(inputs: Inputs, files_per_batch: int | None = None) -> Prices:
+    """The three price tables as separate streams."""
     return Prices(*(read_stream(inputs, table, files_per_batch) for table in PRICE_TABLES.values()))
 
 

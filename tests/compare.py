@@ -57,14 +57,14 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
 
 
 def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table, atol: float = 1e-9) -> None:
-    """The same columns, types and rows in any order. Doubles may differ by ``atol`` or in the ninth digit."""
+    """The same columns, types and rows in any order. Doubles may differ by ``atol``, and 0 means not at all."""
     actual, wanted = _in_order(actual), _in_order(wanted)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in wanted.schema]
     assert actual.num_rows == wanted.num_rows, f"{actual.num_rows} rows instead of {wanted.num_rows}"
     for field in actual.schema:
         left, right = actual[field.name], wanted[field.name]
         if pa.types.is_floating(field.type):
-            same = np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=atol, equal_nan=True)
+            same = np.isclose(left.to_numpy(), right.to_numpy(), rtol=0, atol=atol, equal_nan=True)
             same &= left.is_null().to_numpy() == right.is_null().to_numpy()
         elif left.equals(right):
             continue

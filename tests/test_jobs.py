@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -67,6 +68,22 @@ def test_a_verbatim_load_writes_only_the_tables_that_pass(spark, odd, store):
     assert loaded.row_counts() == {"freight_futures_daily": 1, "table_checks": 3}
 
 
+def test_a_verbatim_load_never_guesses_an_instant(spark, odd, store):
+    files = [(1, "lng", "TTFXZ2023.csv", anchor(date(2023, 11, 1)), "2023-10-29,41\n")]
+    loaded = loading.load_verbatim(store, local_table(spark, files, PRICE_FILES.ddl), odd.products)
+    assert loaded.row_counts() == {"table_checks": 3}
+
+
+def test_one_restated_price_rewrites_only_the_days_it_reaches(spark, odd, store):
+    april = odd.prices.map(lambda table: table.where("trade_date >= '2023-04-01'"))
+    before = building.import_history(replace(store, grain="day"), april, odd.routes)
+    files = [(1, "lng", "JKMM2023.csv", anchor(date(2023, 4, 21)), "2023-04-10,99\n")]
+    after = refreshing.refresh_panel(store, local_table(spark, files, PRICE_FILES.ddl), odd.products)
+    rewritten = {part.period for part in set(before.parts(PANEL)) ^ set(after.parts(PANEL))}
+    assert rewritten == {f"2023-04-{day}" for day in range(10, 15)}
+    assert_same(after.read(PANEL), netback_panel(odd.routes, after.prices()), atol=0)
+
+
 def test_a_refresh_survives_a_stop_equals_a_rebuild_and_spares_earlier_months(odd, store, monkeypatch):
     before = building.import_history(store, odd.prices, odd.routes)
     with monkeypatch.context() as stopping, pytest.raises(InterruptedError):

@@ -15,6 +15,8 @@ from keelmark.cli import plans
 from keelmark.operators import downloads
 from keelmark.plans import streams
 from keelmark.sources.store import Draft, Store
+from keelmark.sources.tables import Inputs
+from keelmark.streaming import prices, runner
 from tests.compare import assert_same, expected, values
 from tests.odd_market import PRODUCTS, anchor, odd_market, write_rows, write_tables
 
@@ -80,6 +82,15 @@ def test_the_lookahead_quarantine_holds_no_superseded_row(outcomes, odd_dir):
     assert_same(snapshot.read(schemas.LOOKAHEAD_PRICES).drop("reason"), expected("gate_lookahead", odd_dir))
 
 
+def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, odd_dir, store, tmp_path):
+    for number in range(DELIVERIES):
+        deliver(tmp_path, odd_market(), number)
+    backlog = runner.read_price_streams(Inputs(spark, str(tmp_path)), files_per_batch=1)
+    snapshot = runner.catch_up(prices.publication_spells(backlog.futures(), store), store)
+    assert snapshot.manifest.version == DELIVERIES
+    assert_same(snapshot.read(prices.PUBLICATION_SPELLS), expected("stream_publication_spells", odd_dir))
+
+
 def test_the_board_falls_back_when_a_late_file_takes_its_row_away(spark, tmp_path):
     """LATE9 settles after the anchor on 13 March, so its print of that day, once it lands, spoils the row."""
     route = ("late_hire", "JKM", "LATE9", 20, 0.0, 0.0, False, None, None)
