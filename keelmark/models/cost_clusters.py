@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -71,5 +72,7 @@ def cost_clusters(panel: DataFrame, clusters: int = 6) -> DataFrame:
     point = f"array({', '.join(f'round({mean}, {_POINT_DECIMALS})' for mean in means)})"
     points = materialize(define(panel.groupBy("route").agg(*expressions(**means)), point=point).hint("rebalance"))
     centres, clusters = _band_centres(points, clusters)
+    if not all(math.isfinite(cost) for centre in centres for cost in centre):
+        raise ValueError("routes cannot be clustered while a cost is not finite")
     centres = _settle(points, centres, clusters) if centres else [[0.0] * len(COSTS)]
     return _assign(points, centres, "cluster_no").select("route", *means, "cluster_no")
