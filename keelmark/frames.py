@@ -62,6 +62,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's figure for the size of ``frame``, by which it also chooses what to broadcast. Runs no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= threshold
+
+
 def single_row(spark: SparkSession) -> DataFrame:
     """One row without columns, to select literals from."""
     return spark.range(0, 1, 1, 1).drop("id")

@@ -16,7 +16,7 @@ from keelmark.frames import define, expressions
 from keelmark.models.linear import LinearModel, fit_logistic
 from keelmark.operators import downloads
 from keelmark.operators.ordering import number_rows
-from keelmark.operators.skew import salted_join
+from keelmark.operators.skew import sharded_join
 from keelmark.sources.scratch import materialize
 
 # How a file's lines compare with all other evidence for the name that it claims. ``own_gap`` is the relative gap
@@ -80,7 +80,7 @@ def _relative_gap(expected: str) -> str:
 
 def _describe(claims: DataFrame, curves: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each claim. A file under its own name is not counted as evidence for itself."""
-    lines = salted_join(downloads.explode_lines(claims), curves.hint("merge"), _PRODUCT_DAY, "left")
+    lines = sharded_join(downloads.explode_lines(claims), curves.hint("merge"), _PRODUCT_DAY, "left")
     placed = define(
         lines,
         own="int(array_position(months, delivery_month)) - 1",

@@ -17,7 +17,6 @@ from keelmark.conventions import STANDARD, Assumptions, Close
 from keelmark.frames import define, define_once, expressions, one_row_each, shuffle_partitions
 from keelmark.functions import clock, symbols
 from keelmark.operators import asof
-from keelmark.operators.skew import MAX_SHARDS
 from keelmark.operators.voyages import Calendar, plan_voyages, voyage_months
 from keelmark.prices import Prices
 
@@ -47,6 +46,7 @@ DEMAND_BUCKETS = 1 << 20
 
 # A product that serves more voyages than this has its books copied and its voyages dealt over the copies.
 VOYAGES_PER_SHARD = 200
+MAX_SHARDS = 1_024
 
 _LOOKS_AHEAD = "coalesce(greatest(dest.knowable_at, freight.knowable_at, fx.knowable_at) > asof_timestamp_utc, false)"
 

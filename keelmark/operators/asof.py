@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keelmark.conventions import FIRST_YEAR, LAST_YEAR
 from keelmark.frames import define
 from keelmark.functions import symbols
-from keelmark.operators.skew import salted_join
+from keelmark.operators.skew import sharded_join
 
 # No price can be carried further than the calendar is long.
 _CALENDAR_DAYS = 366 * (LAST_YEAR - FIRST_YEAR + 1)
@@ -107,7 +107,7 @@ def asof_join(
     books = book.pack(offer_to_months(quotes, tolerance_days), by).withColumnRenamed("trade_month", "_month")
     monthly = left.withColumn("_month", symbols.month_of(on))
     if by:
-        joined = salted_join(monthly, books.hint("merge"), [*by, "_month"], how="left")
+        joined = sharded_join(monthly, books.hint("merge"), [*by, "_month"], how="left")
     else:
         joined = monthly.join(F.broadcast(books), "_month", "left")  # one book per calendar month
     placed = joined.withColumn("_place", book.place_on(on))

@@ -13,7 +13,7 @@ from keelmark.conventions import ANCHOR, STANDARD, Assumptions
 from keelmark.frames import dated_in, define, expressions, union_all
 from keelmark.functions import clock, economics
 from keelmark.operators.panel import netback_panel
-from keelmark.operators.skew import salted_join
+from keelmark.operators.skew import sharded_join
 from keelmark.operators.voyages import Calendar
 from keelmark.prices import Prices
 from keelmark.schemas import FREIGHT_FUTURES, FX_RATES, LNG_FUTURES, PANEL
@@ -22,9 +22,6 @@ from keelmark.schemas import FREIGHT_FUTURES, FX_RATES, LNG_FUTURES, PANEL
 STORAGE_TOLERANCE = 1e-9
 VIEW_TOLERANCE = 1e-12
 
-# Each product fans out to a year of days, so a clock is hot at far fewer rows than a usual join key.
-PRODUCTS_PER_SHARD = 5_000
-
 # The most settle instants, one per clock and date, that are broadcast.
 MAX_BROADCAST_INSTANTS = 1_000_000
 
@@ -48,7 +45,7 @@ def settle_calendar(products: DataFrame, year: int) -> DataFrame:
     day = """struct(trade_date, coalesce(status, 'ok') AS status, settle_timestamp_utc,
         int((unix_seconds(anchor) - unix_seconds(settle_timestamp_utc)) / 60) AS minutes_before_anchor)"""
     years = timed.groupBy(clocks.columns).agg(F.expr(f"collect_list({day}) AS days"))
-    joined = salted_join(products, years.hint("merge"), clocks.columns, rows_per_shard=PRODUCTS_PER_SHARD)
+    joined = sharded_join(products, years.hint("merge"), clocks.columns)
     return joined.selectExpr("product", "inline(days)")
 
 

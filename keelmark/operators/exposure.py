@@ -2,60 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-from itertools import count
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from keelmark.frames import Materialize, define, expressions
-from keelmark.operators.skew import ROWS_PER_SHARD, salted_join
-
-Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
-
 
-def _relabel(frame: DataFrame, column: str, leaders: DataFrame, join: Join) -> DataFrame:
-    """Replace each node in ``column`` that has a leader by that leader."""
-    found = join(frame, leaders.toDF(column, "new_label"), [column], "left")
-    return define(found, **{column: f"coalesce(new_label, {column})"}).select(frame.columns)
-
-
-def connected_components(edges: DataFrame, materialize: Materialize, join: Join = salted_join) -> DataFrame:
-    """Label each ``node`` of the undirected ``edges`` (``a``, ``b``) with one ``leader`` per component.
-
-    Runs Spark jobs. This is randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node
-    merges into whichever of itself and its neighbours hashes lowest. The graph shrinks by a constant factor
-    whatever its shape, so even a long chain takes only logarithmically many passes. Hubs are reduced by a
-    map-side minimum and never gathered. ``materialize`` cuts the lineage between passes.
-    """
-    passes = []
-    for seed in count():
-        links = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        lowest = f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS leader"
-        leaders = links.groupBy("node").agg(F.expr(lowest))
-        passes.append(leaders)
-        merged = _relabel(_relabel(edges, "a", leaders, join), "b", leaders, join).where("a <> b")
-        edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.isEmpty():
-            break
-    labels = passes.pop()
-    while passes:
-        labels = _relabel(passes.pop(), "leader", labels, join)
-    return labels
+from keelmark.frames import Materialize, expressions
+from keelmark.operators.components import connected_components
+from keelmark.operators.skew import salted_join
 
 
-def exposure_groups(routes: DataFrame, materialize: Materialize, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+def exposure_groups(routes: DataFrame, materialize: Materialize) -> DataFrame:
     """Each route with the group of all routes it is linked to through shared products. Runs Spark jobs.
 
     Products are the nodes and routes the edges, so routes that share a product are never paired up. One
-    product or group can hold most routes, so joins are salted wherever there are enough routes for a hot key.
+    product or group can hold most routes, so the joins are salted.
     """
-    join = partial(salted_join, rows_per_shard=rows_per_shard) if routes.count() > rows_per_shard else type(routes).join
     links = routes.selectExpr("route", "concat('dest:', dest_product) AS a", "concat('hire:', freight_product) AS b")
-    leaders = materialize(connected_components(links.select("a", "b").distinct(), materialize, join))
-    members = join(links, leaders.toDF("a", "leader"), ["a"], "inner")
-    groups = members.groupBy("leader").agg(
+    components = connected_components(links.select("a", "b"), materialize)
+    members = salted_join(links, components.toDF("a", "component"), ["a"])
+    groups = members.groupBy("component").agg(
         *expressions(
             group_route="min(route)",
             group_routes="count(*)",
@@ -63,4 +26,4 @@ def exposure_groups(routes: DataFrame, materialize: Materialize, rows_per_shard:
             freight_products="count(DISTINCT b)",
         )
     )
-    return join(members.select("route", "leader"), groups, ["leader"], "inner").drop("leader")
+    return salted_join(members.select("route", "component"), materialize(groups), ["component"]).drop("component")

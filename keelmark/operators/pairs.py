@@ -24,9 +24,6 @@ SIDES = ("asia", "europe")
 COMPONENTS = ("dest_price_usd_mmbtu", *COST_COLUMNS, "netback_usd_mmbtu")
 PAIR_HISTORY = "PARTITION BY pair_id ORDER BY trade_date"
 
-# Each side fans out to its route's whole history, so a route is hot at far fewer rows than a usual join key.
-SIDES_PER_SHARD = 2_000
-
 
 def _routes_by_side(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("pair_id", "stack(2, 'asia', asia_route, 'europe', europe_route) AS (side, route)")
@@ -45,7 +42,7 @@ def priced_sides(
 
 def stored_sides(pairs: DataFrame, netback_panel: DataFrame) -> DataFrame:
     """Give each side of each pair its route's panel rows. A route that is in many pairs is split over tasks."""
-    return salted_join(_routes_by_side(pairs), netback_panel, ["route"], rows_per_shard=SIDES_PER_SHARD)
+    return salted_join(_routes_by_side(pairs), netback_panel, ["route"])
 
 
 def _of_side(side: str, column: str) -> str:

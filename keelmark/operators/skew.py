@@ -7,27 +7,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelmark.frames import define
+from keelmark.frames import define, fits_broadcast, shuffle_partitions
 
-ROWS_PER_SHARD = 500_000
-MAX_SHARDS = 1_024
+# Shards are hashed to partitions, so some meet. This many to a mean partition keeps the fullest under twice the mean.
+SHARDS_PER_PARTITION = 8
 
-# Bounds the broadcast of hot keys. Any key beyond these holds under 0.01% of the rows and joins unsplit.
-MAX_HOT_KEYS = 10_000
 
+def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` whose ``count`` in ``sizes`` is too large a share for one shard, each with its ``_shards``.
 
-def salted_join(
-    skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_shard: int = ROWS_PER_SHARD
+    Shares add up to one, so there are fewer such keys than ``SHARDS_PER_PARTITION`` times the shuffle partitions.
+    """
+    all_shards = SHARDS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
+    share = F.try_divide("count", sizes.agg(F.sum("count")).scalar())
+    shards = F.least(F.ceil(share * all_shards), F.col("count")).cast("int")
+    return sizes.select(*keys, shards.alias("_shards")).where("_shards > 1")
+
+
+def sharded_join(
+    skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join that splits the keys on which ``skewed`` has more than ``rows_per_shard`` rows.
+    """An inner or left join that splits the keys on which ``skewed`` has a large share of its rows.
 
     Such a key's rows are dealt into shards by a hash of their content, so a retried task deals them the same
     way, and its rows in ``other`` are copied to every shard. All other rows are shuffled once, as usual.
+
+    ``sizes`` has one row per key with its ``count``, and saves the pass that counts them. It only steers the
+    split, so it may come from a deterministic sample or leave out small keys.
     """
     keys = list(keys)
-    sizes = skewed.groupBy(*keys).agg(F.expr(f"int(least(ceil(count(*) / {rows_per_shard}), {MAX_SHARDS})) _shards"))
-    hot = F.broadcast(sizes.where("_shards > 1").orderBy(F.desc("_shards"), *keys).limit(MAX_HOT_KEYS))
+    hot = F.broadcast(hot_keys(skewed.groupBy(*keys).count() if sizes is None else sizes, keys))
     hashable = ", ".join(f"`{name}`" for name, kind in skewed.dtypes if "map<" not in kind)
-    dealt = define(skewed.join(hot, keys, "left"), _shard=f"pmod(hash({hashable}), coalesce(_shards, 1))")
+    dealt = define(skewed.join(hot, keys, "left"), _shard=f"nvl2(_shards, pmod(hash({hashable}), _shards), 0)")
     copied = define(other.join(hot, keys, "left"), _shard="explode(sequence(0, coalesce(_shards, 1) - 1))")
     return dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"], how).drop("_shard")
+
+
+def salted_join(
+    skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """A ``sharded_join``, unless ``other`` is within the session's broadcast threshold and nothing need be shuffled.
+
+    The optimizer takes an array for one element, so use ``sharded_join`` itself if ``other`` holds long arrays.
+    """
+    if fits_broadcast(other):
+        return skewed.join(F.broadcast(other), list(keys), how)
+    return sharded_join(skewed, other, keys, how, sizes)

@@ -80,7 +80,6 @@ def test_scans_read_only_what_they_need(spark, odd_dir, explain):
 def test_sharding_every_product_and_sharing_buckets_changes_no_row(cluster_like, odd_dir, monkeypatch):
     monkeypatch.setattr(alignment, "VOYAGES_PER_SHARD", 1)
     monkeypatch.setattr(alignment, "DEMAND_BUCKETS", 4)
-    monkeypatch.setattr(pairs, "SIDES_PER_SHARD", 1)
     inputs = Inputs(cluster_like, odd_dir)
     rows = materialize(panel.netback_panel(inputs.routes, inputs.prices))
     assert_same(rows, expected("netback_panel", odd_dir))
@@ -96,7 +95,7 @@ def test_versions_join_up_across_stretches(cluster_like, odd_dir):
 def test_a_salted_join_spreads_a_key_that_holds_a_third_of_the_rows(cluster_like, how):
     skewed = cluster_like.range(30_000).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id > 10 THEN id END AS key", "id")
     other = cluster_like.range(0, 40_000, 2).selectExpr("id % 20000 AS key", "id AS other_id")
-    joined = salted_join(skewed, other, ["key"], how, rows_per_shard=200)
+    joined = salted_join(skewed, other, ["key"], how)
     assert_same(joined, skewed.join(other, "key", how))
     sizes = Counter(values(joined, "spark_partition_id()"))
     assert max(sizes.values()) < 0.15 * sizes.total()
@@ -117,15 +116,16 @@ def chain_and_star(spark, length: int):
     )
 
 
-@pytest.mark.parametrize(("length", "rows_per_shard"), [(1_000, 10_000), (6, 2)])
-def test_a_long_chain_of_routes_is_grouped_in_few_passes(spark, length, rows_per_shard):
-    passes = []
+@pytest.mark.parametrize(("session", "length"), [("spark", 1_000), ("cluster_like", 6)])
+def test_a_long_chain_of_routes_is_grouped_in_few_passes(request, session, length):
+    spark, passes = request.getfixturevalue(session), []
 
     def counted(frame):
-        passes.append(materialize(frame))
-        return passes[-1]
+        if frame.columns == ["a", "b"]:
+            passes.append(frame)
+        return materialize(frame)
 
-    groups = exposure.exposure_groups(chain_and_star(spark, length), counted, rows_per_shard)
+    groups = exposure.exposure_groups(chain_and_star(spark, length), counted)
     assert Counter(values(groups, "group_route", "group_routes", "dest_products", "freight_products")) == {
         ("alone", 1, 1, 1): 1,
         ("chain0000", length, length // 2, length // 2 + 1): length,
