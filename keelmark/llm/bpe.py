@@ -19,7 +19,7 @@ from keelmark.llm.vocabulary import Vocabulary, pre_tokenize
 MEMO_BYTES = 64 << 20
 _MEMO_ENTRY_BYTES = 120
 
-_ID = np.dtype(np.int32)
+_ID = np.dtype("<i4")
 _NONE = -1
 
 
@@ -39,7 +39,11 @@ class Encoder:
         for token, rank in self._ranks.items():
             if len(token) == 2:
                 self._byte_pair_ranks[token[0], token[1]] = rank
-        self._memo: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start the memo again. A pre-token that is a token stays whole, whether or not merges would lead to it."""
+        self._memo = {token: rank.to_bytes(_ID.itemsize, "little") for token, rank in self._ranks.items()}
         self._memo_bytes = 0
 
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
@@ -82,7 +86,7 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+            self._forget()
         split = pre_tokenize(texts, self._pattern)
         if new := [piece for piece in split.distinct if piece not in self._memo]:
             merged = self._merge(new)

@@ -54,7 +54,10 @@ class PreTokens:
 
 
 def pre_tokenize(texts: list[bytes], pattern: str) -> PreTokens:
-    """Split whole texts. Bytes that are not valid UTF-8 count as signs, and come out unchanged."""
+    """Split whole texts. Bytes that are not valid UTF-8 count as signs, and come out unchanged.
+
+    What is a letter or a digit follows the Unicode version of the installed ``regex`` package.
+    """
     split = regex.compile(pattern).findall
     seen = defaultdict(count().__next__)
     numbers, offsets = [], [0]
