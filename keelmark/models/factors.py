@@ -9,54 +9,34 @@ from pyspark.sql import DataFrame
 from keelmark.frames import local_table
 from keelmark.models.profiles import Profiles
 
-# Up to this many dates the whole dates-by-dates matrix (32 MB) is summed in one pass over the profiles.
-MAX_EXACT_DATES = 2_048
 
-# Beyond that, a thin random basis is refined until the variance along each factor stops growing.
-_SPARE_DIRECTIONS = 30
-_CONVERGED = 1e-6
+def _gram(profiles: Profiles) -> np.ndarray:
+    """``X.T @ X`` for the matrix X of all profiles, summed per partition and then up a tree.
 
-
-def _gram_times(profiles: Profiles, basis: np.ndarray | None) -> np.ndarray:
-    """``X.T @ X @ basis`` for the matrix X of all profiles, summed per partition and then up a tree."""
-    blocks, dates = profiles.blocks(), len(profiles.days)
-    shape = (dates, dates) if basis is None else basis.shape
+    It has one row and one column per date, however many products there are.
+    """
+    blocks, shape = profiles.blocks(), (len(profiles.days),) * 2
 
     def partial_sum(batches):
         total = np.zeros(shape)
         for _, matrix in blocks(batches):
-            total += matrix.T @ (matrix if basis is None else matrix @ basis)
+            total += matrix.T @ matrix
         yield pa.record_batch({"total": [total.tobytes()]})
 
     partials = profiles.rows.mapInArrow(partial_sum, "total binary").rdd
     return partials.map(lambda row: np.frombuffer(row.total)).treeReduce(np.add).reshape(shape)
 
 
-def _principal_directions(profiles: Profiles, count: int, max_exact_dates: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sums of squares along the leading directions, ascending, and those directions as columns."""
-    dates = len(profiles.days)
-    if dates <= max_exact_dates:
-        return np.linalg.eigh(_gram_times(profiles, None))
-    image = np.random.default_rng(0).standard_normal((dates, min(count + _SPARE_DIRECTIONS, dates)))
-    before = 0.0
-    while True:
-        basis = np.linalg.qr(image).Q
-        image = _gram_times(profiles, basis)
-        squares, rotation = np.linalg.eigh(basis.T @ image)
-        if np.allclose(squares[-count:], before, rtol=_CONVERGED, atol=1e-12 * squares[-1]):
-            return squares, basis @ rotation
-        before = squares[-count:]
-
-
-def price_factors(returns: DataFrame, count: int = 3, max_exact_dates: int = MAX_EXACT_DATES) -> DataFrame:
+def price_factors(returns: DataFrame, count: int = 3) -> DataFrame:
     """Each factor's ``weight`` on every date and the share of all squared returns that it explains.
 
-    Profiles are neither centred nor scaled. A factor has length 1, and its largest weight is positive.
+    Profiles are neither centred nor scaled. A factor has length 1, and its largest weight is positive. The
+    decomposition is exact, and takes one pass over the profiles.
     """
     profiles, rows = Profiles.of(returns), []
     if len(profiles.days):
-        squares, directions = _principal_directions(profiles, count, max_exact_dates)
-        (total,) = profiles.rows.selectExpr("sum(aggregate(returns, 0D, (sum, x) -> sum + x * x))").first()
+        gram = _gram(profiles)
+        (squares, directions), total = np.linalg.eigh(gram), gram.trace()
         for number in range(1, min(count, len(squares)) + 1):
             weights = directions[:, -number]
             weights = weights * np.sign(weights[np.abs(weights).argmax()])

@@ -35,8 +35,8 @@ class Profiles:
     def of(cls, returns: DataFrame) -> Profiles:
         """Materialise the profiles of ``series.front_month_returns``."""
         clipped = f"least(greatest(log_return, -{MAX_RETURN}D), {MAX_RETURN}D)"
-        entries = F.expr(f"collect_list(struct(unix_date(trade_date) AS day, {clipped} AS value)) AS entries")
-        packed = returns.groupBy("product").agg(entries)
+        entries = F.expr(f"sort_array(collect_list(struct(unix_date(trade_date) AS day, {clipped} AS value)))")
+        packed = returns.groupBy("product").agg(entries.alias("entries"))
         rows = materialize(packed.selectExpr("product", "entries.day AS days", "entries.value AS returns"))
         days = rows.selectExpr("explode(days)").distinct().collect()
         return cls(rows, np.array(sorted(day for (day,) in days), dtype=np.int64))

@@ -1,133 +1,120 @@
 """For each gas product, the others whose returns are most like its own, by the cosine of their profiles.
 
-While all profiles fit a bounded broadcast the search is exact. Beyond that, products are sorted by random
-hyperplane signatures (Charikar, 2002), which puts like next to like, and compared within blocks of a fixed
-size. Further sort orders are added until an exactly solved sample shows that the result is good enough.
+Profiles are divided into cells around centres that a few rounds of k-means place. A product lives in its
+nearest cell, visits several of the nearest, and is compared exactly with those who live there. A crowded cell
+is cut into blocks, so no task holds more than two blocks of profiles and a visitor still meets every resident.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelmark.frames import define
+from keelmark.frames import define, expressions, shuffle_partitions
 from keelmark.models.profiles import BLOCK_ROWS, Profiles
 from keelmark.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
+# There are as many cells as the square root of the products, up to this bound on the centres that tasks are sent.
+MAX_CELLS = 4_096
 
-# The most profile entries that are ever broadcast: 64 MB.
-MAX_BROADCAST_CELLS = 8_000_000
+# A product visits twice the square root of the cells, and at least this many.
+MIN_PROBES = 12
 
-# The search ends when this share of the audited proxies is within ``SLACK`` of the true similarity.
-TARGET_ACCURACY = 0.95
-SLACK = 0.01
-AUDITED_PRODUCTS = 1_000
-
-_ORDERS_PER_PASS = 8
-_SIGNATURE_BITS = 62
+_ROUNDS = 2
 _CANDIDATES = "product string, proxy string, similarity double"
 
 
-def _closest(count: int) -> Callable[..., pa.RecordBatch]:
-    """A function for tasks: for each product of one block, its ``count`` closest others in a second block."""
+def _cells_by_distance(profiles: Profiles, centres: np.ndarray, count: int) -> DataFrame:
+    """The profiles, each with its ``count`` nearest ``cells``, nearest first."""
+    blocks, half_squares = profiles.blocks(), (centres**2).sum(axis=1) / 2
 
-    def closest(products, matrix, others, other_matrix):
-        by_name = np.argsort(others)
-        others, other_matrix = others[by_name], other_matrix[by_name]
-        lengths = np.outer(np.linalg.norm(matrix, axis=1), np.linalg.norm(other_matrix, axis=1))
-        cosines = matrix @ other_matrix.T / lengths
-        rows, found = np.arange(len(products)), []
-        for _ in range(min(count + 1, len(others))):
-            best = cosines.argmax(axis=1)
-            found.append((products, others[best], cosines[rows, best]))
-            cosines[rows, best] = -np.inf
-        product, proxy, similarity = map(np.concatenate, zip(*found, strict=True))
-        batch = pa.record_batch({"product": product, "proxy": proxy, "similarity": similarity})
-        return batch.filter(product != proxy)
+    def locate(batches):
+        for block, matrix in blocks(batches):
+            nearest = np.argsort(half_squares - matrix @ centres.T, axis=1, kind="stable")[:, :count]
+            yield block.append_column("cells", pa.array(list(nearest)))
+
+    return profiles.rows.mapInArrow(locate, f"{profiles.rows.schema.toDDL()}, cells array<bigint>")
+
+
+def _means(members: DataFrame, days: np.ndarray) -> np.ndarray:
+    """The mean profile of each ``cell`` that has members. Rounding hides the order of summation."""
+    entries = members.selectExpr("cell", "posexplode(arrays_zip(days, returns)) AS (place, entry)")
+    figures = expressions(total="round(sum(entry.returns), 9)", members="count_if(place = 0)")
+    sums = entries.groupBy("cell", "entry.days").agg(*figures).toArrow()
+    cells, rows = np.unique(sums["cell"].to_numpy(), return_inverse=True)
+    totals = np.zeros((len(cells), len(days)))
+    totals[rows, np.searchsorted(days, sums["days"].to_numpy())] = sums["total"].to_numpy()
+    return totals / np.bincount(rows, sums["members"].to_numpy())[:, None]
+
+
+def _centres(profiles: Profiles, cells: int) -> np.ndarray:
+    centres = _means(define(profiles.rows, cell=f"pmod(xxhash64(product), {cells})"), profiles.days)
+    for _ in range(_ROUNDS):
+        centres = _means(define(_cells_by_distance(profiles, centres, 1), cell="cells[0]"), profiles.days)
+    return centres
+
+
+def _closest(profiles: Profiles, count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function for tasks: for each visitor, its ``count`` closest residents other than itself."""
+    blocks = profiles.blocks()
+    schema = pa.schema({"product": pa.string(), "proxy": pa.string(), "similarity": pa.float64()})
+
+    def closest(visitors, residents):
+        found = []
+        for hosts, host_matrix in blocks(residents.sort_by("product").to_batches()):
+            for guests, matrix in blocks(visitors.to_batches()):
+                cosines, rows = (matrix @ host_matrix.T).round(12), np.arange(len(matrix))
+                for _ in range(min(count + 1, len(host_matrix))):
+                    best = cosines.argmax(axis=1)
+                    columns = [guests["product"], hosts["product"].take(best), cosines[rows, best]]
+                    found.append(pa.record_batch(columns, schema=schema))
+                    cosines[rows, best] = -np.inf
+        return pa.Table.from_batches(found, schema)
 
     return closest
 
 
-def _rank(candidates: DataFrame, count: int) -> DataFrame:
-    """Each product's best candidates. Similarities that differ only by the order of summation tie."""
-    once = candidates.groupBy("product", "proxy").agg(F.expr("round(max(similarity), 12) AS similarity"))
-    ranked = define(once, proxy_rank="row_number() OVER (PARTITION BY product ORDER BY similarity DESC, proxy)")
-    return ranked.where(f"proxy_rank <= {count}").select("product", "proxy_rank", "proxy", "similarity")
-
+def _meetings(profiles: Profiles, located: DataFrame, count: int, block_rows: int) -> DataFrame:
+    """Candidates from every block of a cell's visitors with every block of its residents."""
+    visitors = define(located, cell="explode(cells)").drop("cells")
+    # Of products with the very same profile, only the first few by name can be anyone's proxy.
+    twins = define(located, twin="row_number() OVER (PARTITION BY days, returns ORDER BY product)", cell="cells[0]")
+    residents = materialize(twins.where(f"twin <= {count + 1}").drop("twin", "cells"))
 
-def _exact(profiles: Profiles, wanted: DataFrame, count: int) -> DataFrame:
-    """The true proxies of the ``wanted`` profiles, of which there must be few enough to broadcast."""
-    blocks, closest = profiles.blocks(), _closest(count)
-    dense = [(np.array(block["product"]), matrix) for block, matrix in blocks(wanted.toArrow().to_batches())]
-    broadcast = wanted.sparkSession.sparkContext.broadcast(dense)
+    def blocks_per_cell(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
 
-    def search(batches):
-        for block, matrix in blocks(batches):
-            for products, wanted_matrix in broadcast.value:
-                yield closest(products, wanted_matrix, np.array(block["product"]), matrix)
+    grid = materialize(blocks_per_cell(visitors, "rows").join(blocks_per_cell(residents, "columns"), "cell"))
 
-    return _rank(profiles.rows.mapInArrow(search, _CANDIDATES), count)
+    def tiles(side: DataFrame, **blocks: str):
+        dealt = define(side.join(F.broadcast(grid), "cell"), **blocks)
+        return dealt.repartition(shuffle_partitions(side.sparkSession), "cell", *blocks).groupBy("cell", *blocks)
 
+    one, every = "pmod(xxhash64(product), {})", "explode(sequence(0, {} - 1))"
+    guests = tiles(visitors, row=one.format("rows"), column=every.format("columns"))
+    hosts = tiles(residents, row=every.format("rows"), column=one.format("columns"))
+    return guests.cogroup(hosts).applyInArrow(_closest(profiles, count), _CANDIDATES).where("product <> proxy")
 
-def _neighbours_in_order(profiles: Profiles, planes: np.ndarray, count: int, block_rows: int) -> DataFrame:
-    """Candidates from one sort order per set of ``planes``. Equal signatures spread over blocks like any other."""
-    blocks, closest = profiles.blocks(block_rows), _closest(count)
-    bit_values = 1 << np.arange(_SIGNATURE_BITS)
 
-    def sign(batches):
-        for block, matrix in blocks(batches):
-            for order, normals in enumerate(planes):
-                signed = block.append_column("sort_order", pa.array(np.full(len(matrix), order)))
-                yield signed.append_column("signature", pa.array((matrix @ normals > 0) @ bit_values))
+def proxy_products(returns: DataFrame, count: int = 3, min_moves: int = 30, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The ``count`` best proxies of each product with ``min_moves`` non-zero returns. Runs Spark jobs.
 
-    def search(batches):
-        for block, matrix in blocks(batches):
-            products, first = np.unique(np.array(block["product"]), return_index=True)
-            yield closest(products, matrix[first], products, matrix[first])
-
-    signed = profiles.rows.mapInArrow(sign, f"{profiles.rows.schema.toDDL()}, sort_order bigint, signature bigint")
-    order = ["sort_order", "signature", "product"]
-    return signed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(search, _CANDIDATES)
-
-
-def _approximate(profiles: Profiles, audited: DataFrame, count: int, block_rows: int) -> DataFrame:
-    truth = materialize(_exact(profiles, audited, count)).selectExpr("product", "proxy_rank", "similarity AS best")
-    # Nearly all products follow the market, so signatures are taken across that direction, not along it.
-    sample = np.vstack([matrix for _, matrix in profiles.blocks()(audited.toArrow().to_batches())])
-    market = np.linalg.svd(sample, full_matrices=False).Vh[:1].T
-
-    random, found = np.random.default_rng(0), None
-    while True:
-        planes = random.standard_normal((_ORDERS_PER_PASS, len(profiles.days), _SIGNATURE_BITS))
-        candidates = _neighbours_in_order(profiles, planes - market @ (market.T @ planes), count, block_rows)
-        if found is not None:
-            candidates = candidates.unionByName(found.drop("proxy_rank"))
-        found = materialize(_rank(candidates, count))
-        audit = truth.join(found, ["product", "proxy_rank"], "left")
-        (accuracy,) = audit.selectExpr(f"count_if(similarity >= best - {SLACK}) / count(*)").first()
-        log.info("%.1f%% of the audited proxies are close enough", 100 * accuracy)
-        if accuracy >= TARGET_ACCURACY:
-            return found
-
-
-def proxy_products(
-    returns: DataFrame,
-    count: int = 3,
-    min_moves: int = 30,
-    max_broadcast_cells: int = MAX_BROADCAST_CELLS,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """The ``count`` best proxies of each product with ``min_moves`` non-zero returns, with true similarities."""
+    The choice is approximate, and the similarities are true.
+    """
     everyone = Profiles.of(returns)
-    profiles = Profiles(everyone.rows.where(f"size(array_remove(returns, 0D)) >= {max(min_moves, 1)}"), everyone.days)
-    max_broadcast = max_broadcast_cells // max(len(profiles.days), 1)
-    if profiles.rows.count() <= max_broadcast:
-        return _exact(profiles, profiles.rows, count)
-    audited = profiles.rows.orderBy(F.xxhash64("product")).limit(min(AUDITED_PRODUCTS, max_broadcast))
-    return _approximate(profiles, materialize(audited), count, block_rows)
+    moving = everyone.rows.where(f"size(array_remove(returns, 0D)) >= {max(min_moves, 1)}")
+    measured = define(moving, length="explode(array(sqrt(aggregate(returns, 0D, (sum, x) -> sum + x * x))))")
+    units = measured.selectExpr("product", "days", "transform(returns, x -> x / length) AS returns")
+    profiles = Profiles(units, everyone.days)
+
+    cells = min(ceil(sqrt(moving.count())), MAX_CELLS)
+    centres = _centres(profiles, cells) if cells else np.zeros((1, len(profiles.days)))
+    located = materialize(_cells_by_distance(profiles, centres, max(ceil(2 * sqrt(cells)), MIN_PROBES, count + 1)))
+    place = "row_number() OVER (PARTITION BY product ORDER BY similarity DESC, proxy)"
+    ranked = define(_meetings(profiles, located, count, block_rows), proxy_rank=place)
+    return ranked.where(f"proxy_rank <= {count}").select("product", "proxy_rank", "proxy", "similarity")
