@@ -1,57 +1,66 @@
-"""Real folders of downloaded CSV files, read into the shape of ``price_files``."""
+"""Real folders of downloaded CSV files, read into the shape of ``price_files``.
+
+Spark's own readers give no row for an empty file, skip names that start with a dot or an underscore, and
+cannot open one with a colon. The gates have to see every file, so executors list and open them through Arrow.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelmark.conventions import FILE_SUFFIX, MARKETS
 from keelmark.errors import NoInput
-from keelmark.frames import define, local_table, union_all
+from keelmark.frames import define, shuffle_partitions
 from keelmark.schemas import PRICE_FILES
-from keelmark.sources.filesystem import Folder, input_files
+from keelmark.sources.filesystem import Folder
+from keelmark.sources.scratch import materialize
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES_PER_BATCH = 256
 
 
-def read_folder(spark: SparkSession, root: str, market: str) -> DataFrame:
-    """One row per CSV file directly in ``<root>/<market>``, with its whole text.
+def _listing(spark: SparkSession, uri: str, markets: Sequence[str]) -> DataFrame:
+    """The CSV files directly in each market's folder, listed by one task per folder."""
+    entry = pa.struct({"folder": pa.string(), "file_name": pa.string(), "landed_at": pa.timestamp("us", "UTC")})
 
-    Spark's reader gives no row for an empty file, skips names that start with a dot or an underscore and cannot
-    open one with a colon. The gates have to see those files too, so names come from the listing. A file that
-    could not be read has a null body.
-    """
-    folder = Folder(spark, f"{root}/{market}")
-    if not folder.exists():
-        raise NoInput(f"the folder {root}/{market} is missing")
-    # A recursive lookup keeps Spark from taking a subfolder for a partition. Deeper files are never opened.
-    options = {"pathGlobFilter": f"*{FILE_SUFFIX}", "recursiveFileLookup": True}
-    contents = spark.read.load(f"{root}/{market}", "binaryFile", _FILE_SCHEMA, **options)
-    directly_inside = rf"^[^/]*:(//[^/]*)?(/[^/]+){{{folder.depth() + 1}}}$"
-    openable = F.col("_metadata.file_path").rlike(directly_inside) & ~F.col("_metadata.file_name").contains(":")
-    read = contents.where(openable).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "modificationTime AS landed_at",
-        "string(content) AS body",
-    )
-    paths = (path for path in input_files(contents) if re.match(directly_inside, path))
-    names = {unquote(path.rpartition("/")[2]) for path in paths}
-    names |= {name for name in folder.file_names("[._]*") if name.endswith(FILE_SUFFIX)}
-    listed = local_table(spark, ((name,) for name in sorted(names)), "file_name string")
-    files = define(
-        listed.join(read.hint("merge"), "file_name", "left"),
-        file_id=f"xxhash64('{market}', file_name, landed_at, body)",
-        folder=f"'{market}'",
-        landed_at="coalesce(landed_at, timestamp_seconds(0))",
-        body="IF(file_name RLIKE '^[._]|:', body, coalesce(body, ''))",
-    )
-    return PRICE_FILES.conform(files)
+    def list_files(batches):
+        system, root = fs.FileSystem.from_uri(uri)
+        for market in (markets[number] for batch in batches for number in batch["id"].to_pylist()):
+            found = (info for info in system.get_file_info(fs.FileSelector(f"{root}/{market}")) if info.is_file)
+            rows = [(market, info.base_name, info.mtime) for info in found if info.base_name.endswith(FILE_SUFFIX)]
+            yield from pa.Table.from_struct_array(pa.array(rows, entry)).to_batches(_FILES_PER_BATCH)
+
+    folders = spark.range(len(markets), numPartitions=len(markets))
+    return folders.mapInArrow(list_files, "folder string, file_name string, landed_at timestamp")
 
 
 def read_folders(spark: SparkSession, root: str, markets: Sequence[str] = MARKETS) -> DataFrame:
-    """The download folders under ``root`` as one table. Subfolders are not read and no file is changed."""
-    return union_all(read_folder(spark, root, market) for market in markets)
+    """One row per CSV file in the download folders under ``root``, with its whole text.
+
+    The files are listed at once, so that every step of a job sees the same ones, and are opened only when their
+    text is needed. Subfolders are not read and no file is changed.
+    """
+    for market in markets:
+        if not Folder(spark, f"{root}/{market}").exists():
+            raise NoInput(f"the folder {root}/{market} is missing")
+    uri = Folder(spark, root).arrow_uri()
+
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, base = fs.FileSystem.from_uri(uri)
+
+        def content(path: str) -> bytes:
+            with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                return stream.read()
+
+        for paths in batches:
+            for first in range(0, len(paths), _FILES_PER_BATCH):
+                yield pa.array(map(content, paths.slice(first, _FILES_PER_BATCH).to_pylist()), pa.binary())
+
+    names = materialize(_listing(spark, uri, markets)).repartition(shuffle_partitions(spark), "file_name")
+    files = names.withColumn("body", read_files(F.concat_ws("/", "folder", "file_name")).cast("string"))
+    return PRICE_FILES.conform(define(files, file_id="xxhash64(folder, file_name, landed_at, body)"))

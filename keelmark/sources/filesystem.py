@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def input_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()``, fetched from the JVM in one call rather than in one call per file."""
-    return scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n").splitlines()
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -24,12 +20,15 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def uri(self) -> str:
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The folder's address as ``pyarrow.fs`` spells it."""
+        return re.sub("^s3[an]:", "s3:", self._fs.makeQualified(self._path).toUri().toASCIIString())
 
-    def depth(self) -> int:
-        """The number of names in the folder's absolute path."""
-        return self._fs.makeQualified(self._path).depth()
+    def rename(self, path: str) -> None:
+        """Move the folder to ``path``, where nothing may be yet."""
+        target = self._new_path(path)
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise FileExistsError(f"{path} was written by someone else meanwhile")
 
     def file_names(self, pattern: str) -> list[str]:
         """The names, sorted, of the files directly in the folder that match the glob ``pattern``."""

@@ -11,10 +11,10 @@ import pytest
 from keelmark.cli import main
 from keelmark.conventions import ROTTERDAM_ROUTE, STANDARD, TOKYO_ROUTE
 from keelmark.errors import LookAhead, NoInput, RefusedFiles
-from keelmark.frames import define
+from keelmark.frames import define, local_table
 from keelmark.jobs import building, loading
 from keelmark.operators.panel import netback_panel
-from keelmark.schemas import LOOKAHEAD_PRICES, PANEL, REFUSED_FILES
+from keelmark.schemas import LOOKAHEAD_PRICES, MARKET_PRODUCTS, PANEL, REFUSED_FILES
 from keelmark.sources.store import Store
 from keelmark.sources.tables import benchmark_pairs, benchmark_products, benchmark_routes
 from keelmark.sources.views import Analyst
@@ -203,6 +203,27 @@ def test_subfolders_are_not_read_and_refused_files_are_quarantined_unchanged(spa
     ]
 
 
+def test_a_file_of_any_name_is_read_judged_and_reported(spark, store, tmp_path):
+    clock = ("lng", "USD/MMBtu", "UTC", 600, 0, 0)
+    products = local_table(spark, [(name, *clock) for name in ("_X", ".Y", "ICE:TTF")], MARKET_PRODUCTS.ddl)
+    sound = "2024-09-10,2\n2024-09-09,1\n"
+    names = dict.fromkeys([".YV2024.csv", "ICE:TTFV2024.csv", "_XV2024.csv"], sound)
+    names |= {"_XX2024.csv": "", "_notes.csv": "hi"}
+    root = write_downloads(tmp_path, DOWNLOADS | {f"lng/{name}": body for name, body in names.items()})
+    loaded = loading.load_folders(store, root, products.union(benchmark_products(spark)))
+
+    report = loading.file_report(loaded)
+    accepted = ("accepted", 2, MONDAY, TUESDAY, 2.0, datetime(2024, 9, 10, 10, tzinfo=UTC))
+    assert [row for row in values(report, *report.columns[1:]) if row[0] in names] == [
+        (".YV2024.csv", *accepted),
+        ("ICE:TTFV2024.csv", *accepted),
+        ("_XV2024.csv", *accepted),
+        ("_XX2024.csv", "blank", 0, *[None] * 4),
+        ("_notes.csv", "bad_name", 0, *[None] * 4),
+    ]
+    assert values(loaded.read(REFUSED_FILES), "file_name", "body") == [("_XX2024.csv", ""), ("_notes.csv", "hi")]
+
+
 def test_command_line_rebuilds_refreshes_and_queries(spark, store, tmp_path, capsys):
     options = ["--store", store.root]
     first = write_downloads(tmp_path / "first", DOWNLOADS)
