@@ -1,40 +1,56 @@
-"""Plain Parquet exports for readers that know nothing of a store. The target folder must not exist yet."""
+"""Plain Parquet exports for readers that know nothing of a store.
+
+An export is written beside its target and renamed when it is whole. So a stopped one leaves no target and can
+be run again, and a finished one is never overwritten.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from keelmark.conventions import Assumptions
 from keelmark.frames import define, shuffle_partitions
 from keelmark.operators.ordering import number_rows
 from keelmark.operators.panel import scenario_panels
 from keelmark.prices import Prices
+from keelmark.sources.filesystem import Folder
 from keelmark.sources.scratch import materialize
 
 # Spark numbers output files with five digits, so beyond this their names would no longer sort in order.
 MAX_FILES = 100_000
 
 
+def _write_whole(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    if Folder(spark, path).exists():
+        raise FileExistsError(f"{path} already exists")
+    pending = f"{path.rstrip('/')}.pending-{uuid4().hex}"
+    writer.parquet(pending)
+    Folder(spark, pending).rename(path)
+
+
 def export_in_order(frame: DataFrame, keys: Sequence[str], path: str, files: int | None = None) -> DataFrame:
     """Write ``frame`` so that its files, read in name order, give the rows in the order of the unique ``keys``.
 
     Each row gains its place in that order as ``row_no``. Returns the export as read back.
     """
     spark = frame.sparkSession
-    files = min(files or shuffle_partitions(spark), MAX_FILES)
+    if files is None:
+        files = min(shuffle_partitions(spark), MAX_FILES)
+    elif not 1 <= files <= MAX_FILES:
+        raise ValueError(f"files must be from 1 to {MAX_FILES}, not {files}")
     numbered, rows = number_rows(frame, keys, "row_no", materialize)
     dealt = numbered.repartitionById(files, F.expr(f"int((row_no - 1) DIV {rows // files + 1})"))
-    dealt.sortWithinPartitions("row_no").write.option("maxRecordsPerFile", 0).parquet(path)
+    _write_whole(spark, dealt.sortWithinPartitions("row_no").write.option("maxRecordsPerFile", 0), path)
     return spark.read.schema(numbered.schema).parquet(path)
 
 
-def export_scenarios(routes: DataFrame, prices: Prices, scenarios: Mapping[str, Assumptions], path: str) -> DataFrame:
+def export_scenarios(routes: DataFrame, prices: Prices, scenarios: DataFrame, path: str) -> DataFrame:
     """Write every scenario's panel to a folder of its own, ``scenario=<name>``, so each can be read alone."""
     panels = scenario_panels(routes, prices, scenarios)
-    panels.write.partitionBy("scenario").parquet(path)
+    _write_whole(routes.sparkSession, panels.write.partitionBy("scenario"), path)
     written = routes.sparkSession.read.schema(panels.schema).parquet(path)
     # Spark reads an empty partition value back as null.
     return define(written, scenario="coalesce(scenario, '')").select(panels.columns)

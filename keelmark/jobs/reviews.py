@@ -15,6 +15,7 @@ from keelmark.operators import audits, pairs, route_reports, series
 from keelmark.operators.panel import netback_panel
 from keelmark.prices import Prices
 from keelmark.schemas import PANEL, ROUTE_PAIRS, Table
+from keelmark.sources.scratch import materialize
 from keelmark.sources.store import Snapshot, Store
 from keelmark.sources.views import ARB_SPREAD_VIEW, attach_views, create_view
 
@@ -82,7 +83,7 @@ def review_routing(reports: Store, panel: DataFrame, route_pairs: DataFrame) ->
 
 def verified_arb_spread(panel: DataFrame, route_pairs: DataFrame) -> DataFrame:
     """The library's arb spread. Also names the SQL view ``arb_spread``, and raises unless the two agree."""
-    library = pairs.arb_spread(pairs.stored_sides(route_pairs, panel))
+    library = materialize(pairs.arb_spread(pairs.stored_sides(route_pairs, panel)))
     check = audits.reconcile_arbs(create_view("arb_spread", ARB_SPREAD_VIEW, panel, route_pairs), library).first()
     if not check.passed:
         raise Mismatch(f"the arb view and the library disagree: {check}")

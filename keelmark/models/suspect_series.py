@@ -16,7 +16,7 @@ from keelmark.frames import define, expressions
 from keelmark.models.linear import LinearModel, fit_logistic
 from keelmark.operators import downloads
 from keelmark.operators.ordering import number_rows
-from keelmark.operators.skew import sharded_join
+from keelmark.operators.skew import salted_join, sharded_join
 from keelmark.sources.scratch import materialize
 
 # How a file's lines compare with all other evidence for the name that it claims. ``own_gap`` is the relative gap
@@ -55,7 +55,7 @@ def _claims(files: DataFrame, products: DataFrame) -> DataFrame:
     names = f"""stack(2, false, product, delivery_month,
         true, IF({swapped}, stand_in, product), IF({swapped}, delivery_month, add_months(delivery_month, 1)))
         AS (is_false, product, delivery_month)"""
-    return files.join(_stand_ins(products), "product").selectExpr(
+    return salted_join(files, _stand_ins(products), ["product"]).selectExpr(
         "file_id", "market", "file_name", "dates", "settles", names
     )
 

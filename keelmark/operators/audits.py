@@ -13,7 +13,7 @@ from keelmark.conventions import ANCHOR, STANDARD, Assumptions
 from keelmark.frames import dated_in, define, expressions, union_all
 from keelmark.functions import clock, economics
 from keelmark.operators.panel import netback_panel
-from keelmark.operators.skew import sharded_join
+from keelmark.operators.skew import salted_join, sharded_join
 from keelmark.operators.voyages import Calendar
 from keelmark.prices import Prices
 from keelmark.schemas import FREIGHT_FUTURES, FX_RATES, LNG_FUTURES, PANEL
@@ -65,10 +65,11 @@ def stamp_delays(futures: DataFrame, products: DataFrame) -> DataFrame:
         Calendar(futures).for_each_date(clocks),
         usual=clock.local_instant("trade_date", "settle_minute", "settle_zone"),
     )
-    strategy = "broadcast" if instants.count() <= MAX_BROADCAST_INSTANTS else "merge"
-    timed = futures.join(products, "product", "left").join(
-        instants.hint(strategy), [*clocks.columns, "trade_date"], "left"
-    )
+    prints, keys = salted_join(futures, products, ["product"], "left"), [*clocks.columns, "trade_date"]
+    if instants.count() <= MAX_BROADCAST_INSTANTS:
+        timed = prints.join(F.broadcast(instants), keys, "left")
+    else:
+        timed = sharded_join(prints, instants.hint("merge"), keys, "left", products.groupBy(clocks.columns).count())
     delays = define(
         timed, delay="unix_seconds(settle_timestamp_utc) - unix_seconds(usual)", anchor=clock.anchor("trade_date")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keelmark.conventions import STANDARD
 from keelmark.frames import define, expressions
+from keelmark.functions import economics
 from keelmark.functions.economics import better_basin
 from keelmark.functions.symbols import month_of
 from keelmark.operators.pairs import PAIR_HISTORY, arb_spread, shared
@@ -86,11 +87,18 @@ def breakeven_terms(priced_sides: DataFrame) -> DataFrame:
     )
 
 
+def _with_netback_after(priced: DataFrame, days: float, name: str) -> DataFrame:
+    """``priced`` with the column ``name``: the netback after ``days`` laden days. Its cost columns change too."""
+    voyages = define(priced, delivered=economics.delivered_share(f"{days}D"), hire_days=economics.hire_days(f"{days}D"))
+    return voyages.withColumns(economics.voyage_costs()).withColumn(name, economics.netback())
+
+
 def breakeven_laden_days(priced_sides: DataFrame, max_days: float = 120.0) -> DataFrame:
     """The voyage length, up to ``max_days``, at which Asia's lead falls to zero at that day's prices.
 
     The lead after x days is ``worth * exp(decay * x) - daily_hire * x - hurdle``. It bends one way only, so
     Newton's method, started at the end where lead and bend have the same sign, closes in on the one root.
+    Whether there is a root is judged by the panel's own arithmetic, so a lead of exactly zero is not noise.
     """
     terms = {
         "worth": "dest_price_usd_mmbtu - regas_usd_mmbtu * regas_factor",
@@ -98,7 +106,8 @@ def breakeven_laden_days(priced_sides: DataFrame, max_days: float = 120.0) -> Da
         "daily_hire": "freight_rate_usd_day * round_trip / cargo_mmbtu",
         "fixed": "freight_rate_usd_day * port_days / cargo_mmbtu + canal_cost_usd_mmbtu + port_cost_usd_mmbtu",
     }
-    arbs = shared(arb_spread(define(priced_sides, **terms), "laden_days", *terms))
+    sides = _with_netback_after(_with_netback_after(define(priced_sides, **terms), 0.0, "at_once"), max_days, "at_last")
+    arbs = shared(arb_spread(sides, "laden_days", "at_once", "at_last", *terms))
 
     def lead(days: str) -> str:
         return f"(worth * exp(decay * {days}) - daily_hire * {days} - hurdle)"
@@ -106,7 +115,7 @@ def breakeven_laden_days(priced_sides: DataFrame, max_days: float = 120.0) -> Da
     def improve(days: str) -> str:
         return f"{days} - {lead(days)} / (worth * decay * exp(decay * {days}) - daily_hire)"
 
-    status = f"""CASE WHEN {lead("0")} <= 0 THEN 'never' WHEN {lead(f"{max_days}D")} >= 0 THEN 'always'
+    status = """CASE WHEN at_once <= netback_europe THEN 'never' WHEN at_last >= netback_europe THEN 'always'
         ELSE 'solved' END"""
     judged = define(define(arbs, hurdle="fixed + netback_europe"), status=status)
     solving = define(judged, guess=f"CASE WHEN status = 'solved' THEN IF(worth > 0, 0D, {max_days}D) END")

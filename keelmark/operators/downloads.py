@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmark.conventions import FILE_SUFFIX, FREIGHT, FX, FX_FILE_NAME, FX_SYMBOL, LNG
-from keelmark.frames import define, define_once
+from keelmark.frames import define, define_once, fits_broadcast
 from keelmark.functions import clock, lines, symbols
+from keelmark.operators.skew import salted_join
 from keelmark.schemas import REFUSED_FILES
 
 # Tests on a file's folder and name. Only loadable files are input to a load; all others are ignored.
@@ -34,10 +35,11 @@ def identify_files(files: DataFrame, products: DataFrame) -> DataFrame:
     """Read each contract file's name.
 
     Adds ``status`` ('ok', 'bad_symbol' or 'wrong_folder'; null for other files) and, where it is 'ok',
-    ``product``, ``delivery_month``, ``cutoff_date``, ``settle_zone`` and ``settle_minute``.
+    ``product``, ``delivery_month``, ``cutoff_date``, ``settle_zone`` and ``settle_minute``. The files of a
+    much-downloaded product are split over tasks.
     """
     known = products.withColumnRenamed("folder", "home_folder")
-    joined = define(files, product=symbols.symbol_product(FILE_STEM)).join(known, "product", "left")
+    joined = salted_join(define(files, product=symbols.symbol_product(FILE_STEM)), known, ["product"], "left")
     joined = define(joined, is_symbol=symbols.is_symbol(FILE_STEM), delivery_month=symbols.symbol_month(FILE_STEM))
     joined = define(
         joined,
@@ -78,10 +80,21 @@ def typed_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def price_lines(files: DataFrame) -> DataFrame:
-    """``typed_lines`` of each download once, however often it is listed."""
-    once = files.where(IS_CSV).select("file_id", "file_name", "body").distinct()
-    return typed_lines(once).drop("file_name")
+def price_lines(files: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """``typed_lines`` of each download once, however often it is listed.
+
+    ``repeated_ids`` comes from ``listed_twice``. If it is small enough to broadcast, only those files are shuffled.
+    """
+    texts = files.where(IS_CSV).select("file_id", "file_name", "body")
+    if fits_broadcast(repeated_ids):
+        single, repeated = (texts.join(F.broadcast(repeated_ids), "file_id", how) for how in ("anti", "semi"))
+        return typed_lines(single.union(repeated.distinct())).drop("file_name")
+    return typed_lines(texts.distinct()).drop("file_name")
+
+
+def listed_twice(listing: DataFrame) -> DataFrame:
+    """The ``file_id`` of each download that is listed more than once. No text is read."""
+    return listing.groupBy("file_id").count().where("count > 1").select("file_id")
 
 
 def with_content(files: DataFrame, readable: str = "true") -> DataFrame:
@@ -114,7 +127,7 @@ def _verdict() -> Column:
 
 
 def judge_files(files: DataFrame, products: DataFrame) -> DataFrame:
-    """Put every file, batch or streaming, through all load gates. One bad line refuses the whole file.
+    """Put every file through all load gates. One bad line refuses the whole file.
 
     ``verdict`` names the first gate that fails. Accepted files carry their lines as the parallel arrays
     ``dates`` and ``settles``, and their ``utc_offset`` if it is the same for all. Only refused files keep their

@@ -7,18 +7,18 @@ at most one row per side and day, so windows over a pair are bounded by the cale
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keelmark.conventions import STANDARD, Assumptions
-from keelmark.frames import define, expressions
+from keelmark.frames import define, expressions, local_table
 from keelmark.functions.economics import COST_COLUMNS, better_basin
 from keelmark.operators import alignment, panel
 from keelmark.operators.alignment import Market
 from keelmark.operators.skew import salted_join
 from keelmark.prices import Prices
+from keelmark.schemas import SCENARIOS
 
 SIDES = ("asia", "europe")
 COMPONENTS = ("dest_price_usd_mmbtu", *COST_COLUMNS, "netback_usd_mmbtu")
@@ -29,6 +29,15 @@ def _routes_by_side(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("pair_id", "stack(2, 'asia', asia_route, 'europe', europe_route) AS (side, route)")
 
 
+def _paired_routes(pairs: DataFrame, routes: DataFrame) -> DataFrame:
+    return salted_join(_routes_by_side(pairs), routes, ["route"])
+
+
+def pairs_with(pairs: DataFrame, routes: DataFrame) -> DataFrame:
+    """The pairs that have one of ``routes`` on either side."""
+    return pairs.join(_paired_routes(pairs, routes.select("route")), "pair_id", "left_semi")
+
+
 def priced_sides(
     pairs: DataFrame, routes: DataFrame, market: Market, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
@@ -36,8 +45,7 @@ def priced_sides(
 
     A route in many pairs is priced once for each, which costs less than shuffling its daily rows to them.
     """
-    paired_routes = _routes_by_side(pairs).join(routes, "route")
-    return panel.price(alignment.match_routes(paired_routes, market, assumptions, "pair_id"))
+    return panel.price(alignment.match_routes(_paired_routes(pairs, routes), market, assumptions, "pair_id"))
 
 
 def stored_sides(pairs: DataFrame, netback_panel: DataFrame) -> DataFrame:
@@ -133,22 +141,18 @@ def routing_summary(pairs: DataFrame, arbs: DataFrame) -> DataFrame:
     return everyone.fillna(0, ["asia_dates", "europe_dates", "shared_dates", "flips"])
 
 
-def scenario_decisions(
-    pairs: DataFrame, routes: DataFrame, prices: Prices, scenarios: Mapping[str, Assumptions]
-) -> DataFrame:
-    """How often each scenario sends a pair's cargo the other way than the standard assumptions do."""
-    variants = list(dict.fromkeys([STANDARD, *scenarios.values()]))
-    paired_routes = _routes_by_side(pairs).join(routes, "route")
-    sides = panel.priced_scenarios(paired_routes, prices, dict(enumerate(variants)), "pair_id")
-
-    def arb_under(assumptions: Assumptions) -> str:
-        netback = f"IF(scenario = {variants.index(assumptions)}, netback_usd_mmbtu, NULL)"
-        return f"{_of_side('asia', netback)} - {_of_side('europe', netback)}"
-
-    arbs = ", ".join(map(arb_under, scenarios.values())) or "double(NULL)"
-    wide = sides.groupBy("pair_id", "trade_date").agg(*expressions(standard=arb_under(STANDARD), arbs=f"array({arbs})"))
-    compared = wide.selectExpr("pair_id", "standard", "posexplode(arbs) AS (position, arb)").dropna()
-    counts = compared.groupBy("pair_id", "position").agg(
+def scenario_decisions(pairs: DataFrame, routes: DataFrame, prices: Prices, scenarios: DataFrame) -> DataFrame:
+    """How often each scenario sends a pair's cargo the other way than the standard assumptions do.
+
+    Those are priced along with the scenarios, as one more that has no name.
+    """
+    standard = local_table(pairs.sparkSession, [(None, *astuple(STANDARD))], SCENARIOS.ddl)
+    sides = panel.priced_scenarios(_paired_routes(pairs, routes), prices, scenarios.unionByName(standard), "pair_id")
+    arb = " - ".join(_of_side(side, "netback_usd_mmbtu") for side in SIDES)
+    arbs = sides.groupBy("pair_id", "trade_date", "scenario").agg(*expressions(arb=arb))
+    compared = define(arbs, standard="max(IF(scenario IS NULL, arb, NULL)) OVER (PARTITION BY pair_id, trade_date)")
+    both = compared.where("scenario IS NOT NULL AND arb IS NOT NULL AND standard IS NOT NULL")
+    return both.groupBy("scenario", "pair_id").agg(
         *expressions(
             compared_dates="count(*)",
             to_asia="count_if(standard <= 0 AND arb > 0)",
@@ -157,5 +161,3 @@ def scenario_decisions(
             mean_scenario_arb="avg(arb)",
         )
     )
-    name = F.get(F.lit(list(scenarios)).cast("array<string>"), "position")
-    return counts.select(name.alias("scenario"), "*").drop("position")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from keelmark.frames import define
 from keelmark.functions import clock, economics
 from keelmark.operators import alignment, downloads
 from keelmark.operators.alignment import Market
-from keelmark.operators.voyages import Calendar, plan_scenarios, plan_voyages
+from keelmark.operators.voyages import Calendar, plan_timetables, plan_voyages, under_scenarios
 from keelmark.prices import Prices
 from keelmark.schemas import PANEL
 
@@ -42,25 +41,19 @@ def netback_panel(routes: DataFrame, prices: Prices, assumptions: Assumptions =
     return priced_routes(routes, prices, assumptions).select(PANEL.columns)
 
 
-def priced_scenarios(
-    routes: DataFrame, prices: Prices, scenarios: Mapping[str | int, Assumptions], cluster_by: str | None = None
-) -> DataFrame:
-    """``priced_routes`` under every ``scenario``, in one pass over the prices.
+def priced_scenarios(routes: DataFrame, prices: Prices, scenarios: DataFrame, cluster_by: str = "route") -> DataFrame:
+    """``priced_routes`` under every row of ``scenarios``, in one pass over the prices. Reads ``scenarios`` at once.
 
     Scenarios that keep the same timetable need the same contracts, so books are joined once per timetable.
     """
-    carry_days = max((terms.tolerance_days for terms in scenarios.values()), default=0)
-    timetables = {
-        f"{terms.load_day}+{terms.detour_days}": Assumptions(load_day=terms.load_day, detour_days=terms.detour_days)
-        for terms in scenarios.values()
-    }
-    booking = alignment.book_voyages(plan_scenarios(routes, timetables), Market.of(prices), carry_days, cluster_by)
-    booked = booking.months.withColumnRenamed("scenario", "timetable").drop(*asdict(STANDARD), "months_ahead")
-    months = plan_scenarios(booked, scenarios).where("timetable = concat(load_day, '+', detour_days)")
-    return price(alignment.match_days(booking._replace(months=months)))
-
-
-def scenario_panels(routes: DataFrame, prices: Prices, scenarios: Mapping[str, Assumptions]) -> DataFrame:
+    carry_days, least_cargo = scenarios.agg(F.max("tolerance_days"), F.min("cargo_mmbtu")).first()
+    if least_cargo is not None and not least_cargo > 0:
+        raise ValueError(f"cargo_mmbtu must be above zero, not {least_cargo}")
+    booking = alignment.book_voyages(plan_timetables(routes, scenarios), Market.of(prices), carry_days or 0, cluster_by)
+    return price(alignment.match_days(booking._replace(months=under_scenarios(booking.months, scenarios))))
+
+
+def scenario_panels(routes: DataFrame, prices: Prices, scenarios: DataFrame) -> DataFrame:
     """Each route's netback by scenario and date. A longer voyage may sell against a later contract."""
     priced = priced_scenarios(routes, prices, scenarios)
     return priced.select("scenario", "route", "trade_date", "dest_contract", *_OUTCOME)

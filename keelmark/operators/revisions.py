@@ -42,10 +42,9 @@ def version_history(files: DataFrame, products: DataFrame) -> DataFrame:
     One name can account for a large share of all downloads. Files are therefore cut into even stretches of
     landing order; repeats collapse within each stretch first, and only what is left meets per price.
     """
-    ordered = files.distinct().repartitionByRange(
-        shuffle_partitions(files.sparkSession), "file_name", "landed_at", "file_id"
-    )
-    once = ordered.withColumn("stretch", F.spark_partition_id())
+    ordered = files.repartitionByRange(shuffle_partitions(files.sparkSession), "file_name", "landed_at", "file_id")
+    # The two listings of a download fall in the same range, so dropping one needs no shuffle of its own.
+    once = ordered.distinct().withColumn("stretch", F.spark_partition_id())
     lines = downloads.accepted_lines(downloads.judge_files(once, products)).selectExpr(
         f"{downloads.FILE_STEM} AS series", "trade_date", "stretch", "landed_at", "file_id", "settle", "1L AS sightings"
     )

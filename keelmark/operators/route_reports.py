@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from keelmark.conventions import FREIGHT, LNG, MMBTU_PER_MWH, STANDARD
 from keelmark.frames import define, expressions
 from keelmark.functions import economics
-from keelmark.functions.symbols import month_of
+from keelmark.functions.symbols import month_of, symbol_product
+from keelmark.operators.skew import hot_keys, salted_join
+from keelmark.operators.voyages import legs_per_product
 
 ROUTE_HISTORY = "PARTITION BY route ORDER BY trade_date"
 
-# One origin can hold a large share of all routes, so its routes first compete in this many heats.
-RANKING_HEATS = 64
-
 
 def staleness_histogram(panel: DataFrame) -> DataFrame:
     """How many of each route's rows have an oldest price of each age."""
@@ -42,10 +41,19 @@ def latest_per_route(panel: DataFrame) -> DataFrame:
     return define(newest_rows(panel), netback_usd_mmbtu="round(netback_usd_mmbtu, 3)")
 
 
-def best_destination(priced: DataFrame) -> DataFrame:
-    """Each origin's best route on each date and its lead over the next. Ties go to the first name."""
-    entrants = define(priced.where("origin IS NOT NULL"), heat=f"pmod(hash(route), {RANKING_HEATS})")
-    heat = "PARTITION BY origin, trade_date, heat ORDER BY netback_usd_mmbtu DESC, route"
+def with_heats(routes: DataFrame) -> DataFrame:
+    """The routes that have an origin, each with the ``heat`` it first competes in. A large origin has several."""
+    entrants = routes.where("origin IS NOT NULL")
+    sized = entrants.join(F.broadcast(hot_keys(entrants.groupBy("origin").count())), "origin", "left")
+    return define(sized, heat="xxhash64(origin, pmod(hash(route), _shards))").drop("_shards")
+
+
+def best_destination(entrants: DataFrame) -> DataFrame:
+    """Each origin's best route on each date and its lead over the next. Ties go to the first name.
+
+    ``entrants`` are priced routes ``with_heats``. Clustered by heat, only each heat's best two are ever shuffled.
+    """
+    heat = "PARTITION BY heat, trade_date, origin ORDER BY netback_usd_mmbtu DESC, route"
     whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     placed = define(entrants, place=f"row_number() OVER ({heat})", entrants=f"count(*) OVER ({heat} {whole})")
     finals = (
@@ -173,18 +181,21 @@ def fx_lag_cost(priced: DataFrame, fx: DataFrame) -> DataFrame:
     )
 
 
-def spike_exposure(priced: DataFrame, spikes: DataFrame) -> DataFrame:
+def spike_exposure(priced: DataFrame, routes: DataFrame, spikes: DataFrame) -> DataFrame:
     """One row per route, date and leg that is priced off one of ``screens.price_spikes``.
 
-    ``netback_error`` is the netback less what it would be with the spike's local median in its place.
+    ``netback_error`` is the netback less what it would be with the spike's local median in its place. The rows
+    of a product that many ``routes`` use are split over tasks.
     """
     legs = f"""stack(2,
-        'dest', '{LNG}', dest_contract, dest_price_date, conversion * delivered,
-        'freight', '{FREIGHT}', freight_contract, freight_price_date, -hire_days / cargo_mmbtu
-    ) AS (leg, market, contract, price_date, sensitivity)"""
+        'dest', '{LNG}', dest_product, dest_contract, dest_price_date, conversion * delivered,
+        'freight', '{FREIGHT}', freight_product, freight_contract, freight_price_date, -hire_days / cargo_mmbtu
+    ) AS (leg, market, product, contract, price_date, sensitivity)"""
     converted = define(priced, conversion=economics.usd_per_mmbtu("1D", "eurusd"))
     used = converted.selectExpr("route", "trade_date", "netback_usd_mmbtu", legs)
-    exposed = used.join(spikes.withColumnRenamed("trade_date", "price_date"), ["contract", "price_date", "market"])
+    suspects = define(spikes, product=symbol_product("contract")).withColumnRenamed("trade_date", "price_date")
+    print_key = ["contract", "price_date", "market", "product"]
+    exposed = salted_join(used, suspects, print_key, sizes=legs_per_product(routes))
     return exposed.selectExpr(
         "route",
         "trade_date",

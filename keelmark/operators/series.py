@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keelmark.conventions import FREIGHT, LNG, STANDARD
 from keelmark.frames import dated_in, define, expressions
 from keelmark.functions.symbols import month_number
+from keelmark.operators.skew import salted_join
 
 CONTRACT_HISTORY = "PARTITION BY contract, market ORDER BY trade_date"
 TRADING_DAYS_PER_YEAR = 252
@@ -38,13 +39,11 @@ def contracts_per_product(futures: DataFrame) -> DataFrame:
 def contract_strips(futures: DataFrame, products: DataFrame) -> DataFrame:
     """Every print with its unit, its place in its contract's history and that history's length."""
     numbered = define(
-        futures,
+        salted_join(futures, products.select("product", "unit"), ["product"], "left"),
         bar_no=f"row_number() OVER ({CONTRACT_HISTORY})",
         bars=f"int(count(*) OVER ({CONTRACT_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))",
     )
-    return numbered.join(products.select("product", "unit"), "product", "left").select(
-        "market", "product", "unit", "contract", "bar_no", "bars", "trade_date", "settle"
-    )
+    return numbered.select("market", "product", "unit", "contract", "bar_no", "bars", "trade_date", "settle")
 
 
 def curve_snapshots(futures: DataFrame, routes: DataFrame, dates: Iterable[date]) -> DataFrame:

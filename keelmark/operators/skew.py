@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from keelmark.frames import define, fits_broadcast, shuffle_partitions
 
 # Shards are hashed to partitions, so some meet. This many to a mean partition keeps the fullest under twice the mean.
-SHARDS_PER_PARTITION = 8
+SHARDS_PER_PARTITION = 16
 
 
-def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``keys`` whose ``count`` in ``sizes`` is too large a share for one shard, each with its ``_shards``.
+def hot_keys(sizes: DataFrame) -> DataFrame:
+    """The keys whose ``count`` in ``sizes`` is too large a share for one shard, each with its ``_shards``.
 
     Shares add up to one, so there are fewer such keys than ``SHARDS_PER_PARTITION`` times the shuffle partitions.
     """
     all_shards = SHARDS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
     share = F.try_divide("count", sizes.agg(F.sum("count")).scalar())
     shards = F.least(F.ceil(share * all_shards), F.col("count")).cast("int")
-    return sizes.select(*keys, shards.alias("_shards")).where("_shards > 1")
+    return sizes.withColumn("_shards", shards).drop("count").where("_shards > 1")
 
 
 def sharded_join(
@@ -33,13 +33,14 @@ def sharded_join(
     way, and its rows in ``other`` are copied to every shard. All other rows are shuffled once, as usual.
 
     ``sizes`` has one row per key with its ``count``, and saves the pass that counts them. It only steers the
-    split, so it may come from a deterministic sample or leave out small keys.
+    split, so it may come from a deterministic sample, leave out small keys or count by only some of ``keys``.
     """
-    keys = list(keys)
-    hot = F.broadcast(hot_keys(skewed.groupBy(*keys).count() if sizes is None else sizes, keys))
+    sizes = skewed.groupBy(*keys).count() if sizes is None else sizes
+    counted = [key for key in keys if key in sizes.columns]
+    hot = F.broadcast(hot_keys(sizes.select(*counted, "count")))
     hashable = ", ".join(f"`{name}`" for name, kind in skewed.dtypes if "map<" not in kind)
-    dealt = define(skewed.join(hot, keys, "left"), _shard=f"nvl2(_shards, pmod(hash({hashable}), _shards), 0)")
-    copied = define(other.join(hot, keys, "left"), _shard="explode(sequence(0, coalesce(_shards, 1) - 1))")
+    dealt = define(skewed.join(hot, counted, "left"), _shard=f"nvl2(_shards, pmod(hash({hashable}), _shards), 0)")
+    copied = define(other.join(hot, counted, "left"), _shard="explode(sequence(0, coalesce(_shards, 1) - 1))")
     return dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"], how).drop("_shard")
 
 

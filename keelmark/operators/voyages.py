@@ -6,15 +6,21 @@ depend on the trade month alone, so they are chosen and joined once a month rath
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelmark.conventions import STANDARD, Assumptions
-from keelmark.frames import define, one_row_each, shuffle_partitions, single_row
+from keelmark.conventions import FREIGHT, FX, FX_SYMBOL, LNG, STANDARD, Assumptions
+from keelmark.frames import define, shuffle_partitions, single_row
 from keelmark.functions import clock, economics, symbols
+from keelmark.operators.skew import salted_join
+
+# The assumptions that decide which contracts a voyage needs. Both are numbers of days, so there are few timetables.
+TIMETABLE = ("load_day", "detour_days")
+
+_AT_SEA = "laden_days + IF(canal_usd > 0, detour_days, 0)"
+_ARRIVAL_DAYS = f"load_day - 1 + {_AT_SEA}"
 
 
 def plan_voyages(routes: DataFrame, assumptions: Assumptions = STANDARD, horizon_months: int = 1) -> DataFrame:
@@ -26,21 +32,33 @@ def plan_voyages(routes: DataFrame, assumptions: Assumptions = STANDARD, horizon
     return _with_sailing_terms(define(routes, **terms, months_ahead=ahead))
 
 
-def plan_scenarios(routes: DataFrame, scenarios: Mapping[str | int, Assumptions]) -> DataFrame:
-    """A voyage for each route and ``scenario``, loading in the next month."""
-    if not scenarios:
-        return plan_scenarios(routes, {"": STANDARD}).limit(0)
-    terms = ({"scenario": name, **asdict(assumptions)} for name, assumptions in scenarios.items())
-    return _with_sailing_terms(routes.select("*", one_row_each(terms), F.expr("1 AS months_ahead")))
+def plan_timetables(routes: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """A voyage, loading in the next month, for each route and each ``TIMETABLE`` that some scenario keeps."""
+    timetables = scenarios.select(F.collect_set(F.struct(*TIMETABLE))).scalar()
+    voyages = routes.withColumn("timetables", timetables).select(*routes.columns, F.inline("timetables"))
+    return define(voyages, months_ahead="1", arrival_days=_ARRIVAL_DAYS)
+
+
+def under_scenarios(voyages: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Rows that came from ``plan_timetables``, each once for every scenario that keeps its timetable."""
+    # Every timetable has the same number of voyages, so there is no need to count them.
+    sizes = scenarios.select(*TIMETABLE).distinct().withColumn("count", F.lit(1 << 30))
+    return _with_sailing_terms(salted_join(voyages, scenarios, TIMETABLE, sizes=sizes))
+
+
+def legs_per_product(routes: DataFrame) -> DataFrame:
+    """The ``count`` of routes that take a price from each ``market`` and ``product``."""
+    legs = f"""stack(3, '{LNG}', dest_product, '{FREIGHT}', freight_product, '{FX}', IF(needs_fx, '{FX_SYMBOL}', NULL))
+        AS (market, product)"""
+    return routes.selectExpr(legs).dropna().groupBy("market", "product").count()
 
 
 def _with_sailing_terms(voyages: DataFrame) -> DataFrame:
-    at_sea = "laden_days + IF(canal_usd > 0, detour_days, 0)"
     return define(
         voyages,
-        arrival_days=f"load_day - 1 + {at_sea}",
-        delivered=economics.delivered_share(at_sea),
-        hire_days=economics.hire_days(at_sea),
+        arrival_days=_ARRIVAL_DAYS,
+        delivered=economics.delivered_share(_AT_SEA),
+        hire_days=economics.hire_days(_AT_SEA),
     )
 
 
@@ -54,7 +72,7 @@ class Calendar:
     def __init__(self, dated: DataFrame) -> None:
         self._spark = dated.sparkSession
         dates = "collect_set(trade_date)"
-        months = f"array_distinct(transform({dates}, day -> trunc(day, 'month')))"
+        months = f"sort_array(array_distinct(transform({dates}, day -> trunc(day, 'month'))))"
         self._arrays = dated.selectExpr(f"struct({dates} AS dates, {months} AS months)").scalar()
 
     def _fan_out(self, frame: DataFrame, name: str, array: str) -> DataFrame:
@@ -77,6 +95,14 @@ class Calendar:
         """Every row of ``frame`` once per ``trade_month``."""
         return self._fan_out(frame, "trade_month", "months")
 
+    def group_by_month(self, frame: DataFrame, spread_by: str) -> DataFrame:
+        """``frame`` in even partitions of few values of ``trade_month`` each, without sampling it as a range would."""
+        partitions = shuffle_partitions(self._spark)
+        earlier_months = "array_position(months, trade_month) - 1"
+        partition = f"int((({earlier_months}) * {partitions} + pmod(hash({spread_by}), {partitions})) DIV size(months))"
+        placed = define(frame.withColumn("months", self._arrays["months"]), partition=partition).drop("months")
+        return placed.repartitionById(partitions, "partition").drop("partition")
+
 
 def voyage_months(voyages: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per voyage and ``trade_month``, with its two months and its two contracts."""

@@ -9,6 +9,7 @@ from keelmark.jobs import building, loading, refreshing, reviews
 from keelmark.operators import downloads, gates, revisions
 from keelmark.plans.common import judged, store_at
 from keelmark.schemas import MARKET_PRODUCTS, PANEL, PRICE_FILES, PRICE_TABLES
+from keelmark.sources.scratch import materialize
 from keelmark.sources.tables import Inputs
 
 
@@ -46,7 +47,8 @@ def load_fx_rates(spark: SparkSession, data_dir: str, *, target: str | None = No
 
 def parse_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every CSV download, strictly typed or marked as blank or unparseable."""
-    return downloads.price_lines(Inputs(spark, data_dir).files)
+    inputs = Inputs(spark, data_dir)
+    return downloads.price_lines(inputs.files, materialize(downloads.listed_twice(inputs.file_listing)))
 
 
 def contract_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def ordered_panel_export(spark: SparkSession, data_dir: str, *, target: str | No
 def scenario_netbacks(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Reprice every route and date under each scenario, and write each scenario to a folder of its own."""
     inputs, target = Inputs(spark, data_dir), target or scratch_folder(spark, "scenarios")
-    return exports.export_scenarios(inputs.routes, inputs.prices, inputs.scenarios(), target)
+    return exports.export_scenarios(inputs.routes, inputs.prices, inputs.scenarios, target)
 
 
 def forward_netback_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,9 @@ def latest_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route with the highest netback for each origin and date, and its lead over the runner-up."""
-    return route_reports.best_destination(priced(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    entrants = panel.priced_routes(route_reports.with_heats(inputs.routes), inputs.prices, cluster_by="heat")
+    return route_reports.best_destination(entrants)
 
 
 def netback_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +149,9 @@ def netback_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel rows that rest on a suspected mistyped price, and how far it moved each netback."""
-    return route_reports.spike_exposure(priced(spark, data_dir), screens.price_spikes(Inputs(spark, data_dir).futures))
+    inputs = Inputs(spark, data_dir)
+    spikes = materialize(screens.price_spikes(inputs.futures))
+    return route_reports.spike_exposure(priced(spark, data_dir), inputs.routes, spikes)
 
 
 def route_exposure_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keelmark.conventions import ROTTERDAM_ROUTE, TOKYO_ROUTE
 from keelmark.jobs import reviews
 from keelmark.operators import decisions, pairs
+from keelmark.operators.panel import netback_panel
 from keelmark.plans.common import arbs, priced, sides, store_at
 from keelmark.schemas import PANEL
 from keelmark.sources import views
@@ -21,8 +24,9 @@ def arb_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_arb(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``v_netback_arb`` over the panel: a US Gulf cargo in Tokyo against Rotterdam, by date."""
-    route_pairs = Inputs(spark, data_dir).pairs
-    return views.create_view("v_netback_arb", views.BENCHMARK_ARB_VIEW, priced(spark, data_dir), route_pairs)
+    inputs = Inputs(spark, data_dir)
+    panel = netback_panel(inputs.routes.where(F.col("route").isin(TOKYO_ROUTE, ROTTERDAM_ROUTE)), inputs.prices)
+    return views.create_view("v_netback_arb", views.BENCHMARK_ARB_VIEW, panel, inputs.pairs)
 
 
 def routing_report(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -69,7 +73,7 @@ def recent_flips(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_decision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each scenario would send a pair's cargo the other way."""
     inputs = Inputs(spark, data_dir)
-    return pairs.scenario_decisions(inputs.pairs, inputs.routes, inputs.prices, inputs.scenarios())
+    return pairs.scenario_decisions(inputs.pairs, inputs.routes, inputs.prices, inputs.scenarios)
 
 
 def breakeven_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from keelmark import schemas
-from keelmark.conventions import BENCHMARK_PRODUCTS, BENCHMARK_ROUTES, ROTTERDAM_ROUTE, TOKYO_ROUTE, Assumptions
+from keelmark.conventions import BENCHMARK_PRODUCTS, BENCHMARK_ROUTES, ROTTERDAM_ROUTE, TOKYO_ROUTE
 from keelmark.frames import local_table
 from keelmark.prices import Prices, all_futures
 from keelmark.schemas import Table
 
-# Scenarios are parameters, and each one multiplies the whole panel. Price more than this in several runs.
-MAX_SCENARIOS = 1_000
-
 # Splits of equal size differ in how much text they hold. With this many to a core, that evens out.
 _SPLITS_PER_CORE = 2
 
@@ -70,11 +67,9 @@ class Inputs:
         """The downloads, ready to be parsed on every core."""
         return use_all_cores(self.read(schemas.PRICE_FILES), "file_id")
 
-    def scenarios(self) -> dict[str, Assumptions]:
-        rows = [row.asDict() for row in self.read(schemas.SCENARIOS).take(MAX_SCENARIOS + 1)]
-        if len(rows) > MAX_SCENARIOS:
-            raise ValueError(f"more than {MAX_SCENARIOS} scenarios: price them in several runs")
-        return {row.pop("scenario"): Assumptions(**row) for row in rows}
+    @property
+    def scenarios(self) -> DataFrame:
+        return self.read(schemas.SCENARIOS)
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:

@@ -12,24 +12,44 @@ from keelmark.frames import session_with
 from keelmark.schemas import PANEL, ROUTE_PAIRS
 from keelmark.sources.store import Snapshot, Store
 
+# A route in many pairs has its panel rows copied to shards and its pairs dealt over them, at least four to a shard.
+# Shards go by a route's share of 16,384, so fewer routes than that are ever broadcast as hot.
 ARB_SPREAD_VIEW = """
+WITH sides AS (
+    SELECT pair_id, stack(2, true, asia_route, false, europe_route) AS (to_asia, route) FROM {route_pairs}
+), shards AS (
+    SELECT route, ceil(sides / greatest((SELECT count(*) FROM sides) / 16384, 4)) AS shards
+    FROM (SELECT route, count(*) AS sides FROM sides GROUP BY route)
+), hot AS (
+    SELECT * FROM shards WHERE shards > 1
+), dealt AS (
+    SELECT /*+ BROADCAST(hot) */ pair_id, to_asia, route, pmod(hash(pair_id), coalesce(shards, 1)) AS shard
+    FROM sides LEFT JOIN hot USING (route)
+), copied AS (
+    SELECT /*+ BROADCAST(hot) */ route, trade_date, netback_usd_mmbtu,
+        explode(sequence(0, coalesce(shards, 1) - 1)) AS shard
+    FROM {netback_panel} LEFT JOIN hot USING (route)
+)
 SELECT pair_id, trade_date, netback_asia, netback_europe, netback_asia - netback_europe AS arb_usd_mmbtu
 FROM (
     SELECT pair_id, trade_date,
         max(IF(to_asia, netback_usd_mmbtu, NULL)) AS netback_asia,
         max(IF(to_asia, NULL, netback_usd_mmbtu)) AS netback_europe
-    FROM (SELECT pair_id, stack(2, true, asia_route, false, europe_route) AS (to_asia, route) FROM {route_pairs})
-    JOIN {netback_panel} USING (route)
+    FROM dealt JOIN copied USING (route, shard)
     GROUP BY pair_id, trade_date
 )
 """
 
 BENCHMARK_ARB_VIEW = f"""
 SELECT trade_date, netback_tokyo, netback_rotterdam, netback_tokyo - netback_rotterdam AS arb_usd_mmbtu
-FROM (SELECT trade_date, netback_usd_mmbtu AS netback_tokyo FROM {{netback_panel}} WHERE route = '{TOKYO_ROUTE}')
-FULL JOIN (
-    SELECT trade_date, netback_usd_mmbtu AS netback_rotterdam FROM {{netback_panel}} WHERE route = '{ROTTERDAM_ROUTE}'
-) USING (trade_date)
+FROM (
+    SELECT trade_date,
+        max(netback_usd_mmbtu) FILTER (WHERE route = '{TOKYO_ROUTE}') AS netback_tokyo,
+        max(netback_usd_mmbtu) FILTER (WHERE route = '{ROTTERDAM_ROUTE}') AS netback_rotterdam
+    FROM {{netback_panel}}
+    WHERE route IN ('{TOKYO_ROUTE}', '{ROTTERDAM_ROUTE}')
+    GROUP BY trade_date
+)
 """
 
 # Published with every store that has a panel and pairs. The first compares every pair, the second the benchmarks.

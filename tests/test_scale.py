@@ -5,18 +5,23 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from keelmark import schemas
 from keelmark.cli import plans
-from keelmark.frames import local_table, session_with
-from keelmark.operators import alignment, exposure, pairs, panel, revisions
+from keelmark.frames import define, local_table, session_with, shuffle_partitions
+from keelmark.jobs.building import panel_tables
+from keelmark.operators import alignment, downloads, exposure, pairs, panel, revisions, route_reports
 from keelmark.operators.ordering import number_rows
 from keelmark.operators.skew import salted_join
 from keelmark.sources.scratch import materialize
 from keelmark.sources.tables import Inputs
+from keelmark.sources.views import ARB_SPREAD_VIEW
 from tests.compare import assert_same, expected, values
+from tests.odd_market import anchor, write_tables
 
 LAZY_PLANS = (
     "aligned_prices",
@@ -72,6 +77,12 @@ def test_no_shuffle_follows_the_fan_out_to_days(spark, odd_dir, explain, name, k
     assert last_shuffle.startswith(f"hashpartitioning({key}")
 
 
+def test_only_the_best_two_of_each_heat_are_shuffled(spark, odd_dir, explain):
+    _, before_last_shuffle, earlier = explain(plans()["best_destination"](spark, odd_dir)).split(" Exchange ")[:3]
+    assert re.search(r"Filter \(place#\d+ <= 2\)[\s\S]*BroadcastHashJoin \[trade_month", before_last_shuffle)
+    assert earlier.startswith("hashpartitioning(heat")
+
+
 def test_scans_read_only_what_they_need(spark, odd_dir, explain):
     assert "body" not in explain(plans()["contract_catalog"](spark, odd_dir))
     assert explain(plans()["knowable_at_audit"](spark, odd_dir)).count("PushedFilters: [In(trade_date") == 3
@@ -97,8 +108,97 @@ def test_a_salted_join_spreads_a_key_that_holds_a_third_of_the_rows(cluster_like
     other = cluster_like.range(0, 40_000, 2).selectExpr("id % 20000 AS key", "id AS other_id")
     joined = salted_join(skewed, other, ["key"], how)
     assert_same(joined, skewed.join(other, "key", how))
-    sizes = Counter(values(joined, "spark_partition_id()"))
-    assert max(sizes.values()) < 0.15 * sizes.total()
+    assert_even(joined)
+
+
+def assert_even(frame) -> None:
+    """No task of the plan's last stage gives more than twice the mean number of rows."""
+    sizes = Counter(values(frame, "spark_partition_id()"))
+    assert max(sizes.values()) <= 2 * sizes.total() / shuffle_partitions(frame.sparkSession)
+
+
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory):
+    """A market in which a third of the files, of the routes and of the pairs' sides have one key."""
+    day, landed, tables = date(2024, 1, 2), anchor(date(2024, 1, 2)), {}
+
+    def skewed(number: int) -> int:
+        return number % 3 and number % 1_000
+
+    tables[schemas.MARKET_PRODUCTS] = [(f"P{n}", "lng", "USD/MMBtu", "UTC", 600, 0, 0) for n in range(1_000)]
+    tables[schemas.PRICE_FILES] = [(n, "lng", f"P{skewed(n)}G2024.csv", landed, f"{day},{n}\n") for n in range(3_000)]
+    tables[schemas.ROUTES] = [(f"r{n}", *[f"P{skewed(n)}"] * 2, 5, 0, 0, False, "port", None) for n in range(1_000)]
+    tables[schemas.ROUTE_PAIRS] = [(n, f"r{skewed(n)}", f"r{skewed(n + 1)}") for n in range(3_000)]
+    tables[schemas.LNG_FUTURES] = tables[schemas.FREIGHT_FUTURES] = [
+        (f"P{n}", f"P{n}G2024", date(2024, 2, 1), day, landed, 10.0 + n) for n in range(1_000)
+    ]
+    return write_tables(tmp_path_factory.mktemp("hot"), tables | {schemas.FX_RATES: [], schemas.SCENARIOS: []})
+
+
+def judged_files(inputs):
+    return downloads.judge_files(inputs.files, inputs.products).select("file_id", "verdict")
+
+
+def paired_routes(inputs):
+    return pairs._paired_routes(inputs.pairs, inputs.routes)
+
+
+def stored_sides(inputs):
+    return pairs.stored_sides(inputs.pairs, materialize(panel.netback_panel(inputs.routes, inputs.prices)))
+
+
+def joined_in_the_view(inputs):
+    steps, _ = ARB_SPREAD_VIEW.split("\nSELECT")
+    rows = materialize(panel.netback_panel(inputs.routes, inputs.prices))
+    (join,) = re.findall("FROM dealt .*", ARB_SPREAD_VIEW)
+    return inputs.spark.sql(f"{steps} SELECT pair_id, route {join}", netback_panel=rows, route_pairs=inputs.pairs)
+
+
+def exposed_to_spikes(inputs):
+    spikes = materialize(inputs.futures.selectExpr("market", "contract", "trade_date", "settle", "1D AS local_median"))
+    return route_reports.spike_exposure(panel.priced_routes(inputs.routes, inputs.prices), inputs.routes, spikes)
+
+
+@pytest.mark.parametrize("join", [judged_files, paired_routes, stored_sides, joined_in_the_view, exposed_to_spikes])
+def test_a_key_with_a_third_of_the_rows_is_split_and_changes_no_row(spark, cluster_like, hot_dir, join):
+    split = join(Inputs(cluster_like, hot_dir))
+    assert_even(split)
+    assert_same(split, join(Inputs(spark, hot_dir)))
+
+
+def test_the_feed_health_stream_splits_a_hot_product(cluster_like, hot_dir, monkeypatch):
+    judge, batches = downloads.judge_files, []
+
+    def checked(files, products):
+        batches.append(judge(files, products))
+        assert_even(batches[-1])
+        return batches[-1]
+
+    monkeypatch.setattr(downloads, "judge_files", checked)
+    assert_same(plans()["stream_feed_health"](cluster_like, hot_dir), expected("stream_feed_health", hot_dir))
+    assert batches
+
+
+def test_no_work_is_repeated(spark, odd, explain):
+    assert "Join" not in explain(plans()["arb_spread"](spark, odd.folder))
+    route_scans = re.findall(r"FileScan parquet \[route.*", explain(plans()["benchmark_arb"](spark, odd.folder)))
+    assert route_scans and all("In(route" in scan for scan in route_scans)
+    assert explain(revisions.version_history(odd.read(schemas.PRICE_FILES), odd.products)).count(" Exchange ") == 3
+    lines = downloads.price_lines(odd.read(schemas.PRICE_FILES), materialize(downloads.listed_twice(odd.file_listing)))
+    _, shuffled = explain(lines).split(" Exchange ")
+    assert "LeftSemi" in shuffled and "LeftAnti" not in shuffled
+    with panel_tables(odd.routes, alignment.Market.of(odd.prices)) as tables:
+        assert "rangepartitioning" not in explain(tables[schemas.PANEL])
+        assert len(set(values(tables[schemas.PANEL], "spark_partition_id()", "trade_month"))) <= 7
+
+
+def test_a_thousand_and_one_scenarios_are_rows_like_any_others(odd):
+    base = odd.scenarios.where("scenario = 'base'")
+    many = define(define(base, n="explode(sequence(0, 1000))"), scenario="string(n)", canal_factor="n / 100").drop("n")
+    changes = pairs.scenario_decisions(odd.pairs.where("pair_id = 1"), odd.routes, odd.prices, many)
+    shifts = dict(values(changes, "int(scenario)", "mean_standard_arb - mean_scenario_arb"))
+    assert shifts == pytest.approx({n: (n / 100 - 1) / 3.5 for n in range(1_001)})
+    assert values(changes.where("scenario = '100'"), "to_asia", "to_europe") == [(0, 0)]
 
 
 def test_rows_are_numbered_across_many_files(cluster_like):
