@@ -91,7 +91,7 @@ def dated_in(column: str, dates: Iterable[date]) -> Column:
     if not days:
         return F.lit(False)
     if (days[-1] - days[0]).days < len(days):
-        return F.col(column).between(days[0], days[-1])
+        return F.expr(column).between(days[0], days[-1])
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
     return F.expr(f"{column} IN ({literals})")
 

@@ -127,15 +127,15 @@ def fx_available_at(day: str) -> Column:
     return anchor(f"date_add({day}, 1)")
 
 
-def _utc_date(instant: str) -> str:
+def utc_date_sql(instant: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_DAY})))"
 
 
 def utc_date(instant: str) -> Column:
-    return F.expr(_utc_date(instant))
+    return F.expr(utc_date_sql(instant))
 
 
 def first_anchored_date(instant: str) -> Column:
     """The first date whose anchor is at or after ``instant``."""
-    day = _utc_date(f"from_utc_timestamp({instant}, '{ANCHOR.zone}')")
+    day = utc_date_sql(f"from_utc_timestamp({instant}, '{ANCHOR.zone}')")
     return F.expr(f"date_add({day}, int({instant} > {_close_on(day, ANCHOR)}))")

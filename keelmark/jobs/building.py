@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
-from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from keelmark.conventions import STANDARD, Assumptions
 from keelmark.errors import LookAhead, NoInput
-from keelmark.frames import cached, concurrently, dated_in, define, shuffle_partitions
+from keelmark.frames import cached, concurrently, define
 from keelmark.jobs.loading import stage_prices
 from keelmark.operators import alignment, panel
 from keelmark.operators.alignment import Market
@@ -36,8 +35,7 @@ def panel_tables(
     first one raises ``LookAhead`` instead.
     """
     booking = alignment.book_routes(routes, market, assumptions)
-    by_month = booking.months.repartitionByRange(shuffle_partitions(routes.sparkSession), "trade_month", "route")
-    with cached(by_month) as months:
+    with cached(market.calendar.group_by_month(booking.months, "route")) as months:
         booking = booking._replace(months=months)
         late = define(alignment.lookahead_prices(booking), reason="concat(leg, ' price published after the anchor')")
         if strict and (example := late.first()):
@@ -67,35 +65,6 @@ def stage_views(draft: Draft, pairs: DataFrame) -> None:
     draft.manifest.views.update(ARB_VIEWS)
 
 
-def reached_dates(price_dates: Collection[date], tolerance_days: int) -> set[date]:
-    """The dates on which prices labelled with ``price_dates`` can be used."""
-    return {day + timedelta(age) for day in price_dates for age in range(tolerance_days + 1)}
-
-
-def source_dates(dates: Collection[date], tolerance_days: int) -> set[date]:
-    """The labels of the prices that can be used on ``dates``."""
-    return {day - timedelta(age) for day in dates for age in range(tolerance_days + 1)}
-
-
-def market_on(snapshot: Snapshot, dates: Collection[date], tolerance_days: int) -> Market:
-    """The market for just ``dates``, read from only the periods whose prices can reach them."""
-    return Market.of(snapshot.prices(source_dates(dates, tolerance_days)), dated_in("trade_date", dates))
-
-
-def reprice_dates(
-    draft: Draft,
-    routes: DataFrame,
-    dates: Collection[date],
-    assumptions: Assumptions = STANDARD,
-    *,
-    strict: bool = False,
-) -> None:
-    """Price ``dates`` afresh from the draft's prices. All other dates keep their rows."""
-    market = market_on(draft, dates, assumptions.tolerance_days)
-    with panel_tables(routes, market, assumptions, strict=strict) as tables:
-        draft.replace_all(tables, dates)
-
-
 def build_panel(
     store: Store,
     routes: DataFrame,

@@ -1,16 +1,18 @@
-"""Brings an existing store up to date with new downloads, touching only the dates they can reach."""
+"""Brings an existing store up to date with new downloads, touching only the routes and dates they can reach."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from keelmark.frames import cached, concurrently, dated_in, define, distinct_dates
-from keelmark.jobs.building import market_on, panel_tables, panel_terms, reached_dates, source_dates
+from keelmark.jobs.building import panel_terms
 from keelmark.jobs.loading import gated
+from keelmark.jobs.repricing import Reach, find_reach, replace_reached, repriced_tables, source_dates
 from keelmark.operators import downloads, revisions
 from keelmark.operators.asof import asof_join
 from keelmark.prices import Prices
@@ -43,26 +45,27 @@ def _store_dates(draft: Draft, prints: DataFrame, market: str, dates: Collection
     draft.replace(PRICE_TABLES[market], rows, dates)
 
 
-def _merge(draft: Draft, files: DataFrame, products: DataFrame, strict: bool) -> set[date]:
-    """Merge the downloads into the draft's price tables, and return the dates of the prices that changed."""
+@contextmanager
+def _merging(draft: Draft, files: DataFrame, products: DataFrame, strict: bool) -> Iterator[DataFrame]:
+    """Merge the downloads into the draft's price tables, and keep the prints that changed for the block."""
     with gated(files, products, strict=strict) as judged:
         stored = draft.prices(distinct_dates(downloads.accepted_lines(judged), "trade_date")).stacked()
         with cached(revisions.merge_prints(stored, downloads.latest_prints(judged))) as merged:
-            changed = dates_by_market(merged.where("outcome IN ('inserted', 'updated')"))
+            changed = merged.where("outcome IN ('inserted', 'updated')")
             concurrently(
                 draft.spark,
-                *(partial(_store_dates, draft, merged, market, dates) for market, dates in changed.items()),
+                *(partial(_store_dates, draft, merged, *dated) for dated in dates_by_market(changed).items()),
                 partial(draft.replace, PRICE_CHANGES, merged.where("outcome <> 'kept'")),
                 partial(draft.append, REFUSED_FILES, downloads.refused_files(judged)),
             )
-    return set().union(*changed.values())
+            yield changed
 
 
 def merge_downloads(store: Store, files: DataFrame, products: DataFrame, *, strict: bool = False) -> Snapshot:
     """Insert new prints and replace restated ones. An equal price keeps its stored row and instant."""
     draft = store.draft()
-    _merge(draft, files, products, strict)
-    return draft.publish()
+    with _merging(draft, files, products, strict):
+        return draft.publish()
 
 
 def merged_prices(snapshot: Snapshot) -> DataFrame:
@@ -78,28 +81,33 @@ def merged_prices(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _panel_with_settles(snapshot: Snapshot, dates: Collection[date], tolerance_days: int) -> DataFrame:
-    """The stored panel on ``dates``, with the destination settle as quoted, which the panel does not keep."""
-    rows = snapshot.read(PANEL, dates).where(dated_in("trade_date", dates))
-    prints = snapshot.read(LNG_FUTURES, source_dates(dates, tolerance_days))
+def _panel_with_settles(snapshot: Snapshot, reach: Reach, tolerance_days: int) -> DataFrame:
+    """The stored panel within ``reach``, with the destination settle as quoted, which the panel does not keep."""
+    rows = snapshot.read(PANEL, reach.dates).join(reach.routes, "route", "left_semi")
+    prints = snapshot.read(LNG_FUTURES, source_dates(reach.old_dates, tolerance_days))
     quotes = prints.selectExpr("contract AS dest_contract", "trade_date", "settle")
     matched = asof_join(rows, quotes, by=["dest_contract"], tolerance_days=tolerance_days)
     return define(matched, dest_settle="quote.settle")
 
 
 def refresh_panel(store: Store, files: DataFrame, products: DataFrame, *, strict: bool = False) -> Snapshot:
-    """Merge the downloads, reprice the dates that changed prices can reach and log the rows that changed.
+    """Merge the downloads, reprice the routes and dates that changed prices can reach and log the rows that changed.
 
     Routes and assumptions are those the panel was built with. Prices, panel and log are published together, so
     a stopped run cannot leave new prices beside an old panel.
     """
     before, draft = store.current(), store.draft()
     routes, assumptions = panel_terms(before)
-    tolerance_days = assumptions.tolerance_days
-    dates = reached_dates(_merge(draft, files, products, strict), tolerance_days)
-    with panel_tables(routes, market_on(draft, dates, tolerance_days), assumptions, strict=strict) as repriced:
-        changes = revisions.panel_changes(_panel_with_settles(before, dates, tolerance_days), repriced[PANEL])
+    with _merging(draft, files, products, strict) as changed:
+        reach = find_reach(draft, changed, routes, assumptions)
+    if not reach.dates:
+        draft.replace(PANEL_CHANGES, PANEL_CHANGES.empty(store.spark))
+        return draft.publish()
+    with repriced_tables(draft, reach, routes, assumptions, strict=strict) as repriced:
+        old = _panel_with_settles(before, reach, assumptions.tolerance_days)
         concurrently(
-            draft.spark, partial(draft.replace_all, repriced, dates), partial(draft.replace, PANEL_CHANGES, changes)
+            draft.spark,
+            partial(replace_reached, draft, repriced, reach, reach.routes.select("route")),
+            partial(draft.replace, PANEL_CHANGES, revisions.panel_changes(old, repriced[PANEL])),
         )
     return draft.publish()

@@ -96,17 +96,23 @@ def require_values(frame: DataFrame, table: Table) -> DataFrame:
     return define(table.conform(frame), **guards)
 
 
-def key_counts(frame: DataFrame, table: Table, period: str) -> DataFrame:
-    """Per value of the expression ``period``: the ``row_count`` and the ``surplus_rows`` beyond one per key.
+def key_counts(frame: DataFrame, table: Table) -> DataFrame:
+    """Per ``day``: the number of distinct ``keys``, and a share of the ``surplus`` rows beyond one per key.
 
-    Where the key has a date, 64 days of a series fold into one bit set before the shuffle.
+    ``day`` is the table's date as text, or empty if it has none. Where that date is part of the key, 64 days of a
+    series fold into one bit set before the shuffle.
     """
-    day = next((column for column in table.key if table.types[column] == "date"), None)
-    groups = [F.expr(f"shiftright(unix_date({column}), 6)" if column == day else column) for column in table.key]
-    keys = f"bit_count(bit_or(shiftleft(1L, unix_date({day}) & 63)))" if day else "1"
-    return (
-        frame.groupBy(*expressions(period=period), *groups)
-        .agg(*expressions(held="count(*)", keys=keys))
-        .groupBy("period")
-        .agg(*expressions(row_count="sum(held)", surplus_rows="sum(held - keys)"))
-    )
+    if table.dated_by in table.key:
+        number = f"unix_date({table.dated_by})"
+        series = [column for column in table.key if column != table.dated_by]
+        folded = frame.groupBy(*series, F.expr(f"{number} & -64 AS first_day")).agg(
+            *expressions(held="count(*)", days=f"bit_or(shiftleft(1L, {number} & 63))")
+        )
+        keys = define(folded, place="explode(sequence(0, 63))").where("bit_get(days, place) = 1")
+        is_first = "days & ~shiftleft(-1L, place) = 0"
+        keys = define(keys, day_no="first_day + place", surplus=f"IF({is_first}, held - bit_count(days), 0)")
+    else:
+        number = f"min(unix_date({table.dated_by}))" if table.dated_by else "int(NULL)"
+        keys = frame.groupBy(*table.key).agg(*expressions(day_no=number, surplus="count(*) - 1"))
+    days = keys.groupBy("day_no").agg(*expressions(keys="count(*)", surplus="sum(surplus)"))
+    return days.selectExpr("coalesce(string(date_from_unix_date(day_no)), '') AS day", "keys", "surplus")

@@ -14,50 +14,71 @@ from keelmark.sources.tables import Inputs
 from keelmark.streaming import files, prices
 from keelmark.streaming.runner import DISK_BACKED_STATE, catch_up, read_price_streams, read_stream
 
+# A backlog is worked off in micro-batches of at most this many Parquet files of each table.
+FILES_PER_BATCH = 1_000
 
-def stream_load_files(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+
+def stream_load_files(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Load files as they land: refuse bad ones, stamp the rest and upsert them into the price tables."""
     inputs, store = Inputs(spark, data_dir), store_at(spark, target)
-    writer = files.load_files(read_stream(inputs, PRICE_FILES), inputs.products, store)
+    landing = read_stream(inputs, PRICE_FILES, files_per_batch)
+    writer = files.load_files(landing, inputs.products, store)
     return files.loaded_prices(catch_up(writer, store))
 
 
-def stream_route_board(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_route_board(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """A live board of each route's newest netback, straight from the landing files."""
     inputs, store = Inputs(spark, data_dir), store_at(spark, target)
-    writer = files.route_board(read_stream(inputs, PRICE_FILES), inputs.products, inputs.routes, store)
+    landing = read_stream(inputs, PRICE_FILES, files_per_batch)
+    writer = files.route_board(landing, inputs.products, inputs.routes, store)
     return catch_up(writer, store).read(files.ROUTE_BOARD)
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Files landed, accepted and refused per folder, in sliding 24-hour periods."""
     inputs, store = Inputs(session_with(spark, DISK_BACKED_STATE), data_dir), store_at(spark, target)
-    writer = files.feed_health(read_stream(inputs, PRICE_FILES), inputs.products, store)
+    landing = read_stream(inputs, PRICE_FILES, files_per_batch)
+    writer = files.feed_health(landing, inputs.products, store)
     return catch_up(writer, store).read(files.FEED_HEALTH).drop("start_date")
 
 
-def stream_netback_panel(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_netback_panel(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The netback panel, kept current while gas prints, hire prints and currency bars arrive separately."""
     inputs, store = Inputs(spark, data_dir), store_at(spark, target)
-    return catch_up(prices.netback_panel(read_price_streams(inputs), inputs.routes, store), store).read(PANEL)
+    writer = prices.netback_panel(read_price_streams(inputs, files_per_batch), inputs.routes, store)
+    return catch_up(writer, store).read(PANEL)
 
 
-def stream_arb_flip_alerts(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_arb_flip_alerts(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """An alert for each change of a pair's better destination, withdrawn if late prices overturn it."""
     inputs, store = Inputs(spark, data_dir), store_at(spark, target)
-    writer = prices.flip_alerts(read_price_streams(inputs), inputs.routes, inputs.pairs, store)
+    writer = prices.flip_alerts(read_price_streams(inputs, files_per_batch), inputs.routes, inputs.pairs, store)
     return catch_up(writer, store).read(prices.FLIP_ALERTS)
 
 
-def stream_latest_settles(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_latest_settles(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each contract's newest settle and the one before it, whatever the order in which prints arrive."""
     store = store_at(spark, target)
-    writer = prices.latest_settles(read_price_streams(Inputs(spark, data_dir)).futures(), store)
+    writer = prices.latest_settles(read_price_streams(Inputs(spark, data_dir), files_per_batch).futures(), store)
     return catch_up(writer, store).read(prices.LATEST_SETTLES).drop("contract_month")
 
 
-def stream_publication_spells(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_publication_spells(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each product's unbroken spells of publication, so that silences beyond the five-day carry show up."""
     store = store_at(spark, target)
-    writer = prices.publication_spells(read_price_streams(Inputs(spark, data_dir)).futures(), store)
+    writer = prices.publication_spells(read_price_streams(Inputs(spark, data_dir), files_per_batch).futures(), store)
     return catch_up(writer, store).read(prices.PUBLICATION_SPELLS)

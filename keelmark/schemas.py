@@ -7,14 +7,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from keelmark.conventions import FREIGHT, FX, LNG
+from keelmark.functions.clock import utc_date_sql
 
 
 @dataclass(frozen=True)
 class Table:
     """A flat table. ``key`` is unique and only the ``optional`` columns may be null.
 
-    A store partitions the table on the date column ``dated_by``, if there is one. It first groups the rows by
-    period, unless they are ``pregrouped``: always produced with few periods to a task.
+    A store partitions the table on ``dated_by``, a date column or expression, if there is one. It first groups the
+    rows by period, unless they are ``pregrouped``: always produced with few periods to a task.
     """
 
     name: str
@@ -122,7 +123,9 @@ PANEL = Table(
 
 STORE_TABLES = (LNG_FUTURES, FREIGHT_FUTURES, FX_RATES, PANEL)
 
-REFUSED_FILES = replace(PRICE_FILES, name="refused_files").extended("verdict string")
+REFUSED_FILES = replace(
+    PRICE_FILES.extended("verdict string"), name="refused_files", dated_by=utc_date_sql("landed_at")
+)
 
 LOOKAHEAD_PRICES = Table(
     "lookahead_prices",

@@ -4,41 +4,50 @@ Data is written once, to new folders under ``<root>/<table>/``. A numbered JSON
 lists the folders that make up each table, and readers follow the highest number. Publishing creates the next
 such file, so a job that is refused or stopped leaves the store as it was and can simply be run again.
 Nothing is overwritten or deleted. A store takes one writer at a time.
+
+The list names a folder for each day of a dated table. An update writes only the days it changes, and all other
+days stay in the files where they are.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
-from posixpath import dirname
+from posixpath import basename, dirname
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelmark.errors import BrokenTable
-from keelmark.frames import concurrently, dated_in, define
+from keelmark.frames import concurrently, dated_in, define, distinct_dates
 from keelmark.operators import gates
 from keelmark.prices import Prices
 from keelmark.schemas import PRICE_TABLES, Table
 from keelmark.sources.filesystem import Folder
 
-# How dated tables can be partitioned, and how many characters of an ISO date name such a period.
+# The days of one write that share a folder, and how many characters of an ISO date name such a period.
 GRAINS = {"year": 4, "month": 7, "day": 10}
 
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table, relative to the store's root. ``period`` is empty for an undated table."""
+    """The ``rows`` of one ``day`` in a folder under the store's root, which was written with ``folder_days`` days.
+
+    ``day`` is an ISO date, or empty for an undated table.
+    """
 
     path: str
-    period: str
+    day: str
     rows: int
+    folder_days: int
 
 
 @dataclass
@@ -64,7 +73,7 @@ class Manifest:
 class Store:
     """The store at ``root``. ``grain`` applies when it is first written or rebuilt.
 
-    A change rewrites every period that it touches, so a large store that is updated often wants 'day'.
+    Coarse folders make fewer files. Fine ones are quicker to read by date, and fall out of use sooner after updates.
     """
 
     spark: SparkSession
@@ -117,28 +126,34 @@ class Snapshot:
     def __init__(self, store: Store, manifest: Manifest) -> None:
         self.store, self.spark, self.manifest = store, store.spark, manifest
 
-    def _period(self, day: date) -> str:
-        return day.isoformat()[: GRAINS[self.manifest.grain]]
-
     def parts(self, table: Table, dates: Collection[date] | None = None) -> list[Part]:
         parts = self.manifest.tables.get(table.name, [])
         if dates is None or table.dated_by is None:
             return parts
-        periods = set(map(self._period, dates))
-        return [part for part in parts if part.period in periods]
+        days = {day.isoformat() for day in dates}
+        return [part for part in parts if part.day in days]
+
+    def dates(self, table: Table) -> set[date]:
+        """The dates on which a dated table has rows. No data is read."""
+        return {date.fromisoformat(part.day) for part in self.parts(table)}
 
-    def _scan(self, table: Table, parts: Iterable[Part]) -> DataFrame:
-        paths = [f"{self.store.root}/{part.path}" for part in parts]
+    def _folders(self, table: Table, parts: Iterable[Part]) -> DataFrame:
+        paths = sorted({f"{self.store.root}/{part.path}" for part in parts})
         return self.spark.read.schema(table.ddl).parquet(*paths) if paths else table.empty(self.spark)
 
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
-        """A whole table, or just the periods in which ``dates`` fall."""
-        return self._scan(table, self.parts(table, dates))
-
-    def read_split(self, table: Table, day: date) -> tuple[DataFrame, DataFrame]:
-        """A dated table's periods before the one in which ``day`` falls, and those from there on."""
-        earlier = [part for part in self.parts(table) if part.period < self._period(day)]
-        return self._scan(table, earlier), self._scan(table, (p for p in self.parts(table) if p not in earlier))
+        """A whole table, or its rows on ``dates``."""
+        parts = self.parts(table, dates)
+        wanted_days = Counter(part.path for part in parts)
+        whole = self._folders(table, (part for part in parts if wanted_days[part.path] == part.folder_days))
+        if not (picked := [part for part in parts if wanted_days[part.path] < part.folder_days]):
+            return whole
+        # These folders also hold days that are not asked for, or that a later write has taken over.
+        write = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1)"
+        listed = ", ".join(f"'{basename(dirname(part.path))}{part.day}'" for part in picked)
+        on_days = dated_in(table.dated_by, (date.fromisoformat(part.day) for part in picked))
+        still_listed = F.expr(f"concat({write}, string({table.dated_by})) IN ({listed})")
+        return whole.union(self._folders(table, picked).where(on_days & still_listed))
 
     def prices(self, dates: Collection[date] | None = None) -> Prices:
         return Prices(*(self.read(table, dates) for table in PRICE_TABLES.values()))
@@ -159,28 +174,24 @@ class Draft(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Make ``rows`` all that the table holds, or all that it holds on ``dates``."""
-        if dates is None:
-            self._record(table, self._stage(table, rows))
-        else:
-            other_dates = ~dated_in(table.dated_by, dates)
-            self.rewrite(table, dates, lambda stored: stored.where(other_dates).unionByName(table.conform(rows)))
+        untouched = [] if dates is None else self.parts(table, self.dates(table) - set(dates))
+        staged = self._stage(table, rows) if dates is None or dates else []
+        if {part.day for part in staged} & {part.day for part in untouched}:
+            raise BrokenTable(f"{table.name}: the change has rows outside the dates it was declared for")
+        self._record(table, [*untouched, *staged])
 
-    def replace_all(self, tables: Mapping[Table, DataFrame], dates: Collection[date] | None = None) -> None:
-        concurrently(self.spark, *(partial(self.replace, table, rows, dates) for table, rows in tables.items()))
+    def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
+        concurrently(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add those ``rows`` whose key the table does not hold yet."""
-        new = rows.join(self.read(table), list(table.key), "left_anti")
+        """Add those ``rows`` whose key the table does not hold yet. A key must always come with the same date."""
+        dates = distinct_dates(rows, F.expr(table.dated_by)) if table.dated_by and self.parts(table) else None
+        new = rows.join(self.read(table, dates), list(table.key), "left_anti")
         self._record(table, [*self.parts(table), *self._stage(table, new)])
 
     def rewrite(self, table: Table, dates: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the periods in which ``dates`` fall through ``change``. Others are neither read nor written."""
-        touched = set(self.parts(table, dates))
-        untouched = [part for part in self.parts(table) if part not in touched]
-        staged = self._stage(table, change(self.read(table, dates))) if dates else list(touched)
-        if {part.period for part in staged} & {part.period for part in untouched}:
-            raise BrokenTable(f"{table.name}: the change has rows outside the dates it was declared for")
-        self._record(table, [*untouched, *staged])
+        """Pass the rows on ``dates`` through ``change``. Other dates are not written."""
+        self.replace(table, change(self.read(table, dates)), dates)
 
     def upsert(self, table: Table, dates: Collection[date], rows: DataFrame) -> None:
         """Insert ``rows``, which all fall on ``dates``, in place of any stored rows with their keys."""
@@ -189,7 +200,7 @@ class Draft(Snapshot):
 
     def publish(self) -> Snapshot:
         self.manifest.version += 1
-        text = json.dumps(asdict(self.manifest), indent=1, sort_keys=True)
+        text = json.dumps(asdict(self.manifest), sort_keys=True)
         self.store.versions.create_text(f"{self.manifest.version:012d}.json", text)
         return Snapshot(self.store, Manifest.parse(text))
 
@@ -201,11 +212,13 @@ class Draft(Snapshot):
         folder = f"{table.name}/{uuid4().hex}"
         path = f"{self.store.root}/{folder}"
         self._write(table, rows, path)
-        written = self.spark.read.schema(f"{table.ddl}, period string").parquet(path)
-        periods = sorted(gates.key_counts(written, table, "coalesce(period, '')").collect())
-        if surplus := sum(row.surplus_rows for row in periods):
+        written = self.spark.read.schema(table.ddl).parquet(path)
+        days = sorted(gates.key_counts(written, table).collect())
+        if surplus := sum(row.surplus for row in days):
             raise BrokenTable(f"{table.name}: {surplus} rows have a duplicate ({', '.join(table.key)})")
-        return [Part(f"{folder}/period={period}" if period else folder, period, count) for period, count, _ in periods]
+        paths = [f"{folder}/period={day[: GRAINS[self.manifest.grain]]}" if day else folder for day, _, _ in days]
+        folder_days = Counter(paths)
+        return [Part(path, row.day, row.keys, folder_days[path]) for path, row in zip(paths, days, strict=True)]
 
     def _write(self, table: Table, rows: DataFrame, path: str) -> None:
         checked = gates.require_values(rows, table)

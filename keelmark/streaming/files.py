@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keelmark.conventions import STANDARD, Assumptions
-from keelmark.frames import cached, concurrently, dated_in, define, distinct_dates, expressions
+from keelmark.frames import cached, concurrently, dated_in, define, distinct_dates
 from keelmark.functions import clock
-from keelmark.jobs.building import reached_dates, reprice_dates
 from keelmark.jobs.loading import gated
 from keelmark.jobs.refreshing import dates_by_market
+from keelmark.jobs.repricing import reprice
 from keelmark.operators import downloads
 from keelmark.operators.route_reports import newest_rows
 from keelmark.prices import Prices
@@ -50,22 +50,25 @@ def _newer_wins(table: Table, arrived: DataFrame, stored: DataFrame) -> DataFram
     return define(stored.unionByName(table.conform(arrived)), recency=recency).where("recency = 1")
 
 
-def _load_batch(draft: Draft, files: DataFrame, products: DataFrame) -> set[date]:
-    """Quarantine or upsert one batch of downloads, and return the dates of its accepted lines."""
-    with gated(use_all_cores(files, "file_id"), products) as judged:
-        dates = dates_by_market(downloads.accepted_lines(judged))
-        arrived = Prices.unstack(downloads.latest_prints(judged))._asdict()
-        merges = (
-            partial(draft.rewrite, table, dates[market], partial(_newer_wins, table, arrived[market]))
-            for market, table in SOURCED_TABLES.items()
-        )
-        concurrently(draft.spark, *merges, partial(draft.append, REFUSED_FILES, downloads.refused_files(judged)))
-    return set().union(*dates.values())
+def _load_batch(draft: Draft, judged: DataFrame) -> None:
+    """Quarantine or upsert one batch of judged downloads."""
+    dates = dates_by_market(downloads.accepted_lines(judged))
+    arrived = Prices.unstack(downloads.latest_prints(judged))._asdict()
+    merges = (
+        partial(draft.rewrite, table, dates[market], partial(_newer_wins, table, arrived[market]))
+        for market, table in SOURCED_TABLES.items()
+    )
+    concurrently(draft.spark, *merges, partial(draft.append, REFUSED_FILES, downloads.refused_files(judged)))
 
 
 def load_files(files: DataFrame, products: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the three price tables and the quarantine current from a stream of downloads."""
-    return into_store(files, store, partial(_load_batch, products=products))
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        with gated(use_all_cores(batch, "file_id"), products) as judged:
+            _load_batch(draft, judged)
+
+    return into_store(files, store, apply)
 
 
 def loaded_prices(snapshot: Snapshot) -> DataFrame:
@@ -98,36 +101,43 @@ def route_board(
     """Keep prices, the panel and a board of each route's newest netback current from a stream of downloads."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        dates = reached_dates(_load_batch(draft, batch, products), assumptions.tolerance_days)
-        reprice_dates(draft, routes, dates, assumptions)
-        _update_board(draft, dates)
+        with gated(use_all_cores(batch, "file_id"), products) as judged:
+            _load_batch(draft, judged)
+            reach = reprice(draft, downloads.accepted_lines(judged), routes, assumptions)
+        if reach.dates:
+            _update_board(draft, reach.dates)
 
     return into_store(files, store, apply)
 
 
+def _in_periods(files: DataFrame) -> DataFrame:
+    """Each file once for each period that it landed in."""
+    windows = files.select("*", F.window("landed_at", "24 hours", "6 hours"))
+    return define(windows, period_start="window.start", start_date=clock.utc_date("window.start"))
+
+
+def _add_counts(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    periods = stored.unionByName(FEED_HEALTH.conform(arrived)).groupBy(*FEED_HEALTH.key, "start_date")
+    counts = ("file_count", "accepted_files", "refused_files", "accepted_lines")
+    return periods.agg(*(F.sum(name).alias(name) for name in counts))
+
+
 def feed_health(files: DataFrame, products: DataFrame, store: Store) -> DataStreamWriter:
     """Count landed, accepted and refused files per folder in 24-hour periods that start every six hours.
 
     A file counts once however late it is delivered again, so the state keeps every ``file_id``. Run this in a
-    session with ``runner.DISK_BACKED_STATE``.
+    session with ``runner.DISK_BACKED_STATE``. New files are judged batch by batch, where a hot product can be split.
     """
-    judged = downloads.judge_files(files.where(downloads.IS_LOADABLE), products)
-    counts = (
-        judged.selectExpr("file_id", "folder", "landed_at", "verdict = 'accepted' AS accepted", "line_count")
-        .dropDuplicates(["file_id"])
-        .groupBy("folder", F.window("landed_at", "24 hours", "6 hours"))
-        .agg(
-            *expressions(
-                file_count="count(*)",
-                accepted_files="count_if(accepted)",
-                refused_files="count_if(NOT accepted)",
-                accepted_lines="sum(IF(accepted, line_count, 0))",
-            )
-        )
-    )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        with cached(define(batch, period_start="window.start", start_date=clock.utc_date("window.start"))) as changed:
-            draft.upsert(FEED_HEALTH, distinct_dates(changed, "start_date"), changed)
+        with cached(batch):
+            arrived = define(
+                _in_periods(downloads.judge_files(batch, products)),
+                file_count="1",
+                accepted_files="int(verdict = 'accepted')",
+                refused_files="int(verdict <> 'accepted')",
+                accepted_lines="IF(verdict = 'accepted', line_count, 0)",
+            )
+            draft.rewrite(FEED_HEALTH, distinct_dates(_in_periods(batch), "start_date"), partial(_add_counts, arrived))
 
-    return into_store(counts, store, apply, output_mode="update")
+    return into_store(files.where(downloads.IS_LOADABLE).dropDuplicates(["file_id"]), store, apply)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keelmark.conventions import STANDARD, Assumptions
-from keelmark.frames import cached, concurrently, define, distinct_dates, expressions
-from keelmark.functions import symbols
-from keelmark.jobs.building import market_on, reached_dates, reprice_dates
+from keelmark.frames import cached, concurrently, define, distinct_dates, expressions, union_all
+from keelmark.functions import clock, symbols
 from keelmark.jobs.refreshing import dates_by_market
+from keelmark.jobs.repricing import find_reach, market_on, replace_reached, reprice
 from keelmark.operators import pairs
 from keelmark.prices import Prices
 from keelmark.schemas import PRICE_TABLES, Table
@@ -46,10 +46,12 @@ LATEST_SETTLES = Table(
     dated_by="contract_month",
 )
 
+# Partitioned by the day on which a spell ends, so that spells which closed long ago are not rewritten.
 PUBLICATION_SPELLS = Table(
     "publication_spells",
     "market string, product string, first_print_at timestamp, last_print_at timestamp, prints bigint",
     key=("market", "product", "first_print_at"),
+    dated_by=clock.utc_date_sql("last_print_at"),
 )
 
 # A pair seldom goes this long without a shared date.
@@ -59,23 +61,22 @@ _USUAL_SILENCE = timedelta(days=14)
 _NO_MONTH = date(1970, 1, 1)
 
 
-def _store_batch(draft: Draft, prints: DataFrame) -> set[date]:
-    """Put prints shaped like ``Prices.stacked`` into the three price tables, and return their dates."""
-    with cached(prints):
-        dates, rows = dates_by_market(prints), Prices.unstack(prints)._asdict()
-        steps = (partial(draft.upsert, table, dates[market], rows[market]) for market, table in PRICE_TABLES.items())
-        concurrently(draft.spark, *steps)
-    return set().union(*dates.values())
+def _store_batch(draft: Draft, prints: DataFrame) -> None:
+    """Put prints shaped like ``Prices.stacked`` into the three price tables."""
+    dates, rows = dates_by_market(prints), Prices.unstack(prints)._asdict()
+    steps = (partial(draft.upsert, table, dates[market], rows[market]) for market, table in PRICE_TABLES.items())
+    concurrently(draft.spark, *steps)
 
 
 def netback_panel(
     prices: Prices, routes: DataFrame, store: Store, assumptions: Assumptions = STANDARD
 ) -> DataStreamWriter:
-    """Keep the panel and its look-ahead quarantine current, repricing the dates that each batch can reach."""
+    """Keep the panel and its look-ahead quarantine current, repricing only what each batch can reach."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        dates = reached_dates(_store_batch(draft, batch), assumptions.tolerance_days)
-        reprice_dates(draft, routes, dates, assumptions)
+        with cached(batch):
+            _store_batch(draft, batch)
+            reprice(draft, batch, routes, assumptions)
 
     return into_store(prices.stacked(), store, apply)
 
@@ -83,11 +84,12 @@ def netback_panel(
 def _update_alerts(draft: Draft, dates: Collection[date]) -> None:
     """Redraw the alerts from the first repriced date on: a changed arb also decides whether the next one flips.
 
-    The arb before that date is nearly always recent. Older periods are read only if some pair's is not.
+    The arb before that date is nearly always recent. Older dates are read only if some pair's is not.
     """
     start = min(dates)
-    older, arbs = draft.read_split(SHARED_ARBS, start - _USUAL_SILENCE)
-    redrawn = {day for day in distinct_dates(arbs, "trade_date") if day >= start} | set(dates)
+    recent = {day for day in draft.dates(SHARED_ARBS) if day >= start - _USUAL_SILENCE}
+    older, arbs = draft.read(SHARED_ARBS, draft.dates(SHARED_ARBS) - recent), draft.read(SHARED_ARBS, recent)
+    redrawn = {day for day in recent if day >= start} | set(dates)
     unopened = arbs.groupBy("pair_id").agg(F.min("trade_date").alias("first")).where(F.col("first") >= start)
     if not (older.isEmpty() or unopened.isEmpty()):
         last = expressions(trade_date="max(trade_date)", arb_usd_mmbtu="max_by(arb_usd_mmbtu, trade_date)")
@@ -101,13 +103,18 @@ def flip_alerts(
     """Keep a table of the flips that stand. Late prices correct or withdraw the alerts they overturn."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        dates = reached_dates(_store_batch(draft, batch), assumptions.tolerance_days)
-        if dates:
-            sides = pairs.priced_sides(
-                route_pairs, routes, market_on(draft, dates, assumptions.tolerance_days), assumptions
+        with cached(batch):
+            _store_batch(draft, batch)
+            reach = find_reach(draft, batch, routes, assumptions)
+        if reach.dates:
+            reached = pairs.pairs_with(route_pairs, reach.routes)
+            sides = (
+                pairs.priced_sides(priced, routes, market_on(draft, dates, assumptions.tolerance_days), assumptions)
+                for priced, dates in reach.scopes(route_pairs, reached)
             )
-            draft.replace(SHARED_ARBS, pairs.shared(pairs.arb_spread(sides)), dates)
-            _update_alerts(draft, dates)
+            arbs = pairs.shared(union_all(map(pairs.arb_spread, sides)))
+            replace_reached(draft, {SHARED_ARBS: arbs}, reach, reached.select("pair_id"))
+            _update_alerts(draft, reach.dates)
 
     return into_store(prices.stacked(), store, apply)
 
@@ -176,6 +183,9 @@ def publication_spells(
     """Keep each product's unbroken spells of publication. A late print can join two spells into one."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.replace(PUBLICATION_SPELLS, _merge_spells(draft.read(PUBLICATION_SPELLS), batch, max_silence))
+        if arrived := distinct_dates(batch, clock.utc_date("settle_timestamp_utc")):
+            closed_before = min(arrived) - timedelta(max_silence.days + 1)
+            dates = arrived | {day for day in draft.dates(PUBLICATION_SPELLS) if day >= closed_before}
+            draft.rewrite(PUBLICATION_SPELLS, dates, partial(_merge_spells, arrived=batch, max_silence=max_silence))
 
     return into_store(futures, store, apply)

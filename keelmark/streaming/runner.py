@@ -35,9 +35,7 @@ def read_price_streams(inputs: Inputs, files_per_batch: int | None = None) -> Pr
     return Prices(*(read_stream(inputs, table, files_per_batch) for table in PRICE_TABLES.values()))
 
 
-def into_store(
-    stream: DataFrame, store: Store, apply: Callable[[Draft, DataFrame], None], output_mode: str = "append"
-) -> DataStreamWriter:
+def into_store(stream: DataFrame, store: Store, apply: Callable[[Draft, DataFrame], None]) -> DataStreamWriter:
     """A writer that lets ``apply`` work each micro-batch into a draft of ``store``, and publishes it.
 
     After a stop Spark replays the last batch. If that batch was already published it is skipped; if not, its
@@ -55,8 +53,7 @@ def into_store(
         draft.manifest.batch_id = batch_id
         draft.publish()
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/checkpoint")
-    return writer.foreachBatch(publish)
+    return stream.writeStream.option("checkpointLocation", f"{store.root}/checkpoint").foreachBatch(publish)
 
 
 def catch_up(writer: DataStreamWriter, store: Store) -> Snapshot:

@@ -10,6 +10,7 @@ from keelmark.errors import BrokenTable
 from keelmark.frames import local_table, session_with
 from keelmark.schemas import FX_RATES, Table
 from keelmark.sources.scratch import scratch_folder
+from keelmark.sources.store import GRAINS
 from tests.compare import values
 
 NOTES = Table("notes", "name string, day date, amount double, remark string", ("name", "day"), ("remark",), "day")
@@ -49,14 +50,16 @@ def test_a_broken_table_is_refused(spark, store, extra, complaint):
     assert held(store.current()) == []
 
 
-@pytest.mark.parametrize(("grain", "untouched"), [("year", 0), ("month", 1), ("day", 2)])
-def test_replacing_dates_rewrites_only_their_periods(spark, store, grain, untouched):
+@pytest.mark.parametrize("grain", GRAINS)
+def test_replacing_dates_writes_only_them_and_hides_their_old_rows(spark, store, grain):
     before = publish_first(replace(store, grain=grain))
     draft = store.draft()
+    draft.replace(NOTES, notes(spark, [("b", FEBRUARY, 6.0), ("b", LEAP_DAY, 7.0)]), {FEBRUARY, LEAP_DAY})
     draft.replace(NOTES, notes(spark, [("c", LEAP_DAY, 5.0)]), {LEAP_DAY})
     after = draft.publish()
-    assert held(after) == [*FIRST[:2], ("c", LEAP_DAY, 5.0)]
-    assert len(set(before.parts(NOTES)) & set(after.parts(NOTES))) == untouched
+    assert held(after) == [FIRST[0], ("b", FEBRUARY, 6.0), ("c", LEAP_DAY, 5.0)]
+    assert values(before.read(NOTES, {FEBRUARY}), "amount") == [2.0]
+    assert [part.day for part in set(before.parts(NOTES)) & set(after.parts(NOTES))] == [str(JANUARY)]
     assert after.row_counts() == {"notes": 3}
 
 
@@ -68,7 +71,7 @@ def test_upsert_replaces_by_key_and_append_keeps_what_is_there(spark, store):
     assert held(draft) == [*FIRST[:3], ("b", LEAP_DAY, 5.0), ("c", LEAP_DAY, 6.0), ("d", JANUARY, 8.0)]
 
 
-def test_a_change_may_not_stray_into_periods_it_did_not_read(spark, store):
+def test_a_change_may_not_stray_into_dates_it_did_not_read(spark, store):
     publish_first(store)
     with pytest.raises(BrokenTable, match="outside"):
         store.draft().upsert(NOTES, {LEAP_DAY}, notes(spark, FIRST[:1]))
@@ -78,7 +81,7 @@ def test_unused_folders_are_exactly_those_that_no_kept_version_reads(spark, stor
     first = publish_first(store)
     abandoned, draft = store.draft(), store.draft()
     abandoned.replace(NOTES, notes(spark, FIRST[:1]))
-    draft.replace(NOTES, notes(spark, FIRST[2:]), {LEAP_DAY})
+    draft.replace(NOTES, notes(spark, FIRST[2:]), {FEBRUARY, LEAP_DAY})
     draft.publish()
     never_published = f"{store.root}/{abandoned.parts(NOTES)[0].path}".removesuffix("/period=2024-01")
     superseded = f"{store.root}/{first.parts(NOTES, {LEAP_DAY})[0].path}"

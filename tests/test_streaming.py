@@ -15,8 +15,7 @@ from keelmark.cli import plans
 from keelmark.operators import downloads
 from keelmark.plans import streams
 from keelmark.sources.store import Draft, Store
-from keelmark.sources.tables import Inputs
-from keelmark.streaming import prices, runner
+from keelmark.streaming.prices import PUBLICATION_SPELLS as SPELLS
 from tests.compare import assert_same, expected, values
 from tests.odd_market import PRODUCTS, anchor, odd_market, write_rows, write_tables
 
@@ -85,10 +84,27 @@ def test_the_lookahead_quarantine_holds_no_superseded_row(outcomes, odd_dir):
 def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, odd_dir, store, tmp_path):
     for number in range(DELIVERIES):
         deliver(tmp_path, odd_market(), number)
-    backlog = runner.read_price_streams(Inputs(spark, str(tmp_path)), files_per_batch=1)
-    snapshot = runner.catch_up(prices.publication_spells(backlog.futures(), store), store)
-    assert snapshot.manifest.version == DELIVERIES
-    assert_same(snapshot.read(prices.PUBLICATION_SPELLS), expected("stream_publication_spells", odd_dir))
+    spells = streams.stream_publication_spells(spark, str(tmp_path), target=store.root, files_per_batch=1)
+    assert store.current().manifest.version == DELIVERIES
+    assert_same(spells, expected("stream_publication_spells", odd_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "days"),
+    [("stream_netback_panel", schemas.PANEL, range(10, 16)), ("stream_publication_spells", SPELLS, range(4, 30))],
+)
+def test_one_late_print_rewrites_only_the_dates_it_reaches(spark, odd_dir, store, tmp_path, name, table, days):
+    tables, freight = odd_market(), schemas.FREIGHT_FUTURES
+    prints = tables.pop(freight)
+    (late,) = (row for row in prints if (row[1], row[3]) == ("BLNG3K2023", date(2023, 4, 10)))
+    folder, parts = write_tables(tmp_path, tables), []
+    for number, rows in enumerate(([row for row in prints if row != late], [late])):
+        write_rows(tmp_path / f"{freight.name}.parquet" / f"{number}.parquet", freight, rows)
+        result = plans()[name](spark, folder, target=store.root)
+        parts.append(set(store.current().parts(table)))
+    assert parts[0] & parts[1]
+    assert set() < {part.day for part in parts[0] ^ parts[1]} <= {f"2023-04-{day:02}" for day in days}
+    assert_same(result, expected(name, odd_dir))
 
 
 def test_the_board_falls_back_when_a_late_file_takes_its_row_away(spark, tmp_path):
