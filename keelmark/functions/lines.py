@@ -72,6 +72,11 @@ def is_valid(fields: str) -> Column:
     return F.expr(_valid(day, day, value, value))
 
 
+def filled_numbers(lines: str) -> Column:
+    """The numbers, from 1, of the filled ones among ``lines``."""
+    return F.expr(f"array_compact(transform({lines}, (line, place) -> IF({_filled('line')}, place + 1, NULL)))")
+
+
 def count_filled(lines: str) -> Column:
     return F.expr(f"bigint(array_size(filter({lines}, line -> {_filled('line')})))")
 

@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from keelmark.conventions import FX
-from keelmark.jobs import building, reviews
+from keelmark.jobs import building, reviews, tracing
 from keelmark.operators import audits, downloads
 from keelmark.plans.common import SAMPLE_DATES, judged, priced, store_at
 from keelmark.sources.tables import Inputs
@@ -80,3 +80,10 @@ def reconcile_store_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored prints against those in the downloads: rows on either side and disagreements, per product."""
     loaded = downloads.latest_prints(judged(spark, data_dir)).where(f"market <> '{FX}'")
     return audits.reconcile_prints(Inputs(spark, data_dir).futures, loaded)
+
+
+def netback_lineage(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Write and return the trail from every rebuilt netback to the file and line behind each of its prices."""
+    inputs = Inputs(spark, data_dir)
+    traced = tracing.trace_netbacks(store_at(spark, target), inputs.files, inputs.products, inputs.routes)
+    return traced.read(tracing.NETBACK_LINEAGE)

@@ -8,7 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from keelmark.jobs.reviews import publish_reports
-from keelmark.models import arb_outlook, cost_clusters, factors, proxies, regressions, suspect_series
+from keelmark.models import (
+    arb_outlook,
+    cost_clusters,
+    diversion,
+    factors,
+    proxies,
+    regressions,
+    seasonality,
+    suspect_series,
+)
 from keelmark.operators import route_reports, series
 from keelmark.plans.common import arbs, judged, priced, priced_by_route, store_at
 from keelmark.sources.tables import Inputs
@@ -74,3 +83,13 @@ def suspect_series_score(spark: SparkSession, data_dir: str, *, target: str | No
     suspicion = suspect_series.score_files(judged(spark, data_dir), inputs.products, inputs.futures)
     _report(suspicion.evaluation, target)
     return suspicion.scores
+
+
+def diversion_option_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair and date, the worth of leaving a cargo's destination open until it sails."""
+    return diversion.option_values(arbs(spark, data_dir))
+
+
+def seasonal_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each calendar month of delivery adds to a product's price, apart from the day's market level."""
+    return seasonality.seasonal_premiums(Inputs(spark, data_dir).futures)

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from keelmark.conventions import ROTTERDAM_ROUTE
 from keelmark.errors import Mismatch, NoInput, RefusedFiles
 from keelmark.frames import define, local_table
-from keelmark.jobs import building, exports, loading, refreshing, reviews
+from keelmark.jobs import building, exports, loading, refreshing, repricing, reviews, tracing
 from keelmark.operators import downloads
 from keelmark.operators.panel import netback_panel
+from keelmark.plans.loading import incremental_panel_refresh
 from keelmark.schemas import FX_RATES, LOOKAHEAD_PRICES, PANEL, PRICE_FILES, REFUSED_FILES, STORE_TABLES
-from keelmark.sources.store import Draft, Store
-from tests.compare import assert_same, expected, values
-from tests.odd_market import anchor
+from keelmark.sources.store import Draft, Manifest, Store
+from tests.compare import assert_same, expected, records, values
+from tests.odd_market import DOWNLOADED, anchor, days
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +27,19 @@ def history(spark, odd, tmp_path_factory):
     return building.import_history(store, odd.prices, odd.routes, odd.pairs)
 
 
+@pytest.fixture
+def priced_routes(monkeypatch):
+    """The names of the routes in each repricing."""
+    seen = []
+
+    def recorded(routes, *arguments, **options):
+        seen.append(values(routes, "route"))
+        return building.panel_tables(routes, *arguments, **options)
+
+    monkeypatch.setattr(repricing, "panel_tables", recorded)
+    return seen
+
+
 def stop_before_publishing(_: Draft) -> None:
     raise InterruptedError
 
@@ -74,17 +88,36 @@ def test_a_verbatim_load_never_guesses_an_instant(spark, odd, store):
     assert loaded.row_counts() == {"table_checks": 3}
 
 
-def test_one_restated_price_rewrites_only_the_days_it_reaches(spark, odd, store):
+@pytest.mark.parametrize(
+    ("folder", "name", "uses"),
+    [("lng", "JKMM2023.csv", "dest_product = 'JKM' AND laden_days = 20"), ("fx", "eurusd_daily.csv", "needs_fx")],
+)
+def test_one_restated_price_reprices_only_the_routes_and_days_it_reaches(odd, store, priced_routes, folder, name, uses):
     april = odd.prices.map(lambda table: table.where("trade_date >= '2023-04-01'"))
-    before = building.import_history(replace(store, grain="day"), april, odd.routes)
-    files = [(1, "lng", "JKMM2023.csv", anchor(date(2023, 4, 21)), "2023-04-10,99\n")]
-    after = refreshing.refresh_panel(store, local_table(spark, files, PRICE_FILES.ddl), odd.products)
-    rewritten = {part.period for part in set(before.parts(PANEL)) ^ set(after.parts(PANEL))}
-    assert rewritten == {f"2023-04-{day}" for day in range(10, 15)}
+    before = building.import_history(store, april, odd.routes)
+    files = [(1, folder, name, anchor(date(2023, 4, 21)), "2023-04-10,99\n")]
+    after = refreshing.refresh_panel(store, local_table(odd.spark, files, PRICE_FILES.ddl), odd.products)
+    assert priced_routes == [values(odd.routes.where(uses), "route")]
+    rewritten = {
+        table: {part.day for part in set(before.parts(table)) ^ set(after.parts(table))} for table in STORE_TABLES
+    }
+    assert rewritten.pop(PANEL) == {f"2023-04-{day}" for day in range(10, 15)}
+    assert sorted(rewritten.values(), key=len) == [set(), set(), {"2023-04-10"}]
     assert_same(after.read(PANEL), netback_panel(odd.routes, after.prices()), atol=0)
 
 
-def test_a_refresh_survives_a_stop_equals_a_rebuild_and_spares_earlier_months(odd, store, monkeypatch):
+def test_the_refresh_plan_leaves_every_unreached_date_in_its_old_files(spark, odd_dir, store):
+    incremental_panel_refresh(spark, odd_dir, target=store.root)
+    before = Manifest.parse(store.versions.read_text(store.versions.file_names("*.json")[0]))
+    # Apart from the regular downloads, one file holds 25 and 26 March.
+    reached = {str(day) for day in (*days(date(2023, 3, 25), date(2023, 3, 31)), *days(*DOWNLOADED))}
+    for table in STORE_TABLES:
+        unreached = {part for part in before.tables[table.name] if part.day not in reached}
+        assert any(part.day.startswith("2023-04") for part in unreached)
+        assert unreached <= set(store.current().parts(table))
+
+
+def test_a_refresh_survives_a_stop_and_equals_a_rebuild(odd, store, monkeypatch):
     before = building.import_history(store, odd.prices, odd.routes)
     with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
         stopping.setattr(Draft, "publish", stop_before_publishing)
@@ -94,8 +127,6 @@ def test_a_refresh_survives_a_stop_equals_a_rebuild_and_spares_earlier_months(od
     after = refreshing.refresh_panel(store, odd.files, odd.products)
     assert_same(after.read(refreshing.PANEL_CHANGES), expected("incremental_panel_refresh", odd.folder))
     assert_same(after.read(PANEL), netback_panel(odd.routes, after.prices()), atol=0)
-    for table in STORE_TABLES:
-        assert {part.period for part in set(before.parts(table)) & set(after.parts(table))} >= {"2023-01", "2023-02"}
 
     again = refreshing.refresh_panel(store, odd.files, odd.products)
     assert all(set(again.parts(table)) == set(after.parts(table)) for table in (*STORE_TABLES, REFUSED_FILES))
@@ -146,6 +177,31 @@ def test_export_files_read_in_name_order_give_key_order(history, tmp_path, files
 
 
 def test_the_standard_scenario_read_alone_is_the_panel(spark, history, odd, tmp_path):
-    exports.export_scenarios(odd.routes, odd.prices, odd.scenarios(), str(tmp_path / "scenarios"))
+    exports.export_scenarios(odd.routes, odd.prices, odd.scenarios, str(tmp_path / "scenarios"))
     base = spark.read.parquet(str(tmp_path / "scenarios" / "scenario=base"))
     assert_same(base, history.read(PANEL).select(base.columns), atol=0)
+
+
+def test_a_stopped_export_can_be_rerun_and_a_finished_one_is_never_replaced(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "export")
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(exports.Folder, "rename", lambda folder, _: stop_before_publishing(folder))
+        exports.export_in_order(spark.range(3), ["id"], path)
+    assert values(exports.export_in_order(spark.range(2), ["id"], path), "row_no") == [1, 2]
+    with pytest.raises(FileExistsError):
+        exports.export_in_order(spark.range(3), ["id"], path)
+    with pytest.raises(ValueError, match="files must be"):
+        exports.export_in_order(spark.range(3), ["id"], path, exports.MAX_FILES + 1)
+
+
+def test_the_cited_lines_reproduce_a_netback_and_lead_back_to_it(odd, store):
+    traced = tracing.trace_netbacks(store, odd.files, odd.products, odd.routes)
+    day, prices = date(2023, 4, 25), {}
+    bodies = dict(values(odd.files, "file_id", "body"))
+    for row in records(tracing.lines_behind(traced, ROTTERDAM_ROUTE, day)):
+        label, price = bodies[row["file_id"]].split("\n")[row["line_no"] - 1].split(",")
+        assert label == str(row["price_date"])
+        prices[row["leg"]] = float(price)
+    landed = (prices["dest"] * prices["fx"] / 3.412142 - 0.5) * 0.9985**10
+    assert row["netback_usd_mmbtu"] == pytest.approx(landed - (prices["freight"] * 22 + 200_000) / 3.5e6, abs=1e-12)
+    assert (ROTTERDAM_ROUTE, day) in values(tracing.netbacks_resting_on(traced, row["file_id"]), "route", "trade_date")
