@@ -105,9 +105,11 @@ def _trimmed(members: DataFrame) -> DataFrame:
 
     They are taken in a hashed order if they fit. The smallest one left out is added if that ends nearer.
     """
-    queues = members.groupBy("origin", "room").agg(F.expr("sort_array(collect_list(struct(luck, size, document))) queue"))
-    first_fit = """aggregate(queue, named_struct('room', room, 'taken', slice(queue, 1, 0)), (fit, next) -> if(
-        next.size <= fit.room, named_struct('room', fit.room - next.size, 'taken', concat(fit.taken, array(next))), fit))"""
+    queue = "sort_array(collect_list(struct(luck, size, document)))"
+    queues = members.groupBy("origin", "room").agg(*expressions(queue=queue))
+    with_next = "named_struct('room', fit.room - next.size, 'taken', concat(fit.taken, array(next)))"
+    empty = "named_struct('room', room, 'taken', slice(queue, 1, 0))"
+    first_fit = f"aggregate(queue, {empty}, (fit, next) -> if(next.size <= fit.room, {with_next}, fit))"
     fitted = define(queues, fit=first_fit)
     spare = "array_min(transform(array_except(queue, fit.taken), left -> struct(left.size, left.document)))"
     chosen = "if(spare.size < 2 * fit.room, array_append(fit.taken.document, spare.document), fit.taken.document)"
@@ -138,8 +140,8 @@ def _deal_draws(quotas: DataFrame, shards: int, trees: int, seed: int) -> DataFr
     )
     tasks = define(roots, first_shard=f"explode(sequence(0, {shards - 1}, {SHARDS_PER_TASK}))")
     partitions = min(shuffle_partitions(quotas.sparkSession), trees * ceil(shards / SHARDS_PER_TASK))
-    origin = quotas.schema["origin"].dataType.simpleString()
-    return tasks.repartition(partitions, "tree", "first_shard").mapInArrow(deal, f"origin {origin}, draw bigint, shard int")
+    dealt = f"origin {quotas.schema['origin'].dataType.simpleString()}, draw bigint, shard int"
+    return tasks.repartition(partitions, "tree", "first_shard").mapInArrow(deal, dealt)
 
 
 def plan_mix(sizes: DataFrame, targets: DataFrame, layout: Layout = Layout()) -> DataFrame:
@@ -164,7 +166,7 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, layout: Layout = Layout()) ->
     blocks = stage(blocks.select("origin", "block", "blocks", "epochs", "words", "room"))
     quotas = blocks.groupBy("origin").agg(F.expr("max(epochs * blocks + if(room > 0, block + 1, 0)) AS quota"))
     words, sources = targets.agg(F.sum("target"), F.count("*")).first()
-    shards, trees = (ceil((whole or 1) / part) for whole, part in ((words, layout.shard_words), (sources, SOURCES_PER_TREE)))
+    shards, trees = ceil((words or 1) / layout.shard_words), ceil((sources or 1) / SOURCES_PER_TREE)
     draws = stage(_deal_draws(quotas, shards, trees, layout.seed))
 
     members = members.join(blocks.select("origin", "block", "words", "room"), ["origin", "block"])

@@ -32,10 +32,9 @@ RULE_STATISTICS = (
 def _repeat_words(all_words: Column) -> Column:
     """The number of words inside a window that occurs twice or more. Sorted, equal windows are neighbours."""
 
-    def windows() -> Column:
-        starts = F.sequence(F.lit(1), F.size(all_words) - (_WINDOW - 1))
-        text = F.transform(starts, lambda at: F.concat_ws(" ", *(all_words[at + step] for step in range(-1, _WINDOW - 1))))
-        return F.arrays_zip(text.alias("text"), starts.alias("start"))
+    def window_at(start: Column) -> Column:
+        text = F.concat_ws(" ", *(all_words[start + step] for step in range(_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -45,7 +44,8 @@ def _repeat_words(all_words: Column) -> Column:
         starts = F.filter(ordered, has_twin)["start"]
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + (_WINDOW - 1))))))
 
-    return F.when(F.size(all_words) > _WINDOW, let(F.sort_array(windows()), covered)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(0), F.size(all_words) - _WINDOW), window_at)
+    return F.when(F.size(all_words) > _WINDOW, let(F.sort_array(windows), covered)).otherwise(0)
 
 
 def _counts(text: Column, all_words: Column, filled_lines: Column) -> Column:

@@ -110,7 +110,8 @@ def top_k(queries: DataFrame, corpus: DataFrame, k: int, exclude_self: bool = Tr
     asking = tiles(queries.dropDuplicates(["id"]), row=one.format(query_blocks), column=every.format(corpus_blocks))
     answering = tiles(corpus, row=every.format(query_blocks), column=one.format(corpus_blocks))
     partial_results = asking.cogroup(answering).applyInArrow(
-        lambda left, right: _score_blocks(left, right, k, exclude_self), f"query_id bigint, id bigint, score {score_type}"
+        lambda left, right: _score_blocks(left, right, k, exclude_self),
+        f"query_id bigint, id bigint, score {score_type}",
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return partial_results.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)

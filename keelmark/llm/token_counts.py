@@ -38,7 +38,8 @@ class UnigramModel:
 def zipf_model(vocabulary: Vocabulary) -> UnigramModel:
     """A unigram model for a vocabulary that has ranks but no scores: probabilities fall with rank by Zipf's law."""
     total = sum(1 / (rank + 1) for rank in vocabulary.ranks.values())
-    return UnigramModel({piece: -log((rank + 1) * total) for piece, rank in vocabulary.ranks.items()}, vocabulary.pattern)
+    scores = {piece: -log((rank + 1) * total) for piece, rank in vocabulary.ranks.items()}
+    return UnigramModel(scores, vocabulary.pattern)
 
 
 def _cost(score: float) -> int:
