@@ -23,10 +23,11 @@ from keelmark.llm.staging import stage
 from keelmark.operators.ordering import number_rows
 from keelmark.operators.skew import salted_join
 
-# What one task holds at most, about: the sources of a tree, the shards it deals to, the blocks it adds up in order.
+# About the most that one task works through in order.
 SOURCES_PER_TREE = 4_096
 SHARDS_PER_TASK = 256
 BLOCKS_PER_STRETCH = 16_384
+DOCUMENTS_PER_BLOCK = 1_024
 
 # Ids and sources may be null. Inside a struct a null equals a null, so these keys join like any other.
 _ORIGIN = "struct(source) AS origin"
@@ -42,6 +43,9 @@ class Layout:
     seed: int = 0
 
 
+USUAL_LAYOUT = Layout()
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size`` in words, which is 0 for a null or empty text. Runs a Spark job.
 
@@ -144,7 +148,7 @@ def _deal_draws(quotas: DataFrame, shards: int, trees: int, seed: int) -> DataFr
     return tasks.repartition(partitions, "tree", "first_shard").mapInArrow(deal, dealt)
 
 
-def plan_mix(sizes: DataFrame, targets: DataFrame, layout: Layout = Layout()) -> DataFrame:
+def plan_mix(sizes: DataFrame, targets: DataFrame, layout: Layout = USUAL_LAYOUT) -> DataFrame:
     """One row for each time the mix takes a document: ``doc_id``, ``source``, ``size``, ``epoch`` and ``shard``.
 
     Runs Spark jobs, over ids and sizes only. A source's words come within half of one document of its target,
@@ -154,7 +158,7 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, layout: Layout = Layout()) ->
     plans = targets.where("target > 0").selectExpr(
         _ORIGIN,
         "documents AS count",
-        f"ceil(source_size / {layout.block_words}) AS blocks",
+        f"ceil(greatest(source_size / {layout.block_words}, documents / {DOCUMENTS_PER_BLOCK})) AS blocks",
         "floor(target / source_size) AS epochs",
         "target - floor(target / source_size) * source_size AS rest",
     )
