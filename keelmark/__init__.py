@@ -5,4 +5,4 @@ and stores tables, ``jobs`` and ``streaming`` keep a store up to date, and ``pla
 a folder of Parquet tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
