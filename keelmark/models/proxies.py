@@ -92,7 +92,7 @@ def _meetings(profiles: Profiles, located: DataFrame, count: int, block_rows: in
     grid = materialize(blocks_per_cell(visitors, "rows").join(blocks_per_cell(residents, "columns"), "cell"))
 
     def tiles(side: DataFrame, **blocks: str):
-        dealt = define(side.join(F.broadcast(grid), "cell"), **blocks)
+        dealt = define(side.join(F.broadcast(grid), "cell"), **blocks).drop("rows", "columns")
         return dealt.repartition(shuffle_partitions(side.sparkSession), "cell", *blocks).groupBy("cell", *blocks)
 
     one, every = "pmod(xxhash64(product), {})", "explode(sequence(0, {} - 1))"
