@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keelmark.frames import define, expressions, union_all
 from keelmark.llm.columns import let, lines
+from keelmark.llm.prefilter import maybe_among
 from keelmark.llm.simhash import close_fingerprints, simhash
 from keelmark.llm.staging import stage
 from keelmark.operators.components import connected_components
@@ -56,12 +57,13 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 def _spelled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``wanted``, each with the ``spelling`` of the line at its ``first`` place."""
-    per_document = wanted.groupBy(F.col("first.doc_id")).agg(F.collect_list(F.struct("*")).alias("wanted"))
+    per_document = stage(wanted.groupBy(F.col("first.doc_id")).agg(F.collect_list(F.struct("*")).alias("wanted")))
 
     def with_lines(all_lines: Column) -> Column:
         return F.transform("wanted", lambda row: row.withField("line", F.get(all_lines, row["first"]["line_no"])))
 
-    found = docs.select("doc_id", "text").join(per_document, "doc_id").select(F.inline(let(lines("text"), with_lines)))
+    texts = maybe_among(docs.select("doc_id", "text"), per_document, "doc_id")
+    found = texts.join(per_document.hint("merge"), "doc_id").select(F.inline(let(lines("text"), with_lines)))
     return found.select(*wanted.columns, _spelling(normal_words("line")).alias("spelling"))
 
 
@@ -71,8 +73,9 @@ def _families(docs: DataFrame, distinct: DataFrame, close: DataFrame, similarity
     A line's leader is the first line of its fingerprint if the two are similar, or else the line itself.
     """
     neighbours = close.selectExpr("explode(array(low, high)) AS fingerprint")
-    crowded = distinct.select("fingerprint", "first").unionByName(neighbours, allowMissingColumns=True)
-    crowded = stage(crowded.groupBy("fingerprint").agg(*expressions(head="min(first)", count="count(*)")).where("count > 1"))
+    mentions = distinct.select("fingerprint", "first").unionByName(neighbours, allowMissingColumns=True)
+    tallies = mentions.groupBy("fingerprint").agg(*expressions(head="min(first)", count="count(*)"))
+    crowded = stage(tallies.where("count > 1"))
     wanted = salted_join(distinct.select("fingerprint", "first"), crowded.drop("count"), ["fingerprint"], sizes=crowded)
     spelled = stage(_spelled(docs, wanted))
     heads = spelled.where("first = head").selectExpr("fingerprint", "spelling AS head_spelling")
@@ -84,10 +87,10 @@ def _families(docs: DataFrame, distinct: DataFrame, close: DataFrame, similarity
 
 def _both_sides(pairs: DataFrame, rows: DataFrame, by: str) -> DataFrame:
     """For ``pairs`` of values of the column ``by``, the lines ``a`` and ``b`` of ``rows`` that have them."""
-    found = pairs.toDF("by_a", "by_b")
+    found = pairs = pairs.toDF("by_a", "by_b")
     for side in "ab":
         of_side = rows.selectExpr(f"{by} AS by_{side}", f"first AS {side}", f"spelling AS spelling_{side}")
-        found = salted_join(found, of_side, [f"by_{side}"], sizes=pairs.toDF("by_a", "by_b").groupBy(f"by_{side}").count())
+        found = salted_join(found, of_side, [f"by_{side}"], sizes=pairs.groupBy(f"by_{side}").count())
     return found
 
 
@@ -131,7 +134,8 @@ def duplicate_lines(docs: DataFrame, distance: int = 3, similarity: float = 0.8)
     repeated = repeated.where("count > 1 OR group <> first")
     repeated = stage(repeated.selectExpr(*_LINE_KEY, "count", "coalesce(group, first) AS kept"))
     found = salted_join(occurrences.drop("fingerprint"), repeated.drop("count"), _LINE_KEY, sizes=repeated)
-    return found.where("place <> kept").selectExpr("place.*", "kept.doc_id AS kept_doc_id", "kept.line_no AS kept_line_no")
+    repeats = found.where("place <> kept")
+    return repeats.selectExpr("place.*", "kept.doc_id AS kept_doc_id", "kept.line_no AS kept_line_no")
 
 
 def dedup_lines(docs: DataFrame, distance: int = 3, similarity: float = 0.8) -> DataFrame:
@@ -142,7 +146,8 @@ def dedup_lines(docs: DataFrame, distance: int = 3, similarity: float = 0.8) ->
     """
     cuts = duplicate_lines(docs, distance, similarity).groupBy("doc_id").agg(F.collect_set("line_no").alias("cut"))
     packed = docs.select("doc_id", F.struct("*").alias("row"))
-    joined = packed.where("doc_id IS NOT NULL").join(stage(cuts), "doc_id", "left")
+    # Lists of line numbers are far larger in memory than their files suggest, so Spark must not broadcast them.
+    joined = packed.where("doc_id IS NOT NULL").join(stage(cuts).hint("merge"), "doc_id", "left")
     joined = joined.unionByName(packed.where("doc_id IS NULL"), allowMissingColumns=True)
 
     def without_cut(all_lines: Column) -> Column:

@@ -22,15 +22,14 @@ _CENSUS_STRIDE = 32
 def simhash(feature_hash: str) -> Column:
     """An aggregate whose every bit is set if it is set in more than half of the group's 64-bit hashes.
 
-    Each sum counts two bits at once, one in either half of a long.
+    Each sum counts two bits at once, one in either half of a long. A bias then lifts exactly the counts that
+    are a majority to 2 ** 30, so that one mask reads both verdicts.
     """
-    half = BITS // 2
-    bits = []
-    for bit in range(half):
-        votes = f"sum(shiftright({feature_hash}, {bit}) & {1 << half | 1}L)"
-        bits.append(f"shiftleft(bigint(2 * ({votes} & {(1 << half) - 1}L) > count(*)), {bit})")
-        bits.append(f"shiftleft(bigint(2 * shiftright({votes}, {half}) > count(*)), {bit + half})")
-    return F.expr(" | ".join(bits))
+    halves = f"{1 << BITS // 2 | 1}L"
+    votes = ", ".join(f"sum(shiftright({feature_hash}, {bit}) & {halves})" for bit in reversed(range(BITS // 2)))
+    bias = f"({(1 << 30) - 1} - shiftright(count(*), 1)) * {halves}"
+    append = f"shiftleft(bits, 1) | shiftright(two_counts + {bias}, 30) & {halves}"
+    return F.expr(f"aggregate(array({votes}), 0L, (bits, two_counts) -> {append})")
 
 
 def key_masks(distance: int, fingerprints: int) -> list[int]:
@@ -59,7 +58,7 @@ def close_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
 
     census = fingerprints.where(f"pmod(xxhash64(fingerprint), {_CENSUS_STRIDE}) = 0")
     sizes = keyed(census, "low").groupBy("mask", "key").count()
-    met = salted_join(keyed(fingerprints, "low"), keyed(fingerprints, "high"), ["mask", "key"], sizes=sizes)
+    met = salted_join(keyed(fingerprints, "low"), keyed(fingerprints, "high"), ["key", "mask"], sizes=sizes)
     first_mask = " ".join(f"WHEN (low ^ high) & {mask}L = 0 THEN {number}" for number, mask in enumerate(masks))
     close = f"low < high AND bit_count(low ^ high) <= {distance} AND mask = CASE {first_mask} END"
     return met.where(close).select("low", "high")
