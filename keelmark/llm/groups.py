@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from keelmark.frames import define, expressions, shuffle_partitions
 from keelmark.llm.batches import SLICE_BYTES, slice_bounds
+from keelmark.llm.prefilter import maybe_among
 from keelmark.llm.staging import stage
 from keelmark.operators.skew import salted_join
 
@@ -110,8 +111,9 @@ def _first_blocks(members: DataFrame, items: DataFrame) -> DataFrame:
     placed = salted_join(members.drop("size"), groups.drop("lineup"), ["group"], sizes=groups).selectExpr(
         "group", "id", "blocks", f"blocks > 1 AND (id = first OR pmod(xxhash64(id, 0), count) < {PROBES}) AS probe"
     )
+    placed = stage(placed)
     block = "explode(if(probe, sequence(0, blocks - 1), array(pmod(xxhash64(id, 1), blocks))))"
-    return define(stage(placed).join(items, "id"), block=block)
+    return define(placed.hint("merge").join(maybe_among(items, placed, "id"), "id"), block=block)
 
 
 def _second_blocks(unfinished: DataFrame, groups: DataFrame) -> DataFrame:
