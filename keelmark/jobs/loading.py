@@ -49,7 +49,7 @@ _EXAMPLES = 5
 
 
 def require_input(files: DataFrame, markets: Sequence[str] = MARKETS) -> None:
-    """Raise ``NoInput`` unless each market's folder holds a file to load."""
+    """Raise ``NoInput`` unless each market's folder holds a file to load. No text is read."""
     loadable = files.where(downloads.IS_LOADABLE).select("folder").distinct()
     empty = set(markets) - {row.folder for row in loadable.collect()}
     if empty:
@@ -86,8 +86,8 @@ def stage_prices(
     draft: Draft, files: DataFrame, products: DataFrame, markets: Sequence[str] = MARKETS, *, strict: bool = False
 ) -> None:
     """Replace the price tables of ``markets`` in ``draft`` and quarantine their refused files."""
+    require_input(files, markets)
     with gated(files, products, markets, strict=strict) as judged:
-        require_input(judged, markets)
         draft.replace_all(_loaded_tables(draft, judged, markets))
 
 
@@ -137,8 +137,8 @@ def load_verbatim(store: Store, files: DataFrame, products: DataFrame) -> Snapsh
 def load_folders(store: Store, root: str, products: DataFrame, *, strict: bool = False) -> Snapshot:
     """Load the CSV folders under ``root`` into the three price tables, and record every file's verdict."""
     draft, files = store.draft(), read_folders(store.spark, root)
+    require_input(files)
     with gated(files, products, strict=strict) as judged:
-        require_input(judged)
         draft.replace_all({**_loaded_tables(draft, judged, MARKETS), FILE_VERDICTS: judged})
     return draft.publish()
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from keelmark.frames import Materialize, local_table
 
@@ -31,7 +30,6 @@ def number_rows(
     for _, _, file_name, rows in sorted(sizes.collect()):
         starts.append((file_name, total))
         total += rows
-    # One row per staged file.
-    offsets = F.broadcast(local_table(frame.sparkSession, starts, "staged_file string, rows_before bigint"))
+    offsets = local_table(frame.sparkSession, starts, "staged_file string, rows_before bigint")
     numbered = staged.join(offsets, "staged_file")
     return numbered.selectExpr(f"rows_before + staged_row + 1 AS {name}", *frame.columns), total

@@ -31,9 +31,14 @@ def staleness_crosstab(panel: DataFrame, tolerance_days: int = STANDARD.toleranc
 
 
 def newest_rows(panel: DataFrame) -> DataFrame:
-    """Each route's row with the greatest date, unrounded."""
+    """Each route's row with the greatest date, unrounded.
+
+    Choosing a row that holds text takes a sort, so a hash aggregate first leaves one row per pair of contracts.
+    """
+    last = {name: f"max_by({name}, trade_date)" for name in ("trade_date", "netback_usd_mmbtu", "max_staleness_days")}
+    months = panel.groupBy("route", "dest_contract", "freight_contract").agg(*expressions(**last))
     newest = "max(struct(trade_date, dest_contract, freight_contract, netback_usd_mmbtu, max_staleness_days))"
-    return panel.groupBy("route").agg(F.expr(f"{newest} AS newest")).select("route", "newest.*")
+    return months.groupBy("route").agg(F.expr(f"{newest} AS newest")).select("route", "newest.*")
 
 
 def latest_per_route(panel: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from keelmark.cli import plans
 from keelmark.frames import define, local_table, session_with, shuffle_partitions
 from keelmark.jobs.building import panel_tables
 from keelmark.operators import alignment, downloads, exposure, pairs, panel, revisions, route_reports
+from keelmark.operators.components import connected_components
 from keelmark.operators.ordering import number_rows
 from keelmark.operators.skew import salted_join
 from keelmark.sources.scratch import materialize
@@ -232,3 +233,8 @@ def test_a_long_chain_of_routes_is_grouped_in_few_passes(request, session, lengt
         ("star0000", length, 1, length): length,
     }
     assert len(passes) < 25
+
+
+def test_a_component_is_named_after_its_smallest_node_however_many_passes_it_takes(spark):
+    chains = spark.range(600).selectExpr("id AS a", "id + 3 AS b")
+    assert values(connected_components(chains, materialize), "node", "component") == [(n, n % 3) for n in range(603)]
