@@ -1,8 +1,9 @@
 """Operators that turn a table of documents into training data for language models.
 
 A document is a row with an integer ``doc_id`` and a ``text``. Operators that judge one row at a time add their
-columns to it, replacing any of the same name. Those that compare documents run Spark jobs when called, and
-keep what they learn in scratch tables under ``spark.checkpoint.dir``.
+columns to it, replacing any of the same name, and give repeated rows the same answer. Those that compare
+documents run Spark jobs when called, and keep what they learn in scratch tables under ``spark.checkpoint.dir``.
+Texts of any length are read whole, and an empty table gives an empty result with the usual columns.
 """
 
 import sys

@@ -74,10 +74,11 @@ def fit_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
 def train_language_model(
     docs: DataFrame, max_examples: int = 5_000, ngrams: CharNgrams = NGRAMS, optimizer: Ftrl = OPTIMIZER
 ) -> LanguageModel:
-    """Learn from the rows that have a ``lang`` and a letter in their ``text``. Runs Spark jobs.
+    """Learn from the rows that have a ``lang``. Runs Spark jobs.
 
     Document frequencies are counted over all those rows. The regression and its temperature are fitted on at
-    most ``max_examples`` of them, about equally many of each language. Without any, no language is known.
+    most ``max_examples`` of them, about equally many of each language, leaving out texts without a letter.
+    Without any example, no language is known.
     """
     known = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
     frequencies = document_frequencies(known, ngrams)
@@ -102,7 +103,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row of ``docs`` with ``lang_pred`` and its calibrated probability ``score``, from the whole text alone.
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the model knows no
-    language. Of equally likely languages the first in code point order wins.
+    language. Of equally likely languages the first in code point order wins. Rows are judged one by one, repeated
+    ones too, and earlier columns of these two names are replaced.
     """
 
     def predict(texts: list[bytes]) -> pa.Array:

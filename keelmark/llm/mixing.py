@@ -184,6 +184,7 @@ def mix_documents(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` as often as ``plan`` takes them, with ``epoch`` and ``shard``.
 
     A shard's rows lie together in one partition, shuffled by a hash, ready to be written in that order.
+    Earlier columns of these two names are replaced.
     """
     takes = plan.groupBy(F.expr(_DOCUMENT)).agg(F.expr("collect_list(struct(epoch, shard)) AS takes"))
     rows = docs.selectExpr(_DOCUMENT, "struct(*) AS row").join(takes, "document").select("*", F.inline("takes"))

@@ -51,7 +51,8 @@ def lookup_table(shards: int | Mapping[int, float], slots: int = DEFAULT_SLOTS)
 def assign_shards(docs: DataFrame, table: np.ndarray, key: str = "doc_id") -> DataFrame:
     """Every row of ``docs`` with the ``shard`` that owns the slot its ``key`` hashes to. Nothing is shuffled.
 
-    Rows with equal keys, null ones included, share a shard.
+    Rows with equal keys, null ones included, share a shard. The text plays no part, and an earlier ``shard`` is
+    replaced.
     """
     owners = docs.sparkSession.createDataFrame(pa.table({"slot": np.arange(len(table)), "shard": table}))
     slotted = docs.select(F.struct("*").alias("row"), F.pmod(F.xxhash64(key), len(table)).alias("slot"))

@@ -101,7 +101,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Every row of ``docs`` with the ``n_pre_tokens`` and ``n_tokens`` of its whole ``text``. Nothing is shuffled.
 
     A pre-token counts as its most likely segmentation, and as the shortest of equally likely ones. A null or
-    empty text counts zero.
+    empty text counts zero. Repeated rows are each counted, and earlier columns of these names are replaced.
     """
     counts = map_texts("text", lambda: PrefixTrie(model).count, "n_pre_tokens bigint, n_tokens bigint")
     return docs.withColumns({name: counts[name] for name in _COUNTS.names})

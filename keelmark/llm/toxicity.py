@@ -29,7 +29,7 @@ SATURATION_SPAN = 3_000
 
 @dataclass(frozen=True)
 class RatioFeatures:
-    """The ``used`` features in ascending order, and their log-count ``ratios``."""
+    """The ``used`` features in ascending order, and their log-count ``ratios``. Vectors number them from 0."""
 
     ngrams: CharNgrams
     used: np.ndarray
@@ -102,7 +102,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Every row of ``docs`` with a ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` up, or else 0.
 
-    The score comes from the whole text and nothing else. A null or empty text gets that of the intercept.
+    The score comes from the whole text and nothing else. A null or empty text gets that of the intercept. Rows
+    are judged one by one, repeated ones too, and earlier columns of these two names are replaced.
     """
 
     def scores(texts: list[bytes]) -> pa.Array:
