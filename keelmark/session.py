@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Monthly rows fan out to days after their last shuffle, so even a small partition is worth an idle core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The standard encoding has statistics and is read as an instant by other tools; Spark's default is neither.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A month of one contract's prints is small, so a task can hold many before it has to fall back to sorting.
