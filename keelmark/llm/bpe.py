@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelmark.llm.batches import map_texts, slice_bounds
+from keelmark.llm.batches import TextWorker, map_texts, slice_bounds
 from keelmark.llm.rank_queue import RankQueue
 from keelmark.llm.vocabulary import Vocabulary, pre_tokenize
 
@@ -23,6 +24,16 @@ _ID = np.dtype("<i4")
 _NONE = -1
 
 
+class _Tokens(NamedTuple):
+    """At the position of each token's first byte: its id, its neighbours' positions, and its rank with the next."""
+
+    data: bytes
+    ids: memoryview
+    before: memoryview
+    after: memoryview
+    pairs: memoryview
+
+
 class Encoder:
     """Always merges the adjacent pair of the lowest rank, the leftmost among equals, until no pair is a token.
 
@@ -33,9 +44,10 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._ranks, self._pattern = vocabulary.ranks, vocabulary.pattern
-        self._queue = RankQueue(max(self._ranks.values()) + 1)
-        self._byte_ranks = np.array([self._ranks[bytes([byte])] for byte in range(256)])
-        self._byte_pair_ranks = np.full((256, 256), _NONE)
+        self._rank_limit = max(self._ranks.values()) + 1
+        self._queue = RankQueue(self._rank_limit)
+        self._byte_ranks = np.array([self._ranks[bytes([byte])] for byte in range(256)], _ID)
+        self._byte_pair_ranks = np.full((256, 256), _NONE, _ID)
         for token, rank in self._ranks.items():
             if len(token) == 2:
                 self._byte_pair_ranks[token[0], token[1]] = rank
@@ -46,42 +58,52 @@ class Encoder:
         self._memo = {token: rank.to_bytes(_ID.itemsize, "little") for token, rank in self._ranks.items()}
         self._memo_bytes = 0
 
-    def _merge(self, pieces: list[bytes]) -> list[bytes]:
-        """The packed ids of each pre-token. All share one pass of the queue, in lists that are cut between them."""
-        data = b"".join(pieces)
-        values, bounds = np.frombuffer(data, np.uint8), np.array([0, *accumulate(map(len, pieces))])
-        # At the position of a token's first byte: its id, its neighbours' positions, and the rank of it with the next.
-        first_pairs = np.append(self._byte_pair_ranks[values[:-1], values[1:]], _NONE)
-        first_pairs[bounds[1:] - 1] = _NONE
-        first_before = np.arange(-1, len(data))
-        first_before[bounds] = _NONE
-        ids, pairs, before = self._byte_ranks[values].tolist(), first_pairs.tolist(), first_before.tolist()
-        after = list(range(1, len(data) + 1))
-
-        push, rank_of = self._queue.push, self._ranks.get
-        for position, rank in enumerate(pairs):
+    def _queue_bytes(self, data: bytes, bounds: np.ndarray) -> _Tokens:
+        """Make each byte a token, in lists that are cut at ``bounds``, and queue their pairs."""
+        values = np.frombuffer(data, np.uint8)
+        before, after = np.arange(-1, len(data), dtype=_ID), np.arange(1, len(data) + 1, dtype=_ID)
+        pairs = self._byte_pair_ranks[values, np.roll(values, -1)]
+        pairs[bounds[1:] - 1] = before[bounds] = _NONE
+        by_rank = pairs.argsort()
+        ranks, starts = np.unique(pairs[by_rank], return_index=True)
+        for rank, positions in zip(ranks.tolist(), np.split(by_rank, starts[1:]), strict=True):
             if rank != _NONE:
-                push(rank, position)
-        for rank, position in self._queue.drain():
-            if pairs[position] != rank:
-                continue
-            absorbed, left = after[position], before[position]
-            right = after[position] = after[absorbed]
-            ids[position] = rank
-            ids[absorbed] = pairs[absorbed] = pairs[position] = _NONE
-            if before[right] != _NONE:
-                before[right] = position
-                pairs[position] = joined = rank_of(data[position : after[right]], _NONE)
-                if joined != _NONE:
-                    push(joined, position)
-            if left != _NONE:
-                pairs[left] = joined = rank_of(data[left:right], _NONE)
-                if joined != _NONE:
-                    push(joined, left)
-
-        tokens = np.array(ids, _ID)
-        alive = tokens != _NONE
-        packed, cuts = tokens[alive].tobytes(), np.append(0, alive.cumsum())[bounds] * _ID.itemsize
+                self._queue.bucket(rank).extend(np.sort(positions).tolist())
+        return _Tokens(data, *map(memoryview, (self._byte_ranks[values], before, after, pairs)))
+
+    def _merge_below(self, limit: int, tokens: _Tokens) -> None:
+        data, ids, before, after, pairs = tokens
+        bucket, rank_of = self._queue.bucket, self._ranks.get
+        for rank, positions in self._queue.drain(limit):
+            for position in positions:
+                if pairs[position] != rank:
+                    continue
+                absorbed, left = after[position], before[position]
+                right = after[position] = after[absorbed]
+                ids[position] = rank
+                ids[absorbed] = pairs[absorbed] = with_left = with_right = _NONE
+                if before[right] != _NONE:
+                    before[right] = position
+                    with_right = rank_of(data[position : after[right]], _NONE)
+                    if with_right != _NONE:
+                        bucket(with_right).append(position)
+                pairs[position] = with_right
+                if left != _NONE:
+                    with_left = pairs[left] = rank_of(data[left:right], _NONE)
+                    if with_left != _NONE:
+                        bucket(with_left).append(left)
+                # A new pair seldom outranks the merge that made it, but then it goes before the rest of these.
+                if _NONE < with_left < rank or _NONE < with_right < rank:
+                    self._merge_below(rank, tokens)
+
+    def _merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each pre-token. All of them share one pass of the queue."""
+        bounds = np.array([0, *accumulate(map(len, pieces))])
+        tokens = self._queue_bytes(b"".join(pieces), bounds)
+        self._merge_below(self._rank_limit, tokens)
+        ids = np.asarray(tokens.ids)
+        alive = ids != _NONE
+        packed, cuts = ids[alive].tobytes(), np.append(0, alive.cumsum())[bounds] * _ID.itemsize
         return [packed[first:end] for first, end in pairwise(cuts.tolist())]
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
@@ -98,10 +120,24 @@ class Encoder:
         return pa.ListArray.from_arrays(split.running_totals(lengths), distinct.take(split.numbers).flatten())
 
 
+class Decoder:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+        self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+    def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
+        ids = id_lists.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
+        offsets = np.append(0, pc.list_value_length(id_lists).fill_null(0).to_numpy().cumsum())
+        tokens = self._tokens.take(pc.if_else(known, ids, None))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=id_lists.is_null()), b"")
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row of ``docs`` with the ``token_ids`` of its whole ``text``.
 
-    A null or empty text has no tokens. There are no special tokens: their spellings are ordinary text.
+    A null or empty text has no tokens. There are no special tokens: their spellings are ordinary text. Rows
+    are encoded one by one, repeated ones too, and an earlier ``token_ids`` is replaced.
     """
     return docs.withColumn("token_ids", map_texts("text", lambda: Encoder(vocabulary).encode, "array<int>"))
 
@@ -111,18 +147,28 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     That is null if the array is null, or holds a null or an id that is not in the vocabulary.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(vocabulary)
         for batch in batches:
             for first, end in slice_bounds(pc.multiply(pc.list_value_length(batch), _ID.itemsize)):
-                lists = batch[first:end]
-                ids = lists.flatten()
-                known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-                offsets = np.append(0, pc.list_value_length(lists).fill_null(0).to_numpy().cumsum())
-                pieces = pa.ListArray.from_arrays(offsets, tokens.take(pc.if_else(known, ids, None)), mask=lists.is_null())
-                yield pc.binary_join(pieces, b"")
+                yield decoder.decode(batch[first:end])
 
     return rows.withColumn("decoded", decode("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, in one Python worker for each task rather than in two."""
+
+    def start_worker() -> TextWorker:
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+        def there_and_back(texts: list[bytes]) -> pa.StructArray:
+            ids = encoder.encode(texts)
+            return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["token_ids", "decoded"])
+
+        return there_and_back
+
+    both = map_texts("text", start_worker, "token_ids array<int>, decoded binary")
+    return docs.withColumns({name: both[name] for name in ("token_ids", "decoded")})

@@ -89,9 +89,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes and decodes each document: its number of tokens, and digests of the ids and of the decoded bytes."""
-    vocabulary = load_vocabulary()
-    decoded = bpe.decode_tokens(bpe.encode_texts(tables.documents(spark, data_dir), vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.round_trip(tables.documents(spark, data_dir), load_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

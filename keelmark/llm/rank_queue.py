@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from heapq import heappop, heappush
 
 _WORD_BITS = 64
 
@@ -21,24 +20,20 @@ class RankQueue:
         while not self._bitmaps or ranks > 1:
             ranks = -(-ranks // _WORD_BITS)
             self._bitmaps.append([0] * ranks)
-        self._draining = -1
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets[rank]
-        if not bucket:
+    def bucket(self, rank: int) -> list[int]:
+        """The positions that wait at ``rank``, for the caller to add to."""
+        waiting = self._buckets[rank]
+        if not waiting:
             self._mark(rank)
-            self._draining = min(self._draining, rank)
-        heappush(bucket, position)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out (rank, position) pairs, always the lowest, including those that are pushed meanwhile."""
-        while self._bitmaps[-1][0]:
-            rank = self._draining = self._first_marked()
-            bucket = self._buckets[rank]
-            while bucket and self._draining == rank:
-                yield rank, heappop(bucket)
-            if not bucket:
-                self._unmark(rank)
+        return waiting
+
+    def drain(self, limit: int) -> Iterator[tuple[int, list[int]]]:
+        """Take out the lowest rank with its positions in order, again and again while it is below ``limit``."""
+        while self._bitmaps[-1][0] and (rank := self._first_marked()) < limit:
+            waiting, self._buckets[rank] = self._buckets[rank], []
+            self._unmark(rank)
+            yield rank, sorted(waiting)
 
     def _first_marked(self) -> int:
         index = 0

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import heapq
 import random
+from collections import defaultdict
 from functools import cache
 from hashlib import sha256
 from itertools import batched
@@ -49,21 +49,22 @@ def best_count(model: UnigramModel, text: str | None) -> int:
 
 
 @pytest.mark.parametrize("ranks", [1, 64, 65, 300_000])
-def test_the_rank_queue_behaves_like_a_heap_while_it_is_fed(ranks):
-    chance, queue, heap = random.Random(0), RankQueue(ranks), []
+def test_the_rank_queue_always_gives_its_lowest_rank_while_it_is_fed(ranks):
+    chance, queue, waiting = random.Random(0), RankQueue(ranks), defaultdict(list)
 
     def push() -> None:
-        entry = chance.randrange(ranks), chance.randrange(50)
-        queue.push(*entry)
-        heapq.heappush(heap, entry)
+        rank, position = chance.randrange(ranks), chance.randrange(50)
+        queue.bucket(rank).append(position)
+        waiting[rank].append(position)
 
     for _ in range(1_000):
         push()
-    for entry in queue.drain():
-        assert entry == heapq.heappop(heap)
-        for _ in range(chance.choice([0, 0, 0, 1, 2])):
-            push()
-    assert not heap
+    for limit in (ranks // 2, ranks):
+        for rank, positions in queue.drain(limit):
+            assert rank == min(waiting) < limit and positions == sorted(waiting.pop(rank))
+            for _ in range(chance.choice([0, 0, 0, 1, 2])):
+                push()
+        assert min(waiting, default=ranks) >= limit
 
 
 @EXAMPLES
