@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -29,23 +29,37 @@ RULE_STATISTICS = (
 )
 
 
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``items`` that share their ``key`` with another. They must sort by it, which makes such items neighbours."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            return (key(item) == key(F.get(ordered, place - 1))) | (key(item) == key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), among)
+
+
 def _repeat_words(all_words: Column) -> Column:
-    """The number of words inside a window that occurs twice or more. Sorted, equal windows are neighbours."""
+    """The number of words inside a window that occurs twice or more.
 
-    def window_at(start: Column) -> Column:
-        text = F.concat_ws(" ", *(all_words[start + step] for step in range(_WINDOW)))
-        return F.struct(text.alias("text"), start.alias("start"))
+    Numbers sort much faster than texts, so windows are first sifted by a hash, with their start in its low bits.
+    """
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["text"] for step in (-1, 1))
-            return (window["text"] == before) | (window["text"] == after)
+    def window(start: Column) -> list[Column]:
+        return [all_words[start + step] for step in range(_WINDOW)]
 
-        starts = F.filter(ordered, has_twin)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + (_WINDOW - 1))))))
+    def spelled(code: Column) -> Column:
+        start = code.bitwiseAND((1 << 32) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(all_words) - _WINDOW), window_at)
-    return F.when(F.size(all_words) > _WINDOW, let(F.sort_array(windows), covered)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(all_words) - _WINDOW)
+    codes = F.transform(starts, lambda start: F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start)
+    suspects = F.transform(_twins(codes, lambda code: F.shiftright(code, 32)), spelled)
+    repeated = _twins(suspects, lambda suspect: suspect["text"])["start"]
+    covered = F.flatten(F.transform(repeated, lambda start: F.array(*(start + step for step in range(_WINDOW)))))
+    return F.when(F.size(all_words) > _WINDOW, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def _counts(text: Column, all_words: Column, filled_lines: Column) -> Column:
@@ -111,7 +125,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every row of ``docs`` with a struct ``quality``: its ``text_statistics``, ``rejected_by`` and ``kept``.
 
     ``rejected_by`` is ``base`` if a fixed floor fails, as it does for null and empty texts, or else the first
-    rule that fires. Rows are judged one by one, without a shuffle.
+    rule that fires. Rows are judged one by one, repeated ones too, and an earlier ``quality`` is replaced.
     """
 
     def verdict(statistics: Column) -> Column:
