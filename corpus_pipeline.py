@@ -1,10 +1,15 @@
-"""From raw documents to a tokenized training mix. Each stage is written as Parquet and read by the next."""
+"""From raw documents to a tokenized training mix. Each stage is written as Parquet and read by the next.
+
+Every stage reads whole texts and passes an empty table on. All but the last return exactly the columns that they
+were given, whatever those are called.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelmark.frames import define
 from keelmark.llm import bpe, mixing, quality, tables
 from keelmark.llm.columns import WORD
 from keelmark.llm.line_dedup import dedup_lines
@@ -15,13 +20,19 @@ from keelmark.llm.vocabulary import load_vocabulary
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the fixed floors or the rules learned from the quality labels reject."""
+    """Drop the documents that the fixed floors or the rules learned from the quality labels reject.
+
+    Null and empty texts are among them. Repeated rows stay or go together.
+    """
     rules = quality.learn_quality_rules(docs, tables.labels(spark, sf_dir, "quality"))
     return quality.drop_low_quality(docs, rules)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated lines, and bring ``n_chars`` up to date. A document that thereby loses all its words goes."""
+    """Cut out repeated lines, and bring ``n_chars`` up to date. A document that thereby loses all its words goes.
+
+    A line stays in the document with the smallest id. Null and empty texts pass, and repeated rows are cut alike.
+    """
     cut = dedup_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
     left = cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(WORD))
     row = F.col("row").withField("text", F.col("text"))
@@ -31,27 +42,30 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are at least 0.8 similar."""
+    """Keep the first document of each group whose five-word shingles are at least 0.8 similar.
+
+    Null and empty texts pass, and one of repeated rows stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's weight asks, at most twice, in shuffled shards."""
+    """Take each document as often as its source's weight asks, at most twice, in shuffled shards.
+
+    Null is a source of its own. Texts without words are not taken, and repeated rows are taken together.
+    """
     sizes = mixing.document_sizes(docs)
     packed = docs.select("doc_id", "source", F.struct("*").alias("original"))
     return mixing.mix_documents(packed, mixing.plan_mix(sizes, mix_targets(sizes))).select("original.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, with ``n_tokens`` and whether decoding them ``round_trips``."""
-    vocabulary = load_vocabulary()
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary)
-    checked = decoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trips": F.expr("decoded = binary(coalesce(text, ''))"),
-        }
-    )
+    """Replace each text by its ``token_ids``, with ``n_tokens`` and whether decoding them ``round_trips``.
+
+    Every row stays. Null and empty texts have no tokens, and earlier columns of these names are replaced.
+    """
+    encoded = bpe.round_trip(docs, load_vocabulary())
+    checked = define(encoded, n_tokens="bigint(size(token_ids))", round_trips="decoded = binary(coalesce(text, ''))")
     return checked.drop("text", "decoded")
 
 
@@ -65,7 +79,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage to the documents in ``sf_dir``. Null and empty texts go at the first; empty tables pass."""
+    """Apply every stage to the documents in ``sf_dir``, and return the last one's table."""
     docs = tables.documents(spark, sf_dir)
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
