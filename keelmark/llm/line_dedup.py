@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelmark.frames import define, expressions, union_all
 from keelmark.llm.columns import let, lines
 from keelmark.llm.prefilter import maybe_among
-from keelmark.llm.simhash import close_fingerprints, simhash
+from keelmark.llm.simhash import close_fingerprints, simhashes
 from keelmark.llm.staging import stage
 from keelmark.operators.components import connected_components
 from keelmark.operators.skew import salted_join
@@ -45,14 +45,18 @@ def _similar(a: str, b: str, similarity: float) -> Column:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """The ``place``, key and ``fingerprint`` of every line with a word. A word votes once however often it occurs."""
-    split = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(lines("text")).alias("line_no", "line"))
-    keyed = split.select("doc_id", "line_no", normal_words("line").alias("words")).selectExpr(
-        "doc_id", "line_no", "xxhash64(0, words) AS key_a", "xxhash64(1, words) AS key_b", "words"
-    )
-    votes = define(define(keyed, word="explode_outer(array_distinct(words))"), vote="xxhash64(word)")
-    prints = votes.where("word IS NOT NULL").groupBy("doc_id", "line_no", *_LINE_KEY).agg(simhash("vote").alias("bits"))
-    return prints.selectExpr("struct(doc_id, line_no) AS place", *_LINE_KEY, "bits AS fingerprint")
+    """The ``place``, key and ``fingerprint`` of every line with a word. A word votes once however often it occurs.
+
+    Repeated rows give their places again. A number keeps their votes apart, and rows are sorted first so that a
+    retried task numbers them alike.
+    """
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    split = rows.select("row", "doc_id", F.posexplode(lines("text")).alias("line_no", "line"))
+    worded = split.withColumn("words", normal_words("line")).drop("line")
+    key = {name: f"xxhash64({seed}, concat_ws(' ', words))" for seed, name in enumerate(_LINE_KEY)}
+    prints = simhashes(define(worded, **key, voters="array_distinct(words)").drop("words"), "voters")
+    return prints.selectExpr("struct(doc_id, line_no) AS place", *_LINE_KEY, "fingerprint")
 
 
 def _spelled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -111,17 +115,8 @@ def _links(families: DataFrame, close: DataFrame, similarity: float) -> DataFram
     return stage(union_all(part.select("a", "b") for part in edges))
 
 
-def duplicate_lines(docs: DataFrame, distance: int = 3, similarity: float = 0.8) -> DataFrame:
-    """Each line that repeats an earlier one: ``doc_id``, ``line_no``, ``kept_doc_id`` and ``kept_line_no``.
-
-    Runs Spark jobs. Lines end at a line feed, count from 0 and are compared by their ``normal_words``. Two are
-    linked if their SimHashes differ in at most ``distance`` bits and the word edits between them are at most
-    ``1 - similarity`` of the longer one. Of each connected group, the occurrence with the smallest ``doc_id``
-    and then ``line_no`` is kept.
-
-    Lines without a word, such as blank ones, are never duplicates. Null texts and rows without ``doc_id`` take
-    no part. Repeated rows are one document. Other columns are not read.
-    """
+def _repeats(docs: DataFrame, distance: int, similarity: float) -> DataFrame:
+    """The rows of ``duplicate_lines``, as often as their document's row is repeated."""
     if not 0 <= distance <= MAX_DISTANCE or not 0 < similarity <= 1:
         raise ValueError(f"the distance must be 0 to {MAX_DISTANCE} bits, and the similarity above 0 and at most 1")
     occurrences = stage(_occurrences(docs))
@@ -138,13 +133,27 @@ def duplicate_lines(docs: DataFrame, distance: int = 3, similarity: float = 0.8)
     return repeats.selectExpr("place.*", "kept.doc_id AS kept_doc_id", "kept.line_no AS kept_line_no")
 
 
+def duplicate_lines(docs: DataFrame, distance: int = 3, similarity: float = 0.8) -> DataFrame:
+    """Each line that repeats an earlier one: ``doc_id``, ``line_no``, ``kept_doc_id`` and ``kept_line_no``.
+
+    Runs Spark jobs. Lines end at a line feed, count from 0 and are compared by their ``normal_words``. Two are
+    linked if their SimHashes differ in at most ``distance`` bits and the word edits between them are at most
+    ``1 - similarity`` of the longer one. Of each connected group, the occurrence with the smallest ``doc_id``
+    and then ``line_no`` is kept.
+
+    Lines without a word, such as blank ones, are never duplicates. Null texts and rows without ``doc_id`` take
+    no part. Repeated rows are one document. Other columns are not read.
+    """
+    return _repeats(docs, distance, similarity).distinct()
+
+
 def dedup_lines(docs: DataFrame, distance: int = 3, similarity: float = 0.8) -> DataFrame:
     """Every row of ``docs`` with its ``duplicate_lines`` cut out of ``text``, and their number as ``lines_removed``.
 
     Runs Spark jobs. The other lines stay as they were written. A text that loses all its lines becomes empty,
     and a null text stays null.
     """
-    cuts = duplicate_lines(docs, distance, similarity).groupBy("doc_id").agg(F.collect_set("line_no").alias("cut"))
+    cuts = _repeats(docs, distance, similarity).groupBy("doc_id").agg(F.collect_set("line_no").alias("cut"))
     packed = docs.select("doc_id", F.struct("*").alias("row"))
     # Lists of line numbers are far larger in memory than their files suggest, so Spark must not broadcast them.
     joined = packed.where("doc_id IS NOT NULL").join(stage(cuts).hint("merge"), "doc_id", "left")

@@ -5,10 +5,12 @@ from __future__ import annotations
 from itertools import combinations, pairwise
 from math import log2
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelmark.operators.skew import salted_join
+from keelmark.frames import define, expressions
+from keelmark.llm.staging import stage
+from keelmark.operators.skew import hot_keys, sharded_join
 
 BITS = 64
 
@@ -18,18 +20,45 @@ _SPARE_KEY_BITS = 3
 # Crowded keys are looked for among one in this many fingerprints. That steers the plan, never the result.
 _CENSUS_STRIDE = 32
 
+# The most votes that one byte of a signed long can count.
+_BALLOT_VOTES = 127
 
-def simhash(feature_hash: str) -> Column:
-    """An aggregate whose every bit is set if it is set in more than half of the group's 64-bit hashes.
 
-    Each sum counts two bits at once, one in either half of a long. A bias then lifts exactly the counts that
-    are a majority to 2 ** 30, so that one mask reads both verdicts.
+def _in_every_lane(value: int, lane_bits: int) -> str:
+    return f"{sum(value << first for first in range(0, BITS, lane_bits))}L"
+
+
+def _majorities(lane_bits: int) -> str:
+    """SQL for the bits that won more than half of the ``votes``, if the lanes of ``tally_n`` count their own bit n.
+
+    A bias lifts exactly the counts that are a majority to the second highest bit of their lane, so that one mask
+    reads all verdicts of a tally.
     """
-    halves = f"{1 << BITS // 2 | 1}L"
-    votes = ", ".join(f"sum(shiftright({feature_hash}, {bit}) & {halves})" for bit in reversed(range(BITS // 2)))
-    bias = f"({(1 << 30) - 1} - shiftright(count(*), 1)) * {halves}"
-    append = f"shiftleft(bits, 1) | shiftright(two_counts + {bias}, 30) & {halves}"
-    return F.expr(f"aggregate(array({votes}), 0L, (bits, two_counts) -> {append})")
+    ones, verdict = _in_every_lane(1, lane_bits), lane_bits - 2
+    bias = f"({(1 << verdict) - 1} - shiftright(votes, 1)) * {ones}"
+    bits = (f"shiftleft(shiftright(tally_{bit} + {bias}, {verdict}) & {ones}, {bit})" for bit in range(lane_bits))
+    return " | ".join(bits)
+
+
+def simhashes(rows: DataFrame, features: str) -> DataFrame:
+    """``rows`` with a ``fingerprint`` in place of the array ``features``. The other columns must be a unique key.
+
+    A bit is set if it is set in more than half of the features' hashes. Rows without features are left out.
+    Votes are counted eight bits to a sum, in ballots too small to overflow a byte. The ballots of a longer array
+    are then added up in wider lanes.
+    """
+    keys = [name for name in rows.columns if name != features]
+    sized = define(rows, length=f"size({features})")
+    votes = sized.selectExpr(*keys, "length", f"posexplode_outer({features}) AS (position, feature)")
+    votes = define(votes.where("position >= 0"), ballot=f"position DIV {_BALLOT_VOTES}", vote="xxhash64(feature)")
+    narrow = {f"tally_{bit}": f"sum(shiftright(vote, {bit}) & {_in_every_lane(1, 8)})" for bit in range(8)}
+    ballots = votes.groupBy(*keys, "ballot").agg(*expressions(length="max(length)", votes="count(*)", **narrow))
+
+    low_bytes = _in_every_lane(0xFF, 32)
+    wide = {f"tally_{bit}": f"sum(shiftright(tally_{bit % 8}, {bit - bit % 8}) & {low_bytes})" for bit in range(32)}
+    added = ballots.where("votes < length").groupBy(*keys).agg(*expressions(votes="sum(votes)", **wide))
+    whole = ballots.where("votes = length").selectExpr(*keys, f"{_majorities(8)} AS fingerprint")
+    return whole.union(added.selectExpr(*keys, _majorities(32)))
 
 
 def key_masks(distance: int, fingerprints: int) -> list[int]:
@@ -48,17 +77,25 @@ def key_masks(distance: int, fingerprints: int) -> list[int]:
 def close_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     """Each pair ``low`` < ``high`` of the distinct ``fingerprint`` values that differ in at most ``distance`` bits.
 
-    Counts the fingerprints. A pair is reported only under the first mask that finds it.
+    Runs Spark jobs. A pair is reported only under the first mask that finds it. Crowded keys are split. All others
+    meet in a self-join on one long, which Spark shuffles once for both sides and sorts by radix.
     """
     masks = key_masks(distance, fingerprints.count())
 
-    def keyed(rows: DataFrame, name: str) -> DataFrame:
-        keys = ", ".join(f"fingerprint & {mask}L" for mask in masks)
-        return rows.selectExpr(f"fingerprint AS {name}", f"posexplode(array({keys})) AS (mask, key)")
+    def key(column: str, mask: int) -> str:
+        return f"({column} & {mask}L) ^ xxhash64({mask}L)"
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        keys = ", ".join(key("fingerprint", mask) for mask in masks)
+        return rows.selectExpr(f"explode(array({keys})) AS key", "fingerprint")
 
     census = fingerprints.where(f"pmod(xxhash64(fingerprint), {_CENSUS_STRIDE}) = 0")
-    sizes = keyed(census, "low").groupBy("mask", "key").count()
-    met = salted_join(keyed(fingerprints, "low"), keyed(fingerprints, "high"), ["key", "mask"], sizes=sizes)
-    first_mask = " ".join(f"WHEN (low ^ high) & {mask}L = 0 THEN {number}" for number, mask in enumerate(masks))
-    close = f"low < high AND bit_count(low ^ high) <= {distance} AND mask = CASE {first_mask} END"
+    crowded = stage(hot_keys(keyed(census).groupBy("key").count()).toDF("key", "count"))
+    usual = keyed(fingerprints).join(F.broadcast(crowded), "key", "anti")
+    met = usual.toDF("key", "low").join(usual.toDF("key", "high").hint("merge"), "key")
+    if not crowded.isEmpty():
+        hot = keyed(fingerprints).join(F.broadcast(crowded), "key", "semi")
+        met = met.unionByName(sharded_join(hot.toDF("key", "low"), hot.toDF("key", "high"), ["key"], sizes=crowded))
+    first_key = " ".join(f"WHEN (low ^ high) & {mask}L = 0 THEN {key('low', mask)}" for mask in masks)
+    close = f"low < high AND bit_count(low ^ high) <= {distance} AND key = CASE {first_key} END"
     return met.where(close).select("low", "high")

@@ -71,6 +71,28 @@ def test_close_fingerprints_always_share_a_key(distance, fingerprints):
     assert all(2 ** (mask % 2**64).bit_count() > fingerprints for mask in masks)
 
 
+def test_fingerprints_are_exact_majorities_at_every_length(spark):
+    arrays = [[f"w{number}" for number in range(length)] for length in (0, 1, 2, 126, 127, 128, 254, 255, 40_000)]
+    arrays += [["same"] * length for length in (127, 128, 1_000)]
+    rows = spark.createDataFrame(list(enumerate(arrays)), "id int, words array<string>")
+
+    def majority(words: list[str]) -> int:
+        hashes = [xxh64_intdigest(word.encode(), 42) for word in words]
+        return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+
+    found = sorted((row.id, row.fingerprint % 2**64) for row in simhash.simhashes(rows, "words").collect())
+    assert found == [(number, majority(words)) for number, words in enumerate(arrays) if words]
+
+
+def test_each_close_pair_is_found_once_when_most_fingerprints_share_a_key(no_broadcast):
+    chance = random.Random(0)
+    scattered = [chance.getrandbits(63) for _ in range(100)]
+    prints = {*(chance.getrandbits(14) for _ in range(800)), *scattered, *(value ^ 0b101 for value in scattered)}
+    table = no_broadcast.createDataFrame([(value,) for value in prints], "fingerprint bigint")
+    wanted = [(low, high) for low, high in combinations(sorted(prints), 2) if (low ^ high).bit_count() <= 3]
+    assert sorted(map(tuple, simhash.close_fingerprints(table, 3).collect())) == wanted
+
+
 def test_families_of_near_lines_and_a_line_in_every_document(no_broadcast):
     """Reordered lines share a fingerprint without being similar, so leaders fail where followers are linked."""
     chance, lines = random.Random(0), []
