@@ -80,13 +80,13 @@ def typed_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def price_lines(files: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+def price_lines(files: DataFrame, repeated_ids: DataFrame | None = None) -> DataFrame:
     """``typed_lines`` of each download once, however often it is listed.
 
-    ``repeated_ids`` comes from ``listed_twice``. If it is small enough to broadcast, only those files are shuffled.
+    Given ``repeated_ids`` from ``listed_twice`` that are few enough to broadcast, only those files are shuffled.
     """
     texts = files.where(IS_CSV).select("file_id", "file_name", "body")
-    if fits_broadcast(repeated_ids):
+    if repeated_ids is not None and fits_broadcast(repeated_ids):
         single, repeated = (texts.join(F.broadcast(repeated_ids), "file_id", how) for how in ("anti", "semi"))
         return typed_lines(single.union(repeated.distinct())).drop("file_name")
     return typed_lines(texts.distinct()).drop("file_name")
