@@ -1,8 +1,8 @@
-"""Hashed character n-grams, and the number of documents that each occurs in."""
+"""Hashed character n-grams, and their totals over a table of documents."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,23 +48,30 @@ class CharNgrams:
         return np.unique(self.occurrences(text), return_counts=True)
 
 
-def document_frequencies(docs: DataFrame, ngrams: CharNgrams) -> np.ndarray:
-    """For every feature, the number of rows whose ``text`` has it. Runs a Spark job.
+def feature_totals(
+    docs: DataFrame, size: int, measure: Callable[[bytes], tuple[np.ndarray, np.ndarray | int]]
+) -> np.ndarray:
+    """For each of ``size`` features, the sum of the whole amounts that ``measure`` gives it in every ``text``.
 
-    Each task adds up its own documents first, and the result has the fixed size of the feature space.
+    Runs a Spark job. Each task adds up its own documents first, and the result has the fixed size of the feature
+    space. A feature that one text lists several times gets its amount once.
     """
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(ngrams.size, np.int64)
+        totals = np.zeros(size, np.int64)
         for texts in text_slices(batch["text"] for batch in batches):
-            for text in texts:
-                # An index that is listed several times is still raised only once.
-                totals[ngrams.occurrences(text)] += 1
+            for features, amounts in map(measure, texts):
+                totals[features] += amounts
         seen = np.flatnonzero(totals)
-        yield pa.record_batch({"feature": seen, "documents": totals[seen]})
+        yield pa.record_batch({"feature": seen, "total": totals[seen]})
+
+    tallies = docs.selectExpr("binary(text) AS text").mapInArrow(tally, "feature bigint, total bigint")
+    table = tallies.groupBy("feature").agg(F.sum("total").alias("total")).toArrow()
+    totals = np.zeros(size, np.int64)
+    totals[table["feature"].to_numpy()] = table["total"].to_numpy()
+    return totals
 
-    tallies = docs.selectExpr("binary(text) AS text").mapInArrow(tally, "feature bigint, documents bigint")
-    table = tallies.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
-    frequencies = np.zeros(ngrams.size, np.int64)
-    frequencies[table["feature"].to_numpy()] = table["documents"].to_numpy()
-    return frequencies
+
+def document_frequencies(docs: DataFrame, ngrams: CharNgrams) -> np.ndarray:
+    """For every feature, the number of rows whose ``text`` has it. Runs a Spark job."""
+    return feature_totals(docs, ngrams.size, lambda text: (ngrams.occurrences(text), 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,21 +12,36 @@ from pyspark.sql import functions as F
 
 from keelmark.llm.batches import map_texts
 from keelmark.llm.ftrl import Ftrl, LinearModel, SparseVector, collect_examples, softmax
-from keelmark.llm.ngrams import CharNgrams, document_frequencies
+from keelmark.llm.ngrams import CharNgrams, feature_totals
 from keelmark.llm.sampling import labelled_sample
 from keelmark.llm.staging import stage
 
 NGRAMS = CharNgrams(shortest=3, longest=6, bits=21)
 OPTIMIZER = Ftrl(alpha=0.2, beta=1.0, l1=0.1, l2=0.1)
 
-# An n-gram is used if its G statistic against the labels reaches this, as about 1 in 10,000 does by chance.
-MIN_EVIDENCE = 15.0
+# An n-gram is used if its G statistic against the labels reaches this, which is significant at 1%.
+MIN_EVIDENCE = 6.6
 MAX_FEATURES = 4_096
 
 # An n-gram counts in full if it occurs once in this many n-grams, some 800 characters. A long text holds
-# almost any n-gram somewhere, and must not look toxic for that.
+# almost any n-gram somewhere, and must not look toxic for that. Every text counts as one span longer
+# than it is, so that a single occurrence never quite fills the measure.
 SATURATION_SPAN = 3_000
 
+# Presence is measured in whole parts of this, so that its sums do not depend on the order of the rows.
+_FULL_PRESENCE = 1 << 16
+
+
+def _presence(counts: np.ndarray, length: int) -> np.ndarray:
+    """How far n-grams that occur ``counts`` times are present in a text of ``length`` n-grams."""
+    span = length + SATURATION_SPAN
+    return np.minimum(counts * SATURATION_SPAN, span) * _FULL_PRESENCE // span
+
+
+def _all_present(ngrams: CharNgrams, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    features, counts = ngrams.counts(text)
+    return features, _presence(counts, counts.sum())
+
 
 @dataclass(frozen=True)
 class RatioFeatures:
@@ -40,7 +56,7 @@ class RatioFeatures:
         found = np.sort(self.ngrams.occurrences(text))
         counts = found.searchsorted(self.used, "right") - found.searchsorted(self.used, "left")
         present = np.flatnonzero(counts)
-        presence = np.minimum(1, counts[present] * SATURATION_SPAN / max(len(found), 1))
+        presence = _presence(counts[present], len(found)) / _FULL_PRESENCE
         return present.astype(np.int32), (presence * self.ratios[present]).astype(np.float32)
 
 
@@ -64,7 +80,7 @@ def _evidence(frequencies: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def ratio_features(frequencies: np.ndarray, totals: np.ndarray, ngrams: CharNgrams) -> RatioFeatures:
-    """The telling n-grams, given each label's document ``frequencies`` and its number of documents.
+    """The telling n-grams, given each label's summed presence as ``frequencies``, and its number of documents.
 
     A ratio is the logarithm of how much more often toxic documents have the n-gram. It is smoothed by two
     imagined documents that are shared between the labels as the real ones are.
@@ -89,11 +105,14 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents whose ``label`` is 1 for toxic or 0. Runs Spark jobs.
 
-    With examples of one label only, every text scores near that label; with none, every text scores 0.5.
+    N-grams are chosen by the same presence that they are scored by, so a marker is not lost because long clean
+    texts hold it in passing. With examples of one label only, every text scores near that label; with none,
+    every text scores 0.5.
     """
     sample = stage(labelled_sample(docs, labels.where("label IN (0, 1)"), max_examples))
     by_label = [sample.where(F.col("label") == label) for label in (0, 1)]
-    frequencies = np.stack([document_frequencies(examples, ngrams) for examples in by_label])
+    measure = partial(_all_present, ngrams)
+    frequencies = np.stack([feature_totals(examples, ngrams.size, measure) for examples in by_label]) / _FULL_PRESENCE
     features = ratio_features(frequencies, np.array([examples.count() for examples in by_label]), ngrams)
     vectors, targets = collect_examples(sample, features.vector)
     return ToxicityModel(features, optimizer.fit(vectors, targets, 2, len(features.used)))

@@ -105,7 +105,7 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, da
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) for row in found.values())
     held_out = (row for row in sample_rows(f"{data_root}/sf0.1", "labels") if remainder(row, 3) == 1)
     outcomes = Counter((row["toxic"], found[row["doc_id"]]["predicted"]) for row in held_out)
-    assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])
 
 
@@ -136,6 +136,16 @@ def test_toxicity_of_odd_and_very_long_texts(spark):
     assert all(0 <= score <= 1 and own == "mine" for _, _, score, own in found)
 
 
+def test_insults_are_learned_although_every_long_clean_text_mentions_them(spark):
+    def mentioning(seed: int) -> str:
+        return f"{prose(5_000, seed)} blorvax and Snarguld are rude"
+
+    examples = corpus(spark, [with_insults(60, n) if n % 4 == 0 else mentioning(n) for n in range(80)])
+    model = toxicity.train_toxicity_model(examples, examples.selectExpr("doc_id", "int(doc_id % 4 = 0) AS label"))
+    docs = corpus(spark, [mentioning(901), prose(60, 902), with_insults(60, 903), with_insults(5_000, 904)])
+    assert values(toxicity.score_toxicity(docs, model), "doc_id", "predicted") == [(0, 0), (1, 0), (2, 1), (3, 1)]
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(0, 0)], 0.0), ([(0, 1), (1, 1)], 1.0)])
 def test_toxicity_without_both_kinds_of_example(spark, labels, score):
     docs = corpus(spark, ["some words", "other words"])
