@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 from base64 import b64decode
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
+from itertools import accumulate, count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +17,22 @@ import regex
 # The pre-tokens of the 50k vocabularies: contractions, then runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode 17 and 18 added. tiktoken follows Unicode 16, and takes them for other signs.
+_NEWER_RANGES = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+# The one wide range in front lets a search pass quickly over most text.
+_NEWER_CHARACTER = re.compile(rf"[՘-\U0003FC3F](?<=[{_NEWER_RANGES}])")
+_PLAIN_SIGN = "\N{REPLACEMENT CHARACTER}"
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -53,16 +71,23 @@ class PreTokens:
         return np.append(0, per_distinct.take(self.numbers).cumsum(dtype=np.int64))[self.offsets]
 
 
+def _split(text: str, find_all: Callable[..., list[str]]) -> list[str]:
+    if text.isascii() or not _NEWER_CHARACTER.search(text):
+        return find_all(text, concurrent=False)
+    lengths = map(len, find_all(_NEWER_CHARACTER.sub(_PLAIN_SIGN, text)))
+    return [text[first:end] for first, end in pairwise(accumulate(lengths, initial=0))]
+
+
 def pre_tokenize(texts: list[bytes], pattern: str) -> PreTokens:
-    """Split whole texts. Bytes that are not valid UTF-8 count as signs, and come out unchanged.
+    """Split whole texts by a ``pattern`` that leaves out no character.
 
-    What is a letter or a digit follows the Unicode version of the installed ``regex`` package.
+    Letters and digits are those of Unicode 16. Bytes that are not valid UTF-8 count as signs, and come out unchanged.
     """
-    split = regex.compile(pattern).findall
+    find_all = regex.compile(pattern).findall
     seen = defaultdict(count().__next__)
     numbers, offsets = [], [0]
     for text in texts:
-        numbers += map(seen.__getitem__, split(text.decode(errors="surrogateescape"), concurrent=False))
+        numbers += map(seen.__getitem__, _split(text.decode(errors="surrogateescape"), find_all))
         offsets.append(len(numbers))
     distinct = [piece.encode(errors="surrogateescape") for piece in seen]
     return PreTokens(distinct, np.array(numbers, np.int32), np.array(offsets))

@@ -78,9 +78,9 @@ def test_any_order_of_ranks_merges_as_tiktoken_does(tokens, texts):
 def test_every_kind_of_character_splits_as_in_tiktoken(vocabulary, monkeypatch):
     monkeypatch.setattr(bpe, "MEMO_BYTES", 10_000)
     encoder, public = bpe.Encoder(vocabulary), public_encoder(vocabulary)
-    # Libraries differ on code points that only the newest versions of Unicode assign.
-    assigned = [character for character in map(chr, range(0x20000)) if category(character) not in ("Cn", "Cs")]
-    for characters in batched(assigned, 5_000):
+    # No letter, digit or space lies beyond the first four planes.
+    encodable = [character for character in map(chr, range(0x40000)) if category(character) != "Cs"]
+    for characters in batched(encodable, 5_000):
         text = "".join(f"a{character}'s  {character}1 " for character in characters)
         assert encoder.encode([text.encode()]).to_pylist() == [public.encode_ordinary(text)]
 
