@@ -1,8 +1,7 @@
 """Removes lines that repeat, exactly or nearly, anywhere in a corpus. Uses Spark's own functions only.
 
 A line's *place* is its ``doc_id`` and ``line_no``, and a distinct line goes by the first place where it occurs.
-Work is done once per distinct line, and neighbours are searched once per distinct fingerprint, so a line that
-is in every document costs no more than reading it.
+Similar lines are searched once per distinct line, so a line that is in every document costs no more than reading it.
 """
 
 from __future__ import annotations
@@ -10,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelmark.frames import define, expressions, union_all
+from keelmark.frames import define, expressions
 from keelmark.llm.columns import let, lines
-from keelmark.llm.prefilter import maybe_among
-from keelmark.llm.simhash import close_fingerprints, simhashes
+from keelmark.llm.edit_join import similar_links, word_codes
 from keelmark.llm.staging import stage
 from keelmark.operators.components import connected_components
 from keelmark.operators.skew import salted_join
@@ -24,136 +22,67 @@ _SEPARATORS = r"[^\p{LD}\p{M}]+"
 # Two hashes of a line's words identify it.
 _LINE_KEY = ["key_a", "key_b"]
 
-# Beyond this many bits, the keys that find all close fingerprints become too many or too short.
-MAX_DISTANCE = 8
-
 
 def normal_words(line: Column | str) -> Column:
     """The words of a line in lower case, without punctuation."""
     return F.array_remove(F.split(F.lower(line), _SEPARATORS), "")
 
 
-def _spelling(words: Column) -> Column:
-    """One of a million characters for each word, so that an edit distance counts words."""
-    code_points = F.transform(words, lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), 1 << 20) + (1 << 16)), 8, "0"))
-    return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-
-
-def _similar(a: str, b: str, similarity: float) -> Column:
-    allowed = f"int(greatest(length({a}), length({b})) * {1 - similarity}D + 1e-9D)"
-    return F.expr(f"levenshtein({a}, {b}, {allowed}) >= 0")
-
-
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """The ``place``, key and ``fingerprint`` of every line with a word. A word votes once however often it occurs.
-
-    Repeated rows give their places again. A number keeps their votes apart, and rows are sorted first so that a
-    retried task numbers them alike.
-    """
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
-    split = rows.select("row", "doc_id", F.posexplode(lines("text")).alias("line_no", "line"))
-    worded = split.withColumn("words", normal_words("line")).drop("line")
-    key = {name: f"xxhash64({seed}, concat_ws(' ', words))" for seed, name in enumerate(_LINE_KEY)}
-    prints = simhashes(define(worded, **key, voters="array_distinct(words)").drop("words"), "voters")
-    return prints.selectExpr("struct(doc_id, line_no) AS place", *_LINE_KEY, "fingerprint")
-
-
-def _spelled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``wanted``, each with the ``spelling`` of the line at its ``first`` place."""
-    per_document = stage(wanted.groupBy(F.col("first.doc_id")).agg(F.collect_list(F.struct("*")).alias("wanted")))
+    """The ``place``, key and ``words`` of every line. Repeated rows give their places again."""
+    split = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(lines("text")).alias("line_no", "line"))
+    worded = split.select(F.struct("doc_id", "line_no").alias("place"), normal_words("line").alias("words"))
+    return define(worded, **{name: f"xxhash64({seed}, concat_ws(' ', words))" for seed, name in enumerate(_LINE_KEY)})
 
-    def with_lines(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda row: row.withField("line", F.get(all_lines, row["first"]["line_no"])))
 
-    texts = maybe_among(docs.select("doc_id", "text"), per_document, "doc_id")
-    found = texts.join(per_document.hint("merge"), "doc_id").select(F.inline(let(lines("text"), with_lines)))
-    return found.select(*wanted.columns, _spelling(normal_words("line")).alias("spelling"))
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """The key, ``first`` place, ``count``, word ``codes`` and an ``id`` of every distinct line with a word.
 
+    Rows are sorted before they are numbered, so that a retried task numbers them alike.
+    """
+    coded = _occurrences(docs).withColumn("codes", word_codes("words"))
+    distinct = coded.groupBy(*_LINE_KEY).agg(*expressions(first="min(place)", count="count(*)", codes="first(codes)"))
+    ordered = distinct.where("size(codes) > 0").sortWithinPartitions(*_LINE_KEY)
+    return stage(ordered.withColumn("id", F.monotonically_increasing_id()))
 
-def _families(docs: DataFrame, distinct: DataFrame, close: DataFrame, similarity: float) -> DataFrame:
-    """The distinct lines that share a fingerprint or have a close one, with their ``spelling`` and ``leader``.
 
-    A line's leader is the first line of its fingerprint if the two are similar, or else the line itself.
-    """
-    neighbours = close.selectExpr("explode(array(low, high)) AS fingerprint")
-    mentions = distinct.select("fingerprint", "first").unionByName(neighbours, allowMissingColumns=True)
-    tallies = mentions.groupBy("fingerprint").agg(*expressions(head="min(first)", count="count(*)"))
-    crowded = stage(tallies.where("count > 1"))
-    wanted = salted_join(distinct.select("fingerprint", "first"), crowded.drop("count"), ["fingerprint"], sizes=crowded)
-    spelled = stage(_spelled(docs, wanted))
-    heads = spelled.where("first = head").selectExpr("fingerprint", "spelling AS head_spelling")
-    led = salted_join(spelled, heads.dropDuplicates(["fingerprint"]), ["fingerprint"], sizes=crowded)
-    follows = (F.col("first") != F.col("head")) & _similar("spelling", "head_spelling", similarity)
-    leader = F.when(follows, F.col("head")).otherwise(F.col("first"))
-    return stage(led.select("fingerprint", "first", "spelling", leader.alias("leader")))
-
-
-def _both_sides(pairs: DataFrame, rows: DataFrame, by: str) -> DataFrame:
-    """For ``pairs`` of values of the column ``by``, the lines ``a`` and ``b`` of ``rows`` that have them."""
-    found = pairs = pairs.toDF("by_a", "by_b")
-    for side in "ab":
-        of_side = rows.selectExpr(f"{by} AS by_{side}", f"first AS {side}", f"spelling AS spelling_{side}")
-        found = salted_join(found, of_side, [f"by_{side}"], sizes=pairs.groupBy(f"by_{side}").count())
-    return found
-
-
-def _links(families: DataFrame, close: DataFrame, similarity: float) -> DataFrame:
-    """Edges that connect exactly what links between lines connect.
-
-    Followers hang on their leaders, and leaders are compared with each other. Only where two leaders are not
-    similar do their followers have to be compared as well.
-    """
-    similar = _similar("spelling_a", "spelling_b", similarity)
-    leaders, followers = families.where("first = leader"), families.where("first <> leader")
-    rivals = leaders.groupBy("fingerprint").count().where("count > 1").select("fingerprint", "fingerprint")
-    met = _both_sides(close.union(rivals), leaders, "fingerprint").where("by_a <> by_b OR a < b")
-    tried = stage(met.select("a", "b", similar.alias("linked")))
-    rest = _both_sides(tried.where("NOT linked").select("a", "b"), families, "leader")
-    rest = rest.where("a <> by_a OR b <> by_b").where(similar)
-    edges = (followers.selectExpr("leader AS a", "first AS b"), tried.where("linked"), rest)
-    return stage(union_all(part.select("a", "b") for part in edges))
-
-
-def _repeats(docs: DataFrame, distance: int, similarity: float) -> DataFrame:
+def _repeats(docs: DataFrame, similarity: float) -> DataFrame:
     """The rows of ``duplicate_lines``, as often as their document's row is repeated."""
-    if not 0 <= distance <= MAX_DISTANCE or not 0 < similarity <= 1:
-        raise ValueError(f"the distance must be 0 to {MAX_DISTANCE} bits, and the similarity above 0 and at most 1")
-    occurrences = stage(_occurrences(docs))
-    distinct = occurrences.groupBy(*_LINE_KEY, "fingerprint").agg(*expressions(first="min(place)", count="count(*)"))
-    distinct = stage(distinct)
-    close = stage(close_fingerprints(stage(distinct.select("fingerprint").distinct()), distance))
-    links = _links(_families(docs, distinct, close, similarity), close, similarity)
-
-    repeated = distinct.join(connected_components(links, stage).toDF("first", "group"), "first", "left")
-    repeated = repeated.where("count > 1 OR group <> first")
-    repeated = stage(repeated.selectExpr(*_LINE_KEY, "count", "coalesce(group, first) AS kept"))
-    found = salted_join(occurrences.drop("fingerprint"), repeated.drop("count"), _LINE_KEY, sizes=repeated)
+    if not 0 < similarity <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
+    distinct = _distinct_lines(docs)
+    groups = connected_components(similar_links(distinct.select("id", "codes"), similarity), stage).toDF("id", "group")
+
+    repeated = distinct.drop("codes").join(groups, "id", "left").where("count > 1 OR group IS NOT NULL")
+    repeated = stage(define(repeated, group="coalesce(group, id)"))
+    firsts = stage(repeated.groupBy("group").agg(*expressions(kept="min(first)", count="count(*)")))
+    repeated = salted_join(repeated, firsts.drop("count"), ["group"], sizes=firsts)
+    repeated = stage(repeated.select(*_LINE_KEY, "count", "kept"))
+    found = salted_join(_occurrences(docs).drop("words"), repeated.drop("count"), _LINE_KEY, sizes=repeated)
     repeats = found.where("place <> kept")
     return repeats.selectExpr("place.*", "kept.doc_id AS kept_doc_id", "kept.line_no AS kept_line_no")
 
 
-def duplicate_lines(docs: DataFrame, distance: int = 3, similarity: float = 0.8) -> DataFrame:
+def duplicate_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Each line that repeats an earlier one: ``doc_id``, ``line_no``, ``kept_doc_id`` and ``kept_line_no``.
 
     Runs Spark jobs. Lines end at a line feed, count from 0 and are compared by their ``normal_words``. Two are
-    linked if their SimHashes differ in at most ``distance`` bits and the word edits between them are at most
-    ``1 - similarity`` of the longer one. Of each connected group, the occurrence with the smallest ``doc_id``
-    and then ``line_no`` is kept.
+    linked whenever the word edits between them are at most ``1 - similarity`` of the longer one. Of each connected
+    group, the occurrence with the smallest ``doc_id`` and then ``line_no`` is kept.
 
     Lines without a word, such as blank ones, are never duplicates. Null texts and rows without ``doc_id`` take
     no part. Repeated rows are one document. Other columns are not read.
     """
-    return _repeats(docs, distance, similarity).distinct()
+    return _repeats(docs, similarity).distinct()
 
 
-def dedup_lines(docs: DataFrame, distance: int = 3, similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Every row of ``docs`` with its ``duplicate_lines`` cut out of ``text``, and their number as ``lines_removed``.
 
     Runs Spark jobs. The other lines stay as they were written. A text that loses all its lines becomes empty,
     and a null text stays null.
     """
-    cuts = _repeats(docs, distance, similarity).groupBy("doc_id").agg(F.collect_set("line_no").alias("cut"))
+    cuts = _repeats(docs, similarity).groupBy("doc_id").agg(F.collect_set("line_no").alias("cut"))
     packed = docs.select("doc_id", F.struct("*").alias("row"))
     # Lists of line numbers are far larger in memory than their files suggest, so Spark must not broadcast them.
     joined = packed.where("doc_id IS NOT NULL").join(stage(cuts).hint("merge"), "doc_id", "left")

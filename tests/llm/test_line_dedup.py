@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -10,7 +11,7 @@ import regex
 from xxhash import xxh64_intdigest
 
 from keelmark.frames import local_table
-from keelmark.llm import line_dedup, simhash
+from keelmark.llm import edit_join, line_dedup, simhash
 from keelmark.llm.line_dedup import dedup_lines, duplicate_lines
 from keelmark.llm.staging import stage
 from tests.compare import values
@@ -25,14 +26,6 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-# The seed of Spark's xxhash64 function.
-SPARK_SEED = 42
-
-
-def fingerprint(words: tuple[str, ...]) -> int:
-    hashes = [xxh64_intdigest(word.encode(), SPARK_SEED) for word in set(words)]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
 
 def edit_distance(a: tuple[str, ...], b: tuple[str, ...]) -> int:
     costs = list(range(len(b) + 1))
@@ -43,7 +36,7 @@ def edit_distance(a: tuple[str, ...], b: tuple[str, ...]) -> int:
     return costs[-1]
 
 
-def brute_force(texts: list[str | None]) -> list[tuple]:
+def brute_force(texts: list[str | None], similarity: float = 0.8) -> list[tuple]:
     """Each duplicate line's place and the place that is kept instead."""
     worded = {
         (doc_id, line_no): words
@@ -52,11 +45,9 @@ def brute_force(texts: list[str | None]) -> list[tuple]:
         if (words := tuple(regex.findall(r"[\p{L}\p{Nd}\p{M}]+", line.lower())))
     }
     first = {words: place for place, words in reversed(worded.items())}
-    prints = {words: fingerprint(words) for words in first}
+    share = 1 - Fraction(str(similarity))
     links = [
-        (first[a], first[b])
-        for a, b in combinations(first, 2)
-        if (prints[a] ^ prints[b]).bit_count() <= 3 and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        (first[a], first[b]) for a, b in combinations(first, 2) if edit_distance(a, b) <= share * max(len(a), len(b))
     ]
     kept = smallest_reachable(first.values(), links)
     return [(*place, *kept[first[words]]) for place, words in worded.items() if kept[first[words]] != place]
@@ -94,7 +85,7 @@ def test_each_close_pair_is_found_once_when_most_fingerprints_share_a_key(no_bro
 
 
 def test_families_of_near_lines_and_a_line_in_every_document(no_broadcast):
-    """Reordered lines share a fingerprint without being similar, so leaders fail where followers are linked."""
+    """Reordered lines share grams without being similar, so a gram's first line fails where others are linked."""
     chance, lines = random.Random(0), []
     for family in range(6):
         words = made_up_words(70, family)
@@ -108,9 +99,28 @@ def test_families_of_near_lines_and_a_line_in_every_document(no_broadcast):
     assert sum(line_no == 1 and lines[doc_id] != lines[kept] for doc_id, line_no, kept, _ in wanted) > 40
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.5])
+def test_every_similar_line_is_found_up_to_the_last_allowed_edit(spark, similarity):
+    """Made-up lines. Evenly spread edits spoil the most grams, and lines over three letters repeat theirs."""
+    chance, lines = random.Random(0), []
+    for length in range(1, 22):
+        for kind in range(4):
+            words = made_up_words(length, 4 * length + kind)
+            edits = int(length * (1 - Fraction(str(similarity)))) + (kind == 3)
+            spread = {(2 * edit + 1) * length // (2 * edits) for edit in range(edits)}
+            copy = [("" if kind in (1, 2) else f"{word}0") if at in spread else word for at, word in enumerate(words)]
+            lines += [copy, words] if kind == 2 else [words, copy]
+    lines += [chance.choices("abc", (6, 2, 1), k=chance.randint(1, 16)) for _ in range(80)]
+    texts = [" ".join(words) for words in lines]
+    found, wanted = duplicate_lines(corpus(spark, texts), similarity=similarity), brute_force(texts, similarity)
+    assert values(found, *found.columns) == wanted
+    assert len(wanted) > 60
+
+
 def test_texts_lose_only_their_repeats_and_no_python_runs(spark, monkeypatch):
     plans = []
-    monkeypatch.setattr(line_dedup, "stage", lambda frame: plans.append(physical_plan(frame)) or stage(frame))
+    for module in (line_dedup, edit_join):
+        monkeypatch.setattr(module, "stage", lambda frame: plans.append(physical_plan(frame)) or stage(frame))
     long = made_up_words(70_000, 1)
     near = made_up_words(3_000, 2)
     rows = [
