@@ -10,8 +10,8 @@ import corpus_pipeline
 from keelmark.frames import local_table
 from keelmark.llm import tables
 from keelmark.llm.staging import stage
-from tests.compare import records
-from tests.llm.corpus import ODD_TEXTS, made_up_words, prose, with_clashing_columns
+from tests.compare import records, values
+from tests.llm.corpus import ODD_TEXTS, corpus, edited, made_up_words, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -61,6 +61,16 @@ def test_every_stage_does_its_part(spark, tmp_path, vocabulary):
     assert all(row["round_trips"] and row["shard"] == row["lines_removed"] == "mine" for row in encoded)
 
 
+def test_a_copy_with_lightly_edited_lines_is_gone_after_both_dedup_stages(spark, tmp_path):
+    # A made-up text, and a copy with the same line breaks and one or two changed words in six of its lines.
+    original = [made_up_words(30, line_no) for line_no in range(20)]
+    copy = [edited(words, 1 + n % 2, 100 + n) if n < 6 else words for n, words in enumerate(original)]
+    texts = [*("\n".join(map(" ".join, lines)) for lines in (original, copy)), prose(80, 200)]
+    cut = stage(corpus_pipeline.remove_repeated_lines(spark, corpus(spark, texts), str(tmp_path)))
+    left = corpus_pipeline.remove_near_duplicates(spark, cut, str(tmp_path))
+    assert values(left, "doc_id", "text") == [(0, texts[0]), (2, texts[2])]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
     assert result.count() == 0 and "token_ids" in result.columns
