@@ -13,7 +13,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelmark.frames import define, expressions
+from keelmark.frames import define, expressions, local_table
 from keelmark.llm.prefilter import maybe_among
 from keelmark.llm.staging import stage
 from keelmark.operators.components import connected_components
@@ -60,22 +60,24 @@ def _slot(value: Column | str) -> Column:
     return F.hash(value).bitwiseAND(_CENSUS_SLOTS - 1)
 
 
-def _ranked(values: str, census: DataFrame, least: int, shift: int) -> Column:
-    """The array ``values``, each with the level of its count in ``census`` above ``shift`` bits.
+def _ranked(rows: DataFrame, values: str, census: DataFrame, least: int, shift: int) -> DataFrame:
+    """``rows`` with each of the array ``values`` given the level of its count in ``census``, above ``shift`` bits.
 
     Counts under ``least`` are left out, and values that fall in one slot share a level.
     """
     counts = census.selectExpr(f"explode_outer({values}) AS value").groupBy("value").count().where(f"count >= {least}")
     slots = counts.groupBy(_slot("value")).sum("count").toArrow()
     levels = bytearray(_CENSUS_SLOTS)
-    for slot, count in zip(*slots.to_pydict().values(), strict=True):
+    for slot, count in zip(*(column.to_numpy() for column in slots.columns), strict=True):
         levels[slot] = _level(count)
+    # A literal would be spelled out in every description of the plan, and Spark makes and keeps many of those.
+    table = stage(local_table(rows.sparkSession, [(bytes(levels),)], "levels binary")).scalar()
 
     def with_level(value: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(bytes(levels)), _slot(value) + 1, 1).cast("string"))
+        level = F.ascii(F.substring("levels", _slot(value) + 1, 1).cast("string"))
         return F.shiftleft(level.cast("long"), shift).bitwiseOR(value)
 
-    return F.transform(values, with_level)
+    return rows.withColumn("levels", table).withColumn(values, F.transform(values, with_level)).drop("levels")
 
 
 def _ordered_grams(lines: DataFrame, width: int, wanted: str) -> DataFrame:
@@ -86,15 +88,15 @@ def _ordered_grams(lines: DataFrame, width: int, wanted: str) -> DataFrame:
     total = lines.count()
     stride = max(total // _CENSUS_LINES, 1)
     sampled = f"pmod(xxhash64(id), {stride}) = 0"
-    words = _ranked("codes", lines.where(sampled), 1, _GRAM_BITS)
+    rows = lines.selectExpr("id", "size(codes) AS length", "codes AS words")
+    rows = _ranked(rows, "words", rows.where(sampled), 1, _GRAM_BITS)
     end = f"array({_level(total // stride) << _GRAM_BITS | _END}L)"
     pair = f"(a & {~_CODE_MASK}L | shiftleft(a & {_CODE_MASK}L, {_CODE_BITS})) + b"
     pairs = f"zip_with(concat({end}, words), concat(words, {end}), (a, b) -> {pair})"
-    rows = lines.select("id", F.size("codes").alias("length"), words.alias("words"))
     rows = rows.selectExpr("id", "length", f"{pairs if width == 2 else 'words'} AS grams")
     first = f"slice(sort_array(grams), 1, {wanted})"
-    grams = _ranked("grams", define(rows.where(sampled), grams=first), 2, _GRAM_BITS + 8)
-    return define(rows.withColumn("grams", grams), grams=first)
+    rows = _ranked(rows, "grams", define(rows.where(sampled), grams=first), 2, _GRAM_BITS + 8)
+    return define(rows, grams=first)
 
 
 def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:

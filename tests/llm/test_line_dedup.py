@@ -151,3 +151,10 @@ def test_texts_lose_only_their_repeats_and_no_python_runs(spark, monkeypatch):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert values(dedup_lines(corpus(spark, [])), "doc_id", "text", "lines_removed") == []
+
+
+def test_count_tables_are_neither_spelled_out_in_plans_nor_copied_to_rows(spark):
+    lines = stage(spark.range(50).selectExpr("id", "sequence(int(id), int(id) + 9) AS codes"))
+    plan = physical_plan(edit_join._prefixes(lines, 0.8))
+    assert len(plan) < 50_000
+    assert " AS levels" not in plan
