@@ -24,6 +24,12 @@ Materialize = Callable[[DataFrame], DataFrame]
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = Lock()
 
+# Prices take about this many times their size in Parquet once they are rows in a sort or a hash table.
+ROW_EXPANSION = 32
+
+# Spark numbers output files with five digits, so beyond this their names would no longer sort in order.
+MAX_PARTITIONS = 100_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -73,6 +79,20 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= threshold
 
 
+def partitions_for(*frames: DataFrame, expansion: int = ROW_EXPANSION) -> int:
+    """Enough partitions that each holds about ``spark.sql.files.maxPartitionBytes`` of rows in memory. Runs no job.
+
+    The rows are taken to be ``expansion`` times the size of the tables that ``frames`` read, because the optimizer's
+    own figure ignores fan-outs and multiplies the sides of a join. There are at least ``shuffle_partitions``.
+    """
+    spark = frames[0].sparkSession
+    conf = spark._jsparkSession.sessionState().conf()
+    scans = (frame._jdf.queryExecution().analyzed().collectLeaves() for frame in frames)
+    sizes = {int(str(leaves.apply(at).stats().sizeInBytes())) for leaves in scans for at in range(leaves.size())}
+    known = sum(size for size in sizes if size < conf.defaultSizeInBytes())
+    return max(min(known * expansion // conf.filesMaxPartitionBytes(), MAX_PARTITIONS), shuffle_partitions(spark))
+
+
 def single_row(spark: SparkSession) -> DataFrame:
     """One row without columns, to select literals from."""
     return spark.range(0, 1, 1, 1).drop("id")

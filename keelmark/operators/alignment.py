@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmark.conventions import STANDARD, Assumptions, Close
-from keelmark.frames import define, define_once, expressions, one_row_each, shuffle_partitions
+from keelmark.frames import define, define_once, expressions, one_row_each, partitions_for
 from keelmark.functions import clock, symbols
 from keelmark.operators import asof
 from keelmark.operators.voyages import Calendar, plan_voyages, voyage_months
@@ -48,6 +48,9 @@ DEMAND_BUCKETS = 1 << 20
 VOYAGES_PER_SHARD = 200
 MAX_SHARDS = 1_024
 
+# A year of a voyage's daily rows takes about this many times the size of its route in Parquet.
+DAILY_EXPANSION = 1_000
+
 _LOOKS_AHEAD = "coalesce(greatest(dest.knowable_at, freight.knowable_at, fx.knowable_at) > asof_timestamp_utc, false)"
 
 # Why a matched row cannot be priced.
@@ -145,11 +148,14 @@ def _join_books(monthly: DataFrame, quotes: DataFrame, demand: DataFrame, leg: s
     return dealt.join(books.hint("merge"), [f"{leg}_contract", "shard", "trade_month"], "left")
 
 
-def book_voyages(voyages: DataFrame, market: Market, carry_days: int, cluster_by: str | None = None) -> Booking:
+def book_voyages(
+    voyages: DataFrame, market: Market, carry_days: int, cluster_by: str | None = None, variants: int = 1
+) -> Booking:
     """Join voyages, none with a tolerance above ``carry_days``, to the books of their contracts.
 
     ``cluster_by`` names a column that few voyages share. The result is then partitioned by it while there is still
-    one row a month, so that later windows and aggregates over its daily rows need no shuffle.
+    one row a month, so that later windows and aggregates over its daily rows need no shuffle. The partitions are sized
+    for those daily rows, with each route priced in so many ``variants``.
     """
     demand = F.broadcast(_demand(voyages))
     monthly = voyage_months(define(voyages, salt=f"hash({cluster_by or 'route'})"), market.calendar)
@@ -157,7 +163,8 @@ def book_voyages(voyages: DataFrame, market: Market, carry_days: int, cluster_by
     monthly = _join_books(monthly, market.freight, demand, "freight", carry_days)
     monthly = monthly.drop("salt", "shard", "shards", "near", "far")
     if cluster_by:
-        monthly = monthly.repartition(shuffle_partitions(voyages.sparkSession), cluster_by)
+        partitions = max(partitions_for(voyages, expansion=DAILY_EXPANSION * variants), partitions_for(monthly))
+        monthly = monthly.repartition(partitions, cluster_by)
     return Booking(monthly, market, carry_days)
 
 

@@ -46,10 +46,11 @@ def priced_scenarios(routes: DataFrame, prices: Prices, scenarios: DataFrame, cl
 
     Scenarios that keep the same timetable need the same contracts, so books are joined once per timetable.
     """
-    carry_days, least_cargo = scenarios.agg(F.max("tolerance_days"), F.min("cargo_mmbtu")).first()
+    carry_days, least_cargo, count = scenarios.agg(F.max("tolerance_days"), F.min("cargo_mmbtu"), F.count("*")).first()
     if least_cargo is not None and not least_cargo > 0:
         raise ValueError(f"cargo_mmbtu must be above zero, not {least_cargo}")
-    booking = alignment.book_voyages(plan_timetables(routes, scenarios), Market.of(prices), carry_days or 0, cluster_by)
+    voyages = plan_timetables(routes, scenarios)
+    booking = alignment.book_voyages(voyages, Market.of(prices), carry_days or 0, cluster_by, variants=count)
     return price(alignment.match_days(booking._replace(months=under_scenarios(booking.months, scenarios))))
 
 
