@@ -93,6 +93,14 @@ def partitions_for(*frames: DataFrame, expansion: int = ROW_EXPANSION) -> int:
     return max(min(known * expansion // conf.filesMaxPartitionBytes(), MAX_PARTITIONS), shuffle_partitions(spark))
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """``frame`` in ``partitions_for`` it, by ``keys``. Windows and aggregates within those need no further shuffle.
+
+    Left alone, Spark never goes above the configured partitions, and merges those by their compressed size.
+    """
+    return frame.repartition(partitions_for(frame), *keys)
+
+
 def single_row(spark: SparkSession) -> DataFrame:
     """One row without columns, to select literals from."""
     return spark.range(0, 1, 1, 1).drop("id")

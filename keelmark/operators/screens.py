@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelmark.conventions import STANDARD
-from keelmark.frames import define, define_once, expressions
+from keelmark.frames import define, define_once, expressions, spread
 from keelmark.operators.series import CONTRACT_HISTORY
 
 
@@ -24,7 +24,8 @@ def print_gaps(futures: DataFrame, tolerance_days: int = STANDARD.tolerance_days
 
 def flat_runs(futures: DataFrame, min_prints: int = 5) -> DataFrame:
     """Stretches of at least ``min_prints`` successive prints of one contract at the same settle."""
-    starts = define(futures, starts=f"settle IS DISTINCT FROM lag(settle) OVER ({CONTRACT_HISTORY})")
+    contracts = spread(futures, "contract")
+    starts = define(contracts, starts=f"settle IS DISTINCT FROM lag(settle) OVER ({CONTRACT_HISTORY})")
     runs = define(starts, run=f"count_if(starts) OVER ({CONTRACT_HISTORY} ROWS UNBOUNDED PRECEDING)")
     spans = runs.groupBy("market", "contract", "run").agg(
         *expressions(first_date="min(trade_date)", last_date="max(trade_date)", settle="max(settle)", prints="count(*)")

@@ -50,3 +50,9 @@ def test_partitions_grow_with_the_tables_and_not_with_their_product(large):
 def test_more_scenarios_are_compared_in_more_tasks(large, shuffles):
     changes = run("scenario_decision_changes", large)
     assert dict(shuffles(changes))["pair_id"] > 4 * dict(shuffles(run("arb_flips", large)))["pair_id"]
+
+
+def test_flat_runs_are_found_in_tasks_sized_for_the_prints(large, shuffles):
+    runs = run("flat_price_runs", large)
+    assert [count > CONFIGURED for _, count in shuffles(runs)] == [True]
+    assert_same(runs, expected("flat_price_runs", large.folder))
