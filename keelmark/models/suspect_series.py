@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelmark.conventions import FX
-from keelmark.frames import define, expressions
+from keelmark.frames import define, expressions, partitions_for, spread
+from keelmark.functions.symbols import month_of
 from keelmark.models.linear import LinearModel, fit_logistic
 from keelmark.operators import downloads
 from keelmark.operators.ordering import number_rows
 from keelmark.operators.skew import salted_join, sharded_join
+from keelmark.operators.voyages import Calendar
 from keelmark.sources.scratch import materialize
 
 # How a file's lines compare with all other evidence for the name that it claims. ``own_gap`` is the relative gap
@@ -29,7 +31,8 @@ FEATURES = {
     "curve_wander": "log1p(100 * coalesce(stddev_pop(curve_gap), 0))",
 }
 
-_PRODUCT_DAY = ("product", "trade_date", "market")
+_PRODUCT_MONTH = ("product", "trade_month", "market")
+_PRODUCT_DAY = (*_PRODUCT_MONTH, "trade_date")
 _PRODUCTS_PER_RING = 1_000
 _FOLDS = 5
 
@@ -61,8 +64,9 @@ def _claims(files: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _curves(evidence: DataFrame) -> DataFrame:
-    """Each product's forward curve on each date, as parallel arrays with the nearest delivery month first."""
-    points = evidence.groupBy(*_PRODUCT_DAY, "delivery_month").agg(
+    """Per product and trade month, the forward ``curves`` by date: parallel arrays, nearest delivery month first."""
+    monthly = spread(define(evidence, trade_month=month_of("trade_date")), *_PRODUCT_MONTH)
+    points = monthly.groupBy(*_PRODUCT_DAY, "delivery_month").agg(
         *expressions(sightings="count(*)", total="sum(settle)", price="max(settle)")
     )
     curves = points.groupBy(*_PRODUCT_DAY).agg(
@@ -70,8 +74,24 @@ def _curves(evidence: DataFrame) -> DataFrame:
             curve="sort_array(collect_list(struct(delivery_month, sightings, total, price)))", level="sum(price)"
         )
     )
-    arrays = ("curve.delivery_month AS months", "curve.price AS prices", "curve.sightings", "curve.total AS totals")
-    return curves.selectExpr(*_PRODUCT_DAY, "level", *arrays)
+    arrays = """curve.delivery_month AS months, curve.price AS prices,
+        curve.sightings AS sightings, curve.total AS totals"""
+    by_date = f"map_from_entries(collect_list(struct(trade_date, struct(level, {arrays}))))"
+    return curves.groupBy(*_PRODUCT_MONTH).agg(*expressions(curves=by_date))
+
+
+def _with_curves(claims: DataFrame, curves: DataFrame) -> DataFrame:
+    """Each claim's lines with their day's curve. Claims are joined once a month, and only then split into lines."""
+    monthly = define(claims, trade_month="explode(array_distinct(transform(dates, day -> trunc(day, 'month'))))")
+    monthly = define(
+        monthly,
+        dates="filter(dates, day -> trunc(day, 'month') = trade_month)",
+        settles="filter(settles, (settle, place) -> trunc(dates[place], 'month') = trade_month)",
+    )
+    sizes, partitions = claims.groupBy("product").count(), partitions_for(claims, curves)
+    joined = sharded_join(monthly, curves.hint("merge"), _PRODUCT_MONTH, "left", sizes, partitions)
+    lines = define(downloads.explode_lines(joined), curve="try_element_at(curves, trade_date)")
+    return lines.select("*", "curve.*").drop("curve", "curves")
 
 
 def _relative_gap(expected: str) -> str:
@@ -80,9 +100,8 @@ def _relative_gap(expected: str) -> str:
 
 def _describe(claims: DataFrame, curves: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each claim. A file under its own name is not counted as evidence for itself."""
-    lines = sharded_join(downloads.explode_lines(claims), curves.hint("merge"), _PRODUCT_DAY, "left")
     placed = define(
-        lines,
+        _with_curves(claims, curves),
         own="int(array_position(months, delivery_month)) - 1",
         twin="int(array_position(prices, settle)) - 1",
         itself="int(NOT is_false)",
@@ -105,7 +124,8 @@ def score_files(judged: DataFrame, products: DataFrame, history: DataFrame) -> S
     kept = ("file_id", "market", "file_name", "product", "delivery_month", "dates", "settles")
     files = materialize(accepted.select(*kept).dropDuplicates(["file_id"]))
     sighting = ("market", "product", "delivery_month", "trade_date", "settle")
-    evidence = downloads.explode_lines(files).select(*sighting).unionByName(history.select(*sighting))
+    comparable = history.join(F.broadcast(Calendar(downloads.explode_lines(files)).days()), "trade_date", "left_semi")
+    evidence = downloads.explode_lines(files).select(*sighting).unionByName(comparable.select(*sighting))
     described = materialize(_describe(_claims(files, products), _curves(evidence)))
 
     held_out = F.expr(f"pmod(hash(file_name), {_FOLDS}) = 0")

@@ -13,19 +13,24 @@ from keelmark.frames import define, fits_broadcast, shuffle_partitions
 SHARDS_PER_PARTITION = 16
 
 
-def hot_keys(sizes: DataFrame) -> DataFrame:
+def hot_keys(sizes: DataFrame, partitions: int | None = None) -> DataFrame:
     """The keys whose ``count`` in ``sizes`` is too large a share for one shard, each with its ``_shards``.
 
     Shares add up to one, so there are fewer such keys than ``SHARDS_PER_PARTITION`` times the shuffle partitions.
     """
-    all_shards = SHARDS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
+    all_shards = SHARDS_PER_PARTITION * (partitions or shuffle_partitions(sizes.sparkSession))
     share = F.try_divide("count", sizes.agg(F.sum("count")).scalar())
     shards = F.least(F.ceil(share * all_shards), F.col("count")).cast("int")
     return sizes.withColumn("_shards", shards).drop("count").where("_shards > 1")
 
 
 def sharded_join(
-    skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+    skewed: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """An inner or left join that splits the keys on which ``skewed`` has a large share of its rows.
 
@@ -34,13 +39,16 @@ def sharded_join(
 
     ``sizes`` has one row per key with its ``count``, and saves the pass that counts them. It only steers the
     split, so it may come from a deterministic sample, leave out small keys or count by only some of ``keys``.
+    ``partitions`` takes the place of the configured number.
     """
     sizes = skewed.groupBy(*keys).count() if sizes is None else sizes
     counted = [key for key in keys if key in sizes.columns]
-    hot = F.broadcast(hot_keys(sizes.select(*counted, "count")))
+    hot = F.broadcast(hot_keys(sizes.select(*counted, "count"), partitions))
     hashable = ", ".join(f"`{name}`" for name, kind in skewed.dtypes if "map<" not in kind)
     dealt = define(skewed.join(hot, counted, "left"), _shard=f"nvl2(_shards, pmod(hash({hashable}), _shards), 0)")
     copied = define(other.join(hot, counted, "left"), _shard="explode(sequence(0, coalesce(_shards, 1) - 1))")
+    if partitions:
+        dealt, copied = (side.repartition(partitions, *keys, "_shard") for side in (dealt, copied))
     return dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"], how).drop("_shard")
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from keelmark.cli import plans
 from keelmark.frames import partitions_for, session_with
+from keelmark.models import suspect_series
 from keelmark.sources.scratch import materialize
 from keelmark.sources.tables import Inputs
 from tests.compare import assert_same, expected
@@ -56,3 +57,11 @@ def test_flat_runs_are_found_in_tasks_sized_for_the_prints(large, shuffles):
     runs = run("flat_price_runs", large)
     assert [count > CONFIGURED for _, count in shuffles(runs)] == [True]
     assert_same(runs, expected("flat_price_runs", large.folder))
+
+
+def test_files_meet_curves_by_month_in_tasks_sized_for_them(large, shuffles, monkeypatch):
+    seen = []
+    monkeypatch.setattr(suspect_series, "materialize", lambda frame: seen.extend(shuffles(frame)) or materialize(frame))
+    run("suspect_series_score", large)
+    assert not any("trade_date" in keys for keys, _ in seen)
+    assert min(count for keys, count in seen if "trade_month" in keys) > CONFIGURED
