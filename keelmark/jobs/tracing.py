@@ -19,6 +19,7 @@ NETBACK_LINEAGE = Table(
     "line_no int, landed_at timestamp, disputed boolean, netback_usd_mmbtu double",
     key=("route", "trade_date", "leg"),
     dated_by="trade_date",
+    pregrouped=True,
 )
 
 

@@ -23,8 +23,6 @@ from keelmark.prices import Prices
 FUTURES_LEGS = ("dest", "freight")
 LEGS = (*FUTURES_LEGS, "fx")
 
-_BOOKS = {leg: asof.Book(f"{leg}_book", ("price", "knowable_at")) for leg in LEGS}
-
 ALIGNED_COLUMNS = (
     "route",
     "trade_date",
@@ -67,15 +65,20 @@ class Market(NamedTuple):
     """The dates to price, and each leg's quotes.
 
     Quotes have ``usable_from``, ``price_date``, ``price`` and ``knowable_at``; futures also a ``contract``.
+    Their further columns ``details`` stay with them when they are matched.
     """
 
     calendar: Calendar
     dest: DataFrame
     freight: DataFrame
     fx: DataFrame
+    details: tuple[str, ...] = ()
+
+    def book(self, leg: str) -> asof.Book:
+        return asof.Book(f"{leg}_book", ("price", "knowable_at", *self.details))
 
     @classmethod
-    def of(cls, prices: Prices, dates: Column | None = None) -> Market:
+    def of(cls, prices: Prices, dates: Column | None = None, details: tuple[str, ...] = ()) -> Market:
         """Every gas trade date, or those that pass the test ``dates``. A bar serves from the day after it."""
         prints = (
             "contract",
@@ -92,9 +95,10 @@ class Market(NamedTuple):
         )
         return cls(
             Calendar(prices.lng if dates is None else prices.lng.where(dates)),
-            prices.lng.selectExpr(*prints),
-            prices.freight.selectExpr(*prints),
-            prices.fx.selectExpr(*bars),
+            prices.lng.selectExpr(*prints, *details),
+            prices.freight.selectExpr(*prints, *details),
+            prices.fx.selectExpr(*bars, *details),
+            details,
         )
 
 
@@ -130,19 +134,19 @@ def _with_demand(frame: DataFrame, demand: DataFrame, leg: str, product: str) ->
     return define(joined, near="demand[0]", far="demand[1]", shards="demand[2]").drop("bucket", "demand")
 
 
-def _books(offers: DataFrame, leg: str, *by: str) -> DataFrame:
+def _books(offers: DataFrame, book: asof.Book, *by: str) -> DataFrame:
     timed = define(offers, first_anchor=clock.anchor("usable_from"))
-    return _BOOKS[leg].pack(timed, by, has_late="any(knowable_at > first_anchor)")
+    return book.pack(timed, by, has_late="any(knowable_at > first_anchor)")
 
 
-def _join_books(monthly: DataFrame, quotes: DataFrame, demand: DataFrame, leg: str, carry_days: int) -> DataFrame:
+def _join_books(monthly: DataFrame, market: Market, demand: DataFrame, leg: str, carry_days: int) -> DataFrame:
     """Left-join one futures leg's books. Prints too far from delivery for any voyage are never shuffled."""
     parsed = define_once(
-        quotes, product=symbols.symbol_product("contract"), due=symbols.symbol_month_number("contract")
+        getattr(market, leg), product=symbols.symbol_product("contract"), due=symbols.symbol_month_number("contract")
     )
     offers = asof.offer_to_months(_with_demand(parsed, demand, leg, "product"), carry_days, "due - far", "due - near")
     copies = define(offers, shard="explode(sequence(0, shards - 1))", **{f"{leg}_contract": "contract"})
-    books = _books(copies, leg, f"{leg}_contract", "shard")
+    books = _books(copies, market.book(leg), f"{leg}_contract", "shard")
     dealt = define(_with_demand(monthly, demand, leg, f"{leg}_product"), shard="pmod(salt, shards)")
     # Spark's size estimates leave out both fan-outs, so it must not be left to choose a broadcast here.
     return dealt.join(books.hint("merge"), [f"{leg}_contract", "shard", "trade_month"], "left")
@@ -159,8 +163,8 @@ def book_voyages(
     """
     demand = F.broadcast(_demand(voyages))
     monthly = voyage_months(define(voyages, salt=f"hash({cluster_by or 'route'})"), market.calendar)
-    monthly = _join_books(monthly, market.dest, demand, "dest", carry_days)
-    monthly = _join_books(monthly, market.freight, demand, "freight", carry_days)
+    monthly = _join_books(monthly, market, demand, "dest", carry_days)
+    monthly = _join_books(monthly, market, demand, "freight", carry_days)
     monthly = monthly.drop("salt", "shard", "shards", "near", "far")
     if cluster_by:
         partitions = max(partitions_for(voyages, expansion=DAILY_EXPANSION * variants), partitions_for(monthly))
@@ -177,20 +181,21 @@ def book_routes(
 
 def _fan_out(booking: Booking, days: DataFrame, only: str = "true") -> DataFrame:
     """Each booked month once per row that ``days`` has in it, with the place of each leg's latest quote."""
-    bars = _books(asof.offer_to_months(booking.market.fx, booking.carry_days), "fx")
+    market = booking.market
+    bars = _books(asof.offer_to_months(market.fx, booking.carry_days), market.book("fx"))
     daily = booking.months.join(F.broadcast(days.join(F.broadcast(bars), "trade_month", "left")), "trade_month")
-    return define_once(daily.where(only), **{f"{leg}_place": _BOOKS[leg].place_on("trade_date") for leg in LEGS})
+    return define_once(daily.where(only), **{f"{leg}_place": market.book(leg).place_on("trade_date") for leg in LEGS})
 
 
-def _with_quotes(daily: DataFrame) -> DataFrame:
+def _with_quotes(daily: DataFrame, market: Market) -> DataFrame:
     """Add the struct columns ``LEGS``: the quote at each leg's place, or null if it is stale or not needed."""
-    quotes = {leg: _BOOKS[leg].quote_at(f"{leg}_place", "trade_date", "tolerance_days") for leg in LEGS}
+    quotes = {leg: market.book(leg).quote_at(f"{leg}_place", "trade_date", "tolerance_days") for leg in LEGS}
     return daily.withColumns({**quotes, "fx": F.when(F.expr("needs_fx"), quotes["fx"])})
 
 
 def match_days(booking: Booking) -> DataFrame:
     """Every booked voyage on every calendar date, with the latest quote of each leg however late its instant."""
-    return _with_quotes(_fan_out(booking, booking.market.calendar.days()))
+    return _with_quotes(_fan_out(booking, booking.market.calendar.days()), booking.market)
 
 
 def match_closes(booking: Booking, closes: Mapping[str, Close]) -> DataFrame:
@@ -200,10 +205,11 @@ def match_closes(booking: Booking, closes: Mapping[str, Close]) -> DataFrame:
         for name, close in closes.items()
     )
     daily = _fan_out(booking, booking.market.calendar.days().select("trade_date", "trade_month", instants))
-    for leg, book in _BOOKS.items():
+    for leg in LEGS:
+        book = booking.market.book(leg)
         place = book.step_back_until("knowable_at", "asof_timestamp_utc", f"{leg}_place", booking.carry_days)
         daily = define_once(daily, published=place).withColumn(f"{leg}_place", F.col("published")).drop("published")
-    return _with_quotes(daily)
+    return _with_quotes(daily, booking.market)
 
 
 def match_routes(
@@ -236,7 +242,7 @@ def dropped_days(matched: DataFrame) -> DataFrame:
 def lookahead_prices(booking: Booking) -> DataFrame:
     """One row per booked route, date and leg whose price came out after the anchor. At the anchor is in time."""
     suspect = "dest_book_has_late OR freight_book_has_late OR needs_fx AND fx_book_has_late"
-    matched = _with_quotes(_fan_out(booking, booking.market.calendar.days(), only=suspect))
+    matched = _with_quotes(_fan_out(booking, booking.market.calendar.days(), only=suspect), booking.market)
     legs = ", ".join(f"'{leg}', {leg}.price_date, {leg}.knowable_at" for leg in LEGS)
     stacked = f"stack({len(LEGS)}, {legs}) AS (leg, price_date, knowable_at)"
     late = matched.where(_LOOKS_AHEAD).selectExpr("route", "trade_date", stacked, "asof_timestamp_utc")

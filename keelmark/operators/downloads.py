@@ -6,11 +6,11 @@ that row, and lines are shuffled only once they are accepted and already combine
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keelmark.conventions import FILE_SUFFIX, FREIGHT, FX, FX_FILE_NAME, FX_SYMBOL, LNG
-from keelmark.frames import define, define_once, fits_broadcast
+from keelmark.frames import define, define_once, fits_broadcast, spread
 from keelmark.functions import clock, lines, symbols
 from keelmark.operators.skew import salted_join
 from keelmark.schemas import REFUSED_FILES
@@ -184,6 +184,18 @@ def stamp(rows: DataFrame) -> DataFrame:
     ).drop(*_SETTLE_CLOCK, "utc_offset")
 
 
+def per_day(rows: DataFrame, series: str, day: str, *also: Column | str) -> GroupedData:
+    """Lines grouped by ``series``, the date column ``day`` and ``also``. Groups gain a ``week`` and a ``sort_key``.
+
+    Lines are dealt out by series and week before any task holds them: a file's neighbouring lines then compress
+    well, and a much-downloaded series is still split over tasks.
+    """
+    dealt = spread(define(rows, week=f"unix_date({day}) DIV 7"), series, "week")
+    # An aggregate may sort its input. A leading number settles nearly every comparison without reading any text.
+    sort_key = F.expr(f"shiftleft(bigint(hash({series})), 24) + unix_date({day}) AS sort_key")
+    return dealt.groupBy(sort_key, "week", series, day, *also)
+
+
 def newest_per_day(rows: DataFrame, day: str) -> DataFrame:
     """Per series and value of the date column ``day``, the latest-dated line of the latest file as ``newest``."""
     # The aggregate sorts its input. A leading number settles nearly every comparison without reading any text.

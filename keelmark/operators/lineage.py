@@ -3,42 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from keelmark.conventions import FREIGHT, FX, FX_SYMBOL, LNG, STANDARD, Assumptions
+from keelmark.conventions import FILE_SUFFIX, FX_FILE_NAME, STANDARD, Assumptions
 from keelmark.frames import define, expressions
 from keelmark.functions import lines
-from keelmark.operators import downloads
-from keelmark.operators.panel import priced_routes
-from keelmark.operators.skew import salted_join
-from keelmark.operators.voyages import legs_per_product
+from keelmark.operators import alignment, downloads, panel
 from keelmark.prices import Prices
 
+_CITATION = ("file_id", "line_no", "landed_at", "disputed")
+
 
 def cited_prints(files: DataFrame, products: DataFrame) -> DataFrame:
     """``downloads.latest_prints`` with ``series``, ``line_no`` and whether another file ``disputed`` the price."""
     numbered = define(define(files, lines=lines.split_lines("body")), line_nos=lines.filled_numbers("lines"))
     accepted = downloads.accepted_files(downloads.judge_files(numbered.drop("lines"), products))
     sources = accepted.selectExpr("*", "inline(arrays_zip(dates, settles, line_nos)) AS (trade_date, settle, line_no)")
-    prints = sources.groupBy(*downloads.SERIES_COLUMNS, F.expr(f"{downloads.FILE_STEM} AS series"), "trade_date").agg(
+    named = define(sources, series=downloads.FILE_STEM)
+    prints = downloads.per_day(named, "series", "trade_date", *downloads.SERIES_COLUMNS).agg(
         *expressions(
             newest="max(struct(landed_at, file_id, line_no, settle, utc_offset))", disputed="min(settle) <> max(settle)"
         )
     )
-    return downloads.stamp(prints.select("*", "newest.*").drop("newest"))
+    return downloads.stamp(prints.select("*", "newest.*").drop("newest", "week", "sort_key"))
 
 
 def netback_lineage(routes: DataFrame, cited: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
     """One row per route, date and leg of the panel that ``cited_prints`` give, with the print that the leg took.
 
-    ``cited`` is read several times, so it should be materialised.
+    ``cited`` is read several times, so it should be materialised. A citation travels with its price, so no daily row
+    is shuffled, and each task gives rows of few months.
     """
+    market = alignment.Market.of(Prices.unstack(cited), details=_CITATION)
+    booking = alignment.book_routes(routes, market, assumptions)
+    booking = booking._replace(months=market.calendar.group_by_month(booking.months, "route"))
     legs = f"""stack(3,
-        'dest', '{LNG}', dest_product, dest_contract, dest_price_date,
-        'freight', '{FREIGHT}', freight_product, freight_contract, freight_price_date,
-        'fx', '{FX}', '{FX_SYMBOL}', '{FX_SYMBOL}', fx_price_date
-    ) AS (leg, market, product, contract, price_date)"""
-    priced = priced_routes(routes, Prices.unstack(cited), assumptions)
-    taken = priced.selectExpr("route", "trade_date", "netback_usd_mmbtu", legs)
-    prints = cited.withColumnsRenamed({"trade_date": "price_date", "settle": "price"})
-    return salted_join(taken, prints, ["contract", "price_date", "market", "product"], sizes=legs_per_product(routes))
+        'dest', dest_contract, dest,
+        'freight', freight_contract, freight,
+        'fx', '{FX_FILE_NAME.removesuffix(FILE_SUFFIX)}', fx
+    ) AS (leg, series, quote)"""
+    taken = panel.price(alignment.match_days(booking)).selectExpr("route", "trade_date", "netback_usd_mmbtu", legs)
+    return taken.where("quote IS NOT NULL").select("*", "quote.*").drop("quote")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmark.conventions import FREIGHT, FX, FX_SYMBOL, LNG, STANDARD, Assumptions
-from keelmark.frames import define, shuffle_partitions, single_row
+from keelmark.frames import define, partitions_for, shuffle_partitions, single_row
 from keelmark.functions import clock, economics, symbols
 from keelmark.operators.skew import salted_join
 
@@ -97,7 +97,7 @@ class Calendar:
 
     def group_by_month(self, frame: DataFrame, spread_by: str) -> DataFrame:
         """``frame`` in even partitions of few values of ``trade_month`` each, without sampling it as a range would."""
-        partitions = shuffle_partitions(self._spark)
+        partitions = partitions_for(frame)
         earlier_months = "array_position(months, trade_month) - 1"
         partition = f"int((({earlier_months}) * {partitions} + pmod(hash({spread_by}), {partitions})) DIV size(months))"
         placed = define(frame.withColumn("months", self._arrays["months"]), partition=partition).drop("months")

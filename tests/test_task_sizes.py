@@ -9,6 +9,7 @@ import pytest
 from keelmark.cli import plans
 from keelmark.frames import partitions_for, session_with
 from keelmark.models import suspect_series
+from keelmark.operators import lineage
 from keelmark.sources.scratch import materialize
 from keelmark.sources.tables import Inputs
 from tests.compare import assert_same, expected
@@ -65,3 +66,11 @@ def test_files_meet_curves_by_month_in_tasks_sized_for_them(large, shuffles, mon
     run("suspect_series_score", large)
     assert not any("trade_date" in keys for keys, _ in seen)
     assert min(count for keys, count in seen if "trade_month" in keys) > CONFIGURED
+
+
+def test_citations_travel_with_their_prices(large, shuffles):
+    cited = lineage.cited_prints(large.files, large.products)
+    assert shuffles(cited)[0][1] > CONFIGURED
+    trail, wanted = lineage.netback_lineage(large.routes, materialize(cited)), expected("netback_lineage", large.folder)
+    assert not any("_date" in keys for keys, _ in shuffles(trail))
+    assert_same(trail.select(wanted.column_names), wanted)
