@@ -99,18 +99,20 @@ def require_values(frame: DataFrame, table: Table) -> DataFrame:
 def key_counts(frame: DataFrame, table: Table) -> DataFrame:
     """Per ``day``: the number of distinct ``keys``, and a share of the ``surplus`` rows beyond one per key.
 
-    ``day`` is the table's date as text, or empty if it has none. Where that date is part of the key, 64 days of a
-    series fold into one bit set before the shuffle.
+    ``day`` is the table's date as text, or empty if it has none. Where that date is part of the key, or an undated
+    table has a required date in its key, 64 days of a series fold into one bit set before the shuffle.
     """
-    if table.dated_by in table.key:
-        number = f"unix_date({table.dated_by})"
-        series = [column for column in table.key if column != table.dated_by]
+    key_dates = (column for column in table.required if column in table.key and table.types[column] == "date")
+    if (folded_by := table.dated_by or next(key_dates, None)) in table.key:
+        number = f"unix_date({folded_by})"
+        series = [column for column in table.key if column != folded_by]
         folded = frame.groupBy(*series, F.expr(f"{number} & -64 AS first_day")).agg(
             *expressions(held="count(*)", days=f"bit_or(shiftleft(1L, {number} & 63))")
         )
         keys = define(folded, place="explode(sequence(0, 63))").where("bit_get(days, place) = 1")
         is_first = "days & ~shiftleft(-1L, place) = 0"
-        keys = define(keys, day_no="first_day + place", surplus=f"IF({is_first}, held - bit_count(days), 0)")
+        day_no = "first_day + place" if table.dated_by else "int(NULL)"
+        keys = define(keys, day_no=day_no, surplus=f"IF({is_first}, held - bit_count(days), 0)")
     else:
         number = f"min(unix_date({table.dated_by}))" if table.dated_by else "int(NULL)"
         keys = frame.groupBy(*table.key).agg(*expressions(day_no=number, surplus="count(*) - 1"))

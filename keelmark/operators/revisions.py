@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelmark.frames import define, expressions, shuffle_partitions
+from keelmark.frames import define, expressions, partitions_for, shuffle_partitions
 from keelmark.functions import clock
 from keelmark.functions.lines import valid_dates
 from keelmark.operators import downloads
@@ -129,6 +129,19 @@ def download_latency(judged: DataFrame) -> DataFrame:
     )
 
 
+def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full join on ``keys``, which include ``trade_date``, in partitions sized for both sides.
+
+    Rows are dealt out by week rather than by date, because a series' neighbouring rows compress well.
+    """
+    by, partitions = ["week" if key == "trade_date" else key for key in keys], partitions_for(old, new)
+    a, b = (define(side, week="unix_date(trade_date) DIV 7").repartition(partitions, *by) for side in (old, new))
+    same = " AND ".join([*(f"a.{key} = b.{key}" for key in by), "datediff(a.trade_date, b.trade_date) = 0"])
+    others = [column for column in (*old.columns, *new.columns) if column not in keys]
+    joined = a.alias("a").join(b.alias("b"), F.expr(same), "full")
+    return joined.selectExpr(*(f"coalesce(a.{key}, b.{key}) AS {key}" for key in keys), *others)
+
+
 def merge_prints(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The surviving print for every key of two tables shaped like ``Prices.stacked``, with its ``outcome``.
 
@@ -139,7 +152,7 @@ def merge_prints(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         prints.selectExpr(*PRINT_KEY, f"{row} AS {age}") for age, prints in (("old", stored), ("new", incoming))
     )
     merged = define(
-        old.join(new, list(PRINT_KEY), "full"),
+        _side_by_side(old, new, PRINT_KEY),
         survivor="IF(new IS NULL OR new.settle = old.settle, old, new)",
         outcome="""CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted'
             WHEN new.settle = old.settle THEN 'unchanged' ELSE 'updated' END""",
@@ -155,7 +168,7 @@ def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         for age, panel in (("old", old), ("new", new))
     )
     return (
-        before.join(after, list(PANEL.key), "full")
+        _side_by_side(before, after, PANEL.key)
         .where("old IS DISTINCT FROM new")
         .selectExpr(
             *PANEL.key,

@@ -9,7 +9,8 @@ import pytest
 from keelmark.cli import plans
 from keelmark.frames import partitions_for, session_with
 from keelmark.models import suspect_series
-from keelmark.operators import lineage
+from keelmark.operators import downloads, gates, lineage, panel, revisions
+from keelmark.schemas import Table
 from keelmark.sources.scratch import materialize
 from keelmark.sources.tables import Inputs
 from tests.compare import assert_same, expected
@@ -74,3 +75,18 @@ def test_citations_travel_with_their_prices(large, shuffles):
     trail, wanted = lineage.netback_lineage(large.routes, materialize(cited)), expected("netback_lineage", large.folder)
     assert not any("_date" in keys for keys, _ in shuffles(trail))
     assert_same(trail.select(wanted.column_names), wanted)
+
+
+def test_prints_and_panels_are_compared_in_tasks_sized_for_them(large, shuffles):
+    incoming = downloads.latest_prints(downloads.judge_files(large.files, large.products))
+    priced = panel.priced_routes(large.routes, large.prices)
+    for compared in revisions.merge_prints(large.prices.stacked(), incoming), revisions.panel_changes(priced, priced):
+        assert shuffles(compared)[0][1] > CONFIGURED
+
+
+def test_the_keys_of_an_undated_table_are_counted_without_shuffling_each_date(spark, shuffles):
+    table = Table("changes", "route string, trade_date date", key=("route", "trade_date"))
+    rows = spark.range(500).selectExpr("string(id % 2) AS route", "date_from_unix_date(int(id % 400) - 99) trade_date")
+    counts = gates.key_counts(rows, table)
+    assert not any("trade_date" in keys for keys, _ in shuffles(counts))
+    assert counts.collect() == [("", 400, 100)]
