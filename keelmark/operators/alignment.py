@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmark.conventions import STANDARD, Assumptions, Close
-from keelmark.frames import define, define_once, expressions, one_row_each, partitions_for
+from keelmark.frames import define, define_once, expressions, one_row_each, partitions_for, shuffle_partitions
 from keelmark.functions import clock, symbols
 from keelmark.operators import asof
 from keelmark.operators.voyages import Calendar, plan_voyages, voyage_months
@@ -139,17 +139,22 @@ def _books(offers: DataFrame, book: asof.Book, *by: str) -> DataFrame:
     return book.pack(timed, by, has_late="any(knowable_at > first_anchor)")
 
 
-def _join_books(monthly: DataFrame, market: Market, demand: DataFrame, leg: str, carry_days: int) -> DataFrame:
+def _join_books(
+    monthly: DataFrame, market: Market, demand: DataFrame, leg: str, carry_days: int, partitions: int
+) -> DataFrame:
     """Left-join one futures leg's books. Prints too far from delivery for any voyage are never shuffled."""
     parsed = define_once(
         getattr(market, leg), product=symbols.symbol_product("contract"), due=symbols.symbol_month_number("contract")
     )
     offers = asof.offer_to_months(_with_demand(parsed, demand, leg, "product"), carry_days, "due - far", "due - near")
     copies = define(offers, shard="explode(sequence(0, shards - 1))", **{f"{leg}_contract": "contract"})
-    books = _books(copies, market.book(leg), f"{leg}_contract", "shard")
     dealt = define(_with_demand(monthly, demand, leg, f"{leg}_product"), shard="pmod(salt, shards)")
+    keys = [f"{leg}_contract", "shard", "trade_month"]
+    if partitions > shuffle_partitions(monthly.sparkSession):
+        dealt, copies = (side.repartition(partitions, *keys) for side in (dealt, copies))
+    books = _books(copies, market.book(leg), f"{leg}_contract", "shard")
     # Spark's size estimates leave out both fan-outs, so it must not be left to choose a broadcast here.
-    return dealt.join(books.hint("merge"), [f"{leg}_contract", "shard", "trade_month"], "left")
+    return dealt.join(books.hint("merge"), keys, "left")
 
 
 def book_voyages(
@@ -163,8 +168,10 @@ def book_voyages(
     """
     demand = F.broadcast(_demand(voyages))
     monthly = voyage_months(define(voyages, salt=f"hash({cluster_by or 'route'})"), market.calendar)
-    monthly = _join_books(monthly, market, demand, "dest", carry_days)
-    monthly = _join_books(monthly, market, demand, "freight", carry_days)
+    # Variants multiply the monthly rows too, and each of those is sorted with a whole book in it.
+    join_partitions = partitions_for(monthly, market.dest, market.freight) if variants > 1 else 0
+    for leg in FUTURES_LEGS:
+        monthly = _join_books(monthly, market, demand, leg, carry_days, join_partitions)
     monthly = monthly.drop("salt", "shard", "shards", "near", "far")
     if cluster_by:
         partitions = max(partitions_for(voyages, expansion=DAILY_EXPANSION * variants), partitions_for(monthly))

@@ -90,3 +90,9 @@ def test_the_keys_of_an_undated_table_are_counted_without_shuffling_each_date(sp
     counts = gates.key_counts(rows, table)
     assert not any("trade_date" in keys for keys, _ in shuffles(counts))
     assert counts.collect() == [("", 400, 100)]
+
+
+def test_scenarios_are_sorted_into_folders_by_tasks_sized_for_them(spark, large):
+    written = run("scenario_netbacks", Inputs(with_tasks_of(spark, "4m"), large.folder))
+    assert sum("scenario=base/" in path for path in written.inputFiles()) > CONFIGURED
+    assert_same(written, expected("scenario_netbacks", large.folder))
