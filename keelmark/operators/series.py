@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelmark.conventions import FREIGHT, LNG, STANDARD
-from keelmark.frames import dated_in, define, expressions
+from keelmark.frames import dated_in, define, expressions, spread
 from keelmark.functions.symbols import month_number
 from keelmark.operators.skew import salted_join
 
@@ -74,15 +74,20 @@ def calendar_spreads(futures: DataFrame) -> DataFrame:
 
 
 def front_month_returns(lng: DataFrame, tolerance_days: int = STANDARD.tolerance_days) -> DataFrame:
-    """Each product's daily log return, from the nearest contract that has one. Rolls add no jumps."""
+    """Each product's daily log return, from the nearest contract that has one. Rolls add no jumps.
+
+    The result is partitioned by product, so windows and aggregates over a product's returns need no shuffle.
+    """
     history = "OVER (PARTITION BY contract ORDER BY trade_date)"
-    steps = define(lng, previous_date=f"lag(trade_date) {history}", previous_settle=f"lag(settle) {history}")
+    contracts = spread(lng, "contract")
+    steps = define(contracts, previous_date=f"lag(trade_date) {history}", previous_settle=f"lag(settle) {history}")
     returns = steps.where(
         f"datediff(trade_date, previous_date) <= {tolerance_days} AND settle > 0 AND previous_settle > 0"
     )
     nearest = "min(struct(delivery_month, contract, previous_date, settle, previous_settle)) AS front"
     return (
-        returns.groupBy("product", "trade_date")
+        spread(returns, "product")
+        .groupBy("product", "trade_date")
         .agg(F.expr(nearest))
         .selectExpr(
             "product",

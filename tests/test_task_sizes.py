@@ -96,3 +96,9 @@ def test_scenarios_are_sorted_into_folders_by_tasks_sized_for_them(spark, large)
     written = run("scenario_netbacks", Inputs(with_tasks_of(spark, "4m"), large.folder))
     assert sum("scenario=base/" in path for path in written.inputFiles()) > CONFIGURED
     assert_same(written, expected("scenario_netbacks", large.folder))
+
+
+def test_returns_are_found_in_tasks_sized_for_the_prints(large, shuffles):
+    returns = run("front_month_returns", large)
+    assert min(count for _, count in shuffles(returns)) > CONFIGURED
+    assert_same(returns, expected("front_month_returns", large.folder))
