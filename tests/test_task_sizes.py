@@ -8,7 +8,7 @@ import pytest
 
 from keelmark.cli import plans
 from keelmark.frames import partitions_for, session_with
-from keelmark.models import suspect_series
+from keelmark.models import profiles, suspect_series
 from keelmark.operators import downloads, gates, lineage, panel, revisions
 from keelmark.schemas import Table
 from keelmark.sources.scratch import materialize
@@ -102,3 +102,8 @@ def test_returns_are_found_in_tasks_sized_for_the_prints(large, shuffles):
     returns = run("front_month_returns", large)
     assert min(count for _, count in shuffles(returns)) > CONFIGURED
     assert_same(returns, expected("front_month_returns", large.folder))
+
+
+def test_profiles_are_packed_in_tasks_sized_for_the_prints(spark, sample_dir):
+    returns = run("front_month_returns", Inputs(with_tasks_of(spark, "1m"), sample_dir))
+    assert len(profiles.Profiles.of(returns).rows.inputFiles()) > CONFIGURED
