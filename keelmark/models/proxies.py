@@ -25,6 +25,9 @@ MAX_CELLS = 4_096
 # A product visits twice the square root of the cells, and at least this many.
 MIN_PROBES = 12
 
+# A task reads about this many pairs of blocks, however many products there are.
+TILES_PER_TASK = 4
+
 _ROUNDS = 2
 _CANDIDATES = "product string, proxy string, similarity double"
 
@@ -90,10 +93,12 @@ def _meetings(profiles: Profiles, located: DataFrame, count: int, block_rows: in
         return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
 
     grid = materialize(blocks_per_cell(visitors, "rows").join(blocks_per_cell(residents, "columns"), "cell"))
+    (all_tiles,) = grid.selectExpr("coalesce(sum(`rows` * `columns`), 0)").first()
+    partitions = max(ceil(all_tiles / TILES_PER_TASK), shuffle_partitions(located.sparkSession))
 
     def tiles(side: DataFrame, **blocks: str):
         dealt = define(side.join(F.broadcast(grid), "cell"), **blocks).drop("rows", "columns")
-        return dealt.repartition(shuffle_partitions(side.sparkSession), "cell", *blocks).groupBy("cell", *blocks)
+        return dealt.repartition(partitions, "cell", *blocks).groupBy("cell", *blocks)
 
     one, every = "pmod(xxhash64(product), {})", "explode(sequence(0, {} - 1))"
     guests = tiles(visitors, row=one.format("rows"), column=every.format("columns"))

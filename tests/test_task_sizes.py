@@ -8,7 +8,7 @@ import pytest
 
 from keelmark.cli import plans
 from keelmark.frames import partitions_for, session_with
-from keelmark.models import profiles, suspect_series
+from keelmark.models import profiles, proxies, suspect_series
 from keelmark.operators import downloads, gates, lineage, panel, revisions
 from keelmark.schemas import Table
 from keelmark.sources.scratch import materialize
@@ -107,3 +107,9 @@ def test_returns_are_found_in_tasks_sized_for_the_prints(large, shuffles):
 def test_profiles_are_packed_in_tasks_sized_for_the_prints(spark, sample_dir):
     returns = run("front_month_returns", Inputs(with_tasks_of(spark, "1m"), sample_dir))
     assert len(profiles.Profiles.of(returns).rows.inputFiles()) > CONFIGURED
+
+
+def test_more_pairs_of_blocks_take_more_tasks(spark, sample_dir, shuffles):
+    returns = materialize(run("front_month_returns", Inputs(with_tasks_of(spark, "128m"), sample_dir)))
+    found = proxies.proxy_products(returns, block_rows=8)
+    assert dict(shuffles(found))["cell, row, column"] > CONFIGURED
