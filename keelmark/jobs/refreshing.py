@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from keelmark.frames import cached, concurrently, dated_in, define, distinct_dates
+from keelmark.frames import cached, concurrently, dated_in, define, distinct_dates, expressions, spread
 from keelmark.jobs.building import panel_terms
 from keelmark.jobs.loading import gated
 from keelmark.jobs.repricing import Reach, find_reach, replace_reached, repriced_tables, source_dates
@@ -70,15 +70,12 @@ def merge_downloads(store: Store, files: DataFrame, products: DataFrame, *, stri
 
 def merged_prices(snapshot: Snapshot) -> DataFrame:
     """Every stored price with what the last merge did to it; 'kept' if that merge did not hold it."""
-    prints = snapshot.prices().stacked().join(snapshot.read(PRICE_CHANGES), list(PRICE_CHANGES.key), "left")
-    return prints.selectExpr(
-        "market",
-        "contract",
-        "trade_date",
-        "settle AS price",
-        "settle_timestamp_utc AS knowable_at",
-        "coalesce(outcome, 'kept') AS outcome",
-    )
+    # The store holds each key once per table. Unlike a join, grouping can keep a contract together, which packs well.
+    both = snapshot.prices().stacked().unionByName(snapshot.read(PRICE_CHANGES), allowMissingColumns=True)
+    prints = spread(both, "contract").groupBy("contract", "trade_date", "market")
+    facts = {"price": "max(settle)", "knowable_at": "max(settle_timestamp_utc)", "outcome": "nvl(max(outcome), 'kept')"}
+    stored = prints.agg(*expressions(**facts)).where("price IS NOT NULL")
+    return stored.select("market", "contract", "trade_date", *facts)
 
 
 def _panel_with_settles(snapshot: Snapshot, reach: Reach, tolerance_days: int) -> DataFrame:

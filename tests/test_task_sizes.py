@@ -113,3 +113,9 @@ def test_more_pairs_of_blocks_take_more_tasks(spark, sample_dir, shuffles):
     returns = materialize(run("front_month_returns", Inputs(with_tasks_of(spark, "128m"), sample_dir)))
     found = proxies.proxy_products(returns, block_rows=8)
     assert dict(shuffles(found))["cell, row, column"] > CONFIGURED
+
+
+def test_merged_prices_meet_their_outcomes_in_one_shuffle_sized_for_them(spark, large, shuffles):
+    merged = run("upsert_price_store", Inputs(with_tasks_of(spark, "1m"), large.folder))
+    assert [count > CONFIGURED for _, count in shuffles(merged)] == [True]
+    assert_same(merged, expected("upsert_price_store", large.folder))
