@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keelmark.conventions import STANDARD, Assumptions
-from keelmark.frames import cached, concurrently, dated_in, define, distinct_dates
+from keelmark.frames import cached, concurrently, dated_in, define, distinct_dates, spread
 from keelmark.functions import clock
 from keelmark.jobs.loading import gated
 from keelmark.jobs.refreshing import dates_by_market
@@ -47,7 +47,8 @@ FEED_HEALTH = Table(
 
 def _newer_wins(table: Table, arrived: DataFrame, stored: DataFrame) -> DataFrame:
     recency = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY landed_at DESC, file_id DESC)"
-    return define(stored.unionByName(table.conform(arrived)), recency=recency).where("recency = 1")
+    versions = spread(stored.unionByName(table.conform(arrived)), table.key[0])
+    return define(versions, recency=recency).where("recency = 1")
 
 
 def _load_batch(draft: Draft, judged: DataFrame) -> None:

@@ -13,6 +13,7 @@ from keelmark.operators import downloads, gates, lineage, panel, revisions
 from keelmark.schemas import Table
 from keelmark.sources.scratch import materialize
 from keelmark.sources.tables import Inputs
+from keelmark.streaming import files
 from tests.compare import assert_same, expected
 
 CONFIGURED = 2
@@ -119,3 +120,15 @@ def test_merged_prices_meet_their_outcomes_in_one_shuffle_sized_for_them(spark,
     merged = run("upsert_price_store", Inputs(with_tasks_of(spark, "1m"), large.folder))
     assert [count > CONFIGURED for _, count in shuffles(merged)] == [True]
     assert_same(merged, expected("upsert_price_store", large.folder))
+
+
+def test_a_batch_of_downloads_is_merged_in_tasks_sized_for_it(large, shuffles, monkeypatch):
+    merge, merged = files._newer_wins, []
+
+    def recorded(*arguments):
+        merged.append(rows := merge(*arguments))
+        return rows
+
+    monkeypatch.setattr(files, "_newer_wins", recorded)
+    assert_same(run("stream_route_board", large), expected("stream_route_board", large.folder))
+    assert min(shuffles(rows)[0][1] for rows in merged) > CONFIGURED
