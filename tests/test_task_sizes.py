@@ -132,3 +132,9 @@ def test_a_batch_of_downloads_is_merged_in_tasks_sized_for_it(large, shuffles, m
     monkeypatch.setattr(files, "_newer_wins", recorded)
     assert_same(run("stream_route_board", large), expected("stream_route_board", large.folder))
     assert min(shuffles(rows)[0][1] for rows in merged) > CONFIGURED
+
+
+def test_breakeven_days_are_solved_in_tasks_sized_for_the_daily_rows(large, shuffles):
+    solved = run("breakeven_laden_days", large)
+    assert dict(shuffles(solved))["pair_id"] > CONFIGURED
+    assert_same(solved, expected("breakeven_laden_days", large.folder))
