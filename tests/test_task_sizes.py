@@ -138,3 +138,9 @@ def test_breakeven_days_are_solved_in_tasks_sized_for_the_daily_rows(large, shuf
     solved = run("breakeven_laden_days", large)
     assert dict(shuffles(solved))["pair_id"] > CONFIGURED
     assert_same(solved, expected("breakeven_laden_days", large.folder))
+
+
+def test_volatility_stays_in_the_tasks_of_its_returns(large, shuffles):
+    volatility = run("ewma_volatility", large)
+    assert shuffles(volatility) == shuffles(run("front_month_returns", large))
+    assert_same(volatility, expected("ewma_volatility", large.folder))
