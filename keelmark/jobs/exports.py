@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from keelmark.frames import define, shuffle_partitions
+from keelmark.frames import define, partitions_for
 from keelmark.operators.ordering import number_rows
 from keelmark.operators.panel import scenario_panels
 from keelmark.prices import Prices
@@ -36,12 +36,12 @@ def export_in_order(frame: DataFrame, keys: Sequence[str], path: str, files: int
 
     Each row gains its place in that order as ``row_no``. Returns the export as read back.
     """
-    spark = frame.sparkSession
+    spark, partitions = frame.sparkSession, partitions_for(frame)
     if files is None:
-        files = min(shuffle_partitions(spark), MAX_FILES)
+        files = min(partitions, MAX_FILES)
     elif not 1 <= files <= MAX_FILES:
         raise ValueError(f"files must be from 1 to {MAX_FILES}, not {files}")
-    numbered, rows = number_rows(frame, keys, "row_no", materialize)
+    numbered, rows = number_rows(frame, keys, "row_no", materialize, partitions)
     dealt = numbered.repartitionById(files, F.expr(f"int((row_no - 1) DIV {rows // files + 1})"))
     _write_whole(spark, dealt.sortWithinPartitions("row_no").write.option("maxRecordsPerFile", 0), path)
     return spark.read.schema(numbered.schema).parquet(path)

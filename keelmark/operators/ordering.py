@@ -10,15 +10,16 @@ from keelmark.frames import Materialize, local_table
 
 
 def number_rows(
-    frame: DataFrame, order: Sequence[Column | str], name: str, materialize: Materialize
+    frame: DataFrame, order: Sequence[Column | str], name: str, materialize: Materialize, partitions: int | None = None
 ) -> tuple[DataFrame, int]:
     """``frame`` with each row's place in ``order``, from 1, as its first column, and the number of rows.
 
     Runs Spark jobs. ``materialize`` must write Parquet: sorted ranges go to numbered files, and a row's place
     is its index in its file plus the size of the files before. Files do not change when a task is retried, so
-    neither do the numbers.
+    neither do the numbers. ``partitions`` is the number of ranges, which Spark chooses otherwise.
     """
-    ranges = materialize(frame.repartitionByRange(*order).sortWithinPartitions(*order))
+    dealt = frame.repartitionByRange(partitions, *order) if partitions else frame.repartitionByRange(*order)
+    ranges = materialize(dealt.sortWithinPartitions(*order))
     staged = ranges.selectExpr("*", "_metadata.file_name AS staged_file", "_metadata.row_index AS staged_row")
     sizes = staged.groupBy("staged_file").count().selectExpr(
         r"int(regexp_extract(staged_file, r'^part-(\d+)')) AS task",

@@ -8,6 +8,7 @@ import pytest
 
 from keelmark.cli import plans
 from keelmark.frames import partitions_for, session_with
+from keelmark.jobs import exports
 from keelmark.models import profiles, proxies, suspect_series
 from keelmark.operators import downloads, gates, lineage, panel, revisions
 from keelmark.schemas import Table
@@ -144,3 +145,11 @@ def test_volatility_stays_in_the_tasks_of_its_returns(large, shuffles):
     volatility = run("ewma_volatility", large)
     assert shuffles(volatility) == shuffles(run("front_month_returns", large))
     assert_same(volatility, expected("ewma_volatility", large.folder))
+
+
+def test_an_export_is_sorted_and_written_in_tasks_sized_for_it(large, monkeypatch):
+    staged = []
+    monkeypatch.setattr(exports, "materialize", lambda frame: staged.append(materialize(frame)) or staged[-1])
+    export = run("ordered_panel_export", large)
+    assert min(len(frame.inputFiles()) for frame in (*staged, export)) > CONFIGURED
+    assert_same(export, expected("ordered_panel_export", large.folder))
