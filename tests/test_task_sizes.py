@@ -153,3 +153,11 @@ def test_an_export_is_sorted_and_written_in_tasks_sized_for_it(large, monkeypatc
     export = run("ordered_panel_export", large)
     assert min(len(frame.inputFiles()) for frame in (*staged, export)) > CONFIGURED
     assert_same(export, expected("ordered_panel_export", large.folder))
+
+
+def test_lines_are_dealt_out_before_any_task_sorts_them(large, shuffles, capsys):
+    prints = downloads.latest_prints(downloads.judge_files(large.files, large.products))
+    assert shuffles(prints)[0][1] > CONFIGURED
+    prints.explain()
+    _, before_last_shuffle = capsys.readouterr().out.split(" Exchange ", 1)
+    assert "Sort" not in before_last_shuffle
