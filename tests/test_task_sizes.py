@@ -161,3 +161,9 @@ def test_lines_are_dealt_out_before_any_task_sorts_them(large, shuffles, capsys)
     prints.explain()
     _, before_last_shuffle = capsys.readouterr().out.split(" Exchange ", 1)
     assert "Sort" not in before_last_shuffle
+
+
+def test_lost_prints_are_sought_in_tasks_sized_for_the_lines(large, shuffles):
+    lost = run("lost_prints", large)
+    assert shuffles(lost)[1][1] > CONFIGURED
+    assert_same(lost, expected("lost_prints", large.folder))
