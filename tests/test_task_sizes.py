@@ -167,3 +167,9 @@ def test_lost_prints_are_sought_in_tasks_sized_for_the_lines(large, shuffles):
     lost = run("lost_prints", large)
     assert shuffles(lost)[1][1] > CONFIGURED
     assert_same(lost, expected("lost_prints", large.folder))
+
+
+def test_breakeven_terms_are_found_in_tasks_sized_for_the_daily_rows(spark, large, shuffles):
+    terms = run("breakeven_terms", large)
+    assert dict(shuffles(terms))["pair_id"] > CONFIGURED
+    assert_same(terms, run("breakeven_terms", Inputs(spark, large.folder)), 0)
