@@ -3,7 +3,8 @@
 A line's *grams* are its pairs of neighbouring words, its two ends counting as words. An edit spoils at most two
 grams, so a line can lose only so many to any similar line. With all grams in one order, two similar lines
 therefore share some among their first few, their *prefixes*. Rare grams come first, so that few other lines do.
-The order steers the cost, never the result.
+The order steers the cost, never the result. Lines that share a gram become a pair only if their *sketches* allow it
+(the bitmap filter of Sandes, Teodoro and Melo, 2020).
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from keelmark.frames import define, expressions, local_table
 from keelmark.llm.prefilter import maybe_among
 from keelmark.llm.staging import stage
 from keelmark.operators.components import connected_components
-from keelmark.operators.skew import salted_join, sharded_join
+from keelmark.operators.skew import sharded_join
 
 # Words have the codes below this one, which stands for either end of a line.
 _END = 1 << 20
@@ -29,11 +30,15 @@ _GRAM_BITS = 2 * _CODE_BITS
 _CENSUS_LINES = 100_000
 _CENSUS_SLOTS = 1 << 19
 
-# A prefix takes one more gram for this many words, so that a shared phrase does not make long lines candidates.
+# A sketch has 64 bits in each of these columns, and tells lines of up to about this many words apart.
+_SKETCH = [f"sketch_{part}" for part in range(4)]
+_SKETCH_WORDS = 160
+
+# Beyond that, a prefix takes one more gram for this many words, so that a shared phrase does not make candidates.
 _WORDS_PER_SPARE = 24
 
 # If this many lines or more share a gram, they are compared with one of them before they meet each other.
-_CROWD = 4
+_CROWD = 16
 
 
 def word_codes(words: Column | str) -> Column:
@@ -75,7 +80,8 @@ def _ranked(rows: DataFrame, values: str, census: DataFrame, least: int, shift:
 
     def with_level(value: Column) -> Column:
         level = F.ascii(F.substring("levels", _slot(value) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), shift).bitwiseOR(value)
+        # An array that cannot hold nulls sorts much faster.
+        return F.coalesce(F.shiftleft(level.cast("long"), shift).bitwiseOR(value), F.lit(0))
 
     return rows.withColumn("levels", table).withColumn(values, F.transform(values, with_level)).drop("levels")
 
@@ -111,7 +117,7 @@ def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
     shortest = f"length - {_allowed_edits('length', similarity)}"
 
     def spare(length: str) -> str:
-        return f"{width} + int(({length}) DIV {_WORDS_PER_SPARE})"
+        return f"1 + int(greatest({length} - {_SKETCH_WORDS}, 0) DIV {_WORDS_PER_SPARE})"
 
     rows = define(_ordered_grams(lines, width, f"{spoiled} + {spare('length')}"), prefix="array_distinct(grams)")
     shared = f"least({spare(shortest)}, length + {width - 1} - {spoiled})"
@@ -125,44 +131,92 @@ def _like_lengths(a: str, b: str, similarity: float) -> str:
 
 
 def _shared(prefixes: DataFrame, similarity: float) -> DataFrame:
-    """The rows whose gram is also in a line of like length, with their ``count`` and smallest id, the ``head``."""
+    """The rows whose gram is also in a line of like length, with the ``count`` of such rows for that gram."""
     by_gram, by_length = "OVER (PARTITION BY gram)", "OVER (PARTITION BY gram ORDER BY length)"
     rows = define(prefixes, count=f"count(*) {by_gram}").where("count > 1")
     rows = rows.selectExpr("*", f"lag(length) {by_length} AS below", f"lead(length) {by_length} AS above")
     rows = rows.where(" OR ".join(_like_lengths("length", other, similarity) for other in ("below", "above")))
-    return stage(rows.selectExpr(*prefixes.columns, f"count(*) {by_gram} AS count", f"min(id) {by_gram} AS head"))
+    return stage(rows.selectExpr(*prefixes.columns, f"count(*) {by_gram} AS count"))
+
+
+def _sketches(lines: DataFrame) -> DataFrame:
+    """Each line's ``id`` and sketch, in which every word flips one bit."""
+    part = f"shiftright(code, 6) % {len(_SKETCH)}"
+    flips = {name: f"bit_xor(if({part} = {at}, shiftleft(1L, code & 63), 0L))" for at, name in enumerate(_SKETCH)}
+    return stage(lines.selectExpr("id", "explode_outer(codes) AS code").groupBy("id").agg(*expressions(**flips)))
+
 
+def _may_be_similar(similarity: float) -> str:
+    """A test that similar lines ``x`` and ``y`` pass: an edit flips two bits, or flips one and changes the length."""
+    flipped = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in _SKETCH)
+    near = f"{flipped} + abs(x.length - y.length) <= 2 * {_allowed_edits('greatest(x.length, y.length)', similarity)}"
+    return f"{_like_lengths('x.length', 'y.length', similarity)} AND {near}"
 
-def _verified(meetings: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` that have as many ``meetings`` as ``needed``, and are similar."""
-    tallies = meetings.groupBy("a", "b").agg(*expressions(count="count(*)", needed="max(needed)"))
-    found = pairs = stage(tallies.where("count >= needed").select("a", "b"))
-    wanted = stage(pairs.selectExpr("explode(array(a, b)) AS id").groupBy("id").count())
+
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose lines ``a`` and ``b`` are similar."""
+    found = pairs = stage(pairs)
+    wanted = stage(pairs.select("a").union(pairs.select("b")).toDF("id").groupBy("id").count())
     spelled = stage(maybe_among(lines, wanted, "id").select("id", _spelling("codes").alias("spelling")))
     for side in "ab":
         of_side = spelled.toDF(side, f"spelling_{side}")
         found = sharded_join(found, of_side, [side], sizes=wanted.toDF(side, "count"))
     allowed = _allowed_edits("greatest(length(spelling_a), length(spelling_b))", similarity)
-    return stage(found.where(f"levenshtein(spelling_a, spelling_b, {allowed}) >= 0").select("a", "b"))
+    return found.where(f"levenshtein(spelling_a, spelling_b, {allowed}) >= 0").select(pairs.columns)
 
 
-def _open_meetings(shared: DataFrame, families: DataFrame, similarity: float) -> DataFrame:
-    """Lines ``a`` < ``b`` of different ``families`` and like lengths, once for each gram that they share.
+def _head_pairs(crowded: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Each line ``b`` with its heads ``a``: for each of its grams, the most typical line in its band of lengths.
 
-    A gram's largest family is its core. Only the other lines look for partners, so a core never meets itself.
+    A typical line has few grams of its own, so among near copies it is one of the least edited. Each gram cuts
+    the bands elsewhere and breaks ties in one of two ways, so that a line which misses one head may reach another.
     """
-    placed = salted_join(shared.select("gram", "id", "length", "needed"), families, ["id"], "left")
-    placed = define(placed, family="coalesce(family, id)")
+    typical = "sum(ceil(log2(count))) OVER (PARTITION BY id) / length"
+    band = f"floor(log({max(1 / similarity, 1.01)}D, length) + (hash(gram) & 255) / 256)"
+    line = f"struct(typical, hash(id, gram & 1) AS lot, id, length, {', '.join(_SKETCH)})"
+    rows = define(crowded.join(sketches.hint("merge"), "id"), typical=typical)
+    rows = rows.selectExpr(f"xxhash64(gram, {band}) AS cell", f"{line} AS y")
+    led = define(rows, x="max(y) OVER (PARTITION BY cell)").where(f"x.id <> y.id AND {_may_be_similar(similarity)}")
+    return led.selectExpr("x.id AS a", "y.id AS b").distinct()
+
+
+def _open_pairs(shared: DataFrame, sketches: DataFrame, families: DataFrame, similarity: float) -> DataFrame:
+    """Lines ``a`` < ``b`` that may be similar and share the grams needed, with their two different ``families``.
+
+    A crowded gram's largest family is its core. Only the other lines look for partners, so a core never meets itself.
+    """
+    facts = ["id", "length", "needed", "family", "previous", *_SKETCH]
+
+    def sketched(rows: DataFrame) -> DataFrame:
+        previous = "lag(gram) OVER (PARTITION BY id ORDER BY count DESC, gram)"
+        return define(rows.join(sketches.hint("merge"), "id"), previous=previous)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return define(rows.join(families, "id", "left"), family="coalesce(family, id)")
+
+    def candidates(met: DataFrame) -> DataFrame:
+        # Lines with the same previous gram have met there, which is enough unless they need several.
+        is_news = "x.needed > 1 OR y.needed > 1 OR coalesce(x.previous <> y.previous, true)"
+        return met.where(f"x.family <> y.family AND ({is_news}) AND {_may_be_similar(similarity)}").selectExpr(
+            "least(x.id, y.id) AS a",
+            "greatest(x.id, y.id) AS b",
+            "struct(least(x.family, y.family) AS a, greatest(x.family, y.family) AS b) AS families",
+            "greatest(x.needed, y.needed) AS needed",
+        )
+
+    few = sketched(placed(shared.where(f"count < {_CROWD}"))).select("gram", *facts).hint("merge")
+    among_few = few.alias("x").join(few.alias("y"), "gram").where("x.id < y.id")
+
     least, most, largest = (f"{name}(family) OVER (PARTITION BY gram)" for name in ("min", "max", "mode"))
-    placed = placed.selectExpr("*", f"family = {largest} AS core", f"{least} < {most} AS mixed")
-    placed = stage(placed.where("mixed").drop("mixed"))
-    loose = placed.where("NOT core").selectExpr("gram", "struct(id, length, needed, family) AS x")
-    others = placed.selectExpr("gram", "struct(id, length, needed, family, core) AS y")
-    met = sharded_join(others, loose, ["gram"], sizes=shared.where("id = head").select("gram", "count"))
-    met = met.where("x.family <> y.family AND (y.core OR x.id < y.id)")
-    return met.where(_like_lengths("x.length", "y.length", similarity)).select(
-        *expressions(a="least(x.id, y.id)", b="greatest(x.id, y.id)", needed="greatest(x.needed, y.needed)")
-    )
+    crowds = define(placed(shared.where(f"count >= {_CROWD}")), core=f"family = {largest}", mixed=f"{least} < {most}")
+    crowds = stage(crowds.where("mixed").drop("mixed"))
+    others = sketched(crowds).select("gram", F.struct(*facts, "core").alias("y"))
+    loose = others.where("NOT y.core").toDF("gram", "x")
+    in_crowds = sharded_join(others, loose, ["gram"], sizes=crowds.groupBy("gram").count())
+
+    meetings = candidates(among_few).union(candidates(in_crowds.where("y.core OR x.id < y.id")))
+    tallies = meetings.groupBy("a", "b", "families").agg(*expressions(count="count(*)", needed="max(needed)"))
+    return tallies.where("count >= needed").drop("count", "needed")
 
 
 def similar_links(lines: DataFrame, similarity: float) -> DataFrame:
@@ -171,11 +225,11 @@ def similar_links(lines: DataFrame, similarity: float) -> DataFrame:
     ``lines`` has a unique ``id`` and at least one of ``word_codes`` as ``codes``, and is read more than once. Two
     lines are similar if the word edits between them are at most ``1 - similarity`` of the longer one.
 
-    The lines of a crowded gram are first compared with one of them, which gathers near copies into families.
-    Then all candidates from different families are compared.
+    The lines of a crowded gram are first compared with a few of them, which gathers near copies into families.
+    Then all candidates from different families are compared, and two families that are linked get one edge.
     """
-    shared = _shared(_prefixes(lines, similarity), similarity)
-    with_heads = shared.where(f"count >= {_CROWD} AND id <> head").selectExpr("head AS a", "id AS b", "needed")
-    families = connected_components(_verified(with_heads, lines, similarity), stage).toDF("id", "family")
-    rest = _verified(_open_meetings(shared, families, similarity), lines, similarity)
-    return rest.union(families.where("id <> family").select("family", "id"))
+    shared, sketches = _shared(_prefixes(lines, similarity), similarity), _sketches(lines)
+    with_heads = _head_pairs(shared.where(f"count >= {_CROWD}"), sketches, similarity)
+    families = connected_components(stage(_verified(with_heads, lines, similarity)), stage).toDF("id", "family")
+    rest = _verified(_open_pairs(shared, sketches, families, similarity), lines, similarity)
+    return stage(rest.select("families.*").distinct()).union(families.where("id <> family").select("family", "id"))

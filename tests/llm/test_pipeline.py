@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from keelmark.frames import local_table
-from keelmark.llm import tables
+from keelmark.llm import edit_join, tables
 from keelmark.llm.staging import stage
 from tests.compare import records, values
 from tests.llm.corpus import ODD_TEXTS, corpus, edited, made_up_words, prose, with_clashing_columns
@@ -71,6 +71,17 @@ def test_a_copy_with_lightly_edited_lines_is_gone_after_both_dedup_stages(spark,
     assert values(left, "doc_id", "text") == [(0, texts[0]), (2, texts[2])]
 
 
+def test_lines_that_share_a_passage_are_not_listed_pair_by_pair(spark, tmp_path, monkeypatch):
+    # Made-up lines: some only quote a passage, and as many are near copies of it.
+    passage, staged = made_up_words(60, 0), []
+    quoting = [f"{prose(30, seed)} {' '.join(passage)}" for seed in range(1, 201)]
+    copies = [" ".join(edited(passage, 1 + seed % 6, seed)) for seed in range(1_001, 1_201)]
+    monkeypatch.setattr(edit_join, "stage", lambda frame: staged.append(stage(frame)) or staged[-1])
+    cut = corpus_pipeline.remove_repeated_lines(spark, corpus(spark, quoting + copies), str(tmp_path))
+    assert values(cut, "doc_id", "text") == list(enumerate([*quoting, copies[0]]))
+    assert max(frame.count() for frame in staged if frame.columns[:2] == ["a", "b"]) < 5 * len(quoting + copies)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
     assert result.count() == 0 and "token_ids" in result.columns
