@@ -19,7 +19,7 @@ from keelmark.operators.skew import salted_join
 # Whatever is neither a letter, a digit nor a combining mark separates words.
 _SEPARATORS = r"[^\p{LD}\p{M}]+"
 
-# Two hashes of a line's words identify it.
+# Two hashes identify a line as it is written. Lines that differ only in case or punctuation are found as similar.
 _LINE_KEY = ["key_a", "key_b"]
 
 
@@ -29,10 +29,10 @@ def normal_words(line: Column | str) -> Column:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """The ``place``, key and ``words`` of every line. Repeated rows give their places again."""
+    """Every ``line`` that is not empty, with its ``place`` and key. Repeated rows give their places again."""
     split = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(lines("text")).alias("line_no", "line"))
-    worded = split.select(F.struct("doc_id", "line_no").alias("place"), normal_words("line").alias("words"))
-    return define(worded, **{name: f"xxhash64({seed}, concat_ws(' ', words))" for seed, name in enumerate(_LINE_KEY)})
+    placed = split.where("line <> ''").select(F.struct("doc_id", "line_no").alias("place"), "line")
+    return define(placed, **{name: f"xxhash64({seed}, line)" for seed, name in enumerate(_LINE_KEY)})
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -40,10 +40,10 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
     Rows are sorted before they are numbered, so that a retried task numbers them alike.
     """
-    coded = _occurrences(docs).withColumn("codes", word_codes("words"))
-    distinct = coded.groupBy(*_LINE_KEY).agg(*expressions(first="min(place)", count="count(*)", codes="first(codes)"))
-    ordered = distinct.where("size(codes) > 0").sortWithinPartitions(*_LINE_KEY)
-    return stage(ordered.withColumn("id", F.monotonically_increasing_id()))
+    facts = expressions(first="min(place)", count="count(*)", line="first(line)")
+    ordered = _occurrences(docs).groupBy(*_LINE_KEY).agg(*facts).sortWithinPartitions(*_LINE_KEY)
+    coded = define(ordered, codes=word_codes(normal_words("line")), id=F.monotonically_increasing_id())
+    return stage(coded.where("size(codes) > 0").drop("line"))
 
 
 def _repeats(docs: DataFrame, similarity: float) -> DataFrame:
@@ -58,7 +58,7 @@ def _repeats(docs: DataFrame, similarity: float) -> DataFrame:
     firsts = stage(repeated.groupBy("group").agg(*expressions(kept="min(first)", count="count(*)")))
     repeated = salted_join(repeated, firsts.drop("count"), ["group"], sizes=firsts)
     repeated = stage(repeated.select(*_LINE_KEY, "count", "kept"))
-    found = salted_join(_occurrences(docs).drop("words"), repeated.drop("count"), _LINE_KEY, sizes=repeated)
+    found = salted_join(_occurrences(docs).drop("line"), repeated.drop("count"), _LINE_KEY, sizes=repeated)
     repeats = found.where("place <> kept")
     return repeats.selectExpr("place.*", "kept.doc_id AS kept_doc_id", "kept.line_no AS kept_line_no")
 

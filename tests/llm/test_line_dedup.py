@@ -158,3 +158,12 @@ def test_count_tables_are_neither_spelled_out_in_plans_nor_copied_to_rows(spark)
     plan = physical_plan(edit_join._prefixes(lines, 0.8))
     assert len(plan) < 50_000
     assert " AS levels" not in plan
+
+
+def test_words_are_split_out_once_and_only_after_equal_lines_have_collapsed(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(line_dedup, "stage", lambda frame: plans.append(physical_plan(frame)) or stage(frame))
+    result = dedup_lines(corpus(spark, ["Read more", "read, MORE!\n--", "--\nRead more"]))
+    assert values(result, "doc_id", "text") == [(0, "Read more"), (1, "--"), (2, "--")]
+    (splitting,) = (plan for plan in plans if "lower(" in plan)
+    assert splitting.count("lower(") == 1 and splitting.index("lower(") < splitting.index("Exchange")
