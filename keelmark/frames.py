@@ -27,6 +27,9 @@ _SETTINGS_LOCK = Lock()
 # Prices take about this many times their size in Parquet once they are rows in a sort or a hash table.
 ROW_EXPANSION = 32
 
+# The bytes of rows for a task that holds them several times over, in one sort or hash table on top of another.
+SMALL_TASK = 32 << 20
+
 # Spark numbers output files with five digits, so beyond this their names would no longer sort in order.
 MAX_PARTITIONS = 100_000
 
@@ -79,26 +82,28 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= threshold
 
 
-def partitions_for(*frames: DataFrame, expansion: int = ROW_EXPANSION) -> int:
+def partitions_for(*frames: DataFrame, expansion: int = ROW_EXPANSION, task_bytes: int | None = None) -> int:
     """Enough partitions that each holds about ``spark.sql.files.maxPartitionBytes`` of rows in memory. Runs no job.
 
     The rows are taken to be ``expansion`` times the size of the tables that ``frames`` read, because the optimizer's
     own figure ignores fan-outs and multiplies the sides of a join. There are at least ``shuffle_partitions``.
+    ``task_bytes`` takes the place of the setting where it is smaller.
     """
     spark = frames[0].sparkSession
     conf = spark._jsparkSession.sessionState().conf()
     scans = (frame._jdf.queryExecution().analyzed().collectLeaves() for frame in frames)
     sizes = {int(str(leaves.apply(at).stats().sizeInBytes())) for leaves in scans for at in range(leaves.size())}
     known = sum(size for size in sizes if size < conf.defaultSizeInBytes())
-    return max(min(known * expansion // conf.filesMaxPartitionBytes(), MAX_PARTITIONS), shuffle_partitions(spark))
+    each = min(conf.filesMaxPartitionBytes(), task_bytes or conf.filesMaxPartitionBytes())
+    return max(min(known * expansion // each, MAX_PARTITIONS), shuffle_partitions(spark))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, task_bytes: int | None = None) -> DataFrame:
     """``frame`` in ``partitions_for`` it, by ``keys``. Windows and aggregates within those need no further shuffle.
 
     Left alone, Spark never goes above the configured partitions, and merges those by their compressed size.
     """
-    return frame.repartition(partitions_for(frame), *keys)
+    return frame.repartition(partitions_for(frame, task_bytes=task_bytes), *keys)
 
 
 def single_row(spark: SparkSession) -> DataFrame:

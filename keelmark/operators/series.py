@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelmark.conventions import FREIGHT, LNG, STANDARD
-from keelmark.frames import dated_in, define, expressions, spread
+from keelmark.frames import SMALL_TASK, dated_in, define, expressions, spread
 from keelmark.functions.symbols import month_number
 from keelmark.operators.skew import salted_join
 
@@ -79,14 +79,14 @@ def front_month_returns(lng: DataFrame, tolerance_days: int = STANDARD.tolerance
     The result is partitioned by product, so windows and aggregates over a product's returns need no shuffle.
     """
     history = "OVER (PARTITION BY contract ORDER BY trade_date)"
-    contracts = spread(lng, "contract")
+    contracts = spread(lng, "contract", task_bytes=SMALL_TASK)
     steps = define(contracts, previous_date=f"lag(trade_date) {history}", previous_settle=f"lag(settle) {history}")
     returns = steps.where(
         f"datediff(trade_date, previous_date) <= {tolerance_days} AND settle > 0 AND previous_settle > 0"
     )
     nearest = "min(struct(delivery_month, contract, previous_date, settle, previous_settle)) AS front"
     return (
-        spread(returns, "product")
+        spread(returns, "product", task_bytes=SMALL_TASK)
         .groupBy("product", "trade_date")
         .agg(F.expr(nearest))
         .selectExpr(

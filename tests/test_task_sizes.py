@@ -10,7 +10,7 @@ from keelmark.cli import plans
 from keelmark.frames import partitions_for, session_with
 from keelmark.jobs import exports
 from keelmark.models import profiles, proxies, suspect_series
-from keelmark.operators import downloads, gates, lineage, panel, revisions
+from keelmark.operators import alignment, downloads, gates, lineage, panel, revisions, series
 from keelmark.schemas import Table
 from keelmark.sources.scratch import materialize
 from keelmark.sources.tables import Inputs
@@ -173,3 +173,16 @@ def test_breakeven_terms_are_found_in_tasks_sized_for_the_daily_rows(spark, larg
     terms = run("breakeven_terms", large)
     assert dict(shuffles(terms))["pair_id"] > CONFIGURED
     assert_same(terms, run("breakeven_terms", Inputs(spark, large.folder)), 0)
+
+
+@pytest.fixture
+def large_splits(spark, large) -> Inputs:
+    """The same tables in a session whose file splits could hold them whole."""
+    return Inputs(with_tasks_of(spark, "1g"), large.folder)
+
+
+def test_returns_are_sorted_in_small_tasks_however_large_a_split_is(large_splits, shuffles, monkeypatch):
+    monkeypatch.setattr(series, "SMALL_TASK", 256 << 10)
+    returns = run("front_month_returns", large_splits)
+    assert min(count for _, count in shuffles(returns)) > CONFIGURED
+    assert_same(returns, expected("front_month_returns", large_splits.folder))
