@@ -118,7 +118,8 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     )
     in_block = "OVER (PARTITION BY product, block ORDER BY trade_date ROWS UNBOUNDED PRECEDING)"
     summed = define(placed, own=f"sum(shock * pow({decay}D, -place)) {in_block} * pow({decay}D, place)")
-    earlier = f"OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    # Blocks follow the dates, so naming them keeps the order and saves sorting every row again.
+    earlier = "OVER (PARTITION BY product ORDER BY block, trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     inherited = f"coalesce(last(IF(place = {block - 1}, own, NULL), true) {earlier}, 0) * pow({decay}D, place + 1)"
     volatility = f"sqrt({TRADING_DAYS_PER_YEAR} * (own + {inherited})) AS annual_volatility"
     return summed.selectExpr("product", "trade_date", "returns_seen", volatility)

@@ -186,3 +186,11 @@ def test_returns_are_sorted_in_small_tasks_however_large_a_split_is(large_splits
     returns = run("front_month_returns", large_splits)
     assert min(count for _, count in shuffles(returns)) > CONFIGURED
     assert_same(returns, expected("front_month_returns", large_splits.folder))
+
+
+def test_volatility_sorts_its_returns_only_once(large, capsys):
+    def sorts(name: str) -> int:
+        run(name, large).explain()
+        return capsys.readouterr().out.count(" Sort [")
+
+    assert sorts("ewma_volatility") == sorts("front_month_returns") + 1
