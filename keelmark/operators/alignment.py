@@ -168,8 +168,8 @@ def book_voyages(
     """
     demand = F.broadcast(_demand(voyages))
     monthly = voyage_months(define(voyages, salt=f"hash({cluster_by or 'route'})"), market.calendar)
-    # Variants multiply the monthly rows too, and each of those is sorted with a whole book in it.
-    join_partitions = partitions_for(monthly, market.dest, market.freight) if variants > 1 else 0
+    # Variants and pairs multiply the monthly rows too, and each of those is sorted with a whole book in it.
+    join_partitions = partitions_for(monthly, market.dest, market.freight) if variants > 1 or cluster_by else 0
     for leg in FUTURES_LEGS:
         monthly = _join_books(monthly, market, demand, leg, carry_days, join_partitions)
     monthly = monthly.drop("salt", "shard", "shards", "near", "far")

@@ -194,3 +194,8 @@ def test_volatility_sorts_its_returns_only_once(large, capsys):
         return capsys.readouterr().out.count(" Sort [")
 
     assert sorts("ewma_volatility") == sorts("front_month_returns") + 1
+
+
+def test_pairs_meet_their_price_books_in_tasks_sized_for_them(large, shuffles):
+    counts = [count for keys, count in shuffles(run("breakeven_laden_days", large)) if "_contract, shard" in keys]
+    assert len(counts) == 4 and min(counts) > CONFIGURED
