@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmark.conventions import STANDARD, Assumptions, Close
-from keelmark.frames import define, define_once, expressions, one_row_each, partitions_for, shuffle_partitions
+from keelmark.frames import (
+    SMALL_TASK,
+    define,
+    define_once,
+    expressions,
+    one_row_each,
+    partitions_for,
+    shuffle_partitions,
+)
 from keelmark.functions import clock, symbols
 from keelmark.operators import asof
 from keelmark.operators.voyages import Calendar, plan_voyages, voyage_months
@@ -174,8 +182,8 @@ def book_voyages(
         monthly = _join_books(monthly, market, demand, leg, carry_days, join_partitions)
     monthly = monthly.drop("salt", "shard", "shards", "near", "far")
     if cluster_by:
-        partitions = max(partitions_for(voyages, expansion=DAILY_EXPANSION * variants), partitions_for(monthly))
-        monthly = monthly.repartition(partitions, cluster_by)
+        for_routes = partitions_for(voyages, expansion=DAILY_EXPANSION * variants)
+        monthly = monthly.repartition(max(for_routes, partitions_for(monthly, task_bytes=SMALL_TASK)), cluster_by)
     return Booking(monthly, market, carry_days)
 
 

@@ -199,3 +199,10 @@ def test_volatility_sorts_its_returns_only_once(large, capsys):
 def test_pairs_meet_their_price_books_in_tasks_sized_for_them(large, shuffles):
     counts = [count for keys, count in shuffles(run("breakeven_laden_days", large)) if "_contract, shard" in keys]
     assert len(counts) == 4 and min(counts) > CONFIGURED
+
+
+def test_sides_are_compared_in_small_tasks_however_large_a_split_is(large, large_splits, shuffles, monkeypatch):
+    monkeypatch.setattr(alignment, "SMALL_TASK", 256 << 10)
+    terms = run("breakeven_terms", large_splits)
+    assert dict(shuffles(terms))["pair_id"] > CONFIGURED
+    assert_same(terms, run("breakeven_terms", large), 0)
