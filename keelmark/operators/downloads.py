@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keelmark.conventions import FILE_SUFFIX, FREIGHT, FX, FX_FILE_NAME, FX_SYMBOL, LNG
-from keelmark.frames import define, define_once, fits_broadcast, spread
+from keelmark.frames import SMALL_TASK, define, define_once, fits_broadcast, spread
 from keelmark.functions import clock, lines, symbols
 from keelmark.operators.skew import salted_join
 from keelmark.schemas import REFUSED_FILES
@@ -190,7 +190,7 @@ def per_day(rows: DataFrame, series: str, day: str, *also: Column | str) -> Grou
     Lines are dealt out by series and week before any task holds them: a file's neighbouring lines then compress
     well, and a much-downloaded series is still split over tasks.
     """
-    dealt = spread(define(rows, week=f"unix_date({day}) DIV 7"), series, "week")
+    dealt = spread(define(rows, week=f"unix_date({day}) DIV 7"), series, "week", task_bytes=SMALL_TASK)
     # An aggregate may sort its input. A leading number settles nearly every comparison without reading any text.
     sort_key = F.expr(f"shiftleft(bigint(hash({series})), 24) + unix_date({day}) AS sort_key")
     return dealt.groupBy(sort_key, "week", series, day, *also)

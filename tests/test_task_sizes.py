@@ -206,3 +206,10 @@ def test_sides_are_compared_in_small_tasks_however_large_a_split_is(large, large
     terms = run("breakeven_terms", large_splits)
     assert dict(shuffles(terms))["pair_id"] > CONFIGURED
     assert_same(terms, run("breakeven_terms", large), 0)
+
+
+def test_lines_are_sorted_in_small_tasks_however_large_a_split_is(large_splits, shuffles, monkeypatch):
+    monkeypatch.setattr(downloads, "SMALL_TASK", 256 << 10)
+    prints = downloads.latest_prints(downloads.judge_files(large_splits.files, large_splits.products))
+    assert shuffles(prints)[0][1] > CONFIGURED
+    assert_same(run("load_lng_futures", large_splits), expected("load_lng_futures", large_splits.folder))
