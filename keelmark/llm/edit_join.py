@@ -9,16 +9,16 @@ The order steers the cost, never the result. Lines that share a gram become a pa
 
 from __future__ import annotations
 
-from math import log2
+from math import isqrt, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelmark.frames import define, expressions, local_table
+from keelmark.frames import define, expressions, local_table, shuffle_partitions
 from keelmark.llm.prefilter import maybe_among
 from keelmark.llm.staging import stage
 from keelmark.operators.components import connected_components
-from keelmark.operators.skew import sharded_join
+from keelmark.operators.skew import SHARDS_PER_PARTITION, sharded_join
 
 # Words have the codes below this one, which stands for either end of a line.
 _END = 1 << 20
@@ -40,6 +40,9 @@ _WORDS_PER_SPARE = 24
 # If this many lines or more share a gram, they are compared with one of them before they meet each other.
 _CROWD = 16
 
+# A crowd is split over tasks only beyond this many lines. Fewer are cheaper to compare than to copy.
+_BLOCK_LINES = 1024
+
 
 def word_codes(words: Column | str) -> Column:
     """One of a million numbers for each word."""
@@ -180,6 +183,30 @@ def _head_pairs(crowded: DataFrame, sketches: DataFrame, similarity: float) -> D
     return led.selectExpr("x.id AS a", "y.id AS b").distinct()
 
 
+def _crowd_meetings(members: DataFrame) -> DataFrame:
+    """Each ``line`` outside the core of a ``gram`` as ``x``, once with every line of that gram as ``y``.
+
+    Of a gram's ``count`` lines, ``loose`` are outside its core. Both sets are cut into blocks, and each two blocks
+    meet in one cell of a grid. A line is copied along one row or column only, and a grid has no more cells than
+    it takes to fill all tasks evenly, so a line's copies are bounded however large its crowd is.
+    """
+    partitions = shuffle_partitions(members.sparkSession)
+    most = isqrt(SHARDS_PER_PARTITION * partitions)
+
+    def dealt(rows: DataFrame, side: str, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (f"int(least(ceil({size} / {_BLOCK_LINES}), {most}))" for size in (own, other))
+        return rows.selectExpr(
+            "gram",
+            f"line AS {side}",
+            f"pmod(hash(line.id), {own_blocks}) AS {own}_block",
+            f"explode(sequence(0, {other_blocks} - 1)) AS {other}_block",
+        ).repartition(partitions, *cell)
+
+    cell = ["gram", "loose_block", "count_block"]
+    loose = dealt(members.where("NOT line.core"), "x", "loose", "count")
+    return loose.join(dealt(members, "y", "count", "loose").hint("merge"), cell)
+
+
 def _open_pairs(shared: DataFrame, sketches: DataFrame, families: DataFrame, similarity: float) -> DataFrame:
     """Lines ``a`` < ``b`` that may be similar and share the grams needed, with their two different ``families``.
 
@@ -209,10 +236,8 @@ def _open_pairs(shared: DataFrame, sketches: DataFrame, families: DataFrame, sim
 
     least, most, largest = (f"{name}(family) OVER (PARTITION BY gram)" for name in ("min", "max", "mode"))
     crowds = define(placed(shared.where(f"count >= {_CROWD}")), core=f"family = {largest}", mixed=f"{least} < {most}")
-    crowds = stage(crowds.where("mixed").drop("mixed"))
-    others = sketched(crowds).select("gram", F.struct(*facts, "core").alias("y"))
-    loose = others.where("NOT y.core").toDF("gram", "x")
-    in_crowds = sharded_join(others, loose, ["gram"], sizes=crowds.groupBy("gram").count())
+    crowds = sketched(define(crowds.where("mixed"), loose="count_if(NOT core) OVER (PARTITION BY gram)"))
+    in_crowds = _crowd_meetings(stage(crowds.select("gram", "count", "loose", F.struct(*facts, "core").alias("line"))))
 
     meetings = candidates(among_few).union(candidates(in_crowds.where("y.core OR x.id < y.id")))
     tallies = meetings.groupBy("a", "b", "families").agg(*expressions(count="count(*)", needed="max(needed)"))

@@ -10,7 +10,7 @@ import pytest
 import regex
 from xxhash import xxh64_intdigest
 
-from keelmark.frames import local_table
+from keelmark.frames import local_table, session_with
 from keelmark.llm import edit_join, line_dedup, simhash
 from keelmark.llm.line_dedup import dedup_lines, duplicate_lines
 from keelmark.llm.staging import stage
@@ -167,3 +167,55 @@ def test_words_are_split_out_once_and_only_after_equal_lines_have_collapsed(spar
     assert values(result, "doc_id", "text") == [(0, "Read more"), (1, "--"), (2, "--")]
     (splitting,) = (plan for plan in plans if "lower(" in plan)
     assert splitting.count("lower(") == 1 and splitting.index("lower(") < splitting.index("Exchange")
+
+
+def copies_made(node) -> int:
+    """The rows that a finished physical plan has made by copying rows to a range of tasks."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return copies_made(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return copies_made(node.plan())
+    copying = name == "Generate" and "sequence(" in node.generator().toString()
+    below = sum(copies_made(node.children().apply(at)) for at in range(node.children().size()))
+    return below + (node.metrics().apply("numOutputRows").value() if copying else 0)
+
+
+def test_unlike_lines_that_share_a_passage_are_not_copied_once_for_each_other(no_broadcast, monkeypatch):
+    spark, copies = session_with(no_broadcast, {"spark.sql.shuffle.partitions": "32"}), []
+
+    def counting(frame):
+        if regex.search(r"Generate explode\(sequence.*\bgram#", physical_plan(frame)):
+            frame.collect()
+            copies.append(copies_made(frame._jdf.queryExecution().executedPlan()))
+        return stage(frame)
+
+    monkeypatch.setattr(edit_join, "stage", counting)
+    codes = "concat(sequence(0, 13), sequence(int(id) * 6 + 100, int(id) * 6 + 105)) AS codes"
+    assert edit_join.similar_links(stage(spark.range(400).selectExpr("id", codes)), 0.8).isEmpty()
+    assert 0 < sum(copies) <= 400 * 20
+
+
+def test_a_crowd_of_many_blocks_meets_once_in_a_bounded_grid(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "_BLOCK_LINES", 4)
+    line = "struct(id, id >= 20 AS core) AS line"
+    crowd = spark.range(200).selectExpr("7L AS gram", "200 AS count", "20 AS loose", line)
+    met = edit_join._crowd_meetings(stage(crowd)).select("x.id", "y.id")
+    assert sorted(map(tuple, met.collect())) == [(x, y) for x in range(20) for y in range(200)]
+    assert copies_made(met._jdf.queryExecution().executedPlan()) == 20 * 8 + 200 * 5
+
+
+def test_similar_lines_are_found_among_unlike_ones_with_the_same_passage(spark, monkeypatch):
+    """Made-up lines, some too long for sketches. Copies differ in so many own words that little else is shared."""
+    monkeypatch.setattr(edit_join, "_BLOCK_LINES", 8)
+    lines = []
+    for length, originals in ((20, 24), (240, 9)):
+        passage, edits = [f"p{length}w{at}" for at in range(length * 7 // 10)], length // 5
+        for number in range(originals):
+            own = [f"l{length}n{number}w{at}" for at in range(length - len(passage))]
+            changed = [*range(0, len(own), 2), *range(1, len(own), 2)][: edits + (number % 3 == 0)]
+            lines += [own + passage, [word + "x" * (at in changed) for at, word in enumerate(own)] + passage]
+    texts = [" ".join(words) for words in lines]
+    found, wanted = duplicate_lines(corpus(spark, texts)), brute_force(texts)
+    assert values(found, *found.columns) == wanted
+    assert len(wanted) == 16 + 6
