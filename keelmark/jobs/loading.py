@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keelmark.conventions import MARKETS
 from keelmark.errors import BrokenTable, NoInput, RefusedFiles
-from keelmark.frames import cached, expressions
+from keelmark.frames import ROW_EXPANSION, cached, estimated_bytes, expressions, fits_broadcast, partitions_for
 from keelmark.operators import downloads, gates
 from keelmark.prices import Prices
 from keelmark.schemas import PRICE_TABLES, REFUSED_FILES, Table
@@ -45,6 +45,9 @@ REFUSALS = {
     "non_positive": "it has a gas price at or below zero",
 }
 
+# The bytes of lines that one task hands to a shuffle, which may hold them all until the task ends.
+LINE_TASK = 128 << 20
+
 _EXAMPLES = 5
 
 
@@ -64,12 +67,25 @@ def require_accepted(judged: DataFrame) -> None:
         raise RefusedFiles(f"files were refused, among them {'; '.join(reasons)}")
 
 
+def _judge_in_small_tasks(files: DataFrame, products: DataFrame) -> DataFrame:
+    """``judge_files`` in partitions that each give about ``LINE_TASK`` of lines. A small delivery is left as it is."""
+    # The optimizer's figure is far too high for a join or an unknown source, which ``partitions_for`` allows for.
+    partitions = min(estimated_bytes(files) * ROW_EXPANSION // LINE_TASK, partitions_for(files))
+    if partitions <= files.sparkSession.sparkContext.defaultParallelism:
+        return downloads.judge_files(files, products)
+    if fits_broadcast(products):
+        # If the files have just been repartitioned, Spark makes one shuffle of the two.
+        return downloads.judge_files(files.repartition(partitions, "file_id"), products)
+    # Here the join to the products would undo an earlier split.
+    return downloads.judge_files(files, products).repartition(partitions, "file_id")
+
+
 @contextmanager
 def gated(
     files: DataFrame, products: DataFrame, markets: Sequence[str] = MARKETS, *, strict: bool = False
 ) -> Iterator[DataFrame]:
     """The judged files of ``markets``, parsed once for all actions in the block. Strict stops on a refusal."""
-    with cached(downloads.judge_files(files.where(F.col("folder").isin(*markets)), products)) as judged:
+    with cached(_judge_in_small_tasks(files.where(F.col("folder").isin(*markets)), products)) as judged:
         if strict:
             require_accepted(judged)
         yield judged
