upsert_price_store: look up outcomes only on overlapping dates

Symptom: Reporting what a merge did pushed the whole price history through a shuffle and a sort, whose buffers spill as the store grows.
Evidence: In the profiler's event log at 10 times sf0.1, that step shuffled 15.5 million rows, 216 of the query's 791 MB. Only 0.2 million of them lay on dates held by both the store and the downloads.
Fix: Only those dates are shuffled to meet the change log. Prices on dates the merge did not touch are marked kept, and those on dates new to the store inserted, as they are read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1927 -> 1602 s, shuffle 7.89 -> 5.83 GB, spill 1.61 -> 0.00 GB, read 9.57 -> 9.74 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 772 -> 151 MB; at 6 GB of input CPU 10029 -> 7589 s, shuffle 43.27 -> 35.63 GB, spill 26.98 -> 0.90 GB, read 63.51 -> 62.36 GB, longest task 55 -> 30 s, peak JVM execution memory of a task 2449 -> 472 MB; with hot keys, at 1 GB of input CPU 2324 -> 1463 s, shuffle 7.39 -> 5.45 GB, spill 1.35 -> 0.00 GB, read 9.66 -> 9.31 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 772 -> 151 MB.

@@ -8,6 +8,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keelmark.frames import cached, concurrently, dated_in, define, distinct_dates, expressions, spread
 from keelmark.jobs.building import panel_terms
@@ -68,16 +69,39 @@ def merge_downloads(store: Store, files: DataFrame, products: DataFrame, *, stri
         return draft.publish()
 
 
-def merged_prices(snapshot: Snapshot) -> DataFrame:
-    """Every stored price with what the last merge did to it; 'kept' if that merge did not hold it."""
+def _price_dates(snapshot: Snapshot) -> set[date]:
+    return {day for table in PRICE_TABLES.values() for day in snapshot.dates(table)}
+
+
+def _with_outcomes(prices: DataFrame, changes: DataFrame) -> DataFrame:
     # The store holds each key once per table. Unlike a join, grouping can keep a contract together, which packs well.
-    both = snapshot.prices().stacked().unionByName(snapshot.read(PRICE_CHANGES), allowMissingColumns=True)
+    both = prices.unionByName(changes, allowMissingColumns=True)
     prints = spread(both, "contract").groupBy("contract", "trade_date", "market")
     facts = {"price": "max(settle)", "knowable_at": "max(settle_timestamp_utc)", "outcome": "nvl(max(outcome), 'kept')"}
     stored = prints.agg(*expressions(**facts)).where("price IS NOT NULL")
     return stored.select("market", "contract", "trade_date", *facts)
 
 
+def merged_prices(snapshot: Snapshot, before: Snapshot | None = None) -> DataFrame:
+    """Every stored price with what the last merge did to it; 'kept' if that merge did not hold it.
+
+    Only prices on the merge's dates are shuffled to meet its log. If the merge made ``snapshot`` out of ``before``,
+    its new dates are spared too, because all their prices were inserted.
+    """
+    prices, changes = snapshot.prices().stacked(), snapshot.read(PRICE_CHANGES)
+    new_dates = _price_dates(snapshot) - _price_dates(before) if before else set()
+    mixed_dates = distinct_dates(changes, "trade_date") - new_dates
+    is_mixed = dated_in("trade_date", mixed_dates)
+    mixed = _with_outcomes(prices.where(is_mixed), changes.where(is_mixed))
+    others = define(
+        prices.where(~is_mixed),
+        price="settle",
+        knowable_at="settle_timestamp_utc",
+        outcome=F.when(dated_in("trade_date", new_dates), "inserted").otherwise("kept"),
+    )
+    return mixed.union(others.select(mixed.columns))
+
+
 def _panel_with_settles(snapshot: Snapshot, reach: Reach, tolerance_days: int) -> DataFrame:
     """The stored panel within ``reach``, with the destination settle as quoted, which the panel does not keep."""
     rows = snapshot.read(PANEL, reach.dates).join(reach.routes, "route", "left_semi")

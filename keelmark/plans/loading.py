@@ -94,7 +94,8 @@ def upsert_price_store(spark: SparkSession, data_dir: str, *, target: str | None
     """Copy the stored history to a store, merge the downloads into it and show what became of each price."""
     inputs, store = Inputs(spark, data_dir), store_at(spark, target)
     building.import_history(store, inputs.prices)
-    return refreshing.merged_prices(refreshing.merge_downloads(store, inputs.files, inputs.products))
+    before = store.current()
+    return refreshing.merged_prices(refreshing.merge_downloads(store, inputs.files, inputs.products), before)
 
 
 def incremental_panel_refresh(
