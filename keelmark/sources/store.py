rebuild_store: write period folders without sorting the rows

Symptom: Writing large price tables to a store spilled to disk.
Evidence: Each write task sorted all its rows by period, though it holds only a few periods. In Spark's event log of incremental_panel_refresh at 100 times sf0.1, which uses the same writer, four price table writes spilled 863 MB and held up to 470 MB in a task.
Fix: A task keeps a file open for each of up to 32 periods and sorts only beyond that. The setting applies to the store's own copy of the session, so the caller's session is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1949 -> 1838 s, shuffle 4.59 -> 4.66 GB, spill 1.00 -> 0.00 GB, read 13.07 -> 13.30 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 638 -> 139 MB; at 6 GB of input CPU 8438 -> 7853 s, shuffle 24.25 -> 29.31 GB, spill 12.41 -> 1.95 GB, read 77.93 -> 80.60 GB, longest task 72 -> 33 s, peak JVM execution memory of a task 1040 -> 436 MB; with hot keys, at 1 GB of input CPU 1744 -> 1647 s, shuffle 4.20 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 11.34 -> 12.19 GB, longest task 31 -> 11 s, peak JVM execution memory of a task 570 -> 139 MB.

@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 from posixpath import basename, dirname
 from uuid import uuid4
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelmark.errors import BrokenTable
-from keelmark.frames import concurrently, dated_in, define, distinct_dates
+from keelmark.frames import concurrently, dated_in, define, distinct_dates, session_with
 from keelmark.operators import gates
 from keelmark.prices import Prices
 from keelmark.schemas import PRICE_TABLES, Table
@@ -36,6 +36,10 @@ from keelmark.sources.filesystem import Folder
 # The days of one write that share a folder, and how many characters of an ISO date name such a period.
 GRAINS = {"year": 4, "month": 7, "day": 10}
 
+# A task writes to this many periods' files side by side, enough for a month of days, before it sorts the rest.
+OPEN_PERIODS = 32
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @dataclass(frozen=True)
 class Part:
@@ -88,6 +92,11 @@ class Store:
     def versions(self) -> Folder:
         return Folder(self.spark, f"{self.root}/versions")
 
+    @cached_property
+    def write_session(self) -> SparkSession:
+        """A copy of ``spark``, taken at the first write, in which rows go to their period's file without a sort."""
+        return session_with(self.spark, {_OPEN_FILES: self.spark.conf.get(_OPEN_FILES, None) or str(OPEN_PERIODS)})
+
     def _manifests(self, count: int) -> list[Manifest]:
         names = self.versions.file_names("[0-9]*.json")[-count:]
         return [Manifest.parse(self.versions.read_text(name)) for name in names]
@@ -224,6 +233,8 @@ class Draft(Snapshot):
         checked = gates.require_values(rows, table)
         writer = checked.write
         if table.dated_by:
+            # A union runs in the session of its left side.
+            checked = table.empty(self.store.write_session).union(checked)
             dated = define(checked, period=f"left(string({table.dated_by}), {GRAINS[self.manifest.grain]})")
             # Rebalancing gives a small period one file and splits a large one over many tasks.
             writer = (dated if table.pregrouped else dated.hint("rebalance", "period")).write.partitionBy("period")

@@ -1,16 +1,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from keelmark.errors import BrokenTable
 from keelmark.frames import local_table, session_with
 from keelmark.schemas import FX_RATES, Table
 from keelmark.sources.scratch import scratch_folder
-from keelmark.sources.store import GRAINS
+from keelmark.sources.store import GRAINS, OPEN_PERIODS
 from tests.compare import values
 
 NOTES = Table("notes", "name string, day date, amount double, remark string", ("name", "day"), ("remark",), "day")
@@ -63,6 +64,30 @@ def test_replacing_dates_writes_only_them_and_hides_their_old_rows(spark, store,
     assert after.row_counts() == {"notes": 3}
 
 
+def test_rows_reach_their_period_folders_without_a_sort(spark, store, monkeypatch):
+    write, plans, settings = DataFrameWriter.parquet, [], spark.conf.getAll
+
+    def explained(writer, path):
+        write(writer, path)
+        session = writer._df.sparkSession
+        session.read.parquet(path).createOrReplaceTempView("folders")
+        plans.append(session.sql("EXPLAIN INSERT INTO folders SELECT * FROM {rows}", rows=writer._df).first().plan)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    assert held(publish_first(store)) == FIRST
+    assert [("WriteFiles" in plan, "Sort" in plan) for plan in plans] == [(True, False)]
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("days", [0, 3, 2 * OPEN_PERIODS])
+def test_interleaved_periods_get_one_file_each_however_many_they_are(spark, store, days):
+    rows = [(name, JANUARY + timedelta(later), float(later)) for name in "ab" for later in range(days)]
+    draft = replace(store, grain="day").draft()
+    draft.replace(NOTES, notes(spark, rows))
+    assert held(draft) == rows
+    assert len(draft.read(NOTES).inputFiles()) == days
+
+
 def test_upsert_replaces_by_key_and_append_keeps_what_is_there(spark, store):
     publish_first(store)
     draft = store.draft()
